@@ -42,14 +42,13 @@ def casefold(text: Column) -> Column:
 
 
 def name_key(name: Column) -> Column:
-    """The form in which names from different sources are compared."""
-    return casefold(strip(name))
+    """The form in which names from different sources are compared; empty for null."""
+    return F.coalesce(strip(casefold(name)), F.lit(""))
 
 
-def event_key(*parts: Column) -> Column:
-    """The SHA-256 hex that identifies an event by its parts; a null part counts as empty."""
-    filled = [F.coalesce(part, F.lit("")) for part in parts]
-    return F.sha2(F.concat_ws(KEY_SEPARATOR, *filled), 256)
+def joined_key(*parts: Column) -> Column:
+    """The text whose SHA-256 identifies an event by its parts; a null part counts as empty."""
+    return F.array_join(F.array(*parts), KEY_SEPARATOR, "")
 
 
 def distinct_values(values: Column | str) -> Column:

@@ -84,8 +84,9 @@ def parse_instant(text: Column) -> Column:
     """Read a real extended ISO-8601 time with ``Z`` or an offset; null for anything else."""
     # Spark's cast insists on seconds before an offset, and on a dot before a fraction.
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?=[Z+-])", "$1:00")
-    castable = F.replace(with_seconds, F.lit(","), F.lit("."))
-    return F.when(text.rlike(_ISO_TIME), castable.try_cast("timestamp"))
+    repaired = F.replace(with_seconds, F.lit(","), F.lit("."))
+    instant = F.coalesce(text.try_cast("timestamp"), repaired.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_TIME), instant)
 
 
 def canonical_time_text(text: Column) -> Column:

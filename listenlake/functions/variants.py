@@ -1,62 +1,59 @@
 """Access to JSON of uncertain shape, held in Spark's variant type.
 
-Unlike a fixed struct schema, a variant tells an absent field from a JSON null, and a number from
-its text. No function here raises: a value of the wrong shape gives null.
+JSON is read into a declared shape, a SQL type. A value of another shape becomes null and never
+raises. Where that loses too much, the shape says ``variant``: such a field is SQL null only if it
+is absent, and still knows a JSON null from a value, and a number from its text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse(body: Column) -> Column:
-    """Parse a whole document; null unless it is UTF-8 text holding one JSON value."""
+def parse(body: Column, shape: str = "variant") -> Column:
+    """Parse a whole document; null unless it is UTF-8 text holding one JSON value of the shape."""
     # On its own the parser stops after the first value and overlooks trailing text.
     enclosed = F.concat(F.lit('[{"document":'), F.try_validate_utf8(body), F.lit("}]"))
-    return field(F.try_parse_json(enclosed), "$[0].document")
+    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].document", shape)
 
 
-def field(value: Column, path: str) -> Column:
-    """The variant at a path. It is SQL null only where the field is absent."""
-    return F.try_variant_get(value, path, "variant")
+def read(value: Column, shape: str) -> Column:
+    """A variant in the given shape. One struct is much cheaper than a lookup for each field."""
+    return F.try_variant_get(value, "$", shape)
 
 
-def has(value: Column, path: str) -> Column:
-    """Whether a field is present, even as JSON null."""
-    return field(value, path).isNotNull()
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
+    return read(value, "struct<>").isNotNull()
 
 
-def is_object(value: Column, path: str = "$") -> Column:
-    """Whether the value at a path is a JSON object."""
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+def text(value: Column) -> Column:
+    """A variant as text; null where it is absent or JSON null."""
+    return read(value, "string")
 
 
-def kind(value: Column, path: str) -> Column:
-    """The SQL type name of the value at a path, such as ``STRING`` or ``BIGINT``."""
-    return F.schema_of_variant(field(value, path))
+def elements(value: Column) -> Column:
+    """The elements of a JSON list; null for any other shape."""
+    return read(value, "array<variant>")
 
 
-def text(value: Column, path: str = "$") -> Column:
-    """The value at a path as text; null where it is absent or JSON null."""
-    return F.try_variant_get(value, path, "string")
-
-
-def elements(value: Column, path: str = "$") -> Column:
-    """The elements of the list at a path; null for any other shape."""
-    return F.try_variant_get(value, path, "array<variant>")
+def one_or_many(value: Column) -> Column:
+    """A list's elements, a lone value as a list of one, or an empty list where absent."""
+    return F.coalesce(elements(value), F.array_compact(F.array(value)))
 
 
-def one_or_many(value: Column, path: str) -> Column:
-    """A list's elements, a lone value as a list of one, or an empty list where absent."""
-    return F.coalesce(elements(value, path), F.array_compact(F.array(field(value, path))))
+def with_fields(values: Column, shape: str) -> Column:
+    """Pair each variant of a list, as ``item``, with its ``fields`` in a struct shape."""
+    return F.transform(
+        values, lambda item: F.struct(item.alias("item"), read(item, shape).alias("fields"))
+    )
 
 
-def integer(value: Column, path: str, sql_type: str) -> Column:
+def integer(value: Column, sql_type: str) -> Column:
     """A JSON integer or its decimal text, if it fits the given integral type."""
-    digits = F.regexp_extract(text(value, path), r"\A-?\d+\z", 0)
-    return F.when(kind(value, path).isin("BIGINT", "STRING"), digits.try_cast(sql_type))
+    digits = F.regexp_extract(text(value), r"\A-?\d+\z", 0)
+    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), digits.try_cast(sql_type))
 
 
-def boolean(value: Column, path: str) -> Column:
-    """JSON ``true`` or ``false``, bare or as a string."""
-    word = text(value, path)
+def boolean(word: Column) -> Column:
+    """The text of JSON ``true`` or ``false`` as a boolean."""
     return F.when(word == "true", True).when(word == "false", False)

@@ -18,7 +18,7 @@ CONTEXT_FIELDS = ("platform", "shuffle", "offline", "reason_start")
 FEATURES = [*CONTEXT_FIELDS, "setting", "listener", "artist_name", "track"]
 
 # Features are hashed, which bounds the model however many listeners and tracks there are.
-MAX_FEATURE_BITS = 22
+MAX_FEATURE_BITS = 18
 # The L2 penalty in absolute terms: rare listeners and tracks stay near the average.
 PRIOR_STRENGTH = 8.0
 

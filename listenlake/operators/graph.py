@@ -19,6 +19,7 @@ from listenlake.operators.joins import join_dimension
 from listenlake.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
+_POOL = -1
 
 
 def connect_members(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -136,42 +137,35 @@ def page_rank(
     ``edges`` has one row per pair with a ``weight``. What dead ends hold in total is tracked by
     one extra node, the pool, so an iteration is a single join and sum with no action in between.
     """
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    vertices = materialize(nodes.select(F.col("node").alias("src")).join(outflow, "src", "left"))
-    count, with_edges = vertices.agg(F.count("*"), F.count("outflow")).first()
-    even_share, dead_share = 1 / max(count, 1), (count - with_edges) / max(count, 1)
-
-    # Real ids get a prefix, which leaves the empty text free to name the pool.
-    def real(column: str):
-        return F.concat(F.lit(":"), column)
-
-    pool = F.lit("")
-    shares = join_dimension(edges, vertices, "src").withColumn(
-        "share", F.col("weight") / F.col("outflow")
-    )
-    dead_ends = vertices.where("outflow IS NULL").select(F.col("src").alias("dst"))
-    into_pool = join_dimension(shares, dead_ends, "dst", "left_semi").groupBy("src").sum("share")
-    start = vertices.select(real("src").alias("src"), F.lit(even_share).alias("score")).union(
-        nodes.sparkSession.range(1).select(pool, F.lit(dead_share))
-    )
-    flows = materialize(
-        shares.select(real("src").alias("src"), real("dst").alias("dst"), "share")
-        .union(into_pool.select(real("src"), pool, "sum(share)"))
-        .union(start.select(pool, "src", "score"))
+    outflow = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))
+    vertices = materialize(
+        nodes.select("node")
+        .join(outflow, "node", "left")
+        .withColumn("number", F.monotonically_increasing_id())
     )
+    count, with_edges = vertices.agg(F.greatest(F.count("*"), F.lit(1)), F.count("outflow")).first()
+    pool = nodes.sparkSession.range(1).select(F.lit(_POOL), F.lit(1 - with_edges / count))
+    scores = vertices.select("number", F.lit(1 / count).alias("score")).union(pool)
+    from_pool = scores.select(F.lit(_POOL), "number", "score")
+    flows = materialize(_numbered_shares(vertices, edges).union(from_pool))
 
     # Random jumps are spread like the pool's score, so they travel along its edges.
-    passed_on = damping * F.col("score") + F.when(F.col("src") == pool, 1 - damping).otherwise(0)
-    scores = start
+    jumps = F.when(F.col("number") == _POOL, 1 - damping).otherwise(0)
+    received = F.sum(F.col("share") * (damping * F.col("score") + jumps))
     for done in range(1, iterations + 1):
-        scores = (
-            join_dimension(flows, scores, "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("share") * passed_on))
-            .toDF("src", "score")
-        )
+        passed_on = join_dimension(flows, scores, "number")
+        scores = passed_on.groupBy("target").agg(received).toDF("number", "score")
         if done % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    return scores.where(F.col("src") != pool).select(
-        F.substr("src", F.lit(2)).alias("node"), "score"
+    return vertices.join(scores, "number").select("node", "score")
+
+
+def _numbered_shares(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges between node numbers with their share of the outflow; dead ends also feed the pool."""
+    origins = vertices.withColumnRenamed("node", "src")
+    targets = vertices.selectExpr(
+        "node AS dst", f"if(outflow IS NULL, array(number, {_POOL}), array(number)) AS targets"
+    )
+    return join_dimension(join_dimension(edges, origins, "src"), targets, "dst").selectExpr(
+        "number", "explode(targets) AS target", "weight / outflow AS share"
     )

@@ -66,7 +66,7 @@ def link_to_listens(events: DataFrame) -> DataFrame:
 
     A listen is a chain of events of one listener and track, each close to the one before.
     """
-    keyed = _with_name_keys(events).fillna("", _NAMES)
+    keyed = _with_name_keys(events)
     chained = timeline.with_sessions(keyed, _SAME_TRACK, "listened_at", CLOCK_TOLERANCE)
     return chained.withColumn("listened_at", F.col("session_start")).drop(
         "session_start", "session_number"
@@ -87,8 +87,8 @@ def summarize_listens(links: DataFrame) -> DataFrame:
 
 
 def keyed_plays(plays: DataFrame) -> DataFrame:
-    """Plays reduced to the names they are matched by, their time and their track id."""
-    named = plays.withColumn("artist_name", lead("artist_names"))
+    """Plays with an artist, reduced to the names they are matched by, time and track id."""
+    named = plays.withColumn("artist_name", lead("artist_names")).where("artist_name IS NOT NULL")
     return _with_name_keys(named).select(*_SAME_TRACK, "played_at", "track_id")
 
 

@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 
 from listenlake.functions import variants
 from listenlake.functions.text import distinct_values
-from listenlake.storage.warehouse import read_table
-from listenlake.tables import RAW_PLAYS
+from listenlake.storage.warehouse import Warehouse, is_warehouse, read_table
+from listenlake.tables import PLAYS, RAW_PLAYS
 
-_TYPED_FIELDS = ("duration_ms", "popularity", "explicit")
+_PAYLOAD_SHAPE = (
+    "struct<track: struct<"
+    "artists: variant, duration_ms: string, popularity: string, explicit: string>>"
+)
 
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays in a folder of tables, flattened on the fly; only fields in use are read."""
+    """The plays of a warehouse, or those of a plain folder of tables, flattened on the fly."""
+    if is_warehouse(spark, data_dir):
+        return current_plays(Warehouse(spark, data_dir))
     return flatten_plays(read_table(spark, data_dir, RAW_PLAYS))
 
 
+def current_plays(warehouse: Warehouse) -> DataFrame:
+    """A warehouse's mart or, until it has been built for the first time, its flattened raw plays."""
+    if warehouse.holds(PLAYS):
+        return warehouse.read(PLAYS)
+    judged = with_reject_reason(warehouse.read(RAW_PLAYS))
+    return flatten_plays(judged.where(F.col("reject_reason").isNull()))
+
+
 def flatten_plays(raw_plays: DataFrame) -> DataFrame:
     """One flat row per raw play that names its track.
 
@@ -48,13 +61,13 @@ def with_reject_reason(raw_plays: DataFrame) -> DataFrame:
     A value that is null in the typed ``track`` but present in the payload was of the wrong type.
     Only the few rows with such a null have their payload parsed.
     """
-    track, item = F.col("track"), variants.parse(F.col("payload"))
+    track = F.col("track")
+    given = variants.parse(F.col("payload"), _PAYLOAD_SHAPE).track
     reason = F.when(track["name"].isNull(), "no_name").when(
-        track["artists"].isNull() & variants.has(item, "$.track.artists"), "bad_artists"
+        track.artists.isNull() & given.artists.isNotNull(), "bad_artists"
     )
-    for name in _TYPED_FIELDS:
-        was_given = variants.text(item, f"$.track.{name}").isNotNull()
-        reason = reason.when(track[name].isNull() & was_given, "bad_value")
+    for name in ("duration_ms", "popularity", "explicit"):
+        reason = reason.when(track[name].isNull() & given[name].isNotNull(), "bad_value")
     return raw_plays.withColumn("reject_reason", reason)
 
 

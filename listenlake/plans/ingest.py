@@ -36,40 +36,61 @@ class LoadReport:
     inserted: int
 
 
-def ingest_plays(warehouse: Warehouse, landing: str, **options) -> LoadReport:
-    """Load a landing folder's recently-played responses. For the options, see ``load``."""
-    return load_landed(warehouse, landing, feeds.PLAY_FEED, **options)
+def ingest_plays(
+    warehouse: Warehouse, landing: str, run_time: datetime | None = None, *, strict: bool = False
+) -> LoadReport:
+    """Load a landing folder's recently-played responses."""
+    return load_landed(warehouse, landing, feeds.PLAY_FEED, run_time, strict=strict)
 
 
-def ingest_scrobbles(warehouse: Warehouse, landing: str, **options) -> LoadReport:
-    """Load a landing folder's scrobble pages. For the options, see ``load``."""
-    return load_landed(warehouse, landing, feeds.SCROBBLE_FEED, **options)
+def ingest_scrobbles(
+    warehouse: Warehouse, landing: str, run_time: datetime | None = None, *, strict: bool = False
+) -> LoadReport:
+    """Load a landing folder's scrobble pages."""
+    return load_landed(warehouse, landing, feeds.SCROBBLE_FEED, run_time, strict=strict)
 
 
-def import_exports(warehouse: Warehouse, landing: str, **options) -> LoadReport:
-    """Load a landing folder's export files and archives. For the options, see ``load``."""
-    return load_landed(warehouse, landing, feeds.EXPORT_FEED, **options)
+def import_exports(
+    warehouse: Warehouse, landing: str, run_time: datetime | None = None, *, strict: bool = False
+) -> LoadReport:
+    """Load a landing folder's export files and archives."""
+    return load_landed(warehouse, landing, feeds.EXPORT_FEED, run_time, strict=strict)
 
 
-def import_export(warehouse: Warehouse, path: str, listener_id: int, **options) -> LoadReport:
+def import_export(
+    warehouse: Warehouse,
+    path: str,
+    listener_id: int,
+    run_time: datetime | None = None,
+    *,
+    strict: bool = False,
+) -> LoadReport:
     """Load one listener's export: a JSON file, a ZIP archive, or a folder of either."""
     uploads = read_export_upload(warehouse.spark, path, listener_id)
     if not uploads.inputFiles():
         raise FileNotFoundError(f"No files under {path}")
-    return load(warehouse, feeds.EXPORT_FEED, uploads, **options)
+    return load(warehouse, feeds.EXPORT_FEED, uploads, run_time, strict=strict)
 
 
-def load_landed(warehouse: Warehouse, landing: str, feed: Feed, **options) -> LoadReport:
+def load_landed(
+    warehouse: Warehouse,
+    landing: str,
+    feed: Feed,
+    run_time: datetime | None = None,
+    *,
+    strict: bool = False,
+) -> LoadReport:
     """Load all documents of one feed from a landing folder."""
-    return load(warehouse, feed, read_landed(warehouse.spark, landing, feed.landed), **options)
+    documents = read_landed(warehouse.spark, landing, feed.landed)
+    return load(warehouse, feed, documents, run_time, strict=strict)
 
 
 def load(
     warehouse: Warehouse,
     feed: Feed,
     documents: DataFrame,
-    *,
     run_time: datetime | None = None,
+    *,
     strict: bool = False,
 ) -> LoadReport:
     """Archive and validate documents, store their unseen events, move cursors and log the runs.

@@ -151,10 +151,8 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the SQL views, fill the mart beneath them, and read the leaderboards from them."""
-    warehouse = Warehouse.on_top_of(spark, data_dir)
-    views.publish_views(warehouse)
-    mart.refresh_mart(warehouse, RUN_TIME)
+    """Publish the five SQL views and read the leaderboards through them."""
+    views.publish_views(Warehouse.on_top_of(spark, data_dir))
     return views.leaderboards(spark)
 
 

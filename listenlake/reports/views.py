@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from listenlake.operators.genres import genre_play_counts
 from listenlake.operators.periods import localize
+from listenlake.operators.plays import current_plays
 from listenlake.operators.ranking import top_k
 from listenlake.storage.warehouse import Warehouse
-from listenlake.tables import ARTIST_GENRES, LISTENERS, PLAYS, Table
-
-_VIEW_INPUTS = (PLAYS, LISTENERS, ARTIST_GENRES)
+from listenlake.tables import ARTIST_GENRES, LISTENERS, PLAYS, RAW_PLAYS, Table
 
 
 def play_count() -> Column:
@@ -96,8 +95,9 @@ def publish_views(warehouse: Warehouse) -> None:
     """
 
     def register(changed: Table) -> None:
-        if changed in _VIEW_INPUTS:
-            register_views(*(warehouse.read(table) for table in _VIEW_INPUTS))
+        if changed in (PLAYS, RAW_PLAYS, LISTENERS, ARTIST_GENRES):
+            plays = current_plays(warehouse)
+            register_views(plays, warehouse.read(LISTENERS), warehouse.read(ARTIST_GENRES))
 
     register(PLAYS)
     warehouse.watch("analytics views", register)

@@ -4,20 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import variants
-from listenlake.functions.text import casefold, event_key, non_empty, strip
+from listenlake.functions.text import casefold, joined_key, non_empty, strip
 from listenlake.functions.times import canonical_time_text, parse_instant
+from listenlake.sources.items import explode_items
 from listenlake.sources.zips import unpack_members
 
 # How the names of an export's music-history files begin and end.
 HISTORY_PREFIXES = ("endsong_", "streaming_history_audio_")
 HISTORY_SUFFIX = ".json"
 
-# The fields of a record, in the current layout and then in the legacy one.
-TIME_FIELDS = ("ts", "endTime")
-TRACK_FIELDS = ("master_metadata_track_name", "trackName")
-ARTIST_FIELDS = ("master_metadata_album_artist_name", "artistName")
-ALBUM_FIELDS = ("master_metadata_album_album_name",)
-MS_PLAYED_FIELDS = ("ms_played", "msPlayed")
+# The fields of a record in the current layout, and then those of the legacy one.
+RECORD_SHAPE = (
+    "struct<ts: string, master_metadata_track_name: string, "
+    "master_metadata_album_artist_name: string, master_metadata_album_album_name: string, "
+    "track_uri: string, ms_played: variant, "
+    "endTime: string, trackName: string, artistName: string, msPlayed: variant>"
+)
 
 # The order in which records count as having arrived; the first for a key is the one stored.
 ARRIVAL_ORDER = ("uploaded_at", "loose_path", "file_id", "member", "position")
@@ -64,31 +66,18 @@ def as_raw_export(inspected: DataFrame) -> DataFrame:
 
     The key leaves out the album and the file, so overlapping exports do not repeat an event.
     """
-    record = F.col("record")
-    origin = [*_UPLOAD, "loose_path", "member", "source_file"]
-    key = event_key(
+    identity = joined_key(
         canonical_time_text(F.col("time_text")),
         F.col("track_uri"),
-        casefold(F.col("track_name")),
-        casefold(F.col("artist_name")),
+        casefold(joined_key(F.col("track_name"), F.col("artist_name"))),
         F.when(F.col("ms_played") != 0, F.col("ms_played").cast("string")),
     )
-    # A plain explode would make the optimizer add a filter that parses every body again.
+    names = {name: strip(F.col(name)) for name in ("track_name", "artist_name", "album_name")}
     return (
-        inspected.select(*origin, F.posexplode_outer("items"))
-        .where(F.col("pos").isNotNull())
-        .select(*origin, (F.col("pos") + 1).alias("position"), "col.*")
-        .withColumns(
-            {
-                "track_name": strip(F.col("track_name")),
-                "artist_name": strip(F.col("artist_name")),
-                "album_name": strip(_first_filled(record, ALBUM_FIELDS)),
-                "track_uri": variants.text(record, "$.track_uri"),
-                "payload": F.to_json(record),
-            }
-        )
-        .withColumn("event_key", key)
-        .drop("record", "time_text", "has_ms_played")
+        explode_items(inspected, [*_UPLOAD, "loose_path", "member", "source_file"])
+        .withColumns(names)
+        .withColumns({"event_key": F.sha2(identity, 256), "payload": F.to_json("item")})
+        .drop("item", "time_text", "has_ms_played")
     )
 
 
@@ -139,10 +128,11 @@ def _inspect(parts: DataFrame) -> DataFrame:
             "bad_ms_played",
         )
     )
+    records = F.transform(variants.with_fields(F.col("_elements"), RECORD_SHAPE), _unify_layouts)
     return (
         parts.withColumn("_document", F.when(wanted, variants.parse(F.col("body"))))
         .withColumn("_elements", variants.elements(document))
-        .withColumn("items", F.filter(F.transform("_elements", _read_record), _is_music))
+        .withColumn("items", F.filter(records, _is_music))
         .withColumn("reject_reason", reason)
         .withColumn("items", F.when(F.col("reject_reason").isNull(), items))
         .withColumn("skipped_count", F.array_size("_elements") - F.array_size(items))
@@ -150,19 +140,26 @@ def _inspect(parts: DataFrame) -> DataFrame:
     )
 
 
-def _read_record(record: Column) -> Column:
-    """The fields of a record that decide whether it is music and whether it is valid."""
-    time_text = _first_filled(record, TIME_FIELDS)
-    # Unlike the names, an explicit null does not fall back to the legacy field.
-    played = F.coalesce(*(variants.field(record, f"$.{name}") for name in MS_PLAYED_FIELDS))
+def _unify_layouts(entry: Column) -> Column:
+    """A record under one set of names, each field falling back to its legacy counterpart."""
+    record = entry.fields
+
+    def first_filled(*names: str) -> Column:
+        return F.coalesce(*(non_empty(record[name]) for name in names))
+
+    time_text = first_filled("ts", "endTime")
+    # Unlike with the names, an explicit null does not fall back to the legacy field.
+    played = F.coalesce(record.ms_played, record.msPlayed)
     return F.struct(
-        _first_filled(record, TRACK_FIELDS).alias("track_name"),
-        _first_filled(record, ARTIST_FIELDS).alias("artist_name"),
+        entry.item.alias("item"),
+        first_filled("master_metadata_track_name", "trackName").alias("track_name"),
+        first_filled("master_metadata_album_artist_name", "artistName").alias("artist_name"),
+        first_filled("master_metadata_album_album_name").alias("album_name"),
+        record.track_uri.alias("track_uri"),
         time_text.alias("time_text"),
         parse_instant(time_text).alias("ended_at"),
         variants.text(played).isNotNull().alias("has_ms_played"),
-        variants.integer(played, "$", "int").alias("ms_played"),
-        record.alias("record"),
+        variants.integer(played, "int").alias("ms_played"),
     )
 
 
@@ -170,7 +167,3 @@ def _is_music(entry: Column) -> Column:
     return (
         entry.track_name.isNotNull() & entry.artist_name.isNotNull() & entry.time_text.isNotNull()
     )
-
-
-def _first_filled(record: Column, names: tuple[str, ...]) -> Column:
-    return F.coalesce(*(non_empty(variants.text(record, f"$.{name}")) for name in names))

@@ -31,10 +31,7 @@ def stream_landed(
     spark: SparkSession, landing: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The landed rows of one kind as a stream that picks up new files."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    # Old files are still wanted: a copied backfill keeps its modification times.
-    options["maxFileAge"] = "36500d"
-    return _read_layouts(spark, landing, table, lambda: spark.readStream.options(**options))
+    return _read_layouts(spark, landing, table, lambda: files.stream_reader(spark, files_per_batch))
 
 
 def read_export_upload(spark: SparkSession, path: str, listener_id: int) -> DataFrame:
@@ -59,7 +56,8 @@ def _read_layouts(spark: SparkSession, landing: str, table: Table, new_reader) -
     folder = files.qualified(spark, f"{landing}/{table.name}")
     found = []
     if files.exists(spark, f"{folder}.parquet"):
-        found.append(new_reader().schema(table.schema).parquet(f"{folder}.parquet"))
+        packed = files.as_pattern(f"{folder}.parquet")
+        found.append(new_reader().schema(table.schema).parquet(packed))
     if files.exists(spark, folder):
         found.append(_as_documents(_read_files(new_reader(), folder, folder), table, {}))
     if not found:

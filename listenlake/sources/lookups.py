@@ -7,6 +7,8 @@ from listenlake.functions import variants
 from listenlake.functions.text import casefold, strip
 from listenlake.operators.ranking import last_per_key
 
+RESPONSE_SHAPE = "struct<error: variant, artist: struct<name: string, tags: struct<tag: variant>>>"
+
 # The error code with which the tag service says that it does not know an artist.
 NOT_FOUND_CODE = 6
 
@@ -21,24 +23,23 @@ def inspect_lookups(lookups: DataFrame) -> DataFrame:
     worth caching, but have no tags: another returned name may well be another artist. The failures
     ``malformed`` and ``api_error`` have null genres, and their outcome as ``reject_reason``.
     """
-    document, outcome = F.col("_document"), F.col("outcome")
-    error_kind = variants.kind(document, "$.error")
+    response, outcome = F.col("_response"), F.col("outcome")
+    error_kind = F.schema_of_variant(response.error)
     error_number = F.when(
-        error_kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"),
-        F.try_variant_get(document, "$.error", "double"),
+        error_kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), variants.read(response.error, "double")
     )
-    returned_name = F.coalesce(variants.text(document, "$.artist.name"), F.lit(""))
+    returned_name = F.coalesce(response.artist["name"], F.lit(""))
     verdict = (
-        F.when(~variants.is_object(document), "malformed")
+        F.when(response.isNull(), "malformed")
         .when(error_number == NOT_FOUND_CODE, "not_found")
-        .when(variants.has(document, "$.error"), "api_error")
+        .when(response.error.isNotNull(), "api_error")
         .when(casefold(returned_name) != casefold(F.col("artist_name")), "mismatch")
         .otherwise("matched")
     )
     failed = outcome.isin("malformed", "api_error")
-    tags = _clean_tags(variants.one_or_many(document, "$.artist.tags.tag"))
+    tags = _clean_tags(variants.one_or_many(response.artist.tags.tag))
     return (
-        lookups.withColumn("_document", variants.parse(F.col("body")))
+        lookups.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
         .withColumn("outcome", verdict)
         .withColumns(
             {
@@ -47,7 +48,7 @@ def inspect_lookups(lookups: DataFrame) -> DataFrame:
                 "reject_reason": F.when(failed, outcome),
             }
         )
-        .drop("_document")
+        .drop("_response")
     )
 
 
@@ -62,8 +63,9 @@ def deciding_lookups(inspected: DataFrame) -> DataFrame:
 
 def _clean_tags(tags: Column) -> Column:
     """Distinct, stripped, non-empty tag names, in alphabetical order regardless of case."""
-    named = F.filter(tags, lambda tag: variants.kind(tag, "$.name") == "STRING")
-    names = F.transform(named, lambda tag: strip(variants.text(tag, "$.name")))
+    given = F.transform(tags, lambda tag: F.try_variant_get(tag, "$.name", "variant"))
+    strings = F.filter(given, lambda name: F.schema_of_variant(name) == "STRING")
+    names = F.transform(strings, lambda name: strip(variants.text(name)))
     distinct = F.array_distinct(F.array_remove(names, ""))
     sortable = F.transform(distinct, lambda name: F.struct(casefold(name), name.alias("name")))
     return F.sort_array(sortable)["name"]

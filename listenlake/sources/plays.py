@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from listenlake.functions import variants
 from listenlake.functions.times import parse_instant
+from listenlake.sources.items import explode_items
 from listenlake.tables import ALBUM_TYPE, CREDITS_TYPE
 
+RESPONSE_SHAPE = "struct<error: variant, items: variant>"
+ITEM_SHAPE = "struct<played_at: string, track: variant>"
+TRACK_SHAPE = (
+    f"struct<id: string, name: string, artists: {CREDITS_TYPE}, album: {ALBUM_TYPE}, "
+    "duration_ms: variant, explicit: string, popularity: variant, "
+    "external_urls: struct<web: string>>"
+)
+
 # The order in which items count as having arrived; the first for a key is the one stored.
 ARRIVAL_ORDER = ("fetched_at", "page_id", "position")
 
@@ -16,44 +25,38 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 
     A page is all or nothing: one bad item means that the response cannot be trusted.
     """
-    document, items = F.col("_document"), F.col("items")
-
-    def with_time(item: Column) -> Column:
-        played_at = parse_instant(variants.text(item, "$.played_at"))
-        return F.struct(played_at.alias("played_at"), item.alias("item"))
+    response, items = F.col("_response"), F.col("items")
 
-    def has_bad_track(entry: Column) -> Column:
-        return variants.has(entry.item, "$.track") & ~variants.is_object(entry.item, "$.track")
+    def judge(entry: Column) -> Column:
+        track = entry.fields.track
+        return F.struct(
+            entry.item.alias("item"),
+            parse_instant(entry.fields.played_at).alias("played_at"),
+            entry.fields.isNull().alias("not_object"),
+            (track.isNotNull() & ~variants.is_object(track)).alias("bad_track"),
+        )
 
-    listed = F.when(
-        variants.has(document, "$.items"), variants.elements(document, "$.items")
-    ).otherwise(F.array())
-    all_objects = F.forall(items, lambda entry: variants.is_object(entry.item))
+    listed = F.when(response.items.isNull(), F.array()).otherwise(variants.elements(response.items))
     reason = (
-        F.when(~variants.is_object(document), "malformed")
-        .when(variants.has(document, "$.error"), "api_error")
-        .when(items.isNull() | ~all_objects, "bad_items")
-        .when(F.exists(items, lambda entry: entry.played_at.isNull()), "bad_time")
-        .when(F.exists(items, has_bad_track), "bad_track")
+        F.when(response.isNull(), "malformed")
+        .when(response.error.isNotNull(), "api_error")
+        .when(items.isNull() | F.array_contains(items.not_object, True), "bad_items")
+        .when(F.exists(items.played_at, lambda instant: instant.isNull()), "bad_time")
+        .when(F.array_contains(items.bad_track, True), "bad_track")
     )
     return (
-        pages.withColumn("_document", variants.parse(F.col("body")))
-        .withColumn("items", F.transform(listed, with_time))
+        pages.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
+        .withColumn("items", F.transform(variants.with_fields(listed, ITEM_SHAPE), judge))
         .withColumn("reject_reason", reason)
         .withColumn("items", F.when(F.col("reject_reason").isNull(), items))
-        .drop("_document")
+        .drop("_response")
     )
 
 
 def page_items(inspected: DataFrame) -> DataFrame:
-    """One row per item of the good pages, with its ``position`` from 1 and its ``played_at``."""
-    page = ["page_id", "listener_id", "fetched_at"]
-    # A plain explode would make the optimizer add a filter that parses every body again.
-    return (
-        inspected.select(*page, F.posexplode_outer("items"))
-        .where(F.col("pos").isNotNull())
-        .select(*page, (F.col("pos") + 1).alias("position"), "col.*")
-    )
+    """One row per ``item`` of the good pages, with its ``position`` and its ``played_at``."""
+    items = explode_items(inspected, ["page_id", "listener_id", "fetched_at"])
+    return items.drop("not_object", "bad_track")
 
 
 def as_raw_plays(items: DataFrame) -> DataFrame:
@@ -61,20 +64,23 @@ def as_raw_plays(items: DataFrame) -> DataFrame:
 
     Values that do not fit their type are null in ``track``; the mart judges them by the payload.
     """
-    item = F.col("item")
+    given = F.col("_track")
     track = F.struct(
-        variants.text(item, "$.track.name").alias("name"),
-        F.try_variant_get(item, "$.track.artists", CREDITS_TYPE).alias("artists"),
-        F.try_variant_get(item, "$.track.album", ALBUM_TYPE).alias("album"),
-        variants.integer(item, "$.track.duration_ms", "int").alias("duration_ms"),
-        variants.boolean(item, "$.track.explicit").alias("explicit"),
-        variants.integer(item, "$.track.popularity", "smallint").alias("popularity"),
-        variants.text(item, "$.track.external_urls.web").alias("url"),
+        given["name"].alias("name"),
+        given.artists.alias("artists"),
+        given.album.alias("album"),
+        variants.integer(given.duration_ms, "int").alias("duration_ms"),
+        variants.boolean(given.explicit).alias("explicit"),
+        variants.integer(given.popularity, "smallint").alias("popularity"),
+        given.external_urls.web.alias("url"),
+    )
+    columns = {
+        "track_id": given.id,
+        "track": F.when(given.isNotNull(), track),
+        "payload": F.to_json("item"),
+    }
+    return (
+        items.withColumn("_track", F.try_variant_get("item", "$.track", TRACK_SHAPE))
+        .withColumns(columns)
+        .drop("item", "_track")
     )
-    return items.withColumns(
-        {
-            "track_id": variants.text(item, "$.track.id"),
-            "track": F.when(variants.has(item, "$.track"), track),
-            "payload": F.to_json(item),
-        }
-    ).drop("item")

@@ -4,8 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import variants
-from listenlake.functions.text import casefold, event_key, non_empty, strip
+from listenlake.functions.text import casefold, joined_key, non_empty, strip
 from listenlake.operators.joins import join_dimension
+from listenlake.sources.items import explode_items
+
+RESPONSE_SHAPE = (
+    "struct<error: variant, "
+    "recenttracks: struct<track: variant, `@attr`: struct<totalPages: variant>>>"
+)
+TIME_SHAPE = "struct<date: struct<uts: string>>"
+NAMES_SHAPE = "struct<name: string, mbid: string, artist: variant, album: variant>"
 
 # The order in which items count as having arrived; the first for a key is the one stored.
 ARRIVAL_ORDER = ("fetched_at", "page_id", "position")
@@ -15,43 +23,39 @@ BATCH_KEY = ["listener_id", "batch_id"]
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
     """Add ``reject_reason``, and for good pages ``items`` and ``total_pages``."""
-    document, items = F.col("_document"), F.col("items")
+    response, items = F.col("_response"), F.col("items")
 
-    def with_time(item: Column) -> Column:
-        uts = non_empty(variants.text(item, "$.date.uts"))
-        return F.struct(uts.alias("uts"), item.alias("item"))
+    def judge(entry: Column) -> Column:
+        return F.struct(
+            entry.item.alias("item"),
+            non_empty(entry.fields.date.uts).alias("uts"),
+            entry.fields.isNull().alias("not_object"),
+        )
 
+    listed = variants.one_or_many(response.recenttracks.track)
     reason = (
-        F.when(~variants.is_object(document), "malformed")
-        .when(variants.has(document, "$.error"), "api_error")
-        .when(F.exists(items, lambda entry: ~variants.is_object(entry.item)), "bad_items")
-        .when(F.exists(items, lambda entry: ~entry.uts.rlike(r"\A\d{1,10}\z")), "bad_time")
+        F.when(response.isNull(), "malformed")
+        .when(response.error.isNotNull(), "api_error")
+        .when(F.array_contains(items.not_object, True), "bad_items")
+        .when(F.exists(items.uts, lambda uts: ~uts.rlike(r"\A\d{1,10}\z")), "bad_time")
     )
-    total_path = "$.recenttracks['@attr'].totalPages"
-    total_pages = F.when(
-        variants.has(document, total_path), variants.integer(document, total_path, "bigint")
-    ).otherwise(1)
-    listed = variants.one_or_many(document, "$.recenttracks.track")
+    total = response.recenttracks["@attr"].totalPages
+    total_pages = F.when(total.isNull(), 1).otherwise(variants.integer(total, "bigint"))
     good = F.col("reject_reason").isNull()
     return (
-        pages.withColumn("_document", variants.parse(F.col("body")))
-        .withColumn("items", F.transform(listed, with_time))
+        pages.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
+        .withColumn("items", F.transform(variants.with_fields(listed, TIME_SHAPE), judge))
         .withColumn("reject_reason", reason)
         .withColumns({"items": F.when(good, items), "total_pages": F.when(good, total_pages)})
-        .drop("_document")
+        .drop("_response")
     )
 
 
 def page_items(inspected: DataFrame) -> DataFrame:
-    """One row per item of the good pages. ``scrobbled_at`` is null while a track is playing."""
-    page = ["page_id", "listener_id", "username", "batch_id", "fetched_at"]
-    # A plain explode would make the optimizer add a filter that parses every body again.
-    return (
-        inspected.select(*page, F.posexplode_outer("items"))
-        .where(F.col("pos").isNotNull())
-        .select(*page, (F.col("pos") + 1).alias("position"), "col.*")
-        .withColumn("scrobbled_at", _instant(F.col("uts")))
-    )
+    """One row per ``item`` of the good pages. ``scrobbled_at`` is null while a track is playing."""
+    origin = ["page_id", "listener_id", "username", "batch_id", "fetched_at"]
+    items = explode_items(inspected, origin).drop("not_object")
+    return items.withColumn("scrobbled_at", _instant(F.col("uts")))
 
 
 def as_raw_scrobbles(items: DataFrame) -> DataFrame:
@@ -59,38 +63,29 @@ def as_raw_scrobbles(items: DataFrame) -> DataFrame:
 
     Times have whole seconds only, so the key also covers the names, in any casing.
     """
-    item = F.col("item")
-
-    def label(path: str) -> Column:
-        text = F.when(
-            variants.is_object(item, path), variants.text(item, f"{path}['#text']")
-        ).otherwise(variants.text(item, path))
-        return strip(text)
-
-    key = event_key(
-        casefold(F.col("username")),
-        F.col("uts"),
-        casefold(F.col("artist_name")),
-        casefold(F.col("track_name")),
-        casefold(F.col("album_name")),
-        strip(variants.text(item, "$.mbid")),
-    )
+
+    def label(value: Column) -> Column:
+        inner = F.try_variant_get(value, "$['#text']", "string")
+        return strip(F.when(variants.is_object(value), inner).otherwise(variants.text(value)))
+
     names = {
-        "artist_name": label("$.artist"),
-        "track_name": strip(variants.text(item, "$.name")),
-        "album_name": label("$.album"),
+        "artist_name": label(F.col("artist")),
+        "track_name": strip(F.col("name")),
+        "album_name": label(F.col("album")),
+    }
+    folded_part = joined_key(*map(F.col, ["username", "uts", *names]))
+    columns = {
+        "event_key": F.sha2(joined_key(casefold(folded_part), strip(F.col("mbid"))), 256),
+        "album_name": non_empty(F.col("album_name")),
+        "payload": F.to_json("item"),
     }
     return (
-        items.withColumns(names)
-        .where("uts IS NOT NULL AND artist_name != '' AND track_name != ''")
-        .withColumns(
-            {
-                "event_key": key,
-                "album_name": non_empty(F.col("album_name")),
-                "payload": F.to_json(item),
-            }
-        )
-        .drop("item", "uts", "username")
+        items.where(F.col("uts").isNotNull())
+        .select("*", F.inline(F.array(variants.read(F.col("item"), NAMES_SHAPE))))
+        .withColumns(names)
+        .where("artist_name != '' AND track_name != ''")
+        .withColumns(columns)
+        .drop("item", "uts", "username", "name", "mbid", "artist", "album")
     )
 
 

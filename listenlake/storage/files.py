@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrames do not offer, on any Hadoop-compatible store."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -53,3 +54,15 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder has finished."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches just this path. Unlike the path, it lets a stream read a single file."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{name}}}"
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files that also takes old ones: a copied backfill keeps its file times."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -13,14 +13,31 @@ from pyspark.sql import functions as F
 from listenlake.operators.ranking import first_per_key
 from listenlake.storage import files, layout, snapshots
 from listenlake.storage.scratch import scratch_folder
-from listenlake.tables import Table
+from listenlake.tables import RUN_EVENTS, Table
 
 _BASE_NOTE = "base.txt"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    """Read a table from a warehouse, or from a plain folder of ``<name>.parquet`` tables."""
+    if is_warehouse(spark, data_dir):
+        return Warehouse(spark, data_dir).read(table).select(*table.columns)
+    return _read_plain(spark, data_dir, table)
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was started as a warehouse or has been loaded into."""
+    return any(files.exists(spark, f"{folder}/{name}") for name in (_BASE_NOTE, RUN_EVENTS.name))
+
+
+def _read_plain(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+
+
+def _stored_schema(table: Table) -> str:
+    if not table.time_column:
+        return table.schema
+    return f"{table.schema}, {layout.EVENT_DATE} date, {layout.EVENT_MONTH} date"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -55,6 +72,10 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.folder}/{table.name}"
 
+    def holds(self, table: Table) -> bool:
+        """Whether the table has ever been written, here or in the base."""
+        return files.exists(self.spark, self.path(table)) or self._in_base(table)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Event tables also show the date and month they are stored by."""
         if not table.versioned:
@@ -66,12 +87,21 @@ class Warehouse:
 
     def read_appended(self, table: Table) -> DataFrame:
         """The rows that were appended to this warehouse, without those of its base."""
-        schema = table.schema
-        if table.time_column:
-            schema += f", {layout.EVENT_DATE} date, {layout.EVENT_MONTH} date"
         if not files.exists(self.spark, self.path(table)):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+            return empty_table(self.spark, _stored_schema(table))
+        return self.spark.read.schema(_stored_schema(table)).parquet(self.path(table))
+
+    def read_stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """An event table as a stream: all that it holds, and then whatever loads append."""
+
+        def stream(pattern: str) -> DataFrame:
+            reader = files.stream_reader(self.spark, files_per_batch)
+            return reader.schema(table.schema).parquet(pattern)
+
+        appended = stream(f"{self.path(table)}/{layout.EVENT_MONTH}=*")
+        if not self._in_base(table):
+            return appended
+        return stream(files.as_pattern(f"{self._base}/{table.name}.parquet")).union(appended)
 
     def unseen(
         self,
@@ -128,7 +158,7 @@ class Warehouse:
 
     def _read_base(self, table: Table) -> DataFrame:
         if self._in_base(table):
-            rows = read_table(self.spark, self._base, table)
+            rows = _read_plain(self.spark, self._base, table)
         else:
             rows = empty_table(self.spark, table.schema)
         return layout.with_event_date(rows, table.time_column) if table.time_column else rows

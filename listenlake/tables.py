@@ -353,3 +353,25 @@ DAILY_SUMMARIES = Table(
     key=("played_date",),
     versioned=True,
 )
+
+STORED_TABLES = (
+    RAW_PLAYS,
+    RAW_SCROBBLES,
+    RAW_EXPORT,
+    LISTENERS,
+    INVALID_ZONES,
+    ARTISTS,
+    ARTIST_GENRES,
+    LOAD_CURSORS,
+    RUN_EVENTS,
+    RESPONSE_ARCHIVE,
+    PAGE_RECEIPTS,
+    REJECTED_DOCUMENTS,
+    REJECTED_PLAYS,
+    PLAYS,
+    STAGED_LISTENS,
+    CANONICAL_LISTENS,
+    LISTEN_LINKS,
+    RUN_LEDGER,
+    DAILY_SUMMARIES,
+)

@@ -7,17 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLE_NAMES = (
-    "listeners raw_plays raw_scrobbles raw_export artists artist_genres load_cursors run_events "
-    "play_pages scrobble_pages export_files artist_lookups"
-).split()
+from tests.builders import INPUT_TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in INPUT_TABLES:
+            connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 
