@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from listenlake.execution import task_code
 from listenlake.operators.joins import join_dimension
+from listenlake.operators.ranking import first_per_key
 from listenlake.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
@@ -35,9 +36,10 @@ def connect_members(memberships: DataFrame, group: Sequence[str], member: str) -
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with the smallest node it can reach: ``component``.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond", which shorten chains geometrically. The small-star step is
-    strengthened to merge everything that is connected within a partition.
+    This alternates the small-star and large-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond", which shorten chains geometrically. In between, each task merges
+    what is connected among its own edges. That only saves iterations: the two steps make progress
+    however the edges are spread over tasks.
     """
     downward = (
         edges.where("src != dst")
@@ -48,14 +50,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = downward.hint("rebalance", "src").mapInArrow(_merge_partition, downward.schema)
         stars = materialize(merged.distinct())
         if _are_separate_stars(stars):
-            break
-        lowest = stars.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("lowest"))
-        downward = (
-            join_dimension(stars, lowest, "dst", "left")
-            .select("src", F.coalesce("lowest", "dst").alias("dst"))
-            .distinct()
-        )
-    return stars.union(stars.select("dst", "dst").distinct()).toDF("node", "component")
+            return stars.union(stars.select("dst", "dst").distinct()).toDF("node", "component")
+        downward = _large_star(materialize(_small_star(stars)))
+
+
+def _small_star(downward: DataFrame) -> DataFrame:
+    """Link each node, and all the nodes that it points at, to the smallest of those."""
+    lowest = downward.groupBy("src").agg(F.min("dst").alias("lowest"))
+    return (
+        join_dimension(downward, lowest, "src")
+        .selectExpr("if(dst = lowest, src, dst) AS src", "lowest AS dst")
+        .distinct()
+    )
+
+
+def _large_star(downward: DataFrame) -> DataFrame:
+    """Let each edge skip ahead to the smallest node that its end points at."""
+    lowest = downward.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("lowest"))
+    return (
+        join_dimension(downward, lowest, "dst", "left")
+        .select("src", F.coalesce("lowest", "dst").alias("dst"))
+        .distinct()
+    )
 
 
 def _are_separate_stars(edges: DataFrame) -> bool:
@@ -100,12 +116,19 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     while True:
         reached = join_dimension(arcs, known.withColumnRenamed("node", "src"), "src", "left")
         found = reached.hint("rebalance", "component").mapInArrow(_search_partition, known.schema)
-        offers = known.withColumn("new", F.lit(False)).union(found.withColumn("new", F.lit(True)))
-        best = F.min(F.struct("distance", "label", "new")).alias("best")
-        settled = materialize(offers.groupBy("node").agg(best).select("node", "best.*"))
-        known = settled.drop("new")
-        if settled.where("new").isEmpty():
+        known = materialize(first_per_key(known.union(found), ["node"], ["distance", "label"]))
+        unsettled = materialize(_unsettled_components(arcs, known))
+        if unsettled.isEmpty():
             return known
+        arcs = materialize(join_dimension(arcs, unsettled, "component", "left_semi"))
+
+
+def _unsettled_components(arcs: DataFrame, known: DataFrame) -> DataFrame:
+    """The components in which some node could still offer a neighbour a better label."""
+    offers = known.selectExpr("node AS src", "struct(distance + 1 AS distance, label) AS offered")
+    held = known.selectExpr("node AS dst", "struct(distance, label) AS held")
+    compared = join_dimension(join_dimension(arcs, offers, "src"), held, "dst", "left")
+    return compared.where("held IS NULL OR offered < held").select("component").distinct()
 
 
 @task_code
