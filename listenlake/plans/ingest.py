@@ -66,7 +66,8 @@ def import_export(
     strict: bool = False,
 ) -> LoadReport:
     """Load one listener's export: a JSON file, a ZIP archive, or a folder of either."""
-    uploads = read_export_upload(warehouse.spark, path, listener_id)
+    run_time = run_time or datetime.now(UTC)
+    uploads = read_export_upload(warehouse.spark, path, listener_id, run_time)
     if not uploads.inputFiles():
         raise FileNotFoundError(f"No files under {path}")
     return load(warehouse, feeds.EXPORT_FEED, uploads, run_time, strict=strict)

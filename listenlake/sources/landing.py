@@ -10,6 +10,7 @@ Both give the same columns. A plain file's id is a hash of its path and content,
 the time it was last modified.
 """
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,10 +35,14 @@ def stream_landed(
     return _read_layouts(spark, landing, table, lambda: files.stream_reader(spark, files_per_batch))
 
 
-def read_export_upload(spark: SparkSession, path: str, listener_id: int) -> DataFrame:
+def read_export_upload(
+    spark: SparkSession, path: str, listener_id: int, uploaded_at: datetime
+) -> DataFrame:
     """One listener's export as ``export_files`` rows.
 
     ``path`` is a JSON file, a ZIP archive, or a folder that is searched to any depth for both.
+    All files get the same ``uploaded_at``, so their paths decide which of them comes first, and
+    not the order in which they happened to be unpacked or copied.
     """
     location = files.qualified(spark, path)
     if not files.exists(spark, location):
@@ -47,6 +52,7 @@ def read_export_upload(spark: SparkSession, path: str, listener_id: int) -> Data
         "listener_id": F.lit(listener_id),
         "upload_id": F.xxhash64(F.lit(listener_id), F.lit(location)),
         "file_id": F.xxhash64(F.lit(listener_id), "path", "content"),
+        "uploaded_at": F.lit(uploaded_at),
         "file_path": F.col("path"),
     }
     return _as_documents(_read_files(spark.read, location, parent), EXPORT_FILES, known)

@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import re
 import zipfile
 from contextlib import suppress
@@ -48,6 +49,8 @@ def test_a_folder_is_searched_for_history_files_and_archives(warehouse, tmp_path
     folder = tmp_path / "export"
     (folder / "old").mkdir(parents=True)
     (folder / "old/EndSong_2.json").write_text(json.dumps(history("Both", "Nested")))
+    # Being the older file must not put it ahead of one whose path sorts first.
+    os.utime(folder / "old/EndSong_2.json", (1_000_000_000, 1_000_000_000))
     (folder / "endsong_10.json").write_text(json.dumps(history("Both")))
     (folder / "playlists.json").write_text(json.dumps(history("Ignored")))
     (folder / "more.zip").write_bytes(zipped({"data/ENDSONG_0.JSON": history("Zipped")}))
