@@ -116,6 +116,7 @@ ARGUMENTS = {
     "zone": {"help": "an IANA name, such as Europe/Berlin"},
     "period": {"type": date_range, "help": "local dates, such as 2024-01-08..2024-01-21"},
     "run_time": {"type": instant, "help": "the time stamped on what is written; now by default"},
+    "ingested_before": {"type": instant, "help": "leave rows stored from this time on for later"},
     "strict": {"action": "store_true", "help": "fail before any write if some input is invalid"},
     "statement": {},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},

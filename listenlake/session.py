@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Only affects how instants are printed; no result depends on it.
     "spark.sql.session.timeZone": "UTC",
+    # Jobs run unattended, so they serve no web page and record no call site for each column.
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

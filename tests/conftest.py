@@ -16,7 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A zone far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
