@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 
 def parse(body: Column, shape: str = "variant") -> Column:
     """Parse a whole document; null unless it is UTF-8 text holding one JSON value of the shape."""
+    return parse_enclosed(body, shape).document
+
+
+def parse_enclosed(body: Column, shape: str) -> Column:
+    """A struct that is null unless the text is JSON; its ``document`` is null for another shape."""
     # On its own the parser stops after the first value and overlooks trailing text.
     enclosed = F.concat(F.lit('[{"document":'), F.try_validate_utf8(body), F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].document", shape)
+    return F.try_variant_get(F.try_parse_json(enclosed), "$[0]", f"struct<document: {shape}>")
+
+
+def has_key(json_text: Column, key: str) -> Column:
+    """Whether the text of a JSON object has a key. It tells an absent field from an unfit one."""
+    return F.array_contains(F.json_object_keys(json_text), key)
 
 
 def read(value: Column, shape: str) -> Column:
@@ -31,21 +41,10 @@ def text(value: Column) -> Column:
     return read(value, "string")
 
 
-def elements(value: Column) -> Column:
-    """The elements of a JSON list; null for any other shape."""
-    return read(value, "array<variant>")
-
-
-def one_or_many(value: Column) -> Column:
-    """A list's elements, a lone value as a list of one, or an empty list where absent."""
-    return F.coalesce(elements(value), F.array_compact(F.array(value)))
-
-
-def with_fields(values: Column, shape: str) -> Column:
-    """Pair each variant of a list, as ``item``, with its ``fields`` in a struct shape."""
-    return F.transform(
-        values, lambda item: F.struct(item.alias("item"), read(item, shape).alias("fields"))
-    )
+def one_or_many(value: Column, shape: str) -> Column:
+    """A list's elements in a shape, a lone value as a list of one, or no elements where absent."""
+    lone = F.when(value.isNotNull(), F.array(read(value, shape)))
+    return F.coalesce(read(value, f"array<{shape}>"), lone, F.array())
 
 
 def integer(value: Column, sql_type: str) -> Column:

@@ -13,12 +13,10 @@ from listenlake.functions.text import name_key
 from listenlake.operators import timeline
 from listenlake.operators.joins import join_dimension
 from listenlake.operators.plays import lead
+from listenlake.service import service_names
 
 CLOCK_TOLERANCE = timedelta(seconds=60)
 
-# What precedes the track id in an export's track URI.
-TRACK_URI_PREFIX = "music:track:"
-
 _NAMES = ["track_key", "artist_key"]
 _SAME_TRACK = ["listener_id", *_NAMES]
 
@@ -45,10 +43,8 @@ def stage_events(plays: DataFrame, scrobbles: DataFrame, export: DataFrame) -> D
     staged_scrobbles = scrobbles.select(
         *shared, F.lit("scrobble").alias("source"), F.col("scrobbled_at").alias("listened_at")
     )
-    track_id = F.when(
-        F.col("track_uri").startswith(TRACK_URI_PREFIX),
-        F.substr("track_uri", F.lit(len(TRACK_URI_PREFIX) + 1)),
-    )
+    uri, prefix = F.col("track_uri"), service_names(export.sparkSession).uri_prefix
+    track_id = F.when(uri.startswith(prefix), F.substr(uri, F.lit(len(prefix) + 1)))
     staged_export = export.select(
         *shared,
         F.lit("export").alias("source"),

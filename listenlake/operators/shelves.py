@@ -5,7 +5,7 @@ listener knows ``n`` items of a shelf, its best ``k`` unheard ones are among the
 so the work stays proportional to the history and the result is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import join_dimension
@@ -31,11 +31,23 @@ def unheard_from_shelves(
         .groupBy(*visit)
         .agg(F.count("*").alias("_known"))
     )
-    depth = F.zeroifnull("_known") + k
-    places = (
+    needed_pages = (
         visits.join(known, visit, "left")
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
-        .drop("_known")
+        .withColumn("_depth", F.zeroifnull("_known") + k)
+        .withColumn("_page", F.explode(F.sequence(F.lit(1), _page("_depth"))))
     )
-    offered = join_dimension(places, shelves, [shelf, "rank"])
-    return offered.join(heard, ["listener_id", item], "left_anti")
+    return (
+        join_dimension(needed_pages, shelves.withColumn("_page", _page("rank")), [shelf, "_page"])
+        .where("rank <= _depth")
+        .drop("_known", "_depth", "_page")
+        .join(heard, ["listener_id", item], "left_anti")
+    )
+
+
+def _page(rank: str) -> Column:
+    """The page of a shelf on which a rank lies, from 1.
+
+    Pages grow longer further down. An ordinary visit needs a few short ones, and the visit of an
+    account that knows millions of items is served by thousands of pages, in as many tasks.
+    """
+    return F.floor(F.sqrt(rank))

@@ -1,10 +1,12 @@
 """The response archive: every landed page, unchanged, compacted into one replayable table."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.execution import run_together
 from listenlake.functions.times import utc_date
 from listenlake.sources.landing import read_landed
 from listenlake.storage.warehouse import Warehouse, empty_table
@@ -21,34 +23,35 @@ ARCHIVED_SOURCES = {PLAY_SOURCE: PLAY_PAGES, SCROBBLE_SOURCE: SCROBBLE_PAGES}
 
 def archive_responses(warehouse: Warehouse, landing: str) -> int:
     """Archive the play and scrobble pages of a landing folder; returns how many were new."""
-    plays, scrobbles = (
-        _archive_rows(source, read_landed(warehouse.spark, landing, table))
-        for source, table in ARCHIVED_SOURCES.items()
-    )
-    pages = plays.unionByName(scrobbles)
-    unseen = warehouse.unseen(RESPONSE_ARCHIVE, pages, first_by=["fetched_at"])
-    return warehouse.append(RESPONSE_ARCHIVE, unseen)
+
+    def archive_source(source: str) -> int:
+        pages = read_landed(warehouse.spark, landing, ARCHIVED_SOURCES[source])
+        return archive_pages(warehouse, source, pages.dropDuplicates(["page_id"]))
+
+    jobs = (partial(archive_source, source) for source in ARCHIVED_SOURCES)
+    return sum(run_together(warehouse.spark, *jobs))
 
 
 def archive_pages(warehouse: Warehouse, source: str, pages: DataFrame) -> int:
     """Archive distinct pages of one source; returns how many were new."""
-    return warehouse.append_unseen(RESPONSE_ARCHIVE, _archive_rows(source, pages))
+    dated = pages.select(
+        *ARCHIVED_SOURCES[source].columns,
+        F.lit(source).alias("source"),
+        utc_date("fetched_at").alias("fetch_date"),
+    )
+    all_columns = empty_table(warehouse.spark, RESPONSE_ARCHIVE.schema)
+    rows = dated.unionByName(all_columns, allowMissingColumns=True)
+    return warehouse.append_unseen(RESPONSE_ARCHIVE.of(source), rows)
 
 
-def archived_pages(warehouse: Warehouse, source: str, first: date, last: date) -> DataFrame:
+def archived_pages(
+    warehouse: Warehouse, source: str, first: date = date.min, last: date = date.max
+) -> DataFrame:
     """The pages of a source fetched on a range of UTC dates, ready to be loaded again."""
+    if source not in ARCHIVED_SOURCES:
+        raise ValueError(f"Documents of {source} are not archived")
     return (
-        warehouse.read(RESPONSE_ARCHIVE)
-        .where((F.col("source") == source) & F.col("fetch_date").between(first, last))
+        warehouse.read(RESPONSE_ARCHIVE.of(source))
+        .where(f"fetch_date BETWEEN DATE '{first}' AND DATE '{last}'")
         .select(*ARCHIVED_SOURCES[source].columns)
     )
-
-
-def _archive_rows(source: str, pages: DataFrame) -> DataFrame:
-    dated = pages.select(
-        *ARCHIVED_SOURCES[source].columns,
-        F.lit(source).alias("source"),
-        utc_date("fetched_at").alias("fetch_date"),
-    )
-    shape = empty_table(pages.sparkSession, RESPONSE_ARCHIVE.schema)
-    return shape.unionByName(dated, allowMissingColumns=True)

@@ -19,6 +19,10 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _remember_nothing(warehouse: Warehouse, inspected: DataFrame) -> None:
+    """For sources whose documents stand alone."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """How one kind of landed document becomes rows of a raw table.
@@ -29,11 +33,12 @@ class Feed:
         target: The raw table.
         request: Tells the poll, fetch or upload of a document or event; each is one logged run.
         inspect: Adds ``reject_reason`` and ``items`` to documents.
-        events: Turns inspected documents into rows that have the target's key.
+        events: Turns inspected documents into rows of the target, but for their load time.
         arrival_order: Of events with one key, the first by these columns is stored.
         choose: Selects the landed documents that are this feed's business.
-        finish: Completes the target's columns, for the events that are really stored.
-        progress: Gives the ``listener_id`` and ``event_at`` that cursors may move to.
+        progress: Gives the ``listener_id`` and ``event_at`` that cursors may move to once the
+            inspected documents are stored. It writes nothing.
+        remember: Writes what a later ``progress`` has to know of documents that are now stored.
     """
 
     source: str
@@ -44,8 +49,8 @@ class Feed:
     events: Step
     arrival_order: tuple[str, ...]
     choose: Step = _unchanged
-    finish: Step = _unchanged
     progress: Callable[[Warehouse, DataFrame], DataFrame] | None = None
+    remember: Callable[[Warehouse, DataFrame], None] = _remember_nothing
 
 
 def _play_progress(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
@@ -56,15 +61,18 @@ def _play_progress(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
 def _scrobble_progress(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
     """Only complete batches count. Stored receipts let a batch arrive over several loads."""
     receipts = scrobbles.page_receipts(inspected)
-    warehouse.append_unseen(tables.PAGE_RECEIPTS, receipts)
     touched = receipts.select(*scrobbles.BATCH_KEY).distinct()
-    known = join_dimension(
+    earlier = join_dimension(
         warehouse.read(tables.PAGE_RECEIPTS), touched, scrobbles.BATCH_KEY, "left_semi"
     )
-    complete = scrobbles.batch_completeness(known).where("complete")
+    complete = scrobbles.batch_completeness(earlier.unionByName(receipts)).where("complete")
     return complete.select("listener_id", F.col("newest_at").alias("event_at"))
 
 
+def _store_receipts(warehouse: Warehouse, inspected: DataFrame) -> None:
+    warehouse.append_unseen(tables.PAGE_RECEIPTS, scrobbles.page_receipts(inspected))
+
+
 def _export_request() -> Column:
     """Loose files succeed or fail as an upload, and each archive on its own."""
     return F.when(
@@ -78,9 +86,8 @@ PLAY_FEED = Feed(
     target=tables.RAW_PLAYS,
     request=lambda: F.col("page_id"),
     inspect=plays.inspect_pages,
-    events=plays.page_items,
+    events=lambda inspected: plays.as_raw_plays(plays.page_items(inspected)),
     arrival_order=plays.ARRIVAL_ORDER,
-    finish=plays.as_raw_plays,
     progress=_play_progress,
 )
 SCROBBLE_FEED = Feed(
@@ -92,6 +99,7 @@ SCROBBLE_FEED = Feed(
     events=lambda inspected: scrobbles.as_raw_scrobbles(scrobbles.page_items(inspected)),
     arrival_order=scrobbles.ARRIVAL_ORDER,
     progress=_scrobble_progress,
+    remember=_store_receipts,
 )
 EXPORT_FEED = Feed(
     source=tables.EXPORT_SOURCE,

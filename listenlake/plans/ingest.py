@@ -6,7 +6,7 @@ cure for any interrupted load is to run it again.
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from listenlake.execution import run_together
 from listenlake.operators.cursors import cursor_advances
 from listenlake.operators.joins import replace_keys
 from listenlake.plans import feeds
-from listenlake.plans.archive import ARCHIVED_SOURCES, archive_pages
+from listenlake.plans.archive import ARCHIVED_SOURCES, archive_pages, archived_pages
 from listenlake.plans.feeds import Feed
 from listenlake.plans.quarantine import quarantine, rejected_documents, require_valid
 from listenlake.plans.run_log import REQUEST_KEY, RunLog
 from listenlake.sources.landing import read_export_upload, read_landed
-from listenlake.storage.scratch import cached, materialize
+from listenlake.storage.scratch import cached, materialize, workspace
 from listenlake.storage.warehouse import Warehouse
 from listenlake.tables import LOAD_CURSORS
 
@@ -73,6 +73,19 @@ def import_export(
     return load(warehouse, feeds.EXPORT_FEED, uploads, run_time, strict=strict)
 
 
+def replay_archive(
+    warehouse: Warehouse,
+    archived_in: str,
+    feed: Feed,
+    first: date = date.min,
+    last: date = date.max,
+    run_time: datetime | None = None,
+) -> LoadReport:
+    """Load pages again from a warehouse's archive, to rebuild a table or apply a mended rule."""
+    pages = archived_pages(Warehouse(warehouse.spark, archived_in), feed.source, first, last)
+    return load(warehouse, feed, pages, run_time)
+
+
 def load_landed(
     warehouse: Warehouse,
     landing: str,
@@ -101,25 +114,29 @@ def load(
         strict: Fail before any write if a document is invalid, instead of quarantining it.
     """
     run_time = run_time or datetime.now(UTC)
+    spark = warehouse.spark
     requests = feed.choose(documents).withColumn("request", feed.request())
     log = RunLog(warehouse, feed.source, requests)
-    with cached(inspect(feed, documents)) as inspected:
+    with cached(inspect(feed, documents)) as inspected, workspace(spark) as work:
         if strict:
             require_valid(rejected_documents(inspected, feed.landed), "document_id", "member")
-        with log.running():
-            stored, *_ = run_together(
-                warehouse.spark,
-                lambda: _store_events(warehouse, feed, inspected, run_time),
+        with log.recording_failure():
+            # Counting fills the cache, so that the steps below do not each parse the bodies.
+            run_together(spark, log.start, inspected.count)
+            outcomes, cursors, *_ = run_together(
+                spark,
+                lambda: _store_events(warehouse, feed, inspected, run_time, work),
+                lambda: _next_cursors(warehouse, feed, inspected, run_time, work),
                 lambda: _archive(warehouse, feed, inspected),
                 lambda: quarantine(warehouse, inspected, feed.landed),
             )
-            outcomes, _ = run_together(
-                warehouse.spark,
-                lambda: materialize(_outcomes(feed, inspected, stored)),
-                lambda: advance_cursors(warehouse, feed, inspected, run_time),
+            run_together(
+                spark,
+                lambda: _move_cursors(warehouse, feed, cursors),
+                lambda: feed.remember(warehouse, inspected),
             )
-    log.finish(outcomes)
-    return _totals(outcomes)
+        report, _ = run_together(spark, lambda: _totals(outcomes), lambda: log.finish(outcomes))
+    return report
 
 
 def inspect(feed: Feed, documents: DataFrame) -> DataFrame:
@@ -129,18 +146,23 @@ def inspect(feed: Feed, documents: DataFrame) -> DataFrame:
 
 def unseen_events(warehouse: Warehouse, feed: Feed, inspected: DataFrame) -> DataFrame:
     """The events that a load would store: per key not yet held, the first to have arrived."""
-    events = feed.events(inspected)
-    return feed.finish(warehouse.unseen(feed.target, events, first_by=feed.arrival_order))
+    return warehouse.unseen(feed.target, feed.events(inspected), first_by=feed.arrival_order)
 
 
 def _store_events(
-    warehouse: Warehouse, feed: Feed, inspected: DataFrame, run_time: datetime
+    warehouse: Warehouse, feed: Feed, inspected: DataFrame, run_time: datetime, work: str
 ) -> DataFrame:
+    """Append the unseen events and return the outcome of each request."""
     events = unseen_events(warehouse, feed, inspected).withColumn("ingested_at", F.lit(run_time))
+    events = events.select(*feed.target.columns, feed.request().alias("request"))
     # Fixed before the append, after which they would no longer be unseen.
-    events = materialize(events.select(*feed.target.columns, feed.request().alias("request")))
-    warehouse.append(feed.target, events)
-    return events
+    events = materialize(events, f"{work}/events")
+    outcomes, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(_outcomes(feed, inspected, events), f"{work}/outcomes"),
+        lambda: warehouse.append(feed.target, events),
+    )
+    return outcomes
 
 
 def _archive(warehouse: Warehouse, feed: Feed, inspected: DataFrame) -> None:
@@ -148,17 +170,21 @@ def _archive(warehouse: Warehouse, feed: Feed, inspected: DataFrame) -> None:
         archive_pages(warehouse, feed.source, inspected)
 
 
-def advance_cursors(
-    warehouse: Warehouse, feed: Feed, inspected: DataFrame, run_time: datetime
-) -> None:
-    """Move cursors forward to what the documents cover. Their events must be stored by now."""
+def _next_cursors(
+    warehouse: Warehouse, feed: Feed, inspected: DataFrame, run_time: datetime, work: str
+) -> DataFrame | None:
+    """The source's cursors for when the documents are stored, unless none of them would move."""
     if feed.progress is None:
-        return
-    cursors = warehouse.read(LOAD_CURSORS)
-    progress = feed.progress(warehouse, inspected)
-    advances = materialize(cursor_advances(cursors, progress, feed.source, run_time))
-    if not advances.isEmpty():
-        warehouse.replace(LOAD_CURSORS, replace_keys(cursors, advances, LOAD_CURSORS.key))
+        return None
+    cursors = warehouse.read(LOAD_CURSORS.of(feed.source))
+    advances = cursor_advances(cursors, feed.progress(warehouse, inspected), feed.source, run_time)
+    advances = materialize(advances, f"{work}/advances")
+    return None if advances.isEmpty() else replace_keys(cursors, advances, LOAD_CURSORS.key)
+
+
+def _move_cursors(warehouse: Warehouse, feed: Feed, cursors: DataFrame | None) -> None:
+    if cursors is not None:
+        warehouse.replace(LOAD_CURSORS.of(feed.source), cursors)
 
 
 def _outcomes(feed: Feed, inspected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -29,9 +29,8 @@ def rejected_documents(inspected: DataFrame, landed: Table) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, inspected: DataFrame, landed: Table) -> None:
     """Keep the rejected documents with their reasons, each once however often it is seen."""
-    rejects = rejected_documents(inspected, landed)
-    unseen = warehouse.unseen(REJECTED_DOCUMENTS, rejects, first_by=["reject_reason"])
-    warehouse.append(REJECTED_DOCUMENTS, unseen)
+    table, rejects = REJECTED_DOCUMENTS.of(landed.name), rejected_documents(inspected, landed)
+    warehouse.append(table, warehouse.unseen(table, rejects, first_by=["reject_reason"]))
 
 
 def require_valid(rejects: DataFrame, *identifiers: str) -> None:

@@ -10,10 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake import tables
+from listenlake.operators.cursors import cursor_advances
 from listenlake.operators.genres import genre_play_counts, tag_sets
+from listenlake.operators.joins import replace_keys
 from listenlake.operators.periods import DEFAULT_PERIOD, Period
 from listenlake.operators.plays import flatten_plays, read_plays, with_reject_reason
-from listenlake.plans import archive, audit, dashboards, enrich, feeds, ingest, listens, mart, rollups
+from listenlake.plans import (
+    archive,
+    audit,
+    dashboards,
+    enrich,
+    feeds,
+    ingest,
+    listens,
+    mart,
+    rollups,
+)
 from listenlake.plans.refresh import refresh
 from listenlake.reports import views
 from listenlake.reports.sketches import rolling_uniques
@@ -50,12 +62,17 @@ def import_export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run only the cursor step of the play and scrobble loads; returns the cursor table."""
+    """The cursor table as loading the landed plays and scrobbles would leave it."""
     warehouse = Warehouse.on_top_of(spark, data_dir)
-    for feed in (feeds.PLAY_FEED, feeds.SCROBBLE_FEED):
+    cursors = warehouse.read(tables.LOAD_CURSORS)
+
+    def advances(feed: feeds.Feed) -> DataFrame:
         with cached(ingest.inspect(feed, read_landed(spark, data_dir, feed.landed))) as pages:
-            ingest.advance_cursors(warehouse, feed, pages, RUN_TIME)
-    return warehouse.read(tables.LOAD_CURSORS)
+            progress = feed.progress(warehouse, pages)
+            return materialize(cursor_advances(cursors, progress, feed.source, RUN_TIME))
+
+    moved = advances(feeds.PLAY_FEED).unionByName(advances(feeds.SCROBBLE_FEED))
+    return replace_keys(cursors, moved, tables.LOAD_CURSORS.key)
 
 
 def archive_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +104,10 @@ def audit_export_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_play_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed plays not yet stored, as mart columns or with the reason for quarantining them."""
     warehouse = Warehouse.on_top_of(spark, data_dir)
-    pages = ingest.inspect(feeds.PLAY_FEED, read_landed(spark, data_dir, tables.PLAY_PAGES))
-    new_plays = ingest.unseen_events(warehouse, feeds.PLAY_FEED, pages)
-    judged = materialize(with_reject_reason(new_plays).withColumn("ingested_at", F.lit(RUN_TIME)))
+    pages = read_landed(spark, data_dir, tables.PLAY_PAGES)
+    with cached(ingest.inspect(feeds.PLAY_FEED, pages)) as inspected:
+        new_plays = with_reject_reason(ingest.unseen_events(warehouse, feeds.PLAY_FEED, inspected))
+        judged = materialize(new_plays.withColumn("ingested_at", F.lit(RUN_TIME)))
     rejects = mart.rejected_plays(judged)
     warehouse.append_unseen(tables.REJECTED_PLAYS, rejects)
     accepted = flatten_plays(judged.where(F.col("reject_reason").isNull()))

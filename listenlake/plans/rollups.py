@@ -20,10 +20,9 @@ def update_daily_summaries(warehouse: Warehouse) -> int:
     """Summarise again the days that have gained plays; returns the number of those days."""
     raw = warehouse.read(RAW_PLAYS).where(F.col("track.name").isNotNull())
     summaries = warehouse.read(DAILY_SUMMARIES)
-    counts = raw.groupBy(layout.EVENT_DATE).count().toDF("played_date", "play_count")
-    outdated = counts.join(summaries, counts.columns, "left_anti")
-    # One row per calendar day at most.
-    days = [row.played_date for row in outdated.collect()]
+    counts = raw.groupBy(layout.EVENT_DATE).count()
+    summarised = summaries.select("played_date", "play_count").toDF(*counts.columns)
+    days = layout.collect_dates(counts.join(summarised, counts.columns, "left_anti"))
     if days:
         fresh = daily_summaries(flatten_plays(layout.on_dates(raw, days)))
         warehouse.replace(DAILY_SUMMARIES, replace_keys(summaries, fresh, DAILY_SUMMARIES.key))

@@ -26,10 +26,13 @@ class RunLog:
         self._requests = requests.select(*REQUEST_KEY).distinct()
         self._load_id = uuid.uuid4().hex
 
-    @contextmanager
-    def running(self) -> Iterator[None]:
-        """Log the start of every run, and their failure if the block raises."""
+    def start(self) -> None:
+        """Log the start of every run."""
         self._write(self._requests, status=F.lit("running"))
+
+    @contextmanager
+    def recording_failure(self) -> Iterator[None]:
+        """Log every run as failed if the block raises."""
         try:
             yield
         except Exception as error:
@@ -59,4 +62,5 @@ class RunLog:
             "job_name": F.lit(self._job_name),
             "logged_at": F.current_timestamp(),
         }
-        self._warehouse.append(RUN_EVENTS, runs.withColumns(unset | stamps | values))
+        events = runs.withColumns(unset | stamps | values)
+        self._warehouse.append(RUN_EVENTS.of(self._job_name), events)

@@ -8,6 +8,7 @@ from listenlake.operators import graph
 from listenlake.operators.genres import tag_sets
 from listenlake.operators.joins import join_dimension
 from listenlake.operators.plays import lead
+from listenlake.operators.ranking import last_per_key
 from listenlake.operators.timeline import with_previous
 from listenlake.reports.trends import SESSION_GAP
 from listenlake.storage.scratch import materialize
@@ -15,16 +16,11 @@ from listenlake.storage.scratch import materialize
 
 def collaboration_groups(plays: DataFrame) -> DataFrame:
     """Each artist's circle of collaborations, named by its smallest id, and direct partners."""
-    members = _lineups(plays).select("lineup", F.explode("lineup").alias("artist_id"))
-    stars = members.selectExpr("artist_id AS src", "lineup[0] AS dst")
+    members = _lineup_members(plays)
+    stars = members.selectExpr("artist_id AS src", "first_artist_id AS dst")
     circles = graph.connected_components(stars).toDF("artist_id", "group_id")
     sizes = circles.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    # Each distinct line-up is expanded once, and it is only as long as one track's credits.
-    partners = (
-        members.select("artist_id", F.explode("lineup").alias("partner"))
-        .groupBy("artist_id")
-        .agg((F.count_distinct("partner") - 1).alias("collaborators"))
-    )
+    partners = _collaborator_counts(members)
     return partners.join(join_dimension(circles, sizes, "group_id"), "artist_id", "left").select(
         "artist_id",
         F.coalesce("group_id", "artist_id").alias("group_id"),
@@ -35,10 +31,7 @@ def collaboration_groups(plays: DataFrame) -> DataFrame:
 
 def inherit_genres(plays: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """For each untagged artist, the tags of the tagged artist fewest collaborations away."""
-    lineup_id = F.sha2(F.to_json("lineup"), 256).alias("lineup_id")
-    members = _lineups(plays).select(
-        lineup_id, F.array_size("lineup").alias("size"), F.explode("lineup").alias("artist_id")
-    )
+    members = _lineup_members(plays)
     tagged_ids = artist_genres.select("artist_id").distinct()
     untagged = materialize(join_dimension(members, tagged_ids, "artist_id", "left_anti"))
 
@@ -82,7 +75,36 @@ def artist_flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
     return artists.join(scores, "node").withColumnRenamed("node", "artist_id")
 
 
-def _lineups(plays: DataFrame) -> DataFrame:
-    """The distinct sets of artists credited together, as sorted lists."""
-    lineup = F.sort_array(distinct_values("artist_ids")).alias("lineup")
-    return materialize(plays.select(lineup).distinct())
+def _lineup_members(plays: DataFrame) -> DataFrame:
+    """One row per artist of each line-up, a distinct set of artists credited together."""
+    return materialize(
+        plays.select(F.sort_array(distinct_values("artist_ids")).alias("lineup"))
+        .distinct()
+        .withColumn("lineup_id", F.sha2(F.to_json("lineup"), 256))
+        .selectExpr("lineup_id", "size(lineup) AS size", "get(lineup, 0) first_artist_id", "lineup")
+        .withColumn("artist_id", F.explode("lineup"))
+        .drop("lineup")
+    )
+
+
+def _collaborator_counts(members: DataFrame) -> DataFrame:
+    """How many distinct others share a line-up with each artist.
+
+    An artist's largest line-up counts by its size alone, so a credit list of thousands is not
+    expanded into its pairs. Only the smaller line-ups are searched for partners beyond those.
+    """
+    largest = last_per_key(
+        members.selectExpr("artist_id", "lineup_id AS largest_id", "size AS largest_size"),
+        ["artist_id"],
+        ["largest_size", "largest_id"],
+    )
+    shared = members.where("size > 1").select("lineup_id", "artist_id")
+    smaller = join_dimension(shared, largest, "artist_id").where("lineup_id != largest_id")
+    further = (
+        join_dimension(smaller, shared.toDF("lineup_id", "partner"), "lineup_id")
+        .join(shared.toDF("largest_id", "partner"), ["largest_id", "partner"], "left_anti")
+        .groupBy("artist_id")
+        .agg(F.count_distinct("partner").alias("further"))
+    )
+    collaborators = F.col("largest_size") - 1 + F.zeroifnull("further")
+    return largest.join(further, "artist_id", "left").withColumn("collaborators", collaborators)

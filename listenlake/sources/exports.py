@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from listenlake.functions import variants
 from listenlake.functions.text import casefold, joined_key, non_empty, strip
 from listenlake.functions.times import canonical_time_text, parse_instant
+from listenlake.service import service_names
 from listenlake.sources.items import explode_items
 from listenlake.sources.zips import unpack_members
 
@@ -17,7 +18,7 @@ HISTORY_SUFFIX = ".json"
 RECORD_SHAPE = (
     "struct<ts: string, master_metadata_track_name: string, "
     "master_metadata_album_artist_name: string, master_metadata_album_album_name: string, "
-    "track_uri: string, ms_played: variant, "
+    "`{uri_field}`: string, ms_played: variant, "
     "endTime: string, trackName: string, artistName: string, msPlayed: variant>"
 )
 
@@ -76,8 +77,8 @@ def as_raw_export(inspected: DataFrame) -> DataFrame:
     return (
         explode_items(inspected, [*_UPLOAD, "loose_path", "member", "source_file"])
         .withColumns(names)
-        .withColumns({"event_key": F.sha2(identity, 256), "payload": F.to_json("item")})
-        .drop("item", "time_text", "has_ms_played")
+        .withColumn("event_key", F.sha2(identity, 256))
+        .drop("time_text", "has_ms_played")
     )
 
 
@@ -116,33 +117,37 @@ def _archive_parts(uploads: DataFrame) -> DataFrame:
 
 
 def _inspect(parts: DataFrame) -> DataFrame:
-    document, items, wanted = F.col("_document"), F.col("items"), F.col("_wanted")
+    parsed, items, wanted = F.col("_parsed"), F.col("items"), F.col("_wanted")
     reason = (
         F.when(~wanted, None)
         .when(F.col("_problem").isNotNull(), F.col("_problem"))
-        .when(document.isNull(), "malformed")
+        .when(parsed.isNull(), "malformed")
         .when(items.isNull(), "not_array")
-        .when(F.exists(items, lambda entry: entry.ended_at.isNull()), "bad_time")
+        .when(F.exists(items.ended_at, F.isnull), "bad_time")
         .when(
             F.exists(items, lambda entry: entry.has_ms_played & entry.ms_played.isNull()),
             "bad_ms_played",
         )
     )
-    records = F.transform(variants.with_fields(F.col("_elements"), RECORD_SHAPE), _unify_layouts)
+    uri_field = service_names(parts.sparkSession).uri_field
+    shape = f"array<{RECORD_SHAPE.format(uri_field=uri_field)}>"
+    records = F.zip_with(
+        parsed.document,
+        F.from_json("body", "array<string>"),
+        lambda record, payload: _unify_layouts(record, payload, uri_field),
+    )
     return (
-        parts.withColumn("_document", F.when(wanted, variants.parse(F.col("body"))))
-        .withColumn("_elements", variants.elements(document))
+        parts.withColumn("_parsed", F.when(wanted, variants.parse_enclosed(F.col("body"), shape)))
         .withColumn("items", F.filter(records, _is_music))
         .withColumn("reject_reason", reason)
         .withColumn("items", F.when(F.col("reject_reason").isNull(), items))
-        .withColumn("skipped_count", F.array_size("_elements") - F.array_size(items))
-        .drop("_wanted", "_problem", "_document", "_elements")
+        .withColumn("skipped_count", F.array_size(parsed.document) - F.array_size(items))
+        .drop("_wanted", "_problem", "_parsed")
     )
 
 
-def _unify_layouts(entry: Column) -> Column:
+def _unify_layouts(record: Column, payload: Column, uri_field: str) -> Column:
     """A record under one set of names, each field falling back to its legacy counterpart."""
-    record = entry.fields
 
     def first_filled(*names: str) -> Column:
         return F.coalesce(*(non_empty(record[name]) for name in names))
@@ -151,11 +156,11 @@ def _unify_layouts(entry: Column) -> Column:
     # Unlike with the names, an explicit null does not fall back to the legacy field.
     played = F.coalesce(record.ms_played, record.msPlayed)
     return F.struct(
-        entry.item.alias("item"),
+        payload.alias("payload"),
         first_filled("master_metadata_track_name", "trackName").alias("track_name"),
         first_filled("master_metadata_album_artist_name", "artistName").alias("artist_name"),
         first_filled("master_metadata_album_album_name").alias("album_name"),
-        record.track_uri.alias("track_uri"),
+        record[uri_field].alias("track_uri"),
         time_text.alias("time_text"),
         parse_instant(time_text).alias("ended_at"),
         variants.text(played).isNotNull().alias("has_ms_played"),

@@ -2,7 +2,7 @@
 
 Documents of one kind, say ``play_pages``, can be landed in two ways:
 
-* as a Parquet table ``<landing>/play_pages.parquet``, one row per document, for large volumes;
+* as Parquet at or below ``<landing>/play_pages.parquet``, one row per document, for large volumes;
 * as plain files under ``<landing>/play_pages/``, whose folders name the context of the request,
   such as ``listener_id=7/poll-0001.json``. Values are percent-encoded.
 
@@ -62,8 +62,8 @@ def _read_layouts(spark: SparkSession, landing: str, table: Table, new_reader) -
     folder = files.qualified(spark, f"{landing}/{table.name}")
     found = []
     if files.exists(spark, f"{folder}.parquet"):
-        packed = files.as_pattern(f"{folder}.parquet")
-        found.append(new_reader().schema(table.schema).parquet(packed))
+        reader = new_reader().schema(table.schema).option("recursiveFileLookup", True)
+        found.append(reader.parquet(files.as_pattern(f"{folder}.parquet")))
     if files.exists(spark, folder):
         found.append(_as_documents(_read_files(new_reader(), folder, folder), table, {}))
     if not found:

@@ -8,6 +8,7 @@ from listenlake.functions.text import casefold, strip
 from listenlake.operators.ranking import last_per_key
 
 RESPONSE_SHAPE = "struct<error: variant, artist: struct<name: string, tags: struct<tag: variant>>>"
+TAG_SHAPE = "struct<name: variant>"
 
 # The error code with which the tag service says that it does not know an artist.
 NOT_FOUND_CODE = 6
@@ -37,7 +38,7 @@ def inspect_lookups(lookups: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     failed = outcome.isin("malformed", "api_error")
-    tags = _clean_tags(variants.one_or_many(response.artist.tags.tag))
+    tags = _clean_tags(variants.one_or_many(response.artist.tags.tag, TAG_SHAPE)["name"])
     return (
         lookups.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
         .withColumn("outcome", verdict)
@@ -61,9 +62,8 @@ def deciding_lookups(inspected: DataFrame) -> DataFrame:
     return last_per_key(usable, ["artist_id"], order).where(F.col("genres").isNotNull())
 
 
-def _clean_tags(tags: Column) -> Column:
+def _clean_tags(given: Column) -> Column:
     """Distinct, stripped, non-empty tag names, in alphabetical order regardless of case."""
-    given = F.transform(tags, lambda tag: F.try_variant_get(tag, "$.name", "variant"))
     strings = F.filter(given, lambda name: F.schema_of_variant(name) == "STRING")
     names = F.transform(strings, lambda name: strip(variants.text(name)))
     distinct = F.array_distinct(F.array_remove(names, ""))

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from listenlake.functions import variants
 from listenlake.functions.times import parse_instant
+from listenlake.service import service_names
 from listenlake.sources.items import explode_items
 from listenlake.tables import ALBUM_TYPE, CREDITS_TYPE
 
-RESPONSE_SHAPE = "struct<error: variant, items: variant>"
-ITEM_SHAPE = "struct<played_at: string, track: variant>"
 TRACK_SHAPE = (
     f"struct<id: string, name: string, artists: {CREDITS_TYPE}, album: {ALBUM_TYPE}, "
     "duration_ms: variant, explicit: string, popularity: variant, "
-    "external_urls: struct<web: string>>"
+    "external_urls: map<string, string>>"
 )
+ITEM_SHAPE = f"struct<played_at: string, track: {TRACK_SHAPE}>"
+RESPONSE_SHAPE = f"struct<error: variant, items: array<{ITEM_SHAPE}>>"
 
 # The order in which items count as having arrived; the first for a key is the one stored.
 ARRIVAL_ORDER = ("fetched_at", "page_id", "position")
@@ -25,28 +26,22 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 
     A page is all or nothing: one bad item means that the response cannot be trusted.
     """
-    response, items = F.col("_response"), F.col("items")
-
-    def judge(entry: Column) -> Column:
-        track = entry.fields.track
-        return F.struct(
-            entry.item.alias("item"),
-            parse_instant(entry.fields.played_at).alias("played_at"),
-            entry.fields.isNull().alias("not_object"),
-            (track.isNotNull() & ~variants.is_object(track)).alias("bad_track"),
-        )
-
-    listed = F.when(response.items.isNull(), F.array()).otherwise(variants.elements(response.items))
+    body, response, items = F.col("body"), F.col("_response"), F.col("items")
+    payloads = F.from_json(body, "struct<items: array<string>>").items
+    listed = F.coalesce(
+        F.zip_with(response.items, payloads, _item),
+        F.when(~variants.has_key(body, "items"), F.array()),
+    )
     reason = (
         F.when(response.isNull(), "malformed")
         .when(response.error.isNotNull(), "api_error")
-        .when(items.isNull() | F.array_contains(items.not_object, True), "bad_items")
-        .when(F.exists(items.played_at, lambda instant: instant.isNull()), "bad_time")
-        .when(F.array_contains(items.bad_track, True), "bad_track")
+        .when(items.isNull() | F.exists(items, F.isnull), "bad_items")
+        .when(F.exists(items.played_at, F.isnull), "bad_time")
+        .when(F.exists(items, _has_unfit_track), "bad_track")
     )
     return (
-        pages.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
-        .withColumn("items", F.transform(variants.with_fields(listed, ITEM_SHAPE), judge))
+        pages.withColumn("_response", variants.parse(body, RESPONSE_SHAPE))
+        .withColumn("items", listed)
         .withColumn("reject_reason", reason)
         .withColumn("items", F.when(F.col("reject_reason").isNull(), items))
         .drop("_response")
@@ -54,17 +49,16 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_items(inspected: DataFrame) -> DataFrame:
-    """One row per ``item`` of the good pages, with its ``position`` and its ``played_at``."""
-    items = explode_items(inspected, ["page_id", "listener_id", "fetched_at"])
-    return items.drop("not_object", "bad_track")
+    """One row per item of the good pages: ``played_at``, ``track`` and the whole ``payload``."""
+    return explode_items(inspected, ["page_id", "listener_id", "fetched_at"])
 
 
 def as_raw_plays(items: DataFrame) -> DataFrame:
-    """Replace each ``item`` by ``track_id``, the typed ``track`` and the whole item as JSON.
+    """Give each item its ``track_id`` and turn ``track`` into the raw table's typed struct.
 
     Values that do not fit their type are null in ``track``; the mart judges them by the payload.
     """
-    given = F.col("_track")
+    given = F.col("track")
     track = F.struct(
         given["name"].alias("name"),
         given.artists.alias("artists"),
@@ -72,15 +66,17 @@ def as_raw_plays(items: DataFrame) -> DataFrame:
         variants.integer(given.duration_ms, "int").alias("duration_ms"),
         variants.boolean(given.explicit).alias("explicit"),
         variants.integer(given.popularity, "smallint").alias("popularity"),
-        given.external_urls.web.alias("url"),
-    )
-    columns = {
-        "track_id": given.id,
-        "track": F.when(given.isNotNull(), track),
-        "payload": F.to_json("item"),
-    }
-    return (
-        items.withColumn("_track", F.try_variant_get("item", "$.track", TRACK_SHAPE))
-        .withColumns(columns)
-        .drop("item", "_track")
+        given.external_urls[service_names(items.sparkSession).link].alias("url"),
     )
+    return items.withColumns({"track_id": given.id, "track": F.when(given.isNotNull(), track)})
+
+
+def _item(fields: Column, payload: Column) -> Column:
+    """An element of the list with its time parsed; null unless it is an object."""
+    played_at = parse_instant(fields.played_at).alias("played_at")
+    item = F.struct(played_at, fields.track.alias("track"), payload.alias("payload"))
+    return F.when(fields.isNotNull(), item)
+
+
+def _has_unfit_track(item: Column) -> Column:
+    return item.track.isNull() & variants.has_key(item.payload, "track")

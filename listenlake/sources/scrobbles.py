@@ -12,8 +12,10 @@ RESPONSE_SHAPE = (
     "struct<error: variant, "
     "recenttracks: struct<track: variant, `@attr`: struct<totalPages: variant>>>"
 )
-TIME_SHAPE = "struct<date: struct<uts: string>>"
-NAMES_SHAPE = "struct<name: string, mbid: string, artist: variant, album: variant>"
+ITEM_SHAPE = (
+    "struct<name: string, mbid: string, artist: variant, album: variant, date: struct<uts: string>>"
+)
+_PAYLOADS_SHAPE = "struct<recenttracks: struct<track: array<string>>>"
 
 # The order in which items count as having arrived; the first for a key is the one stored.
 ARRIVAL_ORDER = ("fetched_at", "page_id", "position")
@@ -24,19 +26,16 @@ BATCH_KEY = ["listener_id", "batch_id"]
 def inspect_pages(pages: DataFrame) -> DataFrame:
     """Add ``reject_reason``, and for good pages ``items`` and ``total_pages``."""
     response, items = F.col("_response"), F.col("items")
-
-    def judge(entry: Column) -> Column:
-        return F.struct(
-            entry.item.alias("item"),
-            non_empty(entry.fields.date.uts).alias("uts"),
-            entry.fields.isNull().alias("not_object"),
-        )
-
-    listed = variants.one_or_many(response.recenttracks.track)
+    listed = response.recenttracks.track
+    payloads = (
+        F.when(listed.isNull(), F.array())
+        .when(variants.is_object(listed), F.array(F.get_json_object("body", "$.recenttracks.track")))
+        .otherwise(F.from_json("body", _PAYLOADS_SHAPE).recenttracks.track)
+    )
     reason = (
         F.when(response.isNull(), "malformed")
         .when(response.error.isNotNull(), "api_error")
-        .when(F.array_contains(items.not_object, True), "bad_items")
+        .when(items.isNull() | F.exists(items, F.isnull), "bad_items")
         .when(F.exists(items.uts, lambda uts: ~uts.rlike(r"\A\d{1,10}\z")), "bad_time")
     )
     total = response.recenttracks["@attr"].totalPages
@@ -44,7 +43,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     good = F.col("reject_reason").isNull()
     return (
         pages.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
-        .withColumn("items", F.transform(variants.with_fields(listed, TIME_SHAPE), judge))
+        .withColumn("items", F.zip_with(variants.one_or_many(listed, ITEM_SHAPE), payloads, _item))
         .withColumn("reject_reason", reason)
         .withColumns({"items": F.when(good, items), "total_pages": F.when(good, total_pages)})
         .drop("_response")
@@ -52,10 +51,9 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_items(inspected: DataFrame) -> DataFrame:
-    """One row per ``item`` of the good pages. ``scrobbled_at`` is null while a track is playing."""
+    """One row per item of the good pages. ``scrobbled_at`` is null while a track is playing."""
     origin = ["page_id", "listener_id", "username", "batch_id", "fetched_at"]
-    items = explode_items(inspected, origin).drop("not_object")
-    return items.withColumn("scrobbled_at", _instant(F.col("uts")))
+    return explode_items(inspected, origin).withColumn("scrobbled_at", _instant(F.col("uts")))
 
 
 def as_raw_scrobbles(items: DataFrame) -> DataFrame:
@@ -68,24 +66,23 @@ def as_raw_scrobbles(items: DataFrame) -> DataFrame:
         inner = F.try_variant_get(value, "$['#text']", "string")
         return strip(F.when(variants.is_object(value), inner).otherwise(variants.text(value)))
 
+    given = F.col("fields")
     names = {
-        "artist_name": label(F.col("artist")),
-        "track_name": strip(F.col("name")),
-        "album_name": label(F.col("album")),
+        "artist_name": label(given.artist),
+        "track_name": strip(given["name"]),
+        "album_name": label(given.album),
     }
     folded_part = joined_key(*map(F.col, ["username", "uts", *names]))
     columns = {
-        "event_key": F.sha2(joined_key(casefold(folded_part), strip(F.col("mbid"))), 256),
+        "event_key": F.sha2(joined_key(casefold(folded_part), strip(given.mbid)), 256),
         "album_name": non_empty(F.col("album_name")),
-        "payload": F.to_json("item"),
     }
     return (
         items.where(F.col("uts").isNotNull())
-        .select("*", F.inline(F.array(variants.read(F.col("item"), NAMES_SHAPE))))
         .withColumns(names)
         .where("artist_name != '' AND track_name != ''")
         .withColumns(columns)
-        .drop("item", "uts", "username", "name", "mbid", "artist", "album")
+        .drop("fields", "uts", "username")
     )
 
 
@@ -107,7 +104,7 @@ def batch_completeness(receipts: DataFrame) -> DataFrame:
     """Decide for each batch whether good pages run without a hole from 1 to a last page.
 
     Pages come newest first, so a cursor that moved on an incomplete batch would skip the older
-    scrobbles for good. ``receipts`` holds each page once.
+    scrobbles for good. A receipt that is given twice adds to the counts but changes no decision.
     """
     pages = receipts.groupBy(*BATCH_KEY, "page").agg(
         F.bool_or("good").alias("good"),
@@ -134,5 +131,12 @@ def batch_completeness(receipts: DataFrame) -> DataFrame:
     )
 
 
+def _item(fields: Column, payload: Column) -> Column:
+    """An element of the list with the text of its time; null unless it is an object."""
+    uts = non_empty(fields.date.uts).alias("uts")
+    item = F.struct(uts, fields.alias("fields"), payload.alias("payload"))
+    return F.when(fields.isNotNull(), item)
+
+
 def _instant(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(epoch_seconds.try_cast("bigint"))

@@ -1,29 +1,31 @@
 """The few file-system calls that DataFrames do not offer, on any Hadoop-compatible store."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -33,7 +35,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a small text file; it is an error if the file exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content.encode())
@@ -41,14 +43,19 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
 
 
-def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]:
-    """The numbers of the sub-folders named ``<prefix><number>``, greatest first."""
-    system, location = _locate(spark, parent)
+def names_after(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """What follows the prefix in the names of the entries of a folder that begin with it."""
+    system, location = locate(spark, parent)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-    return sorted((int(suffix) for suffix in suffixes if suffix.isdecimal()), reverse=True)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """The numbers of the sub-folders named ``<prefix><number>``, greatest first."""
+    numbers = filter(str.isdecimal, names_after(spark, parent, prefix))
+    return sorted(map(int, numbers), reverse=True)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

@@ -7,7 +7,7 @@ a listener's zone rewrites nothing.
 """
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,9 @@ from listenlake.functions.times import utc_date, utc_month
 EVENT_DATE = "event_date"
 EVENT_MONTH = "event_month"
 
+# A UTC date as its days since 1970. Unlike a Python date, it can hold any time that a source sends.
+type Day = int
+
 
 def with_event_date(rows: DataFrame, time_column: str) -> DataFrame:
     """Add the UTC date and month by which the rows are stored."""
@@ -26,20 +29,30 @@ def with_event_date(rows: DataFrame, time_column: str) -> DataFrame:
     )
 
 
-def dates_of(rows: DataFrame, time_column: str) -> list[date]:
-    """The UTC dates on which there are rows. The list is bounded by the calendar."""
-    return [day for (day,) in rows.select(utc_date(time_column)).distinct().collect()]
+def dates_of(rows: DataFrame, time_column: str) -> list[Day]:
+    """The UTC dates on which there are rows."""
+    return collect_dates(rows.select(utc_date(time_column).alias(EVENT_DATE)).distinct())
+
 
+def collect_dates(per_date: DataFrame) -> list[Day]:
+    """The dates of a DataFrame with one row per ``EVENT_DATE``; the calendar bounds their number."""
+    return [day for (day,) in per_date.select(F.unix_date(EVENT_DATE)).collect()]
 
-def widened(dates: Collection[date], days: int) -> set[date]:
+
+def widened(dates: Collection[Day], days: int) -> set[Day]:
     """The dates and all that lie up to ``days`` before or after one of them."""
-    return {day + timedelta(shift) for day in dates for shift in range(-days, days + 1)}
+    return {day + shift for day in dates for shift in range(-days, days + 1)}
 
 
-def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
+def on_dates(rows: DataFrame, dates: Collection[Day]) -> DataFrame:
     """Keep the rows of the given UTC dates."""
-    months = {day.replace(day=1) for day in dates}
-    return rows.where(_is_among(EVENT_MONTH, months)).where(_is_among(EVENT_DATE, dates))
+    if not dates:
+        return rows.limit(0)
+    days = [f"date_from_unix_date({day})" for day in sorted(dates)]
+    months = (f"trunc({day}, 'month')" for day in days)
+    return rows.where(
+        f"{EVENT_MONTH} IN ({', '.join(months)}) AND {EVENT_DATE} IN ({', '.join(days)})"
+    )
 
 
 def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
@@ -50,19 +63,14 @@ def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def dates_behind(sources: list[DataFrame], copies: list[DataFrame]) -> list[date]:
+def dates_behind(sources: list[DataFrame], copies: list[DataFrame]) -> list[Day]:
     """The UTC dates on which the sources hold more rows than the tables derived from them.
 
     Where every source row yields exactly one derived row and none is ever removed, these are the
-    only dates that an incremental job has to read. The list is bounded by the calendar.
+    only dates that an incremental job has to read.
     """
     signed = [rows.select(EVENT_DATE, F.lit(1).alias("sign")) for rows in sources]
     signed += [rows.select(EVENT_DATE, F.lit(-1).alias("sign")) for rows in copies]
     entries = reduce(DataFrame.unionByName, signed)
-    behind = entries.groupBy(EVENT_DATE).agg(F.sum("sign").alias("missing")).where("missing > 0")
-    return [row[EVENT_DATE] for row in behind.collect()]
-
-
-def _is_among(column: str, dates: Collection[date]) -> str:
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
-    return f"{column} IN ({literals})" if dates else "false"
+    balances = entries.groupBy(EVENT_DATE).agg(F.sum("sign").alias("missing"))
+    return collect_dates(balances.where("missing > 0"))

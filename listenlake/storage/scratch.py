@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listenlake.storage import files
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -29,6 +31,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/listenlake/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """Make a scratch folder for the length of a block, and remove it afterwards.
+
+    This is for jobs that a stream repeats without end, whose leftovers would pile up.
+    """
+    own_folder = scratch_folder(spark, "work")
+    system, location = files.locate(spark, own_folder)
+    system.mkdirs(location)
+    try:
+        yield own_folder
+    finally:
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to a new folder, by default in scratch space, and read them back.
 

@@ -1,11 +1,10 @@
 """A warehouse: one folder of Parquet tables that jobs append to or replace.
 
-Each table has one writer at a time. Nothing is ever overwritten or removed, so a job that stops
-halfway leaves at worst work for its next run to repeat.
+Each table, or each source's part of a shared table, has one writer at a time. Nothing is ever
+overwritten or removed, so a job that stops halfway leaves at worst work for its next run to repeat.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +68,9 @@ class Warehouse:
         return cls(spark, folder)
 
     def path(self, table: Table) -> str:
-        """The folder of a table."""
-        return f"{self.folder}/{table.name}"
+        """The folder of a table, or of one source's part of it."""
+        whole = f"{self.folder}/{table.name}"
+        return f"{whole}/{table.source_column}={table.source}" if table.source else whole
 
     def holds(self, table: Table) -> bool:
         """Whether the table has ever been written, here or in the base."""
@@ -80,6 +80,8 @@ class Warehouse:
         """The table as it is now. Event tables also show the date and month they are stored by."""
         if not table.versioned:
             return self._read_base(table).unionByName(self.read_appended(table))
+        if table.has_parts:
+            return self._read_parts(table)
         version = snapshots.current_version(self.spark, self.path(table))
         if version is None:
             return self._read_base(table)
@@ -98,7 +100,8 @@ class Warehouse:
             reader = files.stream_reader(self.spark, files_per_batch)
             return reader.schema(table.schema).parquet(pattern)
 
-        appended = stream(f"{self.path(table)}/{layout.EVENT_MONTH}=*")
+        folders = self.path(table.of("*") if table.has_parts else table)
+        appended = stream(f"{folders}/{layout.EVENT_MONTH}=*")
         if not self._in_base(table):
             return appended
         return stream(files.as_pattern(f"{self._base}/{table.name}.parquet")).union(appended)
@@ -108,7 +111,7 @@ class Warehouse:
         table: Table,
         rows: DataFrame,
         first_by: Sequence[Column | str] = (),
-        dates: Sequence[date] | None = None,
+        dates: Collection[layout.Day] | None = None,
     ) -> DataFrame:
         """The rows whose key the table lacks, reading only the dates or folders they fall in.
 
@@ -132,7 +135,7 @@ class Warehouse:
         rows = rows.hint("rebalance", *clusters).observe(written, F.count("*").alias("rows"))
         if clusters:
             rows = rows.sortWithinPartitions(*clusters)
-        rows.write.mode("append").partitionBy(*folders).parquet(self.path(table))
+        rows.write.mode("append").partitionBy(*folders).parquet(self._write_path(table))
         self._announce(table)
         return written.get["rows"]
 
@@ -142,7 +145,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the new content of a versioned table, all at once."""
-        snapshots.write_version(rows.select(*table.columns), self.path(table))
+        snapshots.write_version(rows.select(*table.columns), self._write_path(table))
         self._announce(table)
 
     def watch(self, name: str, on_write: Callable[[Table], None]) -> None:
@@ -153,6 +156,11 @@ class Warehouse:
         for on_write in self._watchers.values():
             on_write(table)
 
+    def _write_path(self, table: Table) -> str:
+        if table.has_parts:
+            raise ValueError(f"{table.name} is shared: write to the part of one source")
+        return self.path(table)
+
     def _in_base(self, table: Table) -> bool:
         return bool(self._base) and files.exists(self.spark, f"{self._base}/{table.name}.parquet")
 
@@ -161,26 +169,37 @@ class Warehouse:
             rows = _read_plain(self.spark, self._base, table)
         else:
             rows = empty_table(self.spark, table.schema)
+        if table.source:
+            rows = rows.where(F.col(table.source_column) == table.source)
         return layout.with_event_date(rows, table.time_column) if table.time_column else rows
 
+    def _read_parts(self, table: Table) -> DataFrame:
+        """A shared versioned table: each written part, and the base's rows of all other sources."""
+        written = files.names_after(self.spark, self.path(table), f"{table.source_column}=")
+        rows = self._read_base(table).where(~F.col(table.source_column).isin(written))
+        for source in written:
+            rows = rows.unionByName(self.read(table.of(source)))
+        return rows
+
     def _stored_near(
-        self, table: Table, rows: DataFrame, dates: Sequence[date] | None
+        self, table: Table, rows: DataFrame, dates: Collection[layout.Day] | None
     ) -> DataFrame:
         """The part of a table that can hold keys of the rows.
 
-        An event's key determines its time, so only the rows' own dates are searched. What is
-        collected is bounded by the calendar. The layout of the base is unknown: it is read whole.
+        An event's key determines its time, so only the rows' own dates are searched. That is not
+        taken on trust for hashed keys in the base, which other software wrote.
         """
-        base = self._read_base(table)
-        if not files.exists(self.spark, self.path(table)):
-            return base
-        appended = self.read_appended(table)
+        timed_key = table.time_column in table.key
+        if not timed_key and not files.exists(self.spark, self.path(table)):
+            return self._read_base(table)
+        base, appended = self._read_base(table), self.read_appended(table)
         if table.time_column:
             if dates is None:
                 dates = layout.dates_of(rows, table.time_column)
             appended = layout.on_dates(appended, dates)
-        elif table.folders:
-            touched = rows.agg(*(F.collect_set(name) for name in table.folders)).first()
-            for name, values in zip(table.folders, touched, strict=True):
-                appended = appended.where(F.col(name).isin(values))
+            base = layout.on_dates(base, dates) if timed_key else base
+        for name in table.folders:
+            # Folders are dates or reasons, so there are few of them.
+            touched = [value for (value,) in rows.select(name).distinct().collect()]
+            appended = appended.where(F.col(name).isin(touched))
         return base.unionByName(appended)

@@ -1,6 +1,6 @@
 """Names, schemas and keys of the tables that the library reads and writes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -14,6 +14,9 @@ class Table:
         time_column: For event tables, the instant by whose UTC date rows are laid out.
         folders: For other tables, columns whose values become folders.
         versioned: Whether a change writes a whole new version instead of appending rows.
+        source_column: In a table that several loads share, the column that tells their rows
+            apart. Each load writes to a folder of its own, so they can run at the same time.
+        source: The value of that column in a part that ``of`` has returned.
     """
 
     name: str
@@ -22,6 +25,17 @@ class Table:
     time_column: str | None = None
     folders: tuple[str, ...] = ()
     versioned: bool = False
+    source_column: str | None = None
+    source: str | None = None
+
+    def of(self, source: str) -> "Table":
+        """The part of a shared table that belongs to one source."""
+        return replace(self, source=source)
+
+    @property
+    def has_parts(self) -> bool:
+        """Whether this is the whole of a shared table, which is only written through its parts."""
+        return self.source_column is not None and self.source is None
 
     @property
     def columns(self) -> list[str]:
@@ -190,6 +204,7 @@ LOAD_CURSORS = Table(
     },
     key=("listener_id", "stream_name"),
     versioned=True,
+    source_column="stream_name",
 )
 RUN_EVENTS = Table(
     "run_events",
@@ -204,12 +219,14 @@ RUN_EVENTS = Table(
         "error_message": "string",
     },
     time_column="logged_at",
+    source_column="job_name",
 )
 RESPONSE_ARCHIVE = Table(
     "response_archive",
     {"source": "string", **SCROBBLE_PAGES.fields, "fetch_date": "date"},
     key=("source", "page_id"),
-    folders=("source", "fetch_date"),
+    folders=("fetch_date",),
+    source_column="source",
 )
 PAGE_RECEIPTS = Table(
     "scrobble_page_receipts",
@@ -238,7 +255,8 @@ REJECTED_DOCUMENTS = Table(
         "body": "string",
     },
     key=("source", "document_id", "member"),
-    folders=("source",),
+    folders=("reject_reason",),
+    source_column="source",
 )
 REJECTED_PLAYS = Table(
     "rejected_plays",
