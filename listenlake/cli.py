@@ -17,7 +17,10 @@ from listenlake.plans.refresh import refresh
 from listenlake.plans.settings import set_timezones
 from listenlake.reports.views import publish_views
 from listenlake.session import build_session
+from listenlake.sources.landing import stream_landed
 from listenlake.storage.warehouse import Warehouse
+from listenlake.streaming import live
+from listenlake.streaming.artist_tags import follow_artist_tags
 from listenlake.streaming.ingest import follow_landing
 
 FEEDS = {"plays": feeds.PLAY_FEED, "scrobbles": feeds.SCROBBLE_FEED, "exports": feeds.EXPORT_FEED}
@@ -28,9 +31,20 @@ def adopt(warehouse: Warehouse, base: str) -> None:
     Warehouse.on_top_of(warehouse.spark, base, warehouse.folder)
 
 
-def follow(warehouse: Warehouse, landing: str, feed: str, every: str | None = None) -> None:
+def follow(warehouse: Warehouse, landing: str, feed: feeds.Feed, every: str | None = None) -> None:
     """Load only what has landed since the last time, once or at an interval."""
-    follow_landing(warehouse, landing, FEEDS[feed], every=every).awaitTermination()
+    follow_landing(warehouse, landing, feed, every=every).awaitTermination()
+
+
+def follow_tags(warehouse: Warehouse, landing: str, every: str | None = None) -> None:
+    """Bring the live tag cache up to date with new lookups, once or at an interval."""
+    lookups = stream_landed(warehouse.spark, landing, tables.ARTIST_LOOKUPS)
+    follow_artist_tags(lookups, warehouse.folder, every).awaitTermination()
+
+
+def maintain(warehouse: Warehouse, live_table: str, every: str | None = None) -> None:
+    """Bring a live table up to date with what was loaded, once or at an interval."""
+    live.follow_warehouse(warehouse, live_table, every).awaitTermination()
 
 
 def set_timezone(warehouse: Warehouse, listener_id: int, zone: str) -> None:
@@ -49,6 +63,8 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL over the warehouse's tables and the five analytics views."""
     for table in tables.STORED_TABLES:
         warehouse.read(table).createOrReplaceTempView(table.name)
+    for name, rows in live.live_tables(warehouse).items():
+        rows.createOrReplaceTempView(name)
     publish_views(warehouse)
     return warehouse.spark.sql(statement)
 
@@ -72,7 +88,10 @@ COMMANDS = {
     "import-exports": ingest.import_exports,
     "import-export": ingest.import_export,
     "follow": follow,
+    "follow-tags": follow_tags,
+    "maintain": maintain,
     "archive": archive.archive_responses,
+    "replay": ingest.replay_archive,
     "audit-plays": audit.audit_play_loads,
     "audit-exports": audit.audit_export_imports,
     "transform": mart.refresh_mart,
@@ -104,13 +123,24 @@ def date_range(text: str) -> Period:
     return Period(first, last)
 
 
+def feed_name(text: str) -> feeds.Feed:
+    """Find a feed by its name."""
+    if text not in FEEDS:
+        raise argparse.ArgumentTypeError(f"choose one of {', '.join(FEEDS)}")
+    return FEEDS[text]
+
+
 ARGUMENTS = {
     "warehouse": {"help": "the warehouse folder"},
     "landing": {"help": "the folder of landed documents"},
     "base": {"help": "a folder of <table>.parquet tables"},
     "path": {"help": "a JSON file, a ZIP archive, or a folder of either"},
     "output": {"help": "a new folder to write to"},
-    "feed": {"choices": FEEDS},
+    "feed": {"type": feed_name, "help": ", ".join(FEEDS)},
+    "live_table": {"choices": live.LIVE_JOBS},
+    "archived_in": {"help": "the warehouse whose archive is read; it may be the same one"},
+    "first": {"type": date.fromisoformat, "help": "the first UTC fetch date"},
+    "last": {"type": date.fromisoformat, "help": "the last UTC fetch date"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "listener_id": {"type": int},
     "zone": {"help": "an IANA name, such as Europe/Berlin"},
@@ -118,7 +148,7 @@ ARGUMENTS = {
     "run_time": {"type": instant, "help": "the time stamped on what is written; now by default"},
     "ingested_before": {"type": instant, "help": "leave rows stored from this time on for later"},
     "strict": {"action": "store_true", "help": "fail before any write if some input is invalid"},
-    "statement": {},
+    "statement": {"help": "a Spark SQL query"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
 }
 

@@ -49,6 +49,17 @@ def fetch_bounds(cursors: DataFrame, stream_name: str) -> DataFrame:
     )
 
 
+def next_fetches(listeners: DataFrame, cursors: DataFrame) -> DataFrame:
+    """For each listener and polled source, ``since`` when to fetch; null asks for everything."""
+    plays, scrobbles = (
+        listeners.join(fetch_bounds(cursors, name), "listener_id", "full_outer").select(
+            "listener_id", F.lit(name).alias("stream_name"), "since"
+        )
+        for name in OVERLAPS
+    )
+    return plays.unionByName(scrobbles)
+
+
 def since_cursor(events: DataFrame, cursors: DataFrame, stream_name: str) -> DataFrame:
     """The events whose ``event_at`` is at or after ``since``; all of them without a cursor."""
     bounded = join_dimension(events, fetch_bounds(cursors, stream_name), "listener_id", "left")

@@ -1,15 +1,18 @@
 """Dry runs of loads: what would become of each document. Only rejects are written."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.execution import run_together
 from listenlake.plans import feeds, ingest
 from listenlake.plans.quarantine import quarantine, rejected_documents, require_valid
 from listenlake.sources.landing import read_landed
+from listenlake.sources.lookups import inspect_lookups
 from listenlake.storage.scratch import cached, materialize
 from listenlake.storage.warehouse import Warehouse
-from listenlake.tables import EXPORT_FILES, PLAY_PAGES
+from listenlake.tables import ARTIST_LOOKUPS, EXPORT_FILES, PLAY_PAGES
 
 
 def audit_play_loads(warehouse: Warehouse, landing: str, *, strict: bool = False) -> DataFrame:
@@ -44,6 +47,18 @@ def audit_export_imports(warehouse: Warehouse, landing: str, *, strict: bool = F
     )
 
 
+def invalid_documents(spark: SparkSession, landing: str) -> DataFrame:
+    """Every landed document or archive member that a load would reject, with the reason."""
+    inspected = [
+        (feed.landed, ingest.inspect(feed, read_landed(spark, landing, feed.landed)))
+        for feed in (feeds.PLAY_FEED, feeds.SCROBBLE_FEED, feeds.EXPORT_FEED)
+    ]
+    lookups = read_landed(spark, landing, ARTIST_LOOKUPS).dropDuplicates(list(ARTIST_LOOKUPS.key))
+    inspected.append((ARTIST_LOOKUPS, inspect_lookups(lookups)))
+    rejects = (rejected_documents(documents, landed) for landed, documents in inspected)
+    return reduce(DataFrame.unionByName, rejects).drop("body")
+
+
 def _audit(warehouse: Warehouse, feed: feeds.Feed, documents: DataFrame, strict: bool) -> DataFrame:
     key = list(feed.landed.key)
     with cached(ingest.inspect(feed, documents)) as inspected:

@@ -91,6 +91,20 @@ def archive_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the landed pages and load an empty warehouse from that archive; returns its plays."""
+    original = Warehouse.on_top_of(spark, data_dir)
+    archive.archive_responses(original, data_dir)
+    rebuilt = Warehouse(spark, scratch_folder(spark, "rebuilt"))
+    ingest.replay_archive(rebuilt, original.folder, feeds.PLAY_FEED, run_time=RUN_TIME)
+    return rebuilt.read(tables.RAW_PLAYS).select("listener_id", "played_at", "track_id", "page_id")
+
+
+def invalid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed documents of all kinds that would be quarantined, or would stop a strict job."""
+    return audit.invalid_documents(spark, data_dir)
+
+
 def audit_play_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome that a load would have for each landed play response."""
     return audit.audit_play_loads(Warehouse.on_top_of(spark, data_dir), data_dir)

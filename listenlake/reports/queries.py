@@ -1,10 +1,10 @@
-"""Ready-made reports over a folder of ``<table>.parquet`` tables. They write nothing there."""
+"""Ready-made reports on a warehouse or a plain folder of tables. They write nothing there."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake import tables
-from listenlake.operators import genres, listens, periods
+from listenlake.operators import cursors, genres, listens, periods
 from listenlake.operators import plays as play_rows
 from listenlake.operators.periods import DEFAULT_PERIOD, DEFAULT_ZONE, Period, localize
 from listenlake.operators.plays import read_plays
@@ -280,8 +280,14 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cursor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cursor against the newest event stored for it."""
     raw_plays, scrobbles, _ = _raw_tables(spark, data_dir).values()
-    cursors = read_table(spark, data_dir, tables.LOAD_CURSORS)
-    return completeness.cursor_drift(cursors, raw_plays, scrobbles)
+    positions = read_table(spark, data_dir, tables.LOAD_CURSORS)
+    return completeness.cursor_drift(positions, raw_plays, scrobbles)
+
+
+def next_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for the fetchers: per listener and source, the instant to ask from."""
+    positions = read_table(spark, data_dir, tables.LOAD_CURSORS)
+    return cursors.next_fetches(_listeners(spark, data_dir), positions)
 
 
 def invalid_timezones(spark: SparkSession, data_dir: str) -> DataFrame:

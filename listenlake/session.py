@@ -2,6 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+# These take effect only when the application starts.
+STARTUP_SETTINGS = {
+    # Jobs run unattended, so they serve no web page and record no call site for each column.
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RECOMMENDED_SETTINGS = {
     # Hot join keys are split, and small shuffles merged, by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
@@ -17,17 +26,22 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Only affects how instants are printed; no result depends on it.
     "spark.sql.session.timeZone": "UTC",
-    # Jobs run unattended, so they serve no web page and record no call site for each column.
-    "spark.ui.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
+
+    A recommended setting gives way to ``settings``, to spark-submit and to the cluster's defaults.
+    """
     builder = SparkSession.builder.appName("listenlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark

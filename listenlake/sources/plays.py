@@ -9,13 +9,12 @@ from listenlake.service import service_names
 from listenlake.sources.items import explode_items
 from listenlake.tables import ALBUM_TYPE, CREDITS_TYPE
 
+RESPONSE_SHAPE = "struct<error: variant, items: array<struct<played_at: string, track: variant>>>"
 TRACK_SHAPE = (
     f"struct<id: string, name: string, artists: {CREDITS_TYPE}, album: {ALBUM_TYPE}, "
     "duration_ms: variant, explicit: string, popularity: variant, "
     "external_urls: map<string, string>>"
 )
-ITEM_SHAPE = f"struct<played_at: string, track: {TRACK_SHAPE}>"
-RESPONSE_SHAPE = f"struct<error: variant, items: array<{ITEM_SHAPE}>>"
 
 # The order in which items count as having arrived; the first for a key is the one stored.
 ARRIVAL_ORDER = ("fetched_at", "page_id", "position")
@@ -37,7 +36,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
         .when(response.error.isNotNull(), "api_error")
         .when(items.isNull() | F.exists(items, F.isnull), "bad_items")
         .when(F.exists(items.played_at, F.isnull), "bad_time")
-        .when(F.exists(items, _has_unfit_track), "bad_track")
+        .when(F.exists(items.track, _is_unfit_track), "bad_track")
     )
     return (
         pages.withColumn("_response", variants.parse(body, RESPONSE_SHAPE))
@@ -58,7 +57,7 @@ def as_raw_plays(items: DataFrame) -> DataFrame:
 
     Values that do not fit their type are null in ``track``; the mart judges them by the payload.
     """
-    given = F.col("track")
+    given = F.col("_track")
     track = F.struct(
         given["name"].alias("name"),
         given.artists.alias("artists"),
@@ -68,7 +67,11 @@ def as_raw_plays(items: DataFrame) -> DataFrame:
         variants.integer(given.popularity, "smallint").alias("popularity"),
         given.external_urls[service_names(items.sparkSession).link].alias("url"),
     )
-    return items.withColumns({"track_id": given.id, "track": F.when(given.isNotNull(), track)})
+    return (
+        items.withColumn("_track", variants.read(F.col("track"), TRACK_SHAPE))
+        .withColumns({"track_id": given.id, "track": F.when(given.isNotNull(), track)})
+        .drop("_track")
+    )
 
 
 def _item(fields: Column, payload: Column) -> Column:
@@ -78,5 +81,5 @@ def _item(fields: Column, payload: Column) -> Column:
     return F.when(fields.isNotNull(), item)
 
 
-def _has_unfit_track(item: Column) -> Column:
-    return item.track.isNull() & variants.has_key(item.payload, "track")
+def _is_unfit_track(track: Column) -> Column:
+    return track.isNotNull() & ~variants.is_object(track)

@@ -21,6 +21,11 @@ def read_play_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_scrobble_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of the good scrobble pages; one that is still playing has no time."""
+    return _scrobble_items(spark, data_dir).select(*_ITEM_ORIGIN, "batch_id", "scrobbled_at")
+
+
 def normalize_scrobbles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable item of the good scrobble pages, cleaned and keyed, repeats included."""
     return scrobbles.as_raw_scrobbles(_scrobble_items(spark, data_dir)).select(
