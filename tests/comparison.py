@@ -1,11 +1,10 @@
-"""Comparing a DataFrame with what DuckDB computes from a SQL specification."""
+"""Comparing a query's result with what DuckDB computes from a SQL specification."""
 
 import math
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tests.builders import INPUT_TABLES
 
@@ -18,9 +17,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
     """Assert equal column names, types and rows, in any order of rows."""
-    found, expected = actual.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert _columns(found) == _columns(expected)
     assert found.num_rows == expected.num_rows
     for one, other in zip(_sorted_rows(found), _sorted_rows(expected), strict=True):

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from listenlake.cli import main
-from tests.builders import artist_info, play_item, rows
+from listenlake.storage.warehouse import Warehouse
+from listenlake.streaming.open_runs import LOG_CLOCK
+from tests.builders import artist_info, play_item, rows, scrobble_body, scrobble_item
 
 
 def land(path, document: dict) -> None:
@@ -28,6 +30,20 @@ def test_from_landed_files_to_reports(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(saved)) == [(1, "pop", 1)]
 
 
+def test_live_tables_follow_a_warehouse_rebuilt_from_an_archive(spark, tmp_path):
+    original, rebuilt, saved = (f"{tmp_path}/{name}" for name in ("original", "rebuilt", "saved"))
+    page = "scrobble_pages/listener_id=7/username=me/batch_id=1/page=1/1.json"
+    land(tmp_path / page, scrobble_body([scrobble_item(60), scrobble_item(120)]))
+    main(["follow", original, str(tmp_path), "scrobbles"])
+    main(["replay", rebuilt, original, "scrobbles", "--first", "2000-01-01"])
+    main(["maintain", rebuilt, "scrobble_sessions"])
+    main(["maintain", rebuilt, "open_runs"])
+    counts = "SELECT scrobble_count, (SELECT count(*) FROM open_runs) AS open FROM scrobble_sessions"
+    main(["sql", rebuilt, counts, "--save", saved])
+    assert rows(spark.read.parquet(saved)) == [(2, 0)]
+    assert Warehouse(spark, rebuilt).read(LOG_CLOCK).where("logged_at IS NOT NULL").count() == 1
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

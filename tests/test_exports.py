@@ -137,4 +137,5 @@ def test_archives_load_what_their_members_would_as_loose_files(spark, sample_dir
         FROM ({specification("new_export_records")})
     """
     assert loose
-    assert_matches_sql(queries.import_export_archives(spark, sample_dir), unpacked, expected)
+    imported = queries.import_export_archives(spark, sample_dir)
+    assert_matches_sql(imported.toArrow(), unpacked, expected)

@@ -2,19 +2,27 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from listenlake import tables
+from listenlake.execution import run_together
 from listenlake.plans import archive, audit, feeds, ingest
 from listenlake.plans.ingest import LoadReport
+from listenlake.plans.listens import stage_listens
+from listenlake.plans.mart import refresh_mart
 from listenlake.plans.quarantine import RejectedInputError
 from listenlake.reports.ledger import run_ledger
+from listenlake.service import SERVICE_SETTING
 from listenlake.storage.warehouse import Warehouse
 from tests.builders import (
     at,
     deliver,
+    export_file,
+    export_record,
     frame,
+    lookup,
     play_item,
     play_page,
     rows,
@@ -22,6 +30,7 @@ from tests.builders import (
     scrobble_item,
     scrobble_page,
     write_tables,
+    zipped,
 )
 
 FIRST_RUN, SECOND_RUN = at("2024-05-01"), at("2024-05-02")
@@ -42,6 +51,11 @@ def load_scrobbles(warehouse, pages) -> LoadReport:
     return ingest.load(warehouse, feeds.SCROBBLE_FEED, documents)
 
 
+def load_exports(warehouse, uploads) -> LoadReport:
+    documents = frame(warehouse.spark, tables.EXPORT_FILES, uploads)
+    return ingest.load(warehouse, feeds.EXPORT_FEED, documents)
+
+
 def runs(warehouse) -> list[tuple]:
     ledger = run_ledger(warehouse.read(tables.RUN_EVENTS)).where("started_at <= finished_at")
     return rows(ledger, "status", "extracted_count", "inserted_count", "error_message")
@@ -168,3 +182,79 @@ def test_archived_pages_come_back_exactly_as_they_landed(spark, warehouse, tmp_p
     assert (tmp_path / "warehouse/response_archive/source=scrobbles/fetch_date=2024-04-01").is_dir()
     replay = archive.archived_pages(warehouse, "scrobbles", date(2024, 4, 1), date(2024, 4, 1))
     assert rows(replay) == rows(frame(spark, tables.SCROBBLE_PAGES, pages))
+
+
+def test_the_three_sources_can_be_loaded_at_the_same_time_and_keep_their_records(spark, warehouse):
+    play = {"z": [1.5, None]} | play_item("2024-01-01T00:00:00Z")
+    scrobble, record = scrobble_item("60"), export_record("2024-01-01T00:00:00Z")
+    run_together(
+        spark,
+        lambda: load_plays(warehouse, [play_page(1, [play]), play_page(2, "cut off")]),
+        lambda: load_scrobbles(
+            warehouse, [scrobble_page(1, scrobble_body(scrobble)), scrobble_page(2, "", batch_id=2)]
+        ),
+        lambda: load_exports(warehouse, [export_file(1, "any.json", [3, record])]),
+    )
+    assert rows(warehouse.read(tables.LOAD_CURSORS), "stream_name", "played_at") == [
+        ("recently_played", at("2024-01-01")),
+        ("scrobbles", at("1970-01-01 00:01")),
+    ]
+    assert len(runs(warehouse)) == 5
+    assert warehouse.read(tables.RESPONSE_ARCHIVE).count() == 4
+    assert warehouse.read(tables.REJECTED_DOCUMENTS).count() == 2
+    stored = [(tables.RAW_PLAYS, play), (tables.RAW_SCROBBLES, scrobble), (tables.RAW_EXPORT, record)]
+    for table, original in stored:
+        assert rows(warehouse.read(table), "payload") == [
+            (json.dumps(original, separators=(",", ":")),)
+        ]
+
+
+def test_times_at_the_ends_of_the_calendar_are_loaded_once(warehouse):
+    items = [play_item("0001-01-01T00:00:00+05:00"), play_item("9999-12-31T23:59:59-05:00")]
+    assert load_plays(warehouse, [play_page(1, items)]).inserted == 2
+    assert load_plays(warehouse, [play_page(2, items)]).inserted == 0
+    assert refresh_mart(warehouse).inserted == 2
+
+
+def test_a_load_leaves_nothing_in_scratch_space(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", f"{tmp_path}/scratch")
+    load_plays(Warehouse(session, f"{tmp_path}/warehouse"), PLAY_PAGES)
+    assert not list(Path(f"{tmp_path}/scratch/listenlake").iterdir())
+
+
+def test_fields_named_after_the_service_are_found(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SERVICE_SETTING, "tunes")
+    warehouse = Warehouse(session, str(tmp_path))
+    links = {"web": "https://other.example", "tunes": "https://tunes.example/t1"}
+    load_plays(warehouse, [play_page(1, [play_item("2024-01-01T00:00:00Z", external_urls=links)])])
+    record = export_record("2024-01-01T00:00:00Z", tunes_track_uri="tunes:track:t2")
+    load_exports(warehouse, [export_file(1, "any.json", [record])])
+    stage_listens(warehouse)
+    assert rows(warehouse.read(tables.RAW_PLAYS), "track.url") == [(links["tunes"],)]
+    assert rows(warehouse.read(tables.STAGED_LISTENS), "track_id") == [("t1",), ("t2",)]
+
+
+def test_invalid_documents_of_every_kind_are_listed_once(spark, tmp_path):
+    # These documents are broken on purpose.
+    landing = write_tables(
+        tmp_path,
+        play_pages=PLAY_PAGES * 2,
+        scrobble_pages=[scrobble_page(4, scrobble_body(None)), scrobble_page(5, scrobble_body([]))],
+        export_files=[
+            export_file(6, "a.zip", zipped({"endsong_0.json": [], "endsong_1.json": {}})),
+            export_file(7, "a/endsong_0.json", "[{"),
+            export_file(8, "a/notes.json", "[{"),
+        ],
+        artist_lookups=[lookup(9, "ana", {"error": 29}), lookup(10, "bo", {"error": 6})] * 2,
+    )
+    invalid = audit.invalid_documents(spark, landing)
+    assert rows(invalid, "document_id", "source", "member", "reject_reason") == [
+        (3, "play_pages", "", "bad_time"),
+        (4, "scrobble_pages", "", "bad_items"),
+        (6, "export_files", "endsong_1.json", "not_array"),
+        (7, "export_files", "", "malformed"),
+        (9, "artist_lookups", "", "api_error"),
+    ]

@@ -15,6 +15,7 @@ from listenlake.operators.neighbours import nearest_vectors
 from listenlake.operators.plays import lead, read_plays
 from listenlake.operators.ranking import with_rank
 from listenlake.operators.set_similarity import nearest_sets
+from listenlake.operators.shelves import unheard_from_shelves
 from listenlake.recommend import queries
 from tests.builders import at, raw_play, rows, write_tables
 
@@ -69,6 +70,24 @@ def test_labels_settle_when_a_component_is_split_over_partitions(spark, configur
     assert rows(graph.spread_labels(edges, seeds)) == expected
 
 
+def test_collaborators_on_a_very_long_credit_list(spark, tmp_path):
+    crowd = shuffled_names(20_000)
+    lineups = [crowd, ["n1", "n2"], ["n1", "n3", "guest"], ["guest", "n1"], ["alone"]]
+    plays = [raw_play(f"2024-01-0{day}", artists=lineup) for day, lineup in enumerate(lineups, 1)]
+    found = queries.collaboration_groups(spark, write_tables(tmp_path, raw_plays=plays))
+    expected = dict.fromkeys(crowd, 19_999) | {"n1": 20_000, "n3": 20_000, "guest": 2, "alone": 0}
+    assert dict(rows(found, "artist_id", "collaborators")) == expected
+
+
+def test_unheard_items_are_found_deep_down_a_shelf(spark):
+    shelf = spark.range(1, 5001).selectExpr("'only' AS shelf", "id AS item", "id AS rank")
+    visits = spark.createDataFrame([(1, "only"), (2, "only")], ["listener_id", "shelf"])
+    heard = shelf.where("rank <= 4000 AND rank != 70").selectExpr("1L AS listener_id", "item")
+    offered = unheard_from_shelves(visits, shelf, heard, "shelf", "item", 3)
+    expected = [(1, 70), (1, 4001), (1, 4002), (2, 1), (2, 2), (2, 3)]
+    assert rows(offered, "listener_id", "item") == expected
+
+
 def flow_rank_by_hand(led_plays: list[tuple]) -> dict[str, tuple[int, float]]:
     artists = {artist for _, _, artist in led_plays}
     moves = defaultdict(Counter)

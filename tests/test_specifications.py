@@ -8,23 +8,35 @@ import listenlake
 from listenlake.catalog import ready_made_queries
 from listenlake.specification import specification
 from tests.comparison import assert_matches_sql
+from tests.prefetch import prefetched
 
 QUERIES = ready_made_queries()
 STATEMENTS = {path.stem for path in Path(listenlake.__file__).parent.rglob("*.sql")}
 SPECIFIED = sorted(QUERIES.keys() & STATEMENTS)
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, specification(name))
+@pytest.fixture(scope="module")
+def folders(sample_dir, messy_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    def query(session, name: str, folder: str):
+        return QUERIES[name](session, folders[folder])
+
+    with prefetched(request, spark, query) as futures:
+        yield futures
 
 
+@pytest.mark.parametrize("folder", ["sample", "messy"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, specification(name))
+def test_result_equals_the_specification(results, folders, name, folder):
+    assert_matches_sql(results[name, folder].result(), folders[folder], specification(name))
 
 
+@pytest.mark.parametrize("folder", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
+def test_empty_tables_give_an_empty_result(results, name, folder):
     always_one_row = name in ("date_bounds", "period_summary")
-    assert len(QUERIES[name](spark, empty_dir).collect()) == int(always_one_row)
+    assert results[name, folder].result().num_rows == int(always_one_row)

@@ -50,3 +50,8 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path
 def test_a_missing_base_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse.on_top_of(spark, str(tmp_path / "missing"))
+
+
+def test_a_shared_table_is_only_written_through_a_source(warehouse):
+    with pytest.raises(ValueError, match="shared"):
+        warehouse.replace(tables.LOAD_CURSORS, warehouse.read(tables.LOAD_CURSORS))
