@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -70,11 +71,20 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
 
 
 def query(
-    warehouse: Warehouse, name: str, zone: str | None = None, period: Period | None = None
+    warehouse: Warehouse,
+    name: str,
+    *,
+    zone: str | None = None,
+    period: Period | None = None,
+    artist: str | None = None,
+    genre: str | None = None,
+    cut: datetime | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Run a ready-made query on a warehouse or on a plain folder of tables."""
     function = ready_made_queries()[name]
-    choices = {key: value for key, value in {"zone": zone, "period": period}.items() if value}
+    options = dict(zone=zone, period=period, artist=artist, genre=genre, cut=cut, output=output)
+    choices = {key: value for key, value in options.items() if value is not None}
     if unknown := choices.keys() - inspect.signature(function).parameters.keys():
         raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
     return function(warehouse.spark, warehouse.folder, **choices)
@@ -145,6 +155,9 @@ ARGUMENTS = {
     "listener_id": {"type": int},
     "zone": {"help": "an IANA name, such as Europe/Berlin"},
     "period": {"type": date_range, "help": "local dates, such as 2024-01-08..2024-01-21"},
+    "artist": {"help": "an artist's exact name"},
+    "genre": {"help": "an exact tag"},
+    "cut": {"type": instant, "help": "a model learns before this time and is tested after it"},
     "run_time": {"type": instant, "help": "the time stamped on what is written; now by default"},
     "ingested_before": {"type": instant, "help": "leave rows stored from this time on for later"},
     "strict": {"action": "store_true", "help": "fail before any write if some input is invalid"},
@@ -159,7 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, job in COMMANDS.items():
         summary = job.__doc__.splitlines()[0]
-        arguments = commands.add_parser(command, help=summary, description=summary)
+        arguments = commands.add_parser(
+            command, help=summary, description=summary, argument_default=argparse.SUPPRESS
+        )
         signature = inspect.signature(job)
         for name, parameter in signature.parameters.items():
             required = parameter.default is inspect.Parameter.empty
@@ -173,6 +188,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its outcome."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("listenlake").setLevel(logging.INFO)
     command, save = arguments.pop("command"), arguments.pop("save", None)
     arguments["warehouse"] = Warehouse(build_session(), arguments["warehouse"])
     try:

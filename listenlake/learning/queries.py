@@ -1,4 +1,7 @@
-"""The models, trained on a folder of ``<table>.parquet`` tables. Outputs go to scratch space."""
+"""The models, trained on a warehouse or a plain folder of tables.
+
+What a model writes, its metrics included, goes to the new folder ``output`` or to scratch space.
+"""
 
 from datetime import UTC, datetime
 
@@ -16,17 +19,24 @@ SKIP_CUT = datetime(2024, 2, 15, tzinfo=UTC)
 
 
 def learned_artist_recommendations(
-    spark: SparkSession, data_dir: str, cut: datetime = RECOMMENDATION_CUT
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = RECOMMENDATION_CUT,
+    output: str | None = None,
 ) -> DataFrame:
     """Ten unheard artists per listener, scored by tastes learned from play counts."""
-    folder = scratch_folder(spark, "artist-recommendations")
-    return artist_recommender.recommend_artists(read_plays(spark, data_dir), cut, folder).predictions
+    plays = read_plays(spark, data_dir)
+    output = output or scratch_folder(spark, "artist-recommendations")
+    return artist_recommender.recommend_artists(plays, cut, output).predictions
 
 
-def learned_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_similar_tracks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each track's ten nearest tracks, by vectors learned from the order of plays in sessions."""
+    output = output or scratch_folder(spark, "similar-tracks")
     vectors = track_vectors.learn_track_vectors(read_plays(spark, data_dir))
-    return track_vectors.similar_tracks(materialize(vectors, scratch_folder(spark, "track-vectors")))
+    return track_vectors.similar_tracks(materialize(vectors, f"{output}/track_vectors"))
 
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,21 +45,25 @@ def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return tastes.similar_listeners(read_plays(spark, data_dir), tags)
 
 
-def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def taste_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each listener's place in one of eight learned taste groups."""
     tags = read_table(spark, data_dir, ARTIST_GENRES)
-    folder = scratch_folder(spark, "taste-clusters")
-    return tastes.taste_clusters(read_plays(spark, data_dir), tags, folder)
+    output = output or scratch_folder(spark, "taste-clusters")
+    return tastes.taste_clusters(read_plays(spark, data_dir), tags, output)
 
 
-def predict_skips(spark: SparkSession, data_dir: str, cut: datetime = SKIP_CUT) -> DataFrame:
+def predict_skips(
+    spark: SparkSession, data_dir: str, cut: datetime = SKIP_CUT, output: str | None = None
+) -> DataFrame:
     """The export records from the cut on, each with its learned chance of being a skip."""
     export = read_table(spark, data_dir, RAW_EXPORT)
-    return skips.predict_skips(export, cut, scratch_folder(spark, "skips")).predictions
+    return skips.predict_skips(export, cut, output or scratch_folder(spark, "skips")).predictions
 
 
-def predict_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_artist_genres(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A proposed genre for each untagged artist, and for the artists held out as a test."""
     plays, tags = read_plays(spark, data_dir), read_table(spark, data_dir, ARTIST_GENRES)
-    folder = scratch_folder(spark, "artist-genres")
-    return artist_genres.predict_artist_genres(plays, tags, folder).predictions
+    output = output or scratch_folder(spark, "artist-genres")
+    return artist_genres.predict_artist_genres(plays, tags, output).predictions

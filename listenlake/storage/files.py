@@ -1,7 +1,9 @@
 """The few file-system calls that DataFrames do not offer, on any Hadoop-compatible store."""
 
+import secrets
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -58,6 +60,19 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]
     return sorted(map(int, numbers), reverse=True)
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder when it has finished, and publishes only its own files.
+
+    By default all writes into a folder stage their files under one attempt number. The finished
+    tasks of a killed application would then be published by the next write, along with their repeat.
+    """
+    return (
+        rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        .option("mapreduce.fileoutputcommitter.algorithm.version", 1)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder has finished."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -19,4 +19,4 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
 def write_version(rows: DataFrame, folder: str) -> None:
     """Write rows as the next version. They may be derived from the current one."""
     taken = files.numbered_folders(rows.sparkSession, folder, _PREFIX)
-    rows.write.parquet(f"{folder}/{_PREFIX}{max(taken, default=0) + 1}")
+    files.table_writer(rows).parquet(f"{folder}/{_PREFIX}{max(taken, default=0) + 1}")

@@ -135,7 +135,8 @@ class Warehouse:
         rows = rows.hint("rebalance", *clusters).observe(written, F.count("*").alias("rows"))
         if clusters:
             rows = rows.sortWithinPartitions(*clusters)
-        rows.write.mode("append").partitionBy(*folders).parquet(self._write_path(table))
+        writer = files.table_writer(rows).mode("append").partitionBy(*folders)
+        writer.parquet(self._write_path(table))
         self._announce(table)
         return written.get["rows"]
 

@@ -45,10 +45,10 @@ class ResultTable:
         rows = self._stamped(changed, batch_id, removed=False)
         if removed is not None:
             rows = rows.union(self._stamped(removed, batch_id, removed=True))
-        rows.write.mode("append").parquet(self._path(_CHANGES, batch_id))
+        files.table_writer(rows).mode("append").parquet(self._path(_CHANGES, batch_id))
         if (batch_id + 1) % self._compact_every == 0:
             whole = self._stamped(self.read(), batch_id, removed=False)
-            whole.write.mode("append").parquet(self._path(_FULL, batch_id))
+            files.table_writer(whole).mode("append").parquet(self._path(_FULL, batch_id))
 
     def _stamped(self, rows: DataFrame, batch_id: int, removed: bool) -> DataFrame:
         return rows.select(

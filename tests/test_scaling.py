@@ -22,8 +22,8 @@ REPORTS = [name for name, query in QUERIES.items() if query.__module__ == report
 def plan(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
 
-    def explain(result) -> str:
-        result.explain()
+    def explain(result, mode: str = "simple") -> str:
+        result.explain(mode=mode)
         return capsys.readouterr().out
 
     return explain
@@ -68,7 +68,10 @@ def test_top_lists_are_cut_before_the_shuffle(spark, messy_dir, plan, name):
     ],
 )
 def test_each_body_is_parsed_once(spark, messy_dir, plan, query):
-    assert plan(query(spark, messy_dir)).count("parseJson") == 1
+    # The physical plan does not print what an aggregate computes from its results.
+    optimized, _ = plan(query(spark, messy_dir), "cost").split("== Physical Plan ==")
+    assert optimized.count("parseJson") == 1
+    assert optimized.count("from_json") <= 1
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure, plan):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listenlake import tables
 from listenlake.storage.scratch import materialize
 from listenlake.storage.warehouse import Warehouse, read_table
-from tests.builders import frame, raw_play, rows, write_tables
+from tests.builders import frame, raw_play, rows, write_file, write_tables
 
 
 def tags(spark, genre: str):
@@ -28,6 +28,15 @@ def test_readers_never_see_an_unfinished_version(spark, warehouse):
     assert rows(held_by_a_reader, "genre") == [("first",)]
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, warehouse):
+    plays = [raw_play("2024-01-01")]
+    # A made-up leftover: the output of a task that finished before its application was killed.
+    finished_task = Path(warehouse.path(tables.RAW_PLAYS)) / "_temporary/0/task_1_0001_m_000000"
+    write_file(finished_task / "event_month=2024-01-01/part-0.parquet", tables.RAW_PLAYS, plays)
+    assert warehouse.append_unseen(tables.RAW_PLAYS, frame(spark, tables.RAW_PLAYS, plays)) == 1
+    assert warehouse.read(tables.RAW_PLAYS).count() == 1
+
+
 def test_the_base_is_read_but_never_changed(spark, tmp_path):
     base = write_tables(tmp_path / "base", raw_plays=[raw_play("2024-01-01", "old")])
     contents = {path: path.read_bytes() for path in Path(base).iterdir()}
