@@ -96,7 +96,8 @@ def _taste_candidates(heard: DataFrame, tastes: DataFrame, appeals: DataFrame, k
     shelves = with_rank(homes, [F.desc("strength"), "artist_id"], ["factor"]).drop("strength")
     visits = tastes.select("listener_id", F.inline(_strongest("taste", _TASTES_PER_LISTENER)))
     wanted = k * _CANDIDATES_PER_PLACE
-    return unheard_from_shelves(visits, shelves, heard, "factor", "artist_id", wanted).select(*_PAIR)
+    offered = unheard_from_shelves(visits, shelves, heard, "factor", "artist_id", wanted)
+    return offered.select(*_PAIR)
 
 
 def _strongest(factors: str, count: int) -> Column:

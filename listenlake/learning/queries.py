@@ -13,7 +13,7 @@ from listenlake.storage.scratch import materialize, scratch_folder
 from listenlake.storage.warehouse import read_table
 from listenlake.tables import ARTIST_GENRES, RAW_EXPORT
 
-# By default, models learn from events before these instants and are judged on later ones.
+# By default, models learn from events before these instants and are tested on later ones.
 RECOMMENDATION_CUT = datetime(2024, 3, 1, tzinfo=UTC)
 SKIP_CUT = datetime(2024, 2, 15, tzinfo=UTC)
 

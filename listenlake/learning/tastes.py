@@ -11,37 +11,45 @@ from pyspark.sql.types import StructType
 from listenlake.execution import run_together
 from listenlake.operators.genres import genre_play_counts, with_genres
 from listenlake.operators.joins import join_dimension
-from listenlake.operators.neighbours import nearest_vectors, unit_length
-from listenlake.operators.ranking import with_rank
+from listenlake.operators.neighbours import nearest_vectors
+from listenlake.operators.ranking import top_k, with_rank
 from listenlake.storage.scratch import materialize
 
-# The greatest width of the vectors that k-means sees, and so the bound on its centres' size.
-# Beyond it, the rarest genres share a dimension with others while groups are being found.
-MAX_DIMENSIONS = 2**16
+# Only this many of the commonest genres are gathered into vectors, which bounds a vector however
+# much an account plays. Rarer genres stay in rows and count in every figure that is returned.
+VECTOR_GENRES = 2**16
 RESTARTS = 3
 
 
 def genre_profiles(plays: DataFrame, artist_genres: DataFrame) -> DataFrame:
-    """Per listener with a tagged play, ``genres`` and their ``weights`` at unit length."""
-    entries = F.sort_array(F.collect_list(F.struct("genre", "play_count"))).alias("entries")
-    return (
-        genre_play_counts(plays, artist_genres, ["listener_id"])
-        .groupBy("listener_id")
-        .agg(entries)
-        .select(
-            "listener_id",
-            F.col("entries.genre").alias("genres"),
-            unit_length(F.col("entries.play_count")).alias("weights"),
-        )
+    """Per listener and genre a ``weight``, at unit length, and the genre's ``rank`` by audience."""
+    counts = materialize(genre_play_counts(plays, artist_genres, ["listener_id"]))
+    length = F.sqrt(F.sum(F.pow("play_count", 2))).alias("length")
+    lengths = counts.groupBy("listener_id").agg(length)
+    ranks = with_rank(counts.groupBy("genre").count(), [F.desc("count"), "genre"])
+    measured = join_dimension(counts, lengths, "listener_id")
+    return join_dimension(measured, ranks, "genre").selectExpr(
+        "listener_id", "genre", "rank", "play_count / length AS weight"
     )
 
 
-def similar_listeners(plays: DataFrame, artist_genres: DataFrame, k: int = 5) -> DataFrame:
+def similar_listeners(
+    plays: DataFrame, artist_genres: DataFrame, k: int = 5, vector_genres: int = VECTOR_GENRES
+) -> DataFrame:
     """For each listener, ``k`` others with a similar profile, and the true cosine of the two."""
-    vectors = genre_profiles(plays, artist_genres).selectExpr(
-        "listener_id AS id", "transform(genres, genre -> xxhash64(genre)) AS features", "weights"
+    pair = ["listener_id", "neighbour_id"]
+    profiles = materialize(genre_profiles(plays, artist_genres))
+    vectors = _vectors(profiles, vector_genres).toDF("id", "features", "weights")
+    found = materialize(nearest_vectors(vectors, k).drop("position").toDF(*pair, "part"))
+
+    rare = profiles.where(F.col("rank") > vector_genres).select("listener_id", "genre", "weight")
+    rare_parts = (
+        join_dimension(rare, found.select(*pair), "listener_id")
+        .join(rare.toDF("neighbour_id", "genre", "other_weight"), ["neighbour_id", "genre"])
+        .selectExpr(*pair, "weight * other_weight AS part")
     )
-    return nearest_vectors(vectors, k).toDF("listener_id", "position", "neighbour_id", "similarity")
+    cosines = found.union(rare_parts).groupBy(*pair).agg(F.sum("part").alias("similarity"))
+    return top_k(cosines, [F.desc("similarity"), "neighbour_id"], k, ["listener_id"])
 
 
 def taste_clusters(
@@ -52,11 +60,8 @@ def taste_clusters(
     Each group's size and mean profile are written to ``<folder>/groups``, one row per genre.
     """
     profiles = materialize(genre_profiles(plays, artist_genres))
-    weights = profiles.select(
-        "listener_id", F.inline(F.arrays_zip("genres", "weights")).alias("genre", "weight")
-    )
-    members = materialize(_learn_groups(weights, groups))
-    member_weights = weights.join(members, "listener_id")
+    members = materialize(_learn_groups(profiles, groups))
+    member_weights = join_dimension(profiles, members, "listener_id")
 
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
     sums = member_weights.groupBy("cluster_id", "genre").agg(F.sum("weight").alias("weight"))
@@ -82,23 +87,23 @@ def taste_clusters(
     )
 
 
-def _learn_groups(weights: DataFrame, groups: int) -> DataFrame:
-    """Each listener's ``cluster_id`` from the best of a few k-means runs."""
-    genres = with_rank(weights.groupBy("genre").count(), [F.desc("count"), "genre"])
-    width = min(genres.count(), MAX_DIMENSIONS)
-    if not width:
-        return weights.select("listener_id", F.lit(0).alias("cluster_id"))
-    # Past the last dimension, genres are dealt out again over the rarer half.
-    half, place = MAX_DIMENSIONS // 2, F.col("rank") - 1
-    dimension = F.when(place < half, place).otherwise(half + place % half).cast("int")
-    entries = F.sort_array(F.collect_list(F.struct("dimension", "weight")))
-    points = materialize(
-        join_dimension(weights, genres.select("genre", dimension.alias("dimension")), "genre")
-        .groupBy("listener_id", "dimension")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("listener_id")
-        .agg(_sparse_vector(width, entries["dimension"], entries["weight"]).alias("features"))
+def _vectors(profiles: DataFrame, width: int) -> DataFrame:
+    """Each listener's ``dimensions``, below ``width`` and ascending, with their ``weights``."""
+    entry = F.struct((F.col("rank") - 1).cast("int").alias("dimension"), "weight")
+    entries = F.sort_array(F.collect_list(F.when(F.col("rank") <= width, entry)))
+    return profiles.groupBy("listener_id").agg(
+        entries["dimension"].alias("dimensions"), entries["weight"].alias("weights")
     )
+
+
+def _learn_groups(profiles: DataFrame, groups: int) -> DataFrame:
+    """Each listener's ``cluster_id`` from the best of a few k-means runs."""
+    (genre_count,) = profiles.agg(F.max("rank")).first()
+    if not genre_count:
+        return profiles.select("listener_id", F.lit(0).alias("cluster_id"))
+    width = min(genre_count, VECTOR_GENRES)
+    features = _sparse_vector(width, F.col("dimensions"), F.col("weights")).alias("features")
+    points = materialize(_vectors(profiles, width).select("listener_id", features))
     runs = (
         KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_id")
         for seed in range(RESTARTS)

@@ -18,26 +18,28 @@ LIST_SEPARATOR = ", "
 NO_GENRES = "—"
 
 
+def genre_list() -> Column:
+    """The aggregate that lists the distinct tags of an artist or a line-up, sorted."""
+    return F.sort_array(F.collect_set("genre")).alias("genres")
+
+
 def tag_sets(artist_genres: DataFrame) -> DataFrame:
     """Each tagged artist's ``genres`` as a sorted list."""
-    genres = F.sort_array(F.collect_set("genre")).alias("genres")
-    return artist_genres.groupBy("artist_id").agg(genres)
+    return artist_genres.groupBy("artist_id").agg(genre_list())
 
 
 def with_genres(rows: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Add ``genres``, the sorted distinct tags of ``artist_ids``; null if there are none."""
     members = rows.select("artist_ids").distinct().select("artist_ids", each_artist())
-    lineups = (
-        join_dimension(members, artist_genres, "artist_id")
-        .groupBy("artist_ids")
-        .agg(F.sort_array(F.collect_set("genre")).alias("genres"))
-    )
+    tagged = join_dimension(members, artist_genres, "artist_id")
+    lineups = tagged.groupBy("artist_ids").agg(genre_list())
     return join_dimension(rows, lineups, "artist_ids", "left")
 
 
 def genre_label() -> Column:
     """The ``genres`` list as one readable text."""
-    return F.coalesce(F.array_join("genres", LIST_SEPARATOR), F.lit(NO_GENRES)).alias("genres")
+    label = F.when(F.array_size("genres") > 0, F.array_join("genres", LIST_SEPARATOR))
+    return label.otherwise(NO_GENRES).alias("genres")
 
 
 def play_genres(plays: DataFrame, artist_genres: DataFrame) -> DataFrame:

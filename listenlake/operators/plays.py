@@ -24,11 +24,11 @@ def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_plays(warehouse: Warehouse) -> DataFrame:
-    """A warehouse's mart or, until it has been built for the first time, its flattened raw plays."""
+    """A warehouse's mart or, until that is first built, its flattened raw plays."""
     if warehouse.holds(PLAYS):
         return warehouse.read(PLAYS)
-    judged = with_reject_reason(warehouse.read(RAW_PLAYS))
-    return flatten_plays(judged.where(F.col("reject_reason").isNull()))
+    checked = with_reject_reason(warehouse.read(RAW_PLAYS))
+    return flatten_plays(checked.where(F.col("reject_reason").isNull()))
 
 
 def flatten_plays(raw_plays: DataFrame) -> DataFrame:

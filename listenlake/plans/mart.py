@@ -50,10 +50,10 @@ def refresh_mart(
     if ingested_before:
         raw = raw.where(F.col("ingested_at") < ingested_before)
 
-    judged = with_reject_reason(raw)
-    plays = flatten_plays(judged.where(F.col("reject_reason").isNull()))
+    checked = with_reject_reason(raw)
+    plays = flatten_plays(checked.where(F.col("reject_reason").isNull()))
     plays = plays.withColumn("transformed_at", F.lit(run_time))
-    rejects = warehouse.unseen(REJECTED_PLAYS, rejected_plays(judged), dates=behind)
+    rejects = warehouse.unseen(REJECTED_PLAYS, rejected_plays(checked), dates=behind)
     if strict:
         require_valid(rejects, *REJECTED_PLAYS.key)
     report = MartReport(
@@ -68,10 +68,10 @@ def refresh_mart(
     return report
 
 
-def rejected_plays(judged: DataFrame) -> DataFrame:
+def rejected_plays(checked: DataFrame) -> DataFrame:
     """The raw plays that have a ``reject_reason``, each with what is known of it as JSON."""
     payload = F.coalesce("payload", F.to_json(F.struct("track_id", "track")))
-    return judged.where(F.col("reject_reason").isNotNull()).select(
+    return checked.where(F.col("reject_reason").isNotNull()).select(
         *REJECTED_PLAYS.key, "reject_reason", payload.alias("payload")
     )
 

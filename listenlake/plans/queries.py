@@ -121,10 +121,10 @@ def flatten_play_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_landed(spark, data_dir, tables.PLAY_PAGES)
     with cached(ingest.inspect(feeds.PLAY_FEED, pages)) as inspected:
         new_plays = with_reject_reason(ingest.unseen_events(warehouse, feeds.PLAY_FEED, inspected))
-        judged = materialize(new_plays.withColumn("ingested_at", F.lit(RUN_TIME)))
-    rejects = mart.rejected_plays(judged)
+        checked = materialize(new_plays.withColumn("ingested_at", F.lit(RUN_TIME)))
+    rejects = mart.rejected_plays(checked)
     warehouse.append_unseen(tables.REJECTED_PLAYS, rejects)
-    accepted = flatten_plays(judged.where(F.col("reject_reason").isNull()))
+    accepted = flatten_plays(checked.where(F.col("reject_reason").isNull()))
     return rejects.drop("payload").unionByName(
         accepted.drop("artist_ids", "raw_ingested_at"), allowMissingColumns=True
     )

@@ -1,5 +1,5 @@
 -- uses: new_play_items
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         CASE WHEN (item ->> '$.track.name') IS NULL THEN 'no_name'
              WHEN json_type(item, '$.track.artists') != 'ARRAY' THEN 'bad_artists'
@@ -18,4 +18,4 @@ SELECT listener_id, played_at, reject_reason, track ->> '$.id' AS track_id, trac
        track ->> '$.album.release_date' AS album_release_date,
        (track ->> '$.duration_ms')::INT AS duration_ms, (track ->> '$.explicit')::BOOLEAN AS explicit,
        (track ->> '$.popularity')::SMALLINT AS popularity, track ->> '$.external_urls.web' AS track_url
-FROM judged
+FROM checked

@@ -23,7 +23,9 @@ def album_stats(plays: DataFrame) -> DataFrame:
         *played_bounds(),
     )
     latest = first_per_key(
-        on_albums.select("album_id", "album_name", "album_release_date", "played_at", "listener_id"),
+        on_albums.select(
+            "album_id", "album_name", "album_release_date", "played_at", "listener_id"
+        ),
         ["album_id"],
         [-F.unix_micros("played_at"), "listener_id"],
     )

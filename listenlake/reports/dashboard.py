@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import russian_label
-from listenlake.operators.genres import LIST_SEPARATOR, genre_label, with_genres
+from listenlake.operators.genres import LIST_SEPARATOR, genre_label, genre_list
+from listenlake.operators.joins import join_dimension
 from listenlake.operators.ranking import top_k
 from listenlake.reports.views import artist_stats, genre_stats, play_count, unique_tracks
 
@@ -92,15 +93,22 @@ def recent_plays(
 ) -> DataFrame:
     """The latest plays with a readable time. Tags are looked up for those plays alone."""
     latest = top_k(local_plays, [F.desc("played_at"), "listener_id"], k, by)
-    return with_genres(latest, artist_genres).select(
-        *by,
-        "position",
-        "played_at_local",
-        russian_label(F.col("played_at_local")).alias("played_label"),
-        "track_name",
-        _artists_label(),
-        "album_name",
-        genre_label(),
+    shown = [*by, "position", "played_at_local", "track_name", "artist_names", "album_name"]
+    credits = latest.select(*shown, F.explode_outer("artist_ids").alias("artist_id"))
+    tagged = join_dimension(credits, artist_genres, "artist_id", "left")
+    return (
+        tagged.groupBy(*shown)
+        .agg(genre_list())
+        .select(
+            *by,
+            "position",
+            "played_at_local",
+            russian_label(F.col("played_at_local")).alias("played_label"),
+            "track_name",
+            _artists_label(),
+            "album_name",
+            genre_label(),
+        )
     )
 
 

@@ -94,7 +94,7 @@ def approx_heavy_tracks(plays: DataFrame, min_share: float = 0.004) -> DataFrame
         plays.where(F.col("track_id").isNotNull())
         .groupBy(utc_month("played_at").alias("month_start"))
         .agg(frequent.alias("frequent"), F.count("*").alias("month_plays"))
-        .select("month_start", F.inline("frequent").alias("track_id", "play_estimate"), "month_plays")
+        .selectExpr("month_start", "inline(frequent) AS (track_id, play_estimate)", "month_plays")
         .where(F.col("play_estimate") >= F.col("month_plays") * min_share)
     )
 

@@ -44,7 +44,7 @@ def archives(uploads: DataFrame) -> DataFrame:
 
 
 def inspect_files(uploads: DataFrame) -> DataFrame:
-    """Judge each loose file: ``reject_reason``, or its music records in ``items``.
+    """Check each loose file: ``reject_reason``, or its music records in ``items``.
 
     A file uploaded on its own is read whatever its name. In a folder, files that are not music
     history are ignored: they have neither a reason nor items.
@@ -53,12 +53,12 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
 
 
 def inspect_archives(uploads: DataFrame) -> DataFrame:
-    """Judge each history member of each archive as a loose file would be judged."""
+    """Check each history member of each archive as a loose file would be checked."""
     return _inspect(_archive_parts(uploads))
 
 
 def inspect_uploads(uploads: DataFrame) -> DataFrame:
-    """Judge loose files and archive members together."""
+    """Check loose files and archive members together."""
     return _inspect(_file_parts(uploads).unionByName(_archive_parts(uploads)))
 
 

@@ -55,7 +55,7 @@ def page_items(inspected: DataFrame) -> DataFrame:
 def as_raw_plays(items: DataFrame) -> DataFrame:
     """Give each item its ``track_id`` and turn ``track`` into the raw table's typed struct.
 
-    Values that do not fit their type are null in ``track``; the mart judges them by the payload.
+    Values that do not fit their type are null in ``track``; the mart checks them by the payload.
     """
     given = F.col("_track")
     track = F.struct(

@@ -15,6 +15,7 @@ RESPONSE_SHAPE = (
 ITEM_SHAPE = (
     "struct<name: string, mbid: string, artist: variant, album: variant, date: struct<uts: string>>"
 )
+_ITEMS_PATH = "$.recenttracks.track"
 _PAYLOADS_SHAPE = "struct<recenttracks: struct<track: array<string>>>"
 
 # The order in which items count as having arrived; the first for a key is the one stored.
@@ -29,7 +30,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     listed = response.recenttracks.track
     payloads = (
         F.when(listed.isNull(), F.array())
-        .when(variants.is_object(listed), F.array(F.get_json_object("body", "$.recenttracks.track")))
+        .when(variants.is_object(listed), F.array(F.get_json_object("body", _ITEMS_PATH)))
         .otherwise(F.from_json("body", _PAYLOADS_SHAPE).recenttracks.track)
     )
     reason = (
@@ -87,7 +88,7 @@ def as_raw_scrobbles(items: DataFrame) -> DataFrame:
 
 
 def page_receipts(inspected: DataFrame) -> DataFrame:
-    """The little that has to be remembered of each page to judge its batch later."""
+    """The little that has to be remembered of each page to check its batch later."""
     times = F.transform("items", lambda entry: _instant(entry.uts))
     return inspected.select(
         "page_id",

@@ -1,7 +1,7 @@
 WITH parsed AS (
     SELECT DISTINCT lookup_id, artist_id, artist_name, if(json_valid(body), body, NULL)::JSON AS document
     FROM artist_lookups
-), judged AS (
+), checked AS (
     SELECT *,
         CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
              WHEN json_extract(document, '$.error')::VARCHAR IN ('6', '6.0') THEN 'not_found'
@@ -20,4 +20,4 @@ SELECT lookup_id, artist_id, artist_name, outcome,
             THEN [pair[2] FOR pair IN list_sort([[(tag)${folded}, tag] FOR tag IN tags IF tag != ''])]
             WHEN outcome IN ('not_found', 'mismatch') THEN []
        END AS genres
-FROM judged
+FROM checked

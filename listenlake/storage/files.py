@@ -64,7 +64,7 @@ def table_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder when it has finished, and publishes only its own files.
 
     By default all writes into a folder stage their files under one attempt number. The finished
-    tasks of a killed application would then be published by the next write, along with their repeat.
+    tasks of a killed application would then be published by the next write, beside their repeat.
     """
     return (
         rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))

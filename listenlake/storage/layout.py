@@ -35,7 +35,7 @@ def dates_of(rows: DataFrame, time_column: str) -> list[Day]:
 
 
 def collect_dates(per_date: DataFrame) -> list[Day]:
-    """The dates of a DataFrame with one row per ``EVENT_DATE``; the calendar bounds their number."""
+    """The dates of a DataFrame with one row per ``EVENT_DATE``, which the calendar bounds."""
     return [day for (day,) in per_date.select(F.unix_date(EVENT_DATE)).collect()]
 
 

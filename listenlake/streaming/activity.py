@@ -107,7 +107,7 @@ def follow_genre_counts(
             genre_play_counts(dated, artist_genres, ["day"])
             .groupBy(F.window("day", f"{window_days} days", "1 day"), "genre")
             .agg(F.sum("play_count").alias("added"))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "genre", "added")
+            .selectExpr("window.start window_start", "window.end window_end", "genre", "added")
         )
         before = result.read(before_batch=batch_id).drop("window_end")
         totals = added.join(before, list(GENRE_COUNTS.key), "left")

@@ -36,7 +36,8 @@ def follow_artist_tags(lookups: DataFrame, folder: str, every: str | None = None
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(inspect_lookups(batch)) as inspected:
-            known = cache.read(before_batch=batch_id, among=inspected.select("artist_id").distinct())
+            asked = inspected.select("artist_id").distinct()
+            known = cache.read(before_batch=batch_id, among=asked)
             answers = deciding_lookups(inspected.select(*known.columns).union(known))
             run_together(
                 spark,

@@ -32,4 +32,5 @@ def follow_landing(
         logger.info("Batch %d of %s: %s", batch_id, feed.source, load(warehouse, feed, documents))
 
     documents = stream_landed(warehouse.spark, landing, feed.landed, files_per_batch)
-    return runner.start(documents, load_batch, f"{warehouse.folder}/checkpoints/{feed.source}", every)
+    checkpoint = f"{warehouse.folder}/checkpoints/{feed.source}"
+    return runner.start(documents, load_batch, checkpoint, every)

@@ -27,7 +27,12 @@ SCROBBLE_LINKS = Table(
 # Every event seen so far. Plays have no event key, and scrobbles no play time.
 LINKABLE_EVENTS = Table(
     "linkable_events",
-    {**SCROBBLE_LINKS.fields, "track_key": "string", "artist_key": "string", "event_at": "timestamp"},
+    {
+        **SCROBBLE_LINKS.fields,
+        "track_key": "string",
+        "artist_key": "string",
+        "event_at": "timestamp",
+    },
     time_column="event_at",
 )
 
@@ -54,7 +59,8 @@ def follow_scrobble_links(
             dates = layout.widened(layout.dates_of(arrived, "event_at"), days=1)
             earlier = layout.on_dates(output.read(LINKABLE_EVENTS), dates).select(*arrived.columns)
             found = links(arrived, arrived.union(earlier)).union(links(earlier, arrived))
-            output.append(SCROBBLE_LINKS, output.unseen(SCROBBLE_LINKS, found.distinct(), dates=dates))
+            new_links = output.unseen(SCROBBLE_LINKS, found.distinct(), dates=dates)
+            output.append(SCROBBLE_LINKS, new_links)
             output.append(LINKABLE_EVENTS, arrived)
 
     events = play_side.unionByName(scrobble_side, allowMissingColumns=True)

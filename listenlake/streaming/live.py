@@ -37,7 +37,8 @@ def live_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
         artist_tags.ARTIST_TAGS,
     )
     found = {
-        table.name: ResultTable(warehouse.spark, warehouse.folder, table).read() for table in updated
+        table.name: ResultTable(warehouse.spark, warehouse.folder, table).read()
+        for table in updated
     }
     for table in (links.SCROBBLE_LINKS, open_runs.OPEN_RUNS):
         found[table.name] = warehouse.read(table).select(*table.columns)

@@ -16,7 +16,7 @@ ZONES = ["Pacific/Kiritimati", "America/New_York", "Asia/Kathmandu", "Pacific/Pa
 BAD_ZONES = [None, "UTC+7", "europe/berlin"]
 TITLES = ["Dawn", "DAWN\t", "\xa0dawn", "Straße", "STRASSE", "ﬁn", "Fin", "", " ", "a, b", "😀", "Ｚ"]
 NAMES = ["Ana", "ana", "Ana ", "Οδος", "ΟΔΟΣ", "Vorlum Tevquin", "", "İz", "ız"]
-GENRES = ["driftrock", "Driftrock", "pop", "folk", "Ｚ", "😀", "ß", "ss", "", "x, y", "jazz", "a", "b"]
+GENRES = ["driftrock", "Driftrock", "pop", "folk", "Ｚ", "😀", "ß", "ss", "", "x, y", "jazz", *"ab"]
 ARTIST_IDS = ["", "😀", "Ｚ", *(f"a{number}" for number in range(27))]
 ANCHORS = [
     "1969-12-31 23:30",
@@ -218,7 +218,8 @@ class _Maker:
 
     def scrobble_item(self):
         def label(text: str):
-            return self.mostly(self.pick([text, {"#text": text}]), None, {}, {"#text": None}, ABSENT)
+            usual = self.pick([text, {"#text": text}])
+            return self.mostly(usual, None, {}, {"#text": None}, ABSENT)
 
         seconds = abs(int(self.instant().timestamp()))
         uts = self.pick([seconds, str(seconds), "0017", 17, 0])

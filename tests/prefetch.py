@@ -1,4 +1,4 @@
-"""Computing the results of many test cases at once, since one small query leaves most cores idle."""
+"""Computing the results of many test cases at once, since a small query leaves most cores idle."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor

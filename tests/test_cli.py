@@ -17,7 +17,8 @@ def land(path, document: dict) -> None:
 
 def test_from_landed_files_to_reports(spark, tmp_path, capsys):
     landing, warehouse, saved = tmp_path / "landing", f"{tmp_path}/warehouse", f"{tmp_path}/top"
-    land(landing / "play_pages/listener_id=7/1.json", {"items": [play_item("2025-06-01T20:00:00Z")]})
+    page = {"items": [play_item("2025-06-01T20:00:00Z")]}
+    land(landing / "play_pages/listener_id=7/1.json", page)
     land(landing / "artist_lookups/artist_id=ana/artist_name=Ana/1.json", artist_info("Ana", "pop"))
     main(["set-timezone", warehouse, "7", "Asia/Tokyo"])
     main(["refresh", warehouse, str(landing), "--strict"])
@@ -38,7 +39,7 @@ def test_live_tables_follow_a_warehouse_rebuilt_from_an_archive(spark, tmp_path)
     main(["replay", rebuilt, original, "scrobbles", "--first", "2000-01-01"])
     main(["maintain", rebuilt, "scrobble_sessions"])
     main(["maintain", rebuilt, "open_runs"])
-    counts = "SELECT scrobble_count, (SELECT count(*) FROM open_runs) AS open FROM scrobble_sessions"
+    counts = "SELECT scrobble_count, (SELECT count(*) FROM open_runs) open FROM scrobble_sessions"
     main(["sql", rebuilt, counts, "--save", saved])
     assert rows(spark.read.parquet(saved)) == [(2, 0)]
     assert Warehouse(spark, rebuilt).read(LOG_CLOCK).where("logged_at IS NOT NULL").count() == 1

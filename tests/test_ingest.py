@@ -35,7 +35,9 @@ from tests.builders import (
 
 FIRST_RUN, SECOND_RUN = at("2024-05-01"), at("2024-05-02")
 PLAY_PAGES = [
-    play_page(2, [play_item("2024-01-01T20:00:00+03:00", "late"), play_item("2024-02-01T00:00:00Z")]),
+    play_page(
+        2, [play_item("2024-01-01T20:00:00+03:00", "late"), play_item("2024-02-01T00:00:00Z")]
+    ),
     play_page(1, [play_item("2024-01-01T17:00:00Z", "won"), play_item("2024-01-01T17:00:00Z")]),
     play_page(3, [play_item("2024-03-01T00:00:00Z"), play_item("2024-03-01 00:00")]),
 ]
@@ -85,13 +87,18 @@ def test_a_load_stores_archives_quarantines_and_logs_and_a_repeat_only_logs(ware
         (page["page_id"], page["body"]) for page in PLAY_PAGES
     )
     rejects = warehouse.read(tables.REJECTED_DOCUMENTS)
-    assert rows(rejects, "source", "document_id", "reject_reason") == [("play_pages", 3, "bad_time")]
+    assert rows(rejects, "source", "document_id", "reject_reason") == [
+        ("play_pages", 3, "bad_time")
+    ]
 
 
 def test_late_plays_are_stored_but_leave_the_cursor_and_other_streams_alone(spark, tmp_path):
     cursors = [
         {"listener_id": 1, "stream_name": name, "played_at": position, "updated_at": position}
-        for name, position in [("recently_played", at("2024-04-01")), ("scrobbles", at("2020-01-01"))]
+        for name, position in [
+            ("recently_played", at("2024-04-01")),
+            ("scrobbles", at("2020-01-01")),
+        ]
     ]
     warehouse = Warehouse.on_top_of(spark, write_tables(tmp_path, load_cursors=cursors))
     items = [play_item("2024-01-01T00:00:00Z"), play_item("2024-01-01T00:00:00.500Z")]
@@ -187,6 +194,7 @@ def test_archived_pages_come_back_exactly_as_they_landed(spark, warehouse, tmp_p
 def test_the_three_sources_can_be_loaded_at_the_same_time_and_keep_their_records(spark, warehouse):
     play = {"z": [1.5, None]} | play_item("2024-01-01T00:00:00Z")
     scrobble, record = scrobble_item("60"), export_record("2024-01-01T00:00:00Z")
+    # The second page of each source is broken on purpose.
     run_together(
         spark,
         lambda: load_plays(warehouse, [play_page(1, [play]), play_page(2, "cut off")]),
@@ -202,7 +210,11 @@ def test_the_three_sources_can_be_loaded_at_the_same_time_and_keep_their_records
     assert len(runs(warehouse)) == 5
     assert warehouse.read(tables.RESPONSE_ARCHIVE).count() == 4
     assert warehouse.read(tables.REJECTED_DOCUMENTS).count() == 2
-    stored = [(tables.RAW_PLAYS, play), (tables.RAW_SCROBBLES, scrobble), (tables.RAW_EXPORT, record)]
+    stored = [
+        (tables.RAW_PLAYS, play),
+        (tables.RAW_SCROBBLES, scrobble),
+        (tables.RAW_EXPORT, record),
+    ]
     for table, original in stored:
         assert rows(warehouse.read(table), "payload") == [
             (json.dumps(original, separators=(",", ":")),)

@@ -100,6 +100,15 @@ def test_similar_listeners_have_true_and_nearly_best_cosines(spark, request, fol
     assert found.similarity.sum() >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
+def test_genres_left_out_of_the_vectors_still_count_in_the_cosine(spark, messy_dir):
+    profiles = unit_profiles(messy_dir)
+    tags = read_table(spark, messy_dir, tables.ARTIST_GENRES)
+    found = rows(tastes.similar_listeners(read_plays(spark, messy_dir), tags, vector_genres=3))
+    assert len(found) == 5 * len(profiles)
+    for listener_id, _, neighbour_id, similarity in found:
+        assert similarity == pytest.approx(profiles.loc[listener_id] @ profiles.loc[neighbour_id])
+
+
 @pytest.mark.parametrize("folder", ["large_sample_dir", "messy_dir"])
 def test_taste_groups_are_settled_and_as_tight_as_plain_k_means(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
@@ -107,7 +116,8 @@ def test_taste_groups_are_settled_and_as_tight_as_plain_k_means(spark, request,
     found = tastes.taste_clusters(read_plays(spark, data_dir), tags, str(tmp_path)).toPandas()
     found = found.set_index("listener_id").sort_index()
     profiles = unit_profiles(data_dir)
-    tagged = table(data_dir, specification("play_genres")).groupby("listener_id").played_at.nunique()
+    play_genres = table(data_dir, specification("play_genres"))
+    tagged = play_genres.groupby("listener_id").played_at.nunique()
     assert found.tagged_plays.to_dict() == tagged.to_dict()
 
     points, means = profiles.to_numpy(), profiles.groupby(found.cluster_id).mean()
@@ -118,7 +128,8 @@ def test_taste_groups_are_settled_and_as_tight_as_plain_k_means(spark, request,
     assert len(means) == 8
 
     written = pd.read_parquet(tmp_path / "groups")
-    assert dict(written.groupby("cluster_id")["size"].max()) == dict(found.cluster_id.value_counts())
+    sizes = written.groupby("cluster_id")["size"].max()
+    assert dict(sizes) == dict(found.cluster_id.value_counts())
     stored_means = written.pivot(index="cluster_id", columns="genre", values="mean_weight")
     assert np.allclose(stored_means.fillna(0), means)
 
@@ -155,7 +166,8 @@ def test_skip_model_beats_the_rate_of_platform_and_shuffle(spark, large_sample_d
 
 
 @pytest.mark.parametrize(
-    ("training", "expected"), [([], 0.5), ([10, None, -1], 1.0), ([30_000], 0.0), ([5, 90_000], 0.5)]
+    ("training", "expected"),
+    [([], 0.5), ([10, None, -1], 1.0), ([30_000], 0.0), ([5, 90_000], 0.5)],
 )
 def test_skips_are_scored_with_little_to_learn_from(spark, tmp_path, training, expected):
     records = [{"ended_at": at("2024-01-01"), "ms_played": played} for played in training]
@@ -195,7 +207,10 @@ def test_held_out_tags_never_reach_a_proposal(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         raw_plays=[raw_play("2024-01-01", artists="ac")],
-        artist_genres=[{"artist_id": "c", "genre": "secret"}, {"artist_id": "b", "genre": "unplayed"}],
+        artist_genres=[
+            {"artist_id": "c", "genre": "secret"},
+            {"artist_id": "b", "genre": "unplayed"},
+        ],
     )
     found = queries.predict_artist_genres(spark, data_dir)
     assert rows(found) == [("a", False, None), ("c", True, None)]

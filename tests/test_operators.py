@@ -103,7 +103,7 @@ def flow_rank_by_hand(led_plays: list[tuple]) -> dict[str, tuple[int, float]]:
             received.update({target: share * count for target, count in targets.items()})
         scores = {artist: 0.15 / len(artists) + 0.85 * received[artist] for artist in artists}
     arrivals = sum(moves.values(), Counter())
-    return {artist: (arrivals[artist], pytest.approx(scores[artist], rel=1e-9)) for artist in artists}
+    return {name: (arrivals[name], pytest.approx(scores[name], rel=1e-9)) for name in artists}
 
 
 @pytest.mark.parametrize("with_dead_ends", [False, True])
@@ -116,16 +116,17 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, messy_dir, tmp_path, wi
             for minute, artist in minutes.items()
         ]
         data_dir = write_tables(tmp_path, raw_plays=plays)
-    led = read_plays(spark, data_dir).select("listener_id", "played_at", lead("artist_ids")).dropna()
+    stored = read_plays(spark, data_dir)
+    led = stored.select("listener_id", "played_at", lead("artist_ids")).dropna()
     found = rows(queries.artist_flow_rank(spark, data_dir))
     assert {artist: tuple(figures) for artist, *figures in found} == flow_rank_by_hand(rows(led))
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 3)])
 def test_nearest_sets_equal_a_comparison_of_all_pairs(spark, threshold):
-    generator = random.Random(3)
+    generator, sizes = random.Random(3), [1, 2, 3, 4, 5, 6, 10, 12]
     sets = {
-        name: set(generator.sample("abcdefghijklmnop", generator.choice([1, 2, 3, 4, 5, 6, 10, 12])))
+        name: set(generator.sample("abcdefghijklmnop", generator.choice(sizes)))
         for name in shuffled_names(200)
     } | {f"copy {number}": {"a", "b"} for number in range(100)}
 
@@ -143,7 +144,8 @@ def test_nearest_sets_equal_a_comparison_of_all_pairs(spark, threshold):
 
 def test_nearest_vectors_come_close_to_the_truly_nearest(spark):
     generator = np.random.default_rng(0)
-    matrix = generator.normal(size=(30, 12)).repeat(60, axis=0) + generator.normal(0, 0.4, (1800, 12))
+    centres = generator.normal(size=(30, 12))
+    matrix = centres.repeat(60, axis=0) + generator.normal(0, 0.4, (1800, 12))
     matrix[:600] = matrix[0]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     vectors = spark.createDataFrame(

@@ -71,7 +71,8 @@ def test_the_mart_gains_only_missing_plays(start_with):
         (at("2024-02-01 10:00"), SECOND_RUN),
     ]
     assert rows(warehouse.read(tables.REJECTED_PLAYS), "reject_reason") == [("no_name",)]
-    assert rows(warehouse.read(tables.INVALID_ZONES)) == [(1, "UTC+7", "unknown"), (2, None, "unset")]
+    invalid = warehouse.read(tables.INVALID_ZONES)
+    assert rows(invalid) == [(1, "UTC+7", "unknown"), (2, None, "unset")]
 
 
 def test_a_strict_refresh_of_the_mart_writes_nothing(start_with):

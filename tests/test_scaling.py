@@ -83,7 +83,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    facts = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) key")
+    ids = spark.range(90_000, numPartitions=8)
+    facts = ids.selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
     totals = facts.groupBy("key").count()
     result = join_dimension(facts, totals, "key").groupBy("key").agg(F.sum("id"), F.max("count"))
     result.collect()

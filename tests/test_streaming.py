@@ -65,7 +65,7 @@ def crash_after_batch(monkeypatch):
     return crash
 
 
-def test_landed_files_are_loaded_once_and_backfills_are_kept(warehouse, tmp_path, crash_after_batch):
+def test_landed_files_load_once_and_backfills_are_kept(warehouse, tmp_path, crash_after_batch):
     inbox = tmp_path / "play_pages/listener_id=7"
     inbox.mkdir(parents=True)
     (inbox / "1.json").write_text(json.dumps({"items": [play_item("2024-04-01T00:00:00Z")]}))
@@ -182,4 +182,5 @@ def test_a_result_table_is_read_from_its_last_full_copy(spark, output):
     Path(output, "pairs/changes-3").mkdir()
     assert rows(result.read()) == [("a", 1), ("c", 2)]
     assert rows(result.read(before_batch=1)) == [("a", 0), ("b", 0), ("c", 0)]
-    assert {Path(file).parent.name for file in result.read().inputFiles()} == {"full-1", "changes-2"}
+    folders_read = {Path(file).parent.name for file in result.read().inputFiles()}
+    assert folders_read == {"full-1", "changes-2"}
