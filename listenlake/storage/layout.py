@@ -6,7 +6,7 @@ a load with scattered late events from writing one tiny file per day, and UTC me
 a listener's zone rewrites nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
 
@@ -20,6 +20,7 @@ EVENT_MONTH = "event_month"
 
 # A UTC date as its days since 1970. Unlike a Python date, it can hold any time that a source sends.
 type Day = int
+_EPOCH = date(1970, 1, 1)
 
 
 def with_event_date(rows: DataFrame, time_column: str) -> DataFrame:
@@ -46,21 +47,15 @@ def widened(dates: Collection[Day], days: int) -> set[Day]:
 
 def on_dates(rows: DataFrame, dates: Collection[Day]) -> DataFrame:
     """Keep the rows of the given UTC dates."""
-    if not dates:
-        return rows.limit(0)
-    days = [f"date_from_unix_date({day})" for day in sorted(dates)]
-    months = (f"trunc({day}, 'month')" for day in days)
-    return rows.where(
-        f"{EVENT_MONTH} IN ({', '.join(months)}) AND {EVENT_DATE} IN ({', '.join(days)})"
-    )
+    wanted = set(dates)
+    firsts = sorted(day for day in wanted if day - 1 not in wanted)
+    lasts = sorted(day for day in wanted if day + 1 not in wanted)
+    return _in_ranges(rows, zip(firsts, lasts, strict=True))
 
 
 def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
     """Keep the rows from one UTC date to another, both inclusive."""
-    return rows.where(
-        F.col(EVENT_MONTH).between(first.replace(day=1), last)
-        & F.col(EVENT_DATE).between(first, last)
-    )
+    return _in_ranges(rows, [((first - _EPOCH).days, (last - _EPOCH).days)])
 
 
 def dates_behind(sources: list[DataFrame], copies: list[DataFrame]) -> list[Day]:
@@ -74,3 +69,12 @@ def dates_behind(sources: list[DataFrame], copies: list[DataFrame]) -> list[Day]
     entries = reduce(DataFrame.unionByName, signed)
     balances = entries.groupBy(EVENT_DATE).agg(F.sum("sign").alias("missing"))
     return collect_dates(balances.where("missing > 0"))
+
+
+def _in_ranges(rows: DataFrame, ranges: Iterable[tuple[Day, Day]]) -> DataFrame:
+    months, days = ["false"], ["false"]
+    for bounds in ranges:
+        first, last = (f"date_from_unix_date({day})" for day in bounds)
+        months.append(f"({EVENT_MONTH} >= trunc({first}, 'month') AND {EVENT_MONTH} <= {last})")
+        days.append(f"({EVENT_DATE} >= {first} AND {EVENT_DATE} <= {last})")
+    return rows.where(f"({' OR '.join(months)}) AND ({' OR '.join(days)})")

@@ -41,7 +41,7 @@ def _stored_schema(table: Table) -> str:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 class Warehouse:

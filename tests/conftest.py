@@ -14,10 +14,6 @@ from tests.messy import messy_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
-        # Many tiny queries never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
