@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from listenlake import tables
@@ -194,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments["warehouse"] = Warehouse(build_session(), arguments["warehouse"])
     try:
         outcome = COMMANDS[command](**arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"{command} failed: {error}") from error
     if save:
         outcome.write.parquet(save)

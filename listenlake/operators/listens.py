@@ -127,6 +127,29 @@ def link_scrobbles(plays: DataFrame, scrobbles: DataFrame) -> DataFrame:
 
 def resolve_scrobble_tracks(scrobbles: DataFrame, plays: DataFrame) -> DataFrame:
     """Give each scrobble the track and artist ids most often played under its names by anyone."""
+    resolved = join_dimension(_with_name_keys(scrobbles), _usual_ids(plays), _NAMES, "left")
+    candidates = F.zeroifnull("candidates").alias("candidates")
+    return resolved.select("listener_id", "event_key", "track_id", "artist_id", candidates)
+
+
+def genre_listen_counts(listens: DataFrame, plays: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per genre, the real listens from any source and those of them that plays alone would miss.
+
+    Scrobbles and exports name only the lead artist, so for every source a listen has the tags of
+    the lead artist most often played under its names.
+    """
+    titles = listens.groupBy(*_NAMES).agg(
+        F.count("*").alias("listens"), F.count_if(F.col("play_events") == 0).alias("missed")
+    )
+    return (
+        join_dimension(titles.join(_usual_ids(plays), _NAMES), tags, "artist_id")
+        .groupBy("genre")
+        .agg(F.sum("listens").alias("listen_count"), F.sum("missed").alias("missed_by_plays"))
+    )
+
+
+def _usual_ids(plays: DataFrame) -> DataFrame:
+    """Per pair of names, the ids most often played under it, out of so many ``candidates``."""
     evidence = plays.select(
         "track_id",
         "track_name",
@@ -138,13 +161,7 @@ def resolve_scrobble_tracks(scrobbles: DataFrame, plays: DataFrame) -> DataFrame
         F.min(F.struct(-F.col("count"), "track_id", "artist_id")).alias("best"),
         F.count("*").alias("candidates"),
     )
-    return join_dimension(_with_name_keys(scrobbles), best, _NAMES, "left").select(
-        "listener_id",
-        "event_key",
-        "best.track_id",
-        "best.artist_id",
-        F.zeroifnull("candidates").alias("candidates"),
-    )
+    return best.select(*_NAMES, "best.track_id", "best.artist_id", "candidates")
 
 
 def _with_name_keys(events: DataFrame) -> DataFrame:

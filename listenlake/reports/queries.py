@@ -248,6 +248,15 @@ def resolve_scrobble_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return listens.resolve_scrobble_tracks(scrobbles, read_plays(spark, data_dir))
 
 
+def genre_stats_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real listens per genre over all three sources, and how many of them the plays missed."""
+    plays = read_plays(spark, data_dir)
+    _, scrobbles, export = _raw_tables(spark, data_dir).values()
+    links = listens.link_to_listens(listens.stage_events(plays, scrobbles, export))
+    tags = _tags(spark, data_dir).distinct()
+    return listens.genre_listen_counts(listens.summarize_listens(links), plays, tags)
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sources side by side, per listener and month."""
     return completeness.source_coverage(_event_times(spark, data_dir))

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     # Hot join keys are split, and small shuffles merged, by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated key in a JSON object keeps its last value instead of spoiling the document.
