@@ -1,6 +1,6 @@
 """Firsts, top lists and ranks, none of which gathers a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def _one_per_key(rows, key, order, choose) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], choose: Callable
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
     return rows.groupBy(*key).agg(chosen).select(*key, "_chosen.*")

@@ -35,6 +35,8 @@ class Feed:
         inspect: Adds ``reject_reason`` and ``items`` to documents.
         events: Turns inspected documents into rows that have the target's key.
         arrival_order: Of events with one key, the first by these columns is stored.
+        needed_parts: Columns that tell the parts of a request apart, if each one has to load for
+            the run to succeed. Otherwise one good document is enough.
         choose: Selects the landed documents that are this feed's business.
         finish: Completes the target's columns, for the events that are really stored.
         progress: Gives the ``listener_id`` and ``event_at`` that cursors may move to once the
@@ -49,6 +51,7 @@ class Feed:
     inspect: Step
     events: Step
     arrival_order: tuple[str, ...]
+    needed_parts: tuple[str, ...] = ()
     choose: Step = _unchanged
     finish: Step = _unchanged
     progress: Callable[[Warehouse, DataFrame], DataFrame] | None = None
@@ -101,6 +104,7 @@ SCROBBLE_FEED = Feed(
     inspect=scrobbles.inspect_pages,
     events=lambda inspected: scrobbles.as_raw_scrobbles(scrobbles.page_items(inspected)),
     arrival_order=scrobbles.ARRIVAL_ORDER,
+    needed_parts=("page",),
     progress=_scrobble_progress,
     remember=_store_receipts,
 )

@@ -189,31 +189,28 @@ def _move_cursors(warehouse: Warehouse, feed: Feed, cursors: DataFrame | None) -
 
 
 def _outcomes(feed: Feed, inspected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per request its counts, or the reason why none of its documents could be loaded."""
-    seen = inspected.groupBy("listener_id", feed.request().alias("request")).agg(
+    """Per request its counts, and an ``error_message`` if a part of it had no good document."""
+    documents = inspected.withColumn("request", feed.request())
+    parts = documents.groupBy(*REQUEST_KEY, *feed.needed_parts).agg(
         F.sum(F.array_size("items")).alias("extracted"),
         F.count("reject_reason").alias("rejected_documents"),
-        F.min("reject_reason").alias("reject_reason"),
+        F.coalesce(F.min("reject_reason"), F.lit("no_history_files")).alias("reason"),
     )
-    inserted = stored.groupBy(*REQUEST_KEY).agg(F.count("*").alias("inserted"))
-    usable = F.col("extracted").isNotNull()
-    reason = F.coalesce("reject_reason", F.lit("no_history_files"))
-    return seen.join(inserted, REQUEST_KEY, "left").select(
-        *REQUEST_KEY,
-        "rejected_documents",
-        F.when(usable, "succeeded").otherwise("failed").alias("status"),
-        F.col("extracted").cast("int").alias("extracted_count"),
-        F.when(usable, F.zeroifnull("inserted")).cast("int").alias("inserted_count"),
-        F.when(~usable, reason).alias("error_message"),
+    requests = parts.groupBy(*REQUEST_KEY).agg(
+        F.sum("extracted").alias("extracted"),
+        F.sum("rejected_documents").alias("rejected_documents"),
+        F.min(F.when(F.col("extracted").isNull(), F.col("reason"))).alias("error_message"),
     )
+    inserted = stored.groupBy(*REQUEST_KEY).agg(F.count("*").alias("inserted"))
+    return requests.join(inserted, REQUEST_KEY, "left").fillna(0, ["extracted", "inserted"])
 
 
 def _totals(outcomes: DataFrame) -> LoadReport:
     totals = outcomes.agg(
         F.count("*"),
-        F.count_if(F.col("status") == "failed"),
+        F.count("error_message"),
         F.zeroifnull(F.sum("rejected_documents")),
-        F.zeroifnull(F.sum("extracted_count")),
-        F.zeroifnull(F.sum("inserted_count")),
+        F.zeroifnull(F.sum("extracted")),
+        F.zeroifnull(F.sum("inserted")),
     )
     return LoadReport(*totals.first())

@@ -40,8 +40,14 @@ class RunLog:
             raise
 
     def finish(self, outcomes: DataFrame) -> None:
-        """Log each request's ``status``, counts and ``error_message``."""
-        self._write(outcomes)
+        """Log each request's ``error_message`` or, without one, ``extracted`` and ``inserted``."""
+        succeeded = F.col("error_message").isNull()
+        self._write(
+            outcomes,
+            status=F.when(succeeded, "succeeded").otherwise("failed"),
+            extracted_count=F.when(succeeded, F.col("extracted").try_cast("int")),
+            inserted_count=F.when(succeeded, F.col("inserted").try_cast("int")),
+        )
 
     def _record_failure(self, error: Exception) -> None:
         headline = f"{type(error).__name__}: {error}".splitlines()[0]

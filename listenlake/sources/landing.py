@@ -10,21 +10,29 @@ Both give the same columns. A plain file's id is a hash of its path and content,
 the time it was last modified.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from listenlake.sources.exports import is_archive
 from listenlake.storage import files
-from listenlake.tables import EXPORT_FILES, Table
+from listenlake.storage.warehouse import empty_table
+from listenlake.tables import EXPORT_FILES, LANDED_TABLES, Table
+
+type _Reader = DataFrameReader | DataStreamReader
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landed(spark: SparkSession, landing: str, table: Table) -> DataFrame:
-    """All landed documents of one kind."""
+    """All landed documents of one kind. A folder with no kind at all is taken for a mistake."""
+    present = {name.removesuffix(".parquet") for name in files.names_after(spark, landing, "")}
+    if table.name not in present and any(other.name in present for other in LANDED_TABLES):
+        return empty_table(spark, table.schema)
     return _read_layouts(spark, landing, table, lambda: spark.read)
 
 
@@ -58,7 +66,9 @@ def read_export_upload(
     return _as_documents(_read_files(spark.read, location, parent), EXPORT_FILES, known)
 
 
-def _read_layouts(spark: SparkSession, landing: str, table: Table, new_reader) -> DataFrame:
+def _read_layouts(
+    spark: SparkSession, landing: str, table: Table, new_reader: Callable[[], _Reader]
+) -> DataFrame:
     folder = files.qualified(spark, f"{landing}/{table.name}")
     found = []
     if files.exists(spark, f"{folder}.parquet"):
@@ -71,7 +81,7 @@ def _read_layouts(spark: SparkSession, landing: str, table: Table, new_reader) -
     return reduce(DataFrame.unionByName, found)
 
 
-def _read_files(reader, location: str, relative_to: str) -> DataFrame:
+def _read_files(reader: _Reader, location: str, relative_to: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
     relative_path = F.substr("path", F.lit(len(relative_to) + 2))
     return reader.load(location).withColumn("path", relative_path)

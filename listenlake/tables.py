@@ -104,6 +104,7 @@ ARTIST_LOOKUPS = Table(
     },
     key=("lookup_id",),
 )
+LANDED_TABLES = (PLAY_PAGES, SCROBBLE_PAGES, EXPORT_FILES, ARTIST_LOOKUPS)
 
 # Raw events: append-only, one row per event, with the original record as JSON.
 

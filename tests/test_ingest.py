@@ -181,6 +181,19 @@ def test_a_cursor_waits_for_the_pages_that_later_loads_bring(warehouse):
     assert rows(warehouse.read(tables.LOAD_CURSORS), "played_at") == [(at("1970-01-01 00:05"),)]
 
 
+def test_a_fetch_fails_with_any_page_that_was_not_fetched_again_but_keeps_the_others(warehouse):
+    failure = {"error": 8}
+    pages = [
+        scrobble_page(1, scrobble_body([scrobble_item(300)], total_pages=2)),
+        scrobble_page(2, failure, page=2),
+        scrobble_page(3, failure, batch_id=2),
+        scrobble_page(4, scrobble_body([scrobble_item(60)]), batch_id=2),
+    ]
+    assert load_scrobbles(warehouse, pages) == LoadReport(2, 1, 2, 2, 2)
+    assert runs(warehouse) == [("failed", None, None, "api_error"), ("succeeded", 1, 1, None)]
+    assert rows(warehouse.read(tables.LOAD_CURSORS), "played_at") == [(at("1970-01-01 00:01"),)]
+
+
 def test_archived_pages_come_back_exactly_as_they_landed(spark, warehouse, tmp_path):
     pages = [scrobble_page(1, ' {"a":\t"\\u00e9 é 😀"}\r\n', page=4), scrobble_page(2, None)]
     landing = write_tables(tmp_path / "in", play_pages=PLAY_PAGES, scrobble_pages=pages + pages)

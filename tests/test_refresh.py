@@ -20,6 +20,7 @@ from tests.builders import (
     artist_info,
     at,
     credits,
+    deliver,
     frame,
     lookup,
     play_item,
@@ -207,3 +208,9 @@ def test_one_period_applies_to_every_panel_but_the_bounds(start_with, tmp_path):
     assert rows(panels["recent_plays"], "played_label", "track_name", "genres") == [
         ("вторник, 2 января 2024 г., 00:00", "Dusk", "pop")
     ]
+
+
+def test_a_refresh_works_before_any_lookup_has_landed(warehouse, tmp_path):
+    pages = [play_page(1, [play_item("2024-01-01T00:00:00Z")])]
+    report = refresh(warehouse, deliver(tmp_path / "landing", tables.PLAY_PAGES, pages))
+    assert (report.mart.inserted, report.enrichment.artists) == (1, 0)
