@@ -1,4 +1,4 @@
-"""Graph algorithms on edge tables with the columns ``src`` and ``dst``.
+"""Components and shortest paths on edge tables with the columns ``src`` and ``dst``.
 
 Node ids are text. Each iteration is written to scratch space, so lineage stays short and a lost
 executor costs one step.
@@ -19,9 +19,6 @@ from listenlake.operators.joins import join_dimension
 from listenlake.operators.ranking import first_per_key
 from listenlake.storage.scratch import materialize
 
-_ITERATIONS_PER_WRITE = 5
-_POOL = -1
-
 
 def connect_members(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
     """The ``component`` of each member that shares a group with another, through any chain.
@@ -150,45 +147,3 @@ def _search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 heapq.heappush(queue, (distance + 1, label, successor))
     schema = pa.schema({"node": pa.string(), "distance": pa.int32(), "label": pa.string()})
     yield pa.RecordBatch.from_pylist(list(best.values()), schema)
-
-
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85
-) -> DataFrame:
-    """Weighted PageRank ``score`` per ``node``; a node without edges shares its score with all.
-
-    ``edges`` has one row per pair with a ``weight``. What dead ends hold in total is tracked by
-    one extra node, the pool, so an iteration is a single join and sum with no action in between.
-    """
-    outflow = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))
-    vertices = materialize(
-        nodes.select("node")
-        .join(outflow, "node", "left")
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    count, with_edges = vertices.agg(F.greatest(F.count("*"), F.lit(1)), F.count("outflow")).first()
-    pool = nodes.sparkSession.range(1).select(F.lit(_POOL), F.lit(1 - with_edges / count))
-    scores = vertices.select("number", F.lit(1 / count).alias("score")).union(pool)
-    from_pool = scores.select(F.lit(_POOL), "number", "score")
-    flows = materialize(_numbered_shares(vertices, edges).union(from_pool))
-
-    # Random jumps are spread like the pool's score, so they travel along its edges.
-    jumps = F.when(F.col("number") == _POOL, 1 - damping).otherwise(0)
-    received = F.sum(F.col("share") * (damping * F.col("score") + jumps))
-    for done in range(1, iterations + 1):
-        passed_on = join_dimension(flows, scores, "number")
-        scores = passed_on.groupBy("target").agg(received).toDF("number", "score")
-        if done % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return vertices.join(scores, "number").select("node", "score")
-
-
-def _numbered_shares(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges between node numbers with their share of the outflow; dead ends also feed the pool."""
-    origins = vertices.withColumnRenamed("node", "src")
-    targets = vertices.selectExpr(
-        "node AS dst", f"if(outflow IS NULL, array(number, {_POOL}), array(number)) AS targets"
-    )
-    return join_dimension(join_dimension(edges, origins, "src"), targets, "dst").selectExpr(
-        "number", "explode(targets) AS target", "weight / outflow AS share"
-    )

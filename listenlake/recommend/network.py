@@ -7,6 +7,7 @@ from listenlake.functions.text import distinct_values
 from listenlake.operators import graph
 from listenlake.operators.genres import tag_sets
 from listenlake.operators.joins import join_dimension
+from listenlake.operators.page_rank import page_rank
 from listenlake.operators.plays import lead
 from listenlake.operators.ranking import last_per_key
 from listenlake.operators.timeline import with_previous
@@ -71,7 +72,7 @@ def artist_flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
     artists = arrivals.groupBy(F.col("dst").alias("node")).agg(
         F.sum(F.when(is_transition, F.col("weight")).otherwise(0)).alias("transitions_in")
     )
-    scores = graph.page_rank(artists, arrivals.where(is_transition), iterations)
+    scores = page_rank(artists, arrivals.where(is_transition), iterations)
     return artists.join(scores, "node").withColumnRenamed("node", "artist_id")
 
 

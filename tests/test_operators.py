@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from listenlake.operators import graph
 from listenlake.operators.neighbours import nearest_vectors
+from listenlake.operators.page_rank import page_rank
 from listenlake.operators.plays import lead, read_plays
 from listenlake.operators.ranking import with_rank
 from listenlake.operators.set_similarity import nearest_sets
@@ -122,6 +123,20 @@ def test_flow_rank_equals_twenty_plain_iterations(spark, messy_dir, tmp_path, wi
     assert {artist: tuple(figures) for artist, *figures in found} == flow_rank_by_hand(rows(led))
 
 
+def test_a_hub_that_is_split_into_shards_passes_on_its_whole_score(spark):
+    weights = np.zeros((30, 30))
+    weights[0, 1:], weights[1:10, 0] = np.arange(1, 30), 1
+    links = [(int(src), int(dst), int(weights[src, dst])) for src, dst in np.argwhere(weights)]
+    edges = spark.createDataFrame(links, ["src", "dst", "weight"])
+    found = page_rank(spark.range(30).toDF("node"), edges, iterations=3, shard_edges=4)
+
+    weights[weights.sum(axis=1) == 0] = 1
+    expected = np.full(30, 1 / 30)
+    for _ in range(3):
+        expected = 0.15 / 30 + 0.85 * expected @ (weights / weights.sum(axis=1, keepdims=True))
+    assert [score for _, score in rows(found)] == pytest.approx(expected, rel=1e-9)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 3)])
 def test_nearest_sets_equal_a_comparison_of_all_pairs(spark, threshold):
     generator, sizes = random.Random(3), [1, 2, 3, 4, 5, 6, 10, 12]
