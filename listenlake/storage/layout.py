@@ -6,10 +6,11 @@ a load with scattered late events from writing one tiny file per day, and UTC me
 a listener's zone rewrites nothing.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ EVENT_MONTH = "event_month"
 
 # A UTC date as its days since 1970. Unlike a Python date, it can hold any time that a source sends.
 type Day = int
-_EPOCH = date(1970, 1, 1)
 
 
 def with_event_date(rows: DataFrame, time_column: str) -> DataFrame:
@@ -47,15 +47,17 @@ def widened(dates: Collection[Day], days: int) -> set[Day]:
 
 def on_dates(rows: DataFrame, dates: Collection[Day]) -> DataFrame:
     """Keep the rows of the given UTC dates."""
-    wanted = set(dates)
-    firsts = sorted(day for day in wanted if day - 1 not in wanted)
-    lasts = sorted(day for day in wanted if day + 1 not in wanted)
-    return _in_ranges(rows, zip(firsts, lasts, strict=True))
+    days = np.array(list(dates), dtype="datetime64[D]")
+    months = days.astype("datetime64[M]").astype(days.dtype)
+    return rows.where(f"{_is_among(EVENT_MONTH, months)} AND {_is_among(EVENT_DATE, days)}")
 
 
 def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
     """Keep the rows from one UTC date to another, both inclusive."""
-    return _in_ranges(rows, [((first - _EPOCH).days, (last - _EPOCH).days)])
+    return rows.where(
+        F.col(EVENT_MONTH).between(first.replace(day=1), last)
+        & F.col(EVENT_DATE).between(first, last)
+    )
 
 
 def dates_behind(sources: list[DataFrame], copies: list[DataFrame]) -> list[Day]:
@@ -71,10 +73,6 @@ def dates_behind(sources: list[DataFrame], copies: list[DataFrame]) -> list[Day]
     return collect_dates(balances.where("missing > 0"))
 
 
-def _in_ranges(rows: DataFrame, ranges: Iterable[tuple[Day, Day]]) -> DataFrame:
-    months, days = ["false"], ["false"]
-    for bounds in ranges:
-        first, last = (f"date_from_unix_date({day})" for day in bounds)
-        months.append(f"({EVENT_MONTH} >= trunc({first}, 'month') AND {EVENT_MONTH} <= {last})")
-        days.append(f"({EVENT_DATE} >= {first} AND {EVENT_DATE} <= {last})")
-    return rows.where(f"({' OR '.join(months)}) AND ({' OR '.join(days)})")
+def _is_among(column: str, dates: np.ndarray) -> str:
+    literals = ", ".join(f"DATE '{day}'" for day in np.unique(dates))
+    return f"{column} IN ({literals})" if literals else "false"

@@ -1,5 +1,6 @@
 """The warehouse folder and scratch space."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from listenlake import tables
 from listenlake.storage.scratch import materialize
 from listenlake.storage.warehouse import Warehouse, read_table
-from tests.builders import frame, raw_play, rows, write_file, write_tables
+from tests.builders import at, frame, raw_play, rows, write_file, write_tables
 
 
 def tags(spark, genre: str):
@@ -64,3 +65,9 @@ def test_a_missing_base_is_an_error(spark, tmp_path):
 def test_a_shared_table_is_only_written_through_a_source(warehouse):
     with pytest.raises(ValueError, match="shared"):
         warehouse.replace(tables.LOAD_CURSORS, warehouse.read(tables.LOAD_CURSORS))
+
+
+def test_stored_keys_are_found_among_thousands_of_scattered_dates(spark, warehouse):
+    plays = [raw_play(at("2000-01-01") + timedelta(days=2 * number)) for number in range(4000)]
+    warehouse.append(tables.RAW_PLAYS, frame(spark, tables.RAW_PLAYS, plays[::1333]))
+    assert warehouse.unseen(tables.RAW_PLAYS, frame(spark, tables.RAW_PLAYS, plays)).count() == 3996
