@@ -60,6 +60,16 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def from_lists(cls, column: pa.Array, dtype: DTypeLike) -> "Ragged":
+        """A view of a column with lists of numbers, none of them null."""
+        return cls(column.flatten().to_numpy().view(dtype), bounds_of(column.value_lengths()))
+
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def concatenate(cls, parts: Sequence["Ragged"]) -> "Ragged":
         """The rows of all parts, in order."""
@@ -96,6 +106,13 @@ class Ragged:
         positions = np.flatnonzero(wanted)
         return Ragged(self.values[positions], np.searchsorted(positions, self.bounds))
 
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the runs of true values. No run passes the end of a row."""
+        before, after = np.append(False, self.values), np.append(self.values, False)
+        is_edge = before != after
+        is_edge[self.bounds] = True
+        return np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
+
     def sums(self, dtype: DTypeLike = np.int64) -> np.ndarray:
         """The sum of each row; 0 for an empty one."""
         filled = self.lengths > 0

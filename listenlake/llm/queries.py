@@ -3,12 +3,15 @@
 Bulky outputs, such as ids and texts, are reported by their digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.llm import byte_bpe, language_id, packing, token_files
+from listenlake.llm import byte_bpe, language_id, packing, secret_scan, token_files, toxicity
 from listenlake.llm.documents import for_training, held_out
 from listenlake.llm.exact_duplicates import find_exact_duplicates
+from listenlake.llm.near_duplicates import find_near_duplicates
+from listenlake.llm.quality import judge_quality
+from listenlake.llm.repeated_spans import remove_repeated_spans
 from listenlake.llm.tokens import vocabulary_file
 from listenlake.storage.scratch import scratch_folder
 
@@ -67,3 +70,47 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy of its text that stays, and the number of copies."""
     return find_exact_duplicates(read_table(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its group of near copies, linked from a similarity of 0.85 on."""
+    return find_near_duplicates(read_table(spark, folder), threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the runs of 35 words that also occur elsewhere."""
+    cleaned = remove_repeated_spans(read_table(spark, folder), min_words=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets of known shapes, counted and digested, and all its secret spans."""
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
+
+    known = F.filter("secrets", lambda span: span["kind"] != secret_scan.RANDOM)
+    return secret_scan.find_secrets(read_table(spark, folder)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.KNOWN_SHAPES),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, by a model that has not seen the held-out labels."""
+    docs, labels = read_table(spark, folder), read_table(spark, folder, "labels")
+    model = toxicity.fit_toxicity_model(docs, for_training(labels))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out(), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word counts and perplexity, and whether it is good enough to keep."""
+    return judge_quality(read_table(spark, folder))

@@ -1,6 +1,8 @@
 """Running batch functions over texts in Spark tasks, with bounded memory."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from listenlake.llm.arrays import bounds_of
+from listenlake.llm.arrays import bounds_of, run_bounds
 
 SLICE_BYTES = 2**19
 SLICE_ROWS = 2**12
@@ -77,6 +79,19 @@ def map_slices(
     return map_batches(rows, on_batches, schema)
 
 
+def groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """The rows of one key at a time, from a partition that is sorted by its integer keys."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy() for key in keys]
+            for start, end in pairwise(reduce(np.union1d, map(run_bounds, columns))):
+                yield [column[start] for column in columns], batch[start:end]
+
+    for _, parts in groupby(runs(), key=lambda run: run[0]):
+        yield pa.concat_batches([rows for _, rows in parts])
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -54,10 +54,7 @@ class Words:
     def split(cls, texts: Ragged, in_word: np.ndarray | None = None) -> "Words":
         """Find the runs of bytes that ``in_word`` marks, by default all but white space."""
         in_word = ~is_space(texts.values) if in_word is None else in_word
-        before, after = np.append(False, in_word), np.append(in_word, False)
-        is_edge = before != after
-        is_edge[texts.bounds] = True
-        starts, ends = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
+        starts, ends = Ragged(in_word, texts.bounds).runs()
         return cls(texts.values, starts, ends, np.searchsorted(starts, texts.bounds))
 
     @property
