@@ -50,7 +50,8 @@ def text_function(
         return pa.concat_batches(results).to_struct_array()
 
     on_batch.__name__ = compute.__name__
-    return F.arrow_udf(on_batch, fields)
+    # The mark keeps the optimizer from running the function again in a filter, or below a join.
+    return F.arrow_udf(on_batch, fields).asNondeterministic()
 
 
 def map_batches(
