@@ -28,7 +28,7 @@ MAX_ORDER = 6
 START, END = 0xFE, 0xFF
 
 # Every byte but the start mark can be predicted.
-UNIFORM_LOG_PROB = -math.log(255)
+SYMBOLS = 255
 
 # The discounts of counts 1, 2 and more, where a corpus is too small or too regular to tell them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -65,8 +65,12 @@ def ngrams(texts: pa.Array, order: int) -> Ragged:
     return Ragged(grams, bounds_of(framed.lengths - 7))
 
 
-def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
-    """Count every text, under its ``lang``, and estimate the model. Repeated rows count again."""
+def fit_ngram_model(docs: DataFrame, order: int = 5, leave_one_out: bool = False) -> NgramModel:
+    """Count every text, under its ``lang``, and estimate the model. Repeated rows count again.
+
+    A model knows its own texts by heart, noise above all. For scoring those, ``leave_one_out``
+    gives each longest n-gram the probability that it would have with one occurrence fewer.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
 
@@ -87,7 +91,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 5) -> NgramModel:
     contexts = weighed.groupBy("language", F.shiftright("gram", 8).alias("gram")).agg(
         F.log(F.max("backoff")).alias("log_backoff")
     )
-    return NgramModel(order, materialize(_interpolate(weighed, order)), contexts)
+    return NgramModel(order, materialize(_interpolate(weighed, order, leave_one_out)), contexts)
 
 
 def look_up(model: NgramModel, wanted: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def look_up(model: NgramModel, wanted: DataFrame) -> DataFrame:
     steps = join_dimension(steps, contexts, ["language", "context"], "left")
     log_prob = F.aggregate(
         F.sort_array(F.collect_list(F.struct("ending", "log_prob", "log_backoff"))),
-        F.lit(UNIFORM_LOG_PROB),
+        F.lit(-math.log(SYMBOLS)),
         lambda lower, step: F.coalesce(step["log_prob"], lower + F.zeroifnull(step["log_backoff"])),
     )
     return steps.groupBy("language", "gram").agg(log_prob.alias("log_prob"))
@@ -134,20 +138,24 @@ def _ending(length: int) -> Column:
     return F.col("gram") % 256**length + 256**length
 
 
+def _opens_text(length: int) -> Column:
+    """Whether the last so many bytes of an n-gram begin with the start mark."""
+    return F.shiftright(_ending(length) * 256, 8 * length) % 256 == START
+
+
 def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
     """After how many different bytes each n-gram occurs; at the start of a text, how often."""
-    opens_text = F.shiftright("gram", 8 * (length - 1)) % 256 == START
-    weight = F.when(opens_text, F.col("count")).otherwise(1)
+    weight = F.when(_opens_text(length), F.col("count")).otherwise(1)
     endings = longer.select("language", _ending(length).alias("gram"), weight.alias("count"))
     return endings.groupBy("language", "gram").agg(F.sum("count").alias("count"))
 
 
 def _discount(counts: DataFrame) -> DataFrame:
-    """Add each n-gram's ``own`` probability mass and its context's ``backoff`` mass."""
+    """Add each n-gram's ``own`` mass and its context's ``backoff``, also without one occurrence."""
     counts = counts.withColumn("length", F.floor((F.log2("gram") + 0.5) / 8))
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    discounts = []
+    discounts = [F.lit(0.0)]
     for times, fallback in enumerate(FALLBACK_DISCOUNTS, 1):
         estimate = times - (times + 1) * ratio * F.try_divide(seen[times + 1], seen[times])
         discounts.append(F.when((estimate > 0) & (estimate < times), estimate).otherwise(fallback))
@@ -156,26 +164,38 @@ def _discount(counts: DataFrame) -> DataFrame:
     # A context has at most 255 continuations, so these windows are small.
     context = Window.partitionBy("language", F.shiftright("gram", 8))
     discounted = join_dimension(counts, by_length, ["language", "length"]).selectExpr(
-        "language", "gram", "count", "discounts[int(least(count, 3)) - 1] AS discount"
+        *("language", "gram", "count"),
+        "discounts[int(least(count, 3))] AS discount",
+        "discounts[int(least(count - 1, 3))] AS discount_without",
     )
     summed = discounted.withColumns(
         {"total": F.sum("count").over(context), "spared": F.sum("discount").over(context)}
     )
     return summed.selectExpr(
         *("language", "gram", "count"),
-        *("float((count - discount) / total) AS own", "float(spared / total) AS backoff"),
+        "float((count - discount) / total) AS own",
+        "float(spared / total) AS backoff",
+        "float(if(total > 1, (count - 1 - discount_without) / (total - 1), 0)) AS own_without",
+        "float(if(total > 1, (spared - discount + discount_without) / (total - 1), 1))"
+        " AS backoff_without",
     )
 
 
-def _interpolate(weighed: DataFrame, order: int) -> DataFrame:
-    levels: list[DataFrame] = []
+def _interpolate(weighed: DataFrame, order: int, leave_one_out: bool) -> DataFrame:
+    levels, shorter = [], None
     for length in range(1, order + 1):
         grams = of_length(weighed, length).withColumn("ending", _ending(length - 1))
-        if levels:
-            lower = levels[-1].selectExpr("language", "gram AS ending", "log_prob AS lower")
-            grams = grams.join(lower, ["language", "ending"])
+        if shorter is None:
+            grams = grams.withColumns(dict.fromkeys(["lower", "lower_without"], F.lit(1 / SYMBOLS)))
         else:
-            grams = grams.withColumn("lower", F.lit(UNIFORM_LOG_PROB))
-        log_prob = "float(ln(own + backoff * exp(lower))) AS log_prob"
-        levels.append(grams.selectExpr("language", "gram", "count", log_prob))
+            grams = grams.join(shorter, ["language", "ending"])
+        # The ending loses a count only with the last occurrence, unless it counts occurrences.
+        is_felt_below = (F.col("count") == 1) | _opens_text(length - 1)
+        below = F.when(is_felt_below, F.col("lower_without")).otherwise(F.col("lower"))
+        within = F.expr("own + backoff * lower")
+        without = F.col("own_without") + F.col("backoff_without") * below
+        shorter = grams.select("language", "gram", within, without)
+        shorter = shorter.toDF("language", "ending", "lower", "lower_without")
+        log_prob = F.log(without if leave_one_out and length == order else within).cast("float")
+        levels.append(grams.select("language", "gram", "count", log_prob.alias("log_prob")))
     return reduce(DataFrame.union, levels)

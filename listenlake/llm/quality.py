@@ -42,12 +42,12 @@ def judge_quality(
     Other documents are kept if they lie within ``fence`` interquartile ranges of the quartiles of
     all such documents of their ``lang``, where null is a language too. Short texts vary more, so
     below the median length the band widens. A language without such documents has no band. By
-    default the model is fitted on ``docs``.
+    default the model is fitted on ``docs``, and no n-gram counts as evidence for itself.
     """
     counted = docs.select("doc_id", "lang", "text").withColumn(
         "counts", text_function(_count, _COUNTS)(whole_text())
     )
-    scored = score_perplexity(counted, model or fit_ngram_model(docs))
+    scored = score_perplexity(counted, model or fit_ngram_model(docs, leave_one_out=True))
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     measured = scored.select(language_key(), "doc_id", "counts.*", "perplexity").withColumn(
