@@ -5,11 +5,9 @@ partitions as they are, without a shuffle, and only the vocabulary is broadcast.
 """
 
 import base64
-from array import array
 from collections.abc import Mapping
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +17,7 @@ from listenlake.llm.arrays import Ragged
 from listenlake.llm.chunk_cache import ENCODING_BYTES, TOKEN_ID, ChunkCache
 from listenlake.llm.documents import whole_text
 from listenlake.llm.tasks import Columns, PerWorker, text_function
-from listenlake.llm.transducer import MergeTransducer
+from listenlake.llm.transducer import PIECE_END, MergeTransducer
 from listenlake.llm.utf8 import StreamDecoder, TokenBytes
 
 # The published split of byte-level vocabularies: contractions, letters, digits, signs and spaces.
@@ -67,12 +65,8 @@ def text_encoder(ranks: Mapping[bytes, int]) -> ChunkCache:
     """An encoder of batches of texts, which runs the transducer on each chunk that is new to it."""
     transducer, split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
 
-    def encode_chunks(chunks: pa.Array) -> Ragged:
-        ids, bounds = array("I"), [0]
-        for chunk in chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False):
-            for piece in split(chunk):
-                ids.fromlist(transducer.encode(piece.encode()))
-            bounds.append(len(ids))
-        return Ragged(np.asarray(ids, TOKEN_ID), np.array(bounds))
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        marked = (PIECE_END.join([*map(str.encode, split(text)), b""]) for text in texts)
+        return list(map(transducer.encode, marked))
 
-    return ChunkCache(encode_chunks, capacity=250_000)
+    return ChunkCache(encode_texts, {rank: len(token) for token, rank in ranks.items()})

@@ -5,15 +5,15 @@ splits where white space follows something else, so the chunks between such plac
 alone and their ids joined. Most chunks are common words.
 """
 
-from collections.abc import Callable
-from itertools import islice
+from collections.abc import Callable, Mapping
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from listenlake.functions.text import WHITE_SPACE
-from listenlake.llm.arrays import Ragged
+from listenlake.llm.arrays import Ragged, bounds_of
 from listenlake.llm.words import is_space
 
 TOKEN_ID = np.dtype("<u4")
@@ -35,12 +35,23 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class ChunkCache:
-    """Wraps an encoder, and remembers the ids of about ``capacity`` short chunks."""
+    """Wraps an encoder of texts, and remembers the ids of about ``capacity`` short chunks.
 
-    _LONGEST_REMEMBERED = 64
+    ``token_sizes`` gives the number of bytes that each id stands for.
+    """
 
-    def __init__(self, encode_chunks: Callable[[pa.Array], Ragged], capacity: int = 500_000):
-        self._encode_chunks = encode_chunks
+    _LONGEST_REMEMBERED = 64
+    _CHUNKS_PER_TEXT = 64
+
+    def __init__(
+        self,
+        encode_texts: Callable[[list[str]], list[list[int]]],
+        token_sizes: Mapping[int, int],
+        capacity: int = 500_000,
+    ):
+        self._encode_texts = encode_texts
+        self._token_sizes = np.zeros(max(token_sizes) + 1, np.int64)
+        self._token_sizes[list(token_sizes)] = list(token_sizes.values())
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
@@ -67,6 +78,16 @@ class ChunkCache:
         self._known.update(zip(_as_bytes(unknown.filter(short)), _as_bytes(encoded.filter(short))))
         return pc.replace_with_mask(found, found.is_null(), encoded)
 
+    def _encode_chunks(self, column: pa.Array) -> Ragged:
+        """Encode many chunks as one text where that is safe, and part the ids by their bytes."""
+        chunks = Ragged.from_binary(column)
+        begins_text = ~safe_cuts(chunks.values)[chunks.bounds]
+        begins_text[:: self._CHUNKS_PER_TEXT] = True
+        texts = Ragged(chunks.values, chunks.bounds[begins_text]).to_binary()
+        encoded = self._encode_texts([text.decode() for text in _as_bytes(texts)])
+        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
+        return Ragged(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), chunks.bounds))
+
 
 def _as_bytes(column: pa.Array) -> list[bytes]:
     return column.to_numpy(zero_copy_only=False).tolist()

@@ -5,7 +5,6 @@ The name of a special token inside a text is ordinary text, so a document cannot
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +13,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from listenlake.llm.arrays import Ragged, bounds_of
-from listenlake.llm.chunk_cache import ENCODING_BYTES, TOKEN_ID, ChunkCache, safe_cuts
+from listenlake.llm.chunk_cache import ENCODING_BYTES, TOKEN_ID, ChunkCache
 from listenlake.llm.tasks import PerWorker, slices
 
-_CHUNKS_PER_CALL = 64
-
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -42,13 +39,15 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
-        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._cache = ChunkCache(self._encode_chunks) if self._splits_at_spaces() else None
+        sizes = {token_id: len(token) for token, token_id in vocabulary.items()}
+        self._cache = ChunkCache(self._encode_whole, sizes) if self._splits_at_spaces() else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        return self._cache.encode(texts) if self._cache else self._encode_whole(texts)
+        if self._cache:
+            return self._cache.encode(texts)
+        encoded = pa.array(self._encode_whole(texts.to_pylist()), pa.large_list(pa.uint32()))
+        return Ragged.from_lists(encoded, TOKEN_ID)
 
     def _splits_at_spaces(self) -> bool:
         """Whether this is plain byte-level BPE, whose chunks can be encoded alone."""
@@ -65,20 +64,9 @@ class TextEncoder:
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
 
-    def _encode_whole(self, texts: pa.Array) -> Ragged:
-        strings = texts.cast(pa.large_string()).to_pylist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
-        return Ragged(ids, bounds_of([len(encoding) for encoding in encodings]))
-
-    def _encode_chunks(self, column: pa.Array) -> Ragged:
-        """Encode many chunks as one text where that is safe, and part the ids by their bytes."""
-        chunks = Ragged.from_binary(column)
-        begins_text = ~safe_cuts(chunks.values)[chunks.bounds]
-        begins_text[::_CHUNKS_PER_CALL] = True
-        ids = self._encode_whole(Ragged(chunks.values, chunks.bounds[begins_text]).to_binary())
-        byte_bounds = bounds_of(self._token_bytes[ids.values])
-        return Ragged(ids.values, np.searchsorted(byte_bounds, chunks.bounds))
+    def _encode_whole(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 def token_pools(

@@ -16,63 +16,70 @@ from collections.abc import Mapping
 from itertools import pairwise
 from os.path import commonprefix
 
+# Closes each piece of the input. UTF-8 never uses this byte.
+PIECE_END = b"\xff"
+
+
+class _State(dict):
+    """Maps a byte to the next state and the ids emitted on the way, building it when missing."""
+
+    __slots__ = ("pending", "is_whole", "_machine")
+
+    def __init__(self, machine: "MergeTransducer", pending: bytes, is_whole: bool):
+        self._machine, self.pending, self.is_whole = machine, pending, is_whole
+
+    def __missing__(self, byte: int) -> tuple["_State", tuple[int, ...]]:
+        self[byte] = transition = self._machine.determinise(self, byte)
+        return transition
+
 
 class MergeTransducer:
     """The transducer of a vocabulary whose ids are also the ranks of its merges.
 
-    On reaching ``max_transitions`` it forgets them all and builds them anew as needed.
+    On reaching ``max_states`` it forgets them all and builds them anew as needed.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 300_000):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._max_transitions = max_transitions
-        # States are numbered in steps of 256, so that a state plus a byte names a transition.
-        self._states: dict[bytes, int] = {b"": 0}
-        self._pending: dict[int, bytes] = {0: b""}
-        self._targets: dict[int, int] = {}
-        self._outputs: dict[int, tuple[int, ...]] = {}
+        self._max_states = max_states
+        self._states: dict[tuple[bytes, bool], _State] = {}
         self._merged: dict[bytes, tuple[int, ...]] = {}
 
     @property
     def lookahead(self) -> int:
-        """The most bytes that any state built so far holds back."""
-        return max(map(len, self._states))
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one match of the split pattern. A piece that is a token stays whole."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        ids, state, targets, outputs = [], 0, self._targets, self._outputs
-        for byte in piece:
-            transition = state + byte
-            if transition not in targets:
-                transition = self._build(self._pending[state], byte)
-            if transition in outputs:
-                ids += outputs[transition]
-            state = targets[transition]
-        ids += self._merge(self._pending[state])
+        """The most bytes that any present state holds back."""
+        return max(len(pending) for pending, _ in self._states)
+
+    def encode(self, pieces: bytes) -> list[int]:
+        """The ids of pieces that each close with ``PIECE_END``. One that is a token stays whole."""
+        ids, state = [], self._state(b"", is_whole=True)
+        for byte in pieces:
+            state, emitted = state[byte]
+            if emitted:
+                ids += emitted
         return ids
 
-    def _build(self, pending: bytes, byte: int) -> int:
-        if len(self._targets) >= self._max_transitions:
-            for table in (self._states, self._pending, self._targets, self._outputs, self._merged):
-                table.clear()
-            self._state(b"")
-        seen = pending + bytes([byte])
-        alive = (start for start in range(len(seen)) if seen[start:] in self._prefixes)
-        agreed = commonprefix([self._merge(seen[:start]) for start in alive])
-        transition = self._state(pending) + byte
-        self._targets[transition] = self._state(seen[sum(map(self._lengths.get, agreed)) :])
-        if agreed:
-            self._outputs[transition] = agreed
-        return transition
+    def determinise(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
+        """Work out one transition."""
+        if byte == PIECE_END[0]:
+            is_token = state.is_whole and state.pending in self._ranks
+            rest = (self._ranks[state.pending],) if is_token else self._merge(state.pending)
+            return self._state(b"", is_whole=True), rest
+        seen = state.pending + bytes([byte])
+        alive = [start for start in range(len(seen)) if seen[start:] in self._prefixes]
+        agreed = commonprefix([self._merge(seen[:start]) for start in alive]) if alive[0] else ()
+        pending = seen[sum(map(self._lengths.get, agreed)) :]
+        return self._state(pending, state.is_whole and not agreed), agreed
 
-    def _state(self, pending: bytes) -> int:
-        state = self._states.setdefault(pending, 256 * len(self._states))
-        self._pending.setdefault(state, pending)
-        return state
+    def _state(self, pending: bytes, is_whole: bool) -> _State:
+        if len(self._states) >= self._max_states:
+            for table in (*self._states.values(), self._states, self._merged):
+                table.clear()
+        if (pending, is_whole) not in self._states:
+            self._states[pending, is_whole] = _State(self, pending, is_whole)
+        return self._states[pending, is_whole]
 
     def _merge(self, data: bytes) -> tuple[int, ...]:
         """What a few bytes give if the piece ends there: merges by rank, leftmost first."""
