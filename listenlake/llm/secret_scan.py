@@ -130,7 +130,7 @@ def _replace_spans(text: Column, spans: Column, marker: str) -> Column:
 
     def rebuilt(wide: Column) -> Column:
         def up_to(start: Column, reach: Column) -> Column:
-            size = F.coalesce(4 * F.greatest(start - reach, F.lit(0)), F.length(wide))
+            size = F.greatest(F.coalesce(4 * (start - reach), F.length(wide)), F.lit(0))
             gap = F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * reach + 1, size))
             return F.concat(F.decode(gap, "UTF-32"), F.when(start >= reach, marker).otherwise(""))
 
