@@ -122,8 +122,8 @@ def _initial_network(texts: Ragged, labels: np.ndarray, random: np.random.Genera
     count = _TAPS.shape[-1]
     filters = random.normal(0, 0.1, (max(WIDTHS), DIMENSIONS, count)) * _TAPS
     filters[0, 0] += 1
-    biases, output = -random.uniform(0, 1, count), np.full(count, 0.25)
-    dense = (np.float32(weights) for weights in (filters, biases, output, np.array([-3])))
+    biases, output = -random.permutation(count) / count, np.full(count, 0.4)
+    dense = (np.float32(weights) for weights in (filters, biases, output, np.array([-4])))
     return Network(embeddings, *dense)
 
 

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from listenlake.llm.arrays import Ragged, mix
 from listenlake.llm.documents import whole_text
-from listenlake.llm.kneser_ney import MAX_ORDER, NgramModel, language_key, look_up, ngrams, of_length
+from listenlake.llm.kneser_ney import (
+    MAX_ORDER,
+    NgramModel,
+    language_key,
+    look_up,
+    ngrams,
+    of_length,
+)
 from listenlake.llm.tasks import Columns, PerWorker, text_function
 from listenlake.operators.joins import join_dimension
 from listenlake.storage.scratch import materialize

@@ -131,8 +131,8 @@ def _cut_spans(column: pa.Array, spans: pa.Array) -> Columns:
 
     starts, ends = removed.runs()
     span_bounds = np.searchsorted(starts, words.bounds)
-    first_words = np.repeat(words.bounds[:-1], np.diff(span_bounds))
-    merged = pa.StructArray.from_arrays([starts - first_words, ends - first_words], ["start", "end"])
+    origins = np.repeat(words.bounds[:-1], np.diff(span_bounds))
+    merged = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
 
     edges = np.column_stack([words.starts[starts], words.ends[ends - 1]]).ravel()
     stretches = np.diff(edges, prepend=0, append=len(texts.values))
