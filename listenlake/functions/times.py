@@ -14,8 +14,8 @@ _ISO_TIME = (
     r"(Z|[+-]\d{2}(?::\d{2})?)\z"
 )
 
-# Entries of the zone database that are placeholders, or that the JVM does not ship.
-_UNUSABLE_ZONES = {"Factory", "localtime", "posixrules", "ROC"}
+# Entries of the zone database that are placeholders.
+_UNUSABLE_ZONES = {"Factory", "localtime", "posixrules"}
 
 # Russian weekdays from Monday, and months in the genitive case.
 RUSSIAN_WEEKDAYS = "понедельник вторник среда четверг пятница суббота воскресенье".split()
@@ -53,21 +53,26 @@ def utc_month(instant: Column | str) -> Column:
 
 def local_time(instant: Column | str, zone: Column) -> Column:
     """The wall-clock time of an instant in a zone, as a timestamp without zone."""
-    shifted = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    shifted = F.unix_micros(_shifted(instant, zone))
     return F.timestamp_add("MICROSECOND", shifted, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
 def local_date(instant: Column | str, zone: Column) -> Column:
     """The calendar date of an instant in a zone."""
-    return utc_date(F.from_utc_timestamp(instant, zone))
+    return utc_date(_shifted(instant, zone))
 
 
 def local_hour(instant: Column | str, zone: Column) -> Column:
     """The wall-clock hour, 0 to 23, of an instant in a zone."""
-    hours = whole_units(F.unix_micros(F.from_utc_timestamp(instant, zone)), timedelta(hours=1))
+    hours = whole_units(F.unix_micros(_shifted(instant, zone)), timedelta(hours=1))
     return F.pmod(hours, F.lit(24)).cast("smallint")
 
 
+def _shifted(instant: Column | str, zone: Column) -> Column:
+    # The JVM lacks this one alias of the zone database.
+    return F.from_utc_timestamp(instant, F.when(zone == "ROC", "Asia/Taipei").otherwise(zone))
+
+
 @cache
 def zone_names() -> frozenset[str]:
     """The IANA zone names. Offsets such as ``UTC+7`` are absent: systems disagree on the sign."""

@@ -5,20 +5,50 @@ raises. Where that loses too much, the shape says ``variant``: such a field is S
 is absent, and still knows a JSON null from a value, and a number from its text.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.functions.binding import let
 
-def parse(body: Column, shape: str = "variant") -> Column:
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse(spark: SparkSession, body: Column, shape: str = "variant") -> Column:
     """Parse a whole document; null unless it is UTF-8 text holding one JSON value of the shape."""
-    return parse_enclosed(body, shape).document
+    _accept_repeated_keys(spark)
+
+    def if_sealed(parsed: Column) -> Column:
+        seal = F.try_variant_get(parsed, "$[1][0]", "string")
+        return F.when(seal == F.md5(body), F.try_variant_get(parsed, "$[0]", shape))
+
+    return let(F.try_parse_json(_sealed(body)), if_sealed)
+
+
+def parse_elements(spark: SparkSession, body: Column) -> Column:
+    """A variant for each element of a document; null unless it is one JSON array.
+
+    Spark limits the size of one variant, but not that of such a list.
+    """
+    _accept_repeated_keys(spark)
 
+    def if_sealed(parsed: Column) -> Column:
+        return F.when(text(F.get(F.get(parsed, 1), 0)) == F.md5(body), parsed[0])
 
-def parse_enclosed(body: Column, shape: str) -> Column:
-    """A struct that is null unless the text is JSON; its ``document`` is null for another shape."""
-    # On its own the parser stops after the first value and overlooks trailing text.
-    enclosed = F.concat(F.lit('[{"document":'), F.try_validate_utf8(body), F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0]", f"struct<document: {shape}>")
+    return let(F.from_json(_sealed(body), "array<array<variant>>", _STRICT_JSON), if_sealed)
+
+
+def _sealed(body: Column) -> Column:
+    """The body in a list, followed by its digest.
+
+    Parsers stop after the first value and overlook trailing text. A body cannot hold its own
+    digest, so that comes second only if the body is exactly one value.
+    """
+    return F.concat(F.lit("["), F.try_validate_utf8(body), F.lit(',["'), F.md5(body), F.lit('"]]'))
+
+
+def _accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count. Spark offers this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def has_key(json_text: Column, key: str) -> Column:
@@ -41,6 +71,12 @@ def text(value: Column) -> Column:
     return read(value, "string")
 
 
+def quotable(value: Column) -> Column:
+    """A JSON string as it is, or an integer as text; null for anything else."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.rlike(r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"), text(value))
+
+
 def one_or_many(value: Column, shape: str) -> Column:
     """A list's elements in a shape, a lone value as a list of one, or no elements where absent."""
     lone = F.when(value.isNotNull(), F.array(read(value, shape)))

@@ -27,8 +27,12 @@ def current_plays(warehouse: Warehouse) -> DataFrame:
     """A warehouse's mart or, until that is first built, its flattened raw plays."""
     if warehouse.holds(PLAYS):
         return warehouse.read(PLAYS)
-    checked = with_reject_reason(warehouse.read(RAW_PLAYS))
-    return flatten_plays(checked.where(F.col("reject_reason").isNull()))
+    return accepted_plays(warehouse.read(RAW_PLAYS))
+
+
+def accepted_plays(raw_plays: DataFrame) -> DataFrame:
+    """The raw plays that the mart can hold, flattened."""
+    return flatten_plays(with_reject_reason(raw_plays).where(F.col("reject_reason").isNull()))
 
 
 def flatten_plays(raw_plays: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def with_reject_reason(raw_plays: DataFrame) -> DataFrame:
     Only the few rows with such a null have their payload parsed.
     """
     track = F.col("track")
-    given = variants.parse(F.col("payload"), _PAYLOAD_SHAPE).track
+    given = variants.parse(raw_plays.sparkSession, F.col("payload"), _PAYLOAD_SHAPE).track
     reason = F.when(track["name"].isNull(), "no_name").when(
         track.artists.isNull() & given.artists.isNotNull(), "bad_artists"
     )

@@ -13,12 +13,10 @@ class ServiceNames:
 
     Attributes:
         link: The key of the track's address in a play's ``external_urls``.
-        uri_field: The field of an export record that holds the track's URI.
-        uri_prefix: What precedes the track id in that URI.
+        uri_prefix: What precedes the track id in the URI of an export record.
     """
 
     link: str = "web"
-    uri_field: str = "track_uri"
     uri_prefix: str = "music:track:"
 
 
@@ -27,4 +25,4 @@ def service_names(spark: SparkSession) -> ServiceNames:
     service = spark.conf.get(SERVICE_SETTING, None)
     if not service:
         return ServiceNames()
-    return ServiceNames(service, f"{service}_track_uri", f"{service}:track:")
+    return ServiceNames(service, f"{service}:track:")

@@ -18,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A repeated key in a JSON object keeps its last value instead of spoiling the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams keep their keyed state on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

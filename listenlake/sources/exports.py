@@ -1,14 +1,14 @@
 """Account exports: JSON arrays of listening records, as loose files or inside ZIP archives."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions import variants
+from listenlake.functions.binding import let
 from listenlake.functions.text import casefold, joined_key, non_empty, strip
 from listenlake.functions.times import canonical_time_text, parse_instant
-from listenlake.service import service_names
-from listenlake.sources.items import explode_items
-from listenlake.sources.zips import unpack_members
+from listenlake.sources.items import error_columns, explode_items
+from listenlake.sources.zips import RUN_BYTES, unpack_members
 
 # How the names of an export's music-history files begin and end.
 HISTORY_PREFIXES = ("endsong_", "streaming_history_audio_")
@@ -16,14 +16,17 @@ HISTORY_SUFFIX = ".json"
 
 # The fields of a record in the current layout, and then those of the legacy one.
 RECORD_SHAPE = (
-    "struct<ts: string, master_metadata_track_name: string, "
+    "struct<ts: variant, master_metadata_track_name: string, "
     "master_metadata_album_artist_name: string, master_metadata_album_album_name: string, "
-    "`{uri_field}`: string, ms_played: variant, "
-    "endTime: string, trackName: string, artistName: string, msPlayed: variant>"
+    "track_uri: string, ms_played: variant, "
+    "endTime: variant, trackName: string, artistName: string, msPlayed: variant>"
 )
 
 # The order in which records count as having arrived; the first for a key is the one stored.
-ARRIVAL_ORDER = ("uploaded_at", "loose_path", "file_id", "member", "position")
+ARRIVAL_ORDER = ("uploaded_at", "loose_path", "file_id", "member", "entry", "run", "position")
+
+# Of several faults in a member, the first of these is reported.
+_FAULTS = "unreadable_member bad_encoding malformed not_array bad_time bad_ms_played".split()
 
 _UPLOAD = ["file_id", "listener_id", "upload_id", "uploaded_at", "file_path"]
 
@@ -52,14 +55,36 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
     return _inspect(_file_parts(uploads))
 
 
-def inspect_archives(uploads: DataFrame) -> DataFrame:
-    """Check each history member of each archive as a loose file would be checked."""
-    return _inspect(_archive_parts(uploads))
+def inspect_archives(uploads: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """Check each history member of each archive as a loose file would be checked.
+
+    A good member has a row for each run of its records. Of a bad one, only the run with its
+    first fault is left.
+    """
+    fault = F.array_position(F.lit(_FAULTS), F.col("reject_reason"))
+    first_fault = F.min(F.when(fault.isNotNull(), F.struct(fault, "run")))
+    return (
+        _inspect(_archive_parts(uploads, run_bytes))
+        .withColumn("_fault", first_fault.over(Window.partitionBy("file_id", "entry")))
+        .where("_fault IS NULL OR _fault.run = run")
+        .drop("_fault")
+    )
 
 
 def inspect_uploads(uploads: DataFrame) -> DataFrame:
     """Check loose files and archive members together."""
-    return _inspect(_file_parts(uploads).unionByName(_archive_parts(uploads)))
+    return inspect_files(uploads).unionByName(inspect_archives(uploads))
+
+
+def member_verdicts(inspected: DataFrame) -> DataFrame:
+    """One row per path in an archive, with counts. It is good if any member of that path is."""
+    extracted = F.sum(F.array_size("items")).cast("int")
+    fault = F.min_by("reject_reason", F.array_position(F.lit(_FAULTS), F.col("reject_reason")))
+    return inspected.groupBy("file_id", "member", "listener_id", "upload_id", "file_path").agg(
+        F.when(extracted.isNull(), fault).alias("reject_reason"),
+        extracted.alias("extracted_count"),
+        F.sum("skipped_count").cast("int").alias("skipped_count"),
+    )
 
 
 def as_raw_export(inspected: DataFrame) -> DataFrame:
@@ -75,10 +100,10 @@ def as_raw_export(inspected: DataFrame) -> DataFrame:
     )
     names = {name: strip(F.col(name)) for name in ("track_name", "artist_name", "album_name")}
     return (
-        explode_items(inspected, [*_UPLOAD, "loose_path", "member", "source_file"])
+        explode_items(inspected, [*_UPLOAD, "loose_path", "member", "entry", "run", "source_file"])
         .withColumns(names)
         .withColumn("event_key", F.sha2(identity, 256))
-        .drop("time_text", "has_ms_played")
+        .drop("given_time", "time_text", "has_ms_played")
     )
 
 
@@ -92,6 +117,8 @@ def _file_parts(uploads: DataFrame) -> DataFrame:
         *_UPLOAD,
         F.col("file_path").alias("loose_path"),
         F.lit("").alias("member"),
+        F.lit(0).alias("entry"),
+        F.lit(0).alias("run"),
         base_name.alias("source_file"),
         "body",
         wanted.alias("_wanted"),
@@ -99,9 +126,9 @@ def _file_parts(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _archive_parts(uploads: DataFrame) -> DataFrame:
+def _archive_parts(uploads: DataFrame, run_bytes: int) -> DataFrame:
     members = unpack_members(
-        archives(uploads).select(*_UPLOAD, "zip_bytes"), HISTORY_PREFIXES, HISTORY_SUFFIX
+        archives(uploads).select(*_UPLOAD, "zip_bytes"), HISTORY_PREFIXES, HISTORY_SUFFIX, run_bytes
     )
     text = F.col("content").cast("string")
     # One archive can hold years of history, so its members are parsed by many tasks.
@@ -109,50 +136,55 @@ def _archive_parts(uploads: DataFrame) -> DataFrame:
         *_UPLOAD,
         F.lit(None).cast("string").alias("loose_path"),
         "member",
+        "entry",
+        "run",
         F.col("member").alias("source_file"),
         F.make_valid_utf8(text).alias("body"),
         F.lit(True).alias("_wanted"),
-        F.coalesce("problem", F.when(~F.is_valid_utf8(text), "not_utf8")).alias("_problem"),
+        F.coalesce("problem", F.when(~F.is_valid_utf8(text), "bad_encoding")).alias("_problem"),
     )
 
 
 def _inspect(parts: DataFrame) -> DataFrame:
+    spark, body = parts.sparkSession, F.col("body")
     parsed, items, wanted = F.col("_parsed"), F.col("items"), F.col("_wanted")
     reason = (
         F.when(~wanted, None)
         .when(F.col("_problem").isNotNull(), F.col("_problem"))
-        .when(parsed.isNull(), "malformed")
-        .when(items.isNull(), "not_array")
+        .when(parsed.isNull() & variants.parse(spark, body).isNull(), "malformed")
+        .when(parsed.isNull(), "not_array")
         .when(F.exists(items.ended_at, F.isnull), "bad_time")
         .when(
             F.exists(items, lambda entry: entry.has_ms_played & entry.ms_played.isNull()),
             "bad_ms_played",
         )
     )
-    uri_field = service_names(parts.sparkSession).uri_field
-    shape = f"array<{RECORD_SHAPE.format(uri_field=uri_field)}>"
     records = F.zip_with(
-        parsed.document,
-        F.from_json("body", "array<string>"),
-        lambda record, payload: _unify_layouts(record, payload, uri_field),
+        F.transform(parsed, lambda element: variants.read(element, RECORD_SHAPE)),
+        F.when(parsed.isNotNull(), F.from_json(body, "array<string>")),
+        _unify_layouts,
     )
+    bad_times = F.filter(items, lambda entry: entry.ended_at.isNull()).given_time
     return (
-        parts.withColumn("_parsed", F.when(wanted, variants.parse_enclosed(F.col("body"), shape)))
+        parts.withColumn("_parsed", F.when(wanted, variants.parse_elements(spark, body)))
         .withColumn("items", F.filter(records, _is_music))
         .withColumn("reject_reason", reason)
+        .withColumns(error_columns(bad_times))
+        .withColumn("body", F.when(F.col("reject_reason").isNotNull(), body))
         .withColumn("items", F.when(F.col("reject_reason").isNull(), items))
-        .withColumn("skipped_count", F.array_size(parsed.document) - F.array_size(items))
+        .withColumn("skipped_count", F.array_size(parsed) - F.array_size(items))
         .drop("_wanted", "_problem", "_parsed")
     )
 
 
-def _unify_layouts(record: Column, payload: Column, uri_field: str) -> Column:
+def _unify_layouts(record: Column, payload: Column) -> Column:
     """A record under one set of names, each field falling back to its legacy counterpart."""
 
     def first_filled(*names: str) -> Column:
         return F.coalesce(*(non_empty(record[name]) for name in names))
 
-    time_text = first_filled("ts", "endTime")
+    given_time = F.when(variants.text(record.ts) != "", record.ts).otherwise(record.endTime)
+    time_text = let(variants.text(given_time), non_empty)
     # Unlike with the names, an explicit null does not fall back to the legacy field.
     played = F.coalesce(record.ms_played, record.msPlayed)
     return F.struct(
@@ -160,14 +192,22 @@ def _unify_layouts(record: Column, payload: Column, uri_field: str) -> Column:
         first_filled("master_metadata_track_name", "trackName").alias("track_name"),
         first_filled("master_metadata_album_artist_name", "artistName").alias("artist_name"),
         first_filled("master_metadata_album_album_name").alias("album_name"),
-        record[uri_field].alias("track_uri"),
+        F.coalesce(record.track_uri, _branded_uri(payload)).alias("track_uri"),
+        given_time.alias("given_time"),
         time_text.alias("time_text"),
-        parse_instant(time_text).alias("ended_at"),
+        let(time_text, parse_instant).alias("ended_at"),
         variants.text(played).isNotNull().alias("has_ms_played"),
         variants.integer(played, "int").alias("ms_played"),
     )
 
 
+def _branded_uri(payload: Column) -> Column:
+    """The value of a field ``<service>_track_uri``. Keys hold it, so no setting may decide it."""
+    name = F.regexp_extract(payload, r'[{,]"(\w+_track_uri)":', 1)
+    value = F.call_function("get_json_object", payload, F.concat(F.lit("$."), name))
+    return F.when(payload.contains('_track_uri":'), value)
+
+
 def _is_music(entry: Column) -> Column:
     return (
         entry.track_name.isNotNull() & entry.artist_name.isNotNull() & entry.time_text.isNotNull()

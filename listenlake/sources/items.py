@@ -1,10 +1,12 @@
-"""The step that all event sources share: from inspected documents to one row per item."""
+"""What all event sources share: explaining a rejected document, and listing a good one's items."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.functions import variants
+
 
 def explode_items(inspected: DataFrame, origin: Sequence[str]) -> DataFrame:
     """The entries of ``items``, each with its ``position`` from 1 and its document's columns."""
@@ -14,3 +16,14 @@ def explode_items(inspected: DataFrame, origin: Sequence[str]) -> DataFrame:
         .where(F.col("pos").isNotNull())
         .select(*origin, (F.col("pos") + 1).alias("position"), "col.*")
     )
+
+
+def error_columns(
+    bad_times: Column, code: Column | None = None, message: Column | None = None
+) -> dict[str, Column]:
+    """``error_code`` and ``error_detail``: what the service said, or the first offending time."""
+    reason = F.col("reject_reason")
+    first_bad_time = variants.quotable(F.get(bad_times, 0))
+    detail = F.when(reason == "api_error", message).when(reason == "bad_time", first_bad_time)
+    code = F.when(reason == "api_error", code).cast("string")
+    return {"error_code": code, "error_detail": detail}

@@ -7,12 +7,13 @@ Documents of one kind, say ``play_pages``, can be landed in two ways:
   such as ``listener_id=7/poll-0001.json``. Values are percent-encoded.
 
 Both give the same columns. A plain file's id is a hash of its path and content, and its time is
-the time it was last modified.
+the time it was last modified. A stream does not see plain files of zero bytes; a batch load does.
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def read_export_upload(
         "uploaded_at": F.lit(uploaded_at),
         "file_path": F.col("path"),
     }
-    return _as_documents(_read_files(spark.read, location, parent), EXPORT_FILES, known)
+    return _as_documents(_read_files(spark, spark.read, location, parent), EXPORT_FILES, known)
 
 
 def _read_layouts(
@@ -75,16 +76,29 @@ def _read_layouts(
         reader = new_reader().schema(table.schema).option("recursiveFileLookup", True)
         found.append(reader.parquet(files.as_pattern(f"{folder}.parquet")))
     if files.exists(spark, folder):
-        found.append(_as_documents(_read_files(new_reader(), folder, folder), table, {}))
+        found.append(_as_documents(_read_files(spark, new_reader(), folder, folder), table, {}))
     if not found:
         raise FileNotFoundError(f"Neither {folder}.parquet nor {folder}/ exists")
     return reduce(DataFrame.unionByName, found)
 
 
-def _read_files(reader: _Reader, location: str, relative_to: str) -> DataFrame:
+def _read_files(spark: SparkSession, reader: _Reader, location: str, relative_to: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    relative_path = F.substr("path", F.lit(len(relative_to) + 2))
-    return reader.load(location).withColumn("path", relative_path)
+    found = reader.load(files.literal(location))
+    if not found.isStreaming and (empty := _empty_files(spark, found)):
+        found = found.union(spark.createDataFrame(empty, _FILE_SCHEMA))
+    return found.withColumn("path", F.substr("path", F.lit(len(relative_to) + 2)))
+
+
+def _empty_files(spark: SparkSession, found: DataFrame) -> list[tuple]:
+    """Rows for the files that Spark lists but, having no bytes, does not scan."""
+    listed = found.inputFiles()
+    if found.count() == len(listed):
+        return []
+    scanned = {urlsplit(url).path for (url,) in found.select("_metadata.file_path").collect()}
+    paths = [unquote(url) for url in listed if urlsplit(url).path not in scanned]
+    times = (datetime.fromtimestamp(files.modified_millis(spark, one) / 1000, UTC) for one in paths)
+    return [(files.qualified(spark, path), time, 0, b"") for path, time in zip(paths, times)]
 
 
 def _as_documents(found: DataFrame, table: Table, known: dict[str, Column]) -> DataFrame:

@@ -39,8 +39,9 @@ def inspect_lookups(lookups: DataFrame) -> DataFrame:
     )
     failed = outcome.isin("malformed", "api_error")
     tags = _clean_tags(variants.one_or_many(response.artist.tags.tag, TAG_SHAPE)["name"])
+    parsed = variants.parse(lookups.sparkSession, F.col("body"), RESPONSE_SHAPE)
     return (
-        lookups.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
+        lookups.withColumn("_response", parsed)
         .withColumn("outcome", verdict)
         .withColumns(
             {

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import variants
+from listenlake.functions.binding import let
 from listenlake.functions.times import parse_instant
 from listenlake.service import service_names
-from listenlake.sources.items import explode_items
+from listenlake.sources.items import error_columns, explode_items
 from listenlake.tables import ALBUM_TYPE, CREDITS_TYPE
 
-RESPONSE_SHAPE = "struct<error: variant, items: array<struct<played_at: string, track: variant>>>"
+RESPONSE_SHAPE = "struct<error: variant, items: array<struct<played_at: variant, track: variant>>>"
 TRACK_SHAPE = (
     f"struct<id: string, name: string, artists: {CREDITS_TYPE}, album: {ALBUM_TYPE}, "
     "duration_ms: variant, explicit: string, popularity: variant, "
@@ -21,7 +22,7 @@ ARRIVAL_ORDER = ("fetched_at", "page_id", "position")
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Add ``reject_reason``, and for good pages ``items``, without a shuffle.
+    """Add ``reject_reason`` with its details, and for good pages ``items``, without a shuffle.
 
     A page is all or nothing: one bad item means that the response cannot be trusted.
     """
@@ -38,10 +39,14 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
         .when(F.exists(items.played_at, F.isnull), "bad_time")
         .when(F.exists(items.track, _is_unfit_track), "bad_track")
     )
+    error = variants.read(response.error, "struct<status: variant, message: variant>")
+    bad_times = F.filter(response.items.played_at, lambda _, at: items[at].played_at.isNull())
+    details = error_columns(bad_times, *map(variants.quotable, (error.status, error.message)))
     return (
-        pages.withColumn("_response", variants.parse(body, RESPONSE_SHAPE))
+        pages.withColumn("_response", variants.parse(pages.sparkSession, body, RESPONSE_SHAPE))
         .withColumn("items", listed)
         .withColumn("reject_reason", reason)
+        .withColumns(details)
         .withColumn("items", F.when(F.col("reject_reason").isNull(), items))
         .drop("_response")
     )
@@ -76,7 +81,7 @@ def as_raw_plays(items: DataFrame) -> DataFrame:
 
 def _item(fields: Column, payload: Column) -> Column:
     """An element of the list with its time parsed; null unless it is an object."""
-    played_at = parse_instant(fields.played_at).alias("played_at")
+    played_at = let(variants.text(fields.played_at), parse_instant).alias("played_at")
     item = F.struct(played_at, fields.track.alias("track"), payload.alias("payload"))
     return F.when(fields.isNotNull(), item)
 

@@ -56,15 +56,7 @@ def normalize_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history member of the ZIP archives with its record counts, or why it is unusable."""
     inspected = exports.inspect_archives(_documents(spark, data_dir, tables.EXPORT_FILES))
-    return inspected.select(
-        "file_id",
-        "listener_id",
-        "file_path",
-        "member",
-        "reject_reason",
-        F.array_size("items").alias("extracted_count"),
-        "skipped_count",
-    )
+    return exports.member_verdicts(inspected).drop("upload_id")
 
 
 def complete_scrobble_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from listenlake.functions import variants
 from listenlake.functions.text import casefold, joined_key, non_empty, strip
 from listenlake.operators.joins import join_dimension
-from listenlake.sources.items import explode_items
+from listenlake.sources.items import error_columns, explode_items
 
 RESPONSE_SHAPE = (
-    "struct<error: variant, "
+    "struct<error: variant, message: variant, "
     "recenttracks: struct<track: variant, `@attr`: struct<totalPages: variant>>>"
 )
 ITEM_SHAPE = (
-    "struct<name: string, mbid: string, artist: variant, album: variant, date: struct<uts: string>>"
+    "struct<name: string, mbid: string, artist: variant, album: variant, "
+    "date: struct<uts: variant>>"
 )
 _ITEMS_PATH = "$.recenttracks.track"
 _PAYLOADS_SHAPE = "struct<recenttracks: struct<track: array<string>>>"
@@ -25,7 +26,7 @@ BATCH_KEY = ["listener_id", "batch_id"]
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Add ``reject_reason``, and for good pages ``items`` and ``total_pages``."""
+    """Add ``reject_reason`` with its details, and for good pages ``items`` and ``total_pages``."""
     response, items = F.col("_response"), F.col("items")
     listed = response.recenttracks.track
     payloads = (
@@ -37,15 +38,22 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
         F.when(response.isNull(), "malformed")
         .when(response.error.isNotNull(), "api_error")
         .when(items.isNull() | F.exists(items, F.isnull), "bad_items")
-        .when(F.exists(items.uts, lambda uts: ~uts.rlike(r"\A\d{1,10}\z")), "bad_time")
+        .when(F.exists(items.uts, _is_bad_time), "bad_time")
     )
     total = response.recenttracks["@attr"].totalPages
     total_pages = F.when(total.isNull(), 1).otherwise(variants.integer(total, "bigint"))
     good = F.col("reject_reason").isNull()
+    parsed = variants.parse(pages.sparkSession, F.col("body"), RESPONSE_SHAPE)
+    details = error_columns(
+        F.filter(items, lambda entry: _is_bad_time(entry.uts)).fields.date.uts,
+        variants.quotable(response.error),
+        F.nvl2(response.message, variants.quotable(response.message), F.lit("Unknown error")),
+    )
     return (
-        pages.withColumn("_response", variants.parse(F.col("body"), RESPONSE_SHAPE))
+        pages.withColumn("_response", parsed)
         .withColumn("items", F.zip_with(variants.one_or_many(listed, ITEM_SHAPE), payloads, _item))
         .withColumn("reject_reason", reason)
+        .withColumns(details)
         .withColumns({"items": F.when(good, items), "total_pages": F.when(good, total_pages)})
         .drop("_response")
     )
@@ -134,10 +142,14 @@ def batch_completeness(receipts: DataFrame) -> DataFrame:
 
 def _item(fields: Column, payload: Column) -> Column:
     """An element of the list with the text of its time; null unless it is an object."""
-    uts = non_empty(fields.date.uts).alias("uts")
+    uts = non_empty(variants.text(fields.date.uts)).alias("uts")
     item = F.struct(uts, fields.alias("fields"), payload.alias("payload"))
     return F.when(fields.isNotNull(), item)
 
 
+def _is_bad_time(epoch_seconds: Column) -> Column:
+    return ~epoch_seconds.rlike(r"\A\d{1,10}\z")
+
+
 def _instant(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(epoch_seconds.try_cast("bigint"))

@@ -1,20 +1,22 @@
-"""Unpacking ZIP archives inside tasks."""
+"""Unpacking ZIP archives of JSON arrays inside tasks, in bounded runs of records."""
 
 import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from typing import IO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.execution import task_code
 
-# A larger member could not be held as one value; it is reported instead of exhausting memory.
-MAX_MEMBER_BYTES = 512 * 1024 * 1024
+RUN_BYTES = 4 * 1024 * 1024
 
 # What the standard library raises for damaged, encrypted or oddly compressed archives.
 _DAMAGE = (
@@ -27,45 +29,71 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-
-
-def unpack_members(archives: DataFrame, prefixes: tuple[str, ...], suffix: str) -> DataFrame:
-    """Replace ``zip_bytes`` by one row per wanted member: ``member``, ``content``, ``problem``.
-
-    A member is wanted if its base name has one of the prefixes and the suffix, in any case. An
-    archive that is unreadable or has no such member gives one row with an empty ``member``.
+_RUN_FIELDS = {
+    "member": pa.string(),
+    "entry": pa.int32(),
+    "run": pa.int32(),
+    "content": pa.binary(),
+    "problem": pa.string(),
+}
+
+
+def unpack_members(
+    archives: DataFrame, prefixes: tuple[str, ...], suffix: str, run_bytes: int = RUN_BYTES
+) -> DataFrame:
+    """Replace ``zip_bytes`` by the wanted members: their ``content``, or a ``problem``.
+
+    A member is wanted if its base name has one of the prefixes and the suffix, in any case. It
+    has a path, ``member``, and since paths can repeat, an ``entry`` number. Each ``run`` of about
+    ``run_bytes`` of its records is a row, so a member may be of any size. An archive that is
+    unreadable or has no such member gives one row with an empty ``member``.
     """
     context = F.struct(*(name for name in archives.columns if name != "zip_bytes"))
     packed = archives.select(context.alias("archive"), "zip_bytes")
     context_type = packed.schema["archive"].dataType.simpleString()
     members = packed.mapInArrow(
-        partial(_unpack_batches, prefixes=prefixes, suffix=suffix),
-        f"archive {context_type}, member string, content binary, problem string",
+        partial(_unpack_batches, prefixes=prefixes, suffix=suffix, run_bytes=run_bytes),
+        f"member string, entry int, run int, content binary, problem string, zip {context_type}",
     )
-    return members.select("archive.*", "member", "content", "problem")
+    return members.select("zip.*", *_RUN_FIELDS)
+
+
+def split_array(stream: IO[bytes], run_bytes: int) -> Iterator[bytes]:
+    """Cut a JSON array between objects, into arrays that are all valid only if the whole is."""
+    held = stream.read(run_bytes)
+    while more := stream.read(max(run_bytes, len(held) // 2)):
+        if comma := _last_cut(held):
+            yield held[:comma] + b"]"
+            held = b"[" + held[comma + 1 :]
+        held += more
+    yield held
+
+
+def _last_cut(text: bytes) -> int | None:
+    """The last comma between two objects of the outermost level."""
+    data = np.frombuffer(re.sub(rb"(?s)\\.", b"..", text), np.uint8)
+    outside_strings = ~np.logical_xor.accumulate(data == ord('"'))
+    steps = np.isin(data, list(b"[{")).astype(np.int8) - np.isin(data, list(b"]}"))
+    is_outermost = outside_strings & (np.cumsum(steps * outside_strings, dtype=np.int32) == 1)
+    commas = (match.start(1) for match in re.finditer(rb"}\s*(,)\s*{", text))
+    return max((comma for comma in commas if is_outermost[comma]), default=None)
 
 
 @task_code
-def _unpack_batches(batches, prefixes, suffix) -> Iterator[pa.RecordBatch]:
-    """Hand members on one at a time, so that only one is ever unpacked in memory."""
+def _unpack_batches(batches, prefixes, suffix, run_bytes) -> Iterator[pa.RecordBatch]:
+    """Hand runs on one at a time, so that only one is ever unpacked in memory."""
     for batch in batches:
         for row, zip_bytes in enumerate(batch["zip_bytes"]):
-            for member, content, problem in _members(zip_bytes.as_py() or b"", prefixes, suffix):
-                yield pa.record_batch(
-                    {
-                        "archive": batch["archive"].take([row]),
-                        "member": pa.array([member], pa.string()),
-                        "content": pa.array([content], pa.binary()),
-                        "problem": pa.array([problem], pa.string()),
-                    }
-                )
-
-
-def _members(zip_bytes: bytes, prefixes, suffix) -> Iterator[tuple[str, bytes | None, str | None]]:
+            for run in _runs(zip_bytes.as_py() or b"", prefixes, suffix, run_bytes):
+                described = pa.record_batch([[value] for value in run], pa.schema(_RUN_FIELDS))
+                yield described.append_column("zip", batch["archive"].take([row]))
+
+
+def _runs(zip_bytes: bytes, prefixes, suffix, run_bytes) -> Iterator[tuple]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
     except _DAMAGE:
-        yield "", None, "unreadable_archive"
+        yield "", 0, 0, None, "bad_archive"
         return
 
     def is_wanted(entry: zipfile.ZipInfo) -> bool:
@@ -75,15 +103,11 @@ def _members(zip_bytes: bytes, prefixes, suffix) -> Iterator[tuple[str, bytes |
     with archive:
         wanted = list(filter(is_wanted, archive.infolist()))
         if not wanted:
-            yield "", None, "no_history_files"
-        for entry in wanted:
-            yield entry.filename, *_content(archive, entry)
-
-
-def _content(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
-    if entry.file_size > MAX_MEMBER_BYTES:
-        return None, "too_large"
-    try:
-        return archive.read(entry), None
-    except _DAMAGE:
-        return None, "unreadable_member"
+            yield "", 0, 0, None, "no_history"
+        for number, entry in enumerate(wanted):
+            try:
+                with archive.open(entry) as stream:
+                    for run, content in enumerate(split_array(stream, run_bytes)):
+                        yield entry.filename, number, run, content, None
+            except _DAMAGE:
+                yield entry.filename, number, -1, None, "unreadable_member"

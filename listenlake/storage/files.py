@@ -1,5 +1,6 @@
 """The few file-system calls that DataFrames do not offer, on any Hadoop-compatible store."""
 
+import re
 import secrets
 
 from py4j.java_gateway import JavaObject
@@ -78,9 +79,20 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def literal(path: str) -> str:
+    """The path with the characters escaped that Spark's readers would take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def as_pattern(path: str) -> str:
     """A glob that matches just this path. Unlike the path, it lets a stream read a single file."""
-    parent, _, name = path.rpartition("/")
+    parent, _, name = literal(path).rpartition("/")
     return f"{parent}/{{{name}}}"
 
 

@@ -102,6 +102,12 @@ def test_every_accepted_zone_name_can_be_converted_to(spark):
     assert None not in hours
 
 
+def test_an_alias_that_the_jvm_lacks_is_a_zone_too(spark):
+    now = F.lit(datetime(2024, 6, 1, tzinfo=UTC))
+    assert "ROC" in times.zone_names()
+    assert apply(spark, lambda zone: times.local_hour(now, zone), ["ROC"]) == [8]
+
+
 def test_russian_label(spark):
     walls = ["2024-01-02 09:05:59", "2023-12-31 23:59:00"]
     assert apply(spark, lambda wall: times.russian_label(wall.cast("timestamp_ntz")), walls) == [
@@ -112,11 +118,11 @@ def test_russian_label(spark):
 
 def test_a_document_is_exactly_one_json_value(spark):
     bodies = [' {"a": 1}\n', '{"a": 0, "a": 1}', '{"a": 1} {"a": 2}', '{"a": 1}<html>', "1, 2", ""]
-    parsed = apply(spark, lambda body: F.to_json(variants.parse(body)), bodies)
+    parsed = apply(spark, lambda body: F.to_json(variants.parse(spark, body)), bodies)
     assert parsed == ['{"a":1}', '{"a":1}', None, None, None, None]
 
 
 def test_integers_are_json_integers_or_their_text(spark):
     bodies = ["12", '"012"', "-32768", "32768", "12.0", '"1.5"', '" 12"', "true", "null", "[12]"]
-    found = apply(spark, lambda body: variants.integer(variants.parse(body), "smallint"), bodies)
+    found = apply(spark, lambda b: variants.integer(variants.parse(spark, b), "smallint"), bodies)
     assert found == [12, 12, -32768] + [None] * 7

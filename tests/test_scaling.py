@@ -63,7 +63,6 @@ def test_top_lists_are_cut_before_the_shuffle(spark, messy_dir, plan, name):
     [
         sources.read_play_pages,
         sources.normalize_scrobbles,
-        sources.normalize_export,
         sources.match_artist_info,
     ],
 )
@@ -74,6 +73,14 @@ def test_each_body_is_parsed_once(spark, messy_dir, plan, query):
     assert optimized.count("from_json") <= 1
 
 
+def test_an_export_is_read_once_for_its_fields_and_once_for_its_payloads(spark, messy_dir, plan):
+    text = plan(sources.normalize_export(spark, messy_dir), "cost")
+    optimized, _ = text.split("== Physical Plan ==")
+    assert optimized.count("from_json") == 2
+    # Only a body that is no array is parsed as a whole, to tell what is wrong with it.
+    assert optimized.count("parseJson") == 1
+
+
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure, plan):
     configure(
         {
