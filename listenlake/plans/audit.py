@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from listenlake.execution import run_together
 from listenlake.plans import feeds, ingest
 from listenlake.plans.quarantine import quarantine, rejected_documents, require_valid
+from listenlake.sources.exports import member_verdicts
 from listenlake.sources.landing import read_landed
 from listenlake.sources.lookups import inspect_lookups
 from listenlake.storage.scratch import cached, materialize
@@ -34,6 +35,7 @@ def audit_export_imports(warehouse: Warehouse, landing: str, *, strict: bool = F
     """One row per loose export file: ignored, rejected with a reason, or loaded with counts."""
     uploads = read_landed(warehouse.spark, landing, EXPORT_FILES)
     audited = _audit(warehouse, feeds.EXPORT_FILE_FEED, uploads, strict)
+    audited = audited.join(uploads.where("zip_bytes IS NULL"), "file_id", "left_semi")
     accepted = F.when(F.col("extracted_count").isNull(), "ignored").otherwise("loaded")
     return audited.select(
         "file_id",
@@ -47,6 +49,25 @@ def audit_export_imports(warehouse: Warehouse, landing: str, *, strict: bool = F
     )
 
 
+def audit_export_archives(warehouse: Warehouse, landing: str) -> DataFrame:
+    """One row per history member of each ZIP archive: its outcome, and what it holds and adds."""
+    feed, key = feeds.EXPORT_ARCHIVE_FEED, ["file_id", "member"]
+    uploads = read_landed(warehouse.spark, landing, EXPORT_FILES)
+    with cached(ingest.inspect(feed, uploads)) as inspected:
+        inserted = ingest.unseen_events(warehouse, feed, inspected).groupBy(*key).count()
+        members = materialize(member_verdicts(inspected).join(inserted, key, "left"))
+    return members.selectExpr(
+        "file_id",
+        "nullif(member, '') AS member_path",
+        "listener_id",
+        "upload_id",
+        "coalesce(reject_reason, 'loaded') AS outcome",
+        "extracted_count",
+        "skipped_count",
+        "int(if(reject_reason IS NULL, zeroifnull(count), NULL)) AS inserted_count",
+    )
+
+
 def invalid_documents(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed document or archive member that a load would reject, with the reason."""
     inspected = [

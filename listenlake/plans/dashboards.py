@@ -1,8 +1,8 @@
 """Every listener's dashboard for one period, written as one table per panel."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.execution import run_together
@@ -23,19 +23,25 @@ _PANEL_COLUMNS = [
     "artist_names",
     "album_name",
 ]
+_FIGURES = ["total_plays", "unique_tracks", "unique_artists"]
 _TOP_LIST_NAMES = {"top_tracks": "track_name", "top_artists": "artist_name", "top_genres": "genre"}
 
 
 def write_dashboards(
-    plays: DataFrame, listeners: DataFrame, artist_genres: DataFrame, period: Period, folder: str
+    plays: DataFrame,
+    zones: str | DataFrame,
+    artist_genres: DataFrame,
+    period: Period | None,
+    folder: str,
 ) -> dict[str, DataFrame]:
-    """Write all panels, in each listener's own zone, into a new folder and return them by name.
+    """Write all panels of every listener into a new folder and return them by name.
 
-    The period is cut out of the plays once and shared by every panel but the date bounds.
+    ``zones`` is one zone name or the listeners table. The period is cut out of the plays once and
+    shared by every panel but the date bounds; without one, each listener's whole history shows.
     """
-    shown = materialize(localize(plays, listeners, period).select(*_PANEL_COLUMNS))
+    shown = materialize(localize(plays, zones, period).select(*_PANEL_COLUMNS))
     panels = {
-        "date_bounds": dashboard.date_bounds(localize(plays, listeners), _BY),
+        "date_bounds": dashboard.date_bounds(localize(plays, zones), _BY),
         "summary": dashboard.period_summary(shown, _BY),
         "daily": dashboard.period_daily(shown, _BY),
         "hourly": dashboard.period_hourly(shown, _BY),
@@ -50,11 +56,42 @@ def write_dashboards(
 
 def overview(panels: dict[str, DataFrame]) -> DataFrame:
     """One row per listener with their date bounds, headline figures and top names."""
-    figures = ["total_plays", "unique_tracks", "unique_artists"]
-    rows = panels["date_bounds"].join(panels["summary"].select(*_BY, *figures), _BY, "left")
-    rows = rows.fillna(0, figures)
+    rows = panels["date_bounds"].join(panels["summary"].select(*_BY, *_FIGURES), _BY, "left")
+    rows = rows.fillna(0, _FIGURES)
     for panel, name in _TOP_LIST_NAMES.items():
         in_order = F.sort_array(F.collect_list(F.struct("position", name)))[name]
         lists = panels[panel].groupBy(*_BY).agg(in_order.alias(panel))
         rows = rows.join(lists, _BY, "left").withColumn(panel, F.coalesce(panel, F.array()))
     return rows
+
+
+def panel_entries(panels: dict[str, DataFrame]) -> DataFrame:
+    """All figures as rows of ``panel``, ``position``, ``label`` and ``value``, ready to draw.
+
+    Each row also has its listener's first and last play date.
+    """
+
+    def entries(panel: str, rows: DataFrame, label: str, value: str = "play_count") -> DataFrame:
+        columns = (f"'{panel}' AS panel", "position", f"{label} AS label", f"{value} AS value")
+        return rows.selectExpr(*_BY, *columns)
+
+    def numbered(rows: DataFrame, order: str) -> DataFrame:
+        # The calendar bounds a listener's days and hours.
+        in_order = Window.partitionBy(*_BY).orderBy(order)
+        return rows.withColumn("position", F.row_number().over(in_order))
+
+    bounds = panels["date_bounds"].toDF(*_BY, "period_start", "period_end")
+    figures = (
+        bounds.join(panels["summary"], _BY, "left")
+        .unpivot(_BY, _FIGURES, "figure", "amount")
+        .withColumn("position", F.array_position(F.lit(_FIGURES), F.col("figure")).cast("int"))
+    )
+    parts = [
+        entries("summary", figures, "figure", "zeroifnull(amount)"),
+        entries("day", numbered(panels["daily"], "played_date_local"), "string(played_date_local)"),
+        entries("hour", numbered(panels["hourly"], "hour_local"), "lpad(hour_local, 2, '0')"),
+        entries("track", panels["top_tracks"], "track_name"),
+        entries("artist", panels["top_artists"], "artist_name"),
+        entries("genre", panels["top_genres"], "genre"),
+    ]
+    return bounds.join(reduce(DataFrame.union, parts), _BY)

@@ -1,6 +1,8 @@
 """Giving artists their genre tags from landed lookups."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,7 +14,7 @@ from listenlake.operators.joins import join_dimension
 from listenlake.plans.quarantine import quarantine, rejected_documents, require_valid
 from listenlake.sources.landing import read_landed
 from listenlake.sources.lookups import deciding_lookups, inspect_lookups
-from listenlake.storage.scratch import cached, materialize
+from listenlake.storage.scratch import cached, materialize, workspace
 from listenlake.storage.warehouse import Warehouse
 from listenlake.tables import ARTIST_GENRES, ARTIST_LOOKUPS, ARTISTS, RAW_PLAYS
 
@@ -47,11 +49,11 @@ def enrich_artists(
     are still pending and the next run finishes the work.
     """
     pending = pending_artists(warehouse.read(RAW_PLAYS), warehouse.read(ARTISTS))
-    answers = _collect_answers(warehouse, landing, strict, only=pending)
-    report = _store_tags(warehouse, answers)
-    if report.artists:
-        run_time = run_time or datetime.now(UTC)
-        warehouse.replace(ARTISTS, upsert_artists(warehouse.read(ARTISTS), answers, run_time))
+    with _answers(warehouse, landing, strict, only=pending) as answers:
+        report = store_tags(warehouse, answers)
+        if report.artists:
+            run_time = run_time or datetime.now(UTC)
+            warehouse.replace(ARTISTS, upsert_artists(warehouse.read(ARTISTS), answers, run_time))
     return report
 
 
@@ -59,7 +61,8 @@ def refresh_artist_genres(
     warehouse: Warehouse, landing: str, *, strict: bool = False
 ) -> EnrichmentReport:
     """Replace the tags of every artist with a landed answer, whether pending or long cached."""
-    return _store_tags(warehouse, _collect_answers(warehouse, landing, strict))
+    with _answers(warehouse, landing, strict) as answers:
+        return store_tags(warehouse, answers)
 
 
 def replace_artist_genres(artist_genres: DataFrame, answers: DataFrame) -> DataFrame:
@@ -96,12 +99,13 @@ def tag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return sides.groupBy(*ARTIST_GENRES.key).agg(change.alias("change"))
 
 
-def _collect_answers(
+@contextmanager
+def _answers(
     warehouse: Warehouse, landing: str, strict: bool, only: DataFrame | None = None
-) -> DataFrame:
-    """Quarantine failed lookups and fix the deciding one of each artist."""
+) -> Iterator[DataFrame]:
+    """Quarantine failed lookups and fix the deciding one of each artist, within a block."""
     lookups = read_landed(warehouse.spark, landing, ARTIST_LOOKUPS)
-    with cached(inspect_lookups(lookups)) as inspected:
+    with cached(inspect_lookups(lookups)) as inspected, workspace(warehouse.spark) as work:
         if strict:
             require_valid(rejected_documents(inspected, ARTIST_LOOKUPS), "document_id")
         wanted = inspected
@@ -109,13 +113,14 @@ def _collect_answers(
             wanted = join_dimension(inspected, only, ["artist_id", "artist_name"], "left_semi")
         answers, _ = run_together(
             warehouse.spark,
-            lambda: materialize(deciding_lookups(wanted)),
+            lambda: materialize(deciding_lookups(wanted), f"{work}/answers"),
             lambda: quarantine(warehouse, inspected, ARTIST_LOOKUPS),
         )
-    return answers
+        yield answers
 
 
-def _store_tags(warehouse: Warehouse, answers: DataFrame) -> EnrichmentReport:
+def store_tags(warehouse: Warehouse, answers: DataFrame) -> EnrichmentReport:
+    """Write a new version of the tag table, if there is any answer."""
     totals = answers.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("genres"))))
     report = EnrichmentReport(*totals.first())
     if report.artists:

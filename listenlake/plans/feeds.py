@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake import tables
@@ -28,33 +28,35 @@ class Feed:
     """How one kind of landed document becomes rows of a raw table.
 
     Attributes:
+        name: What the documents that it has loaded are noted under.
         source: The name in the run log, the cursors and the archive.
         landed: The table of documents.
         target: The raw table.
-        request: Tells the poll, fetch or upload of a document or event; each is one logged run.
+        input_id: The column that names a poll, fetch or upload; each is one logged run.
         inspect: Adds ``reject_reason`` and ``items`` to documents.
         events: Turns inspected documents into rows that have the target's key.
         arrival_order: Of events with one key, the first by these columns is stored.
-        needed_parts: Columns that tell the parts of a request apart, if each one has to load for
-            the run to succeed. Otherwise one good document is enough.
         choose: Selects the landed documents that are this feed's business.
         finish: Completes the target's columns, for the events that are really stored.
         progress: Gives the ``listener_id`` and ``event_at`` that cursors may move to once the
             inspected documents are stored. It writes nothing.
+        completeness: Says which runs are ``complete``, if that decides their success. Otherwise a
+            run fails with any bad document, or if it has no history at all.
         remember: Writes what a later ``progress`` has to know of documents that are now stored.
     """
 
+    name: str
     source: str
     landed: Table
     target: Table
-    request: Callable[[], Column]
+    input_id: str
     inspect: Step
     events: Step
     arrival_order: tuple[str, ...]
-    needed_parts: tuple[str, ...] = ()
     choose: Step = _unchanged
     finish: Step = _unchanged
     progress: Callable[[Warehouse, DataFrame], DataFrame] | None = None
+    completeness: Callable[[Warehouse, DataFrame], DataFrame] | None = None
     remember: Callable[[Warehouse, DataFrame], None] = _remember_nothing
 
 
@@ -63,14 +65,19 @@ def _play_progress(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
     return inspected.select("listener_id", F.array_max("items.played_at").alias("event_at"))
 
 
-def _scrobble_progress(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
-    """Only complete batches count. Stored receipts let a batch arrive over several loads."""
+def _scrobble_batches(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
+    """The batches of the pages. Stored receipts let a batch arrive over several loads."""
     receipts = scrobbles.page_receipts(inspected)
     touched = receipts.select(*scrobbles.BATCH_KEY).distinct()
     earlier = join_dimension(
         warehouse.read(tables.PAGE_RECEIPTS), touched, scrobbles.BATCH_KEY, "left_semi"
     )
-    complete = scrobbles.batch_completeness(earlier.unionByName(receipts)).where("complete")
+    return scrobbles.batch_completeness(earlier.unionByName(receipts))
+
+
+def _scrobble_progress(warehouse: Warehouse, inspected: DataFrame) -> DataFrame:
+    """Only complete batches count."""
+    complete = _scrobble_batches(warehouse, inspected).where("complete")
     return complete.select("listener_id", F.col("newest_at").alias("event_at"))
 
 
@@ -78,18 +85,12 @@ def _store_receipts(warehouse: Warehouse, inspected: DataFrame) -> None:
     warehouse.append_unseen(tables.PAGE_RECEIPTS, scrobbles.page_receipts(inspected))
 
 
-def _export_request() -> Column:
-    """Loose files succeed or fail as an upload, and each archive on its own."""
-    return F.when(
-        exports.is_archive(F.col("file_path")), F.concat(F.lit("archive "), "file_id")
-    ).otherwise(F.concat(F.lit("upload "), "upload_id"))
-
-
 PLAY_FEED = Feed(
+    name="plays",
     source=tables.PLAY_SOURCE,
     landed=tables.PLAY_PAGES,
     target=tables.RAW_PLAYS,
-    request=lambda: F.col("page_id"),
+    input_id="page_id",
     inspect=plays.inspect_pages,
     events=plays.page_items,
     arrival_order=plays.ARRIVAL_ORDER,
@@ -97,27 +98,31 @@ PLAY_FEED = Feed(
     progress=_play_progress,
 )
 SCROBBLE_FEED = Feed(
+    name="scrobbles",
     source=tables.SCROBBLE_SOURCE,
     landed=tables.SCROBBLE_PAGES,
     target=tables.RAW_SCROBBLES,
-    request=lambda: F.col("batch_id"),
+    input_id="batch_id",
     inspect=scrobbles.inspect_pages,
     events=lambda inspected: scrobbles.as_raw_scrobbles(scrobbles.page_items(inspected)),
     arrival_order=scrobbles.ARRIVAL_ORDER,
-    needed_parts=("page",),
     progress=_scrobble_progress,
+    completeness=_scrobble_batches,
     remember=_store_receipts,
 )
 EXPORT_FEED = Feed(
+    name="exports",
     source=tables.EXPORT_SOURCE,
     landed=tables.EXPORT_FILES,
     target=tables.RAW_EXPORT,
-    request=_export_request,
+    input_id="upload_id",
     inspect=exports.inspect_uploads,
     events=exports.as_raw_export,
     arrival_order=exports.ARRIVAL_ORDER,
 )
-EXPORT_FILE_FEED = replace(EXPORT_FEED, choose=exports.loose_files, inspect=exports.inspect_files)
+EXPORT_FILE_FEED = replace(
+    EXPORT_FEED, name="export_files", choose=exports.loose_files, inspect=exports.inspect_files
+)
 EXPORT_ARCHIVE_FEED = replace(
-    EXPORT_FEED, choose=exports.archives, inspect=exports.inspect_archives
+    EXPORT_FEED, name="export_archives", choose=exports.archives, inspect=exports.inspect_archives
 )

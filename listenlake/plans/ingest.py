@@ -2,7 +2,8 @@
 
 There are no transactions, so the order of writes carries the guarantees: events are stored before
 cursors move, and a run succeeds only after both. Every write skips what is already there, so the
-cure for any interrupted load is to run it again.
+cure for any interrupted load is to run it again. Last of all its documents are noted as loaded,
+and later passes over the landing folder leave them alone.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from listenlake.plans.run_log import REQUEST_KEY, RunLog
 from listenlake.sources.landing import read_export_upload, read_landed
 from listenlake.storage.scratch import cached, materialize, workspace
 from listenlake.storage.warehouse import Warehouse
-from listenlake.tables import LOAD_CURSORS
+from listenlake.tables import LOAD_CURSORS, LOADED_DOCUMENTS
 
 
 @dataclass(frozen=True)
@@ -94,9 +95,19 @@ def load_landed(
     *,
     strict: bool = False,
 ) -> LoadReport:
-    """Load all documents of one feed from a landing folder."""
+    """Load the documents of one feed in a landing folder that no load has finished yet."""
     documents = read_landed(warehouse.spark, landing, feed.landed)
-    return load(warehouse, feed, documents, run_time, strict=strict)
+    finished, key = LOADED_DOCUMENTS.of(feed.name), list(feed.landed.key)
+    if not warehouse.holds(finished):
+        return load(warehouse, feed, documents, run_time, strict=strict)
+    done = warehouse.read(finished).select("document_id").toDF(*key)
+    with workspace(warehouse.spark) as work:
+        pending = feed.choose(documents).select(*key).join(done, key, "left_anti")
+        pending = materialize(pending, f"{work}/pending")
+        if pending.isEmpty():
+            return LoadReport(0, 0, 0, 0, 0)
+        fresh = materialize(documents.join(pending, key, "left_semi"), f"{work}/documents")
+        return load(warehouse, feed, fresh, run_time, strict=strict)
 
 
 def load(
@@ -115,7 +126,7 @@ def load(
     """
     run_time = run_time or datetime.now(UTC)
     spark = warehouse.spark
-    requests = feed.choose(documents).withColumn("request", feed.request())
+    requests = feed.choose(documents).withColumn("input_id", F.col(feed.input_id))
     log = RunLog(warehouse, feed.source, requests)
     with cached(inspect(feed, documents)) as inspected, workspace(spark) as work:
         if strict:
@@ -135,7 +146,12 @@ def load(
                 lambda: _move_cursors(warehouse, feed, cursors),
                 lambda: feed.remember(warehouse, inspected),
             )
-        report, _ = run_together(spark, lambda: _totals(outcomes), lambda: log.finish(outcomes))
+        report, *_ = run_together(
+            spark,
+            lambda: _totals(outcomes),
+            lambda: log.finish(outcomes),
+            lambda: _note_as_loaded(warehouse, feed, inspected),
+        )
     return report
 
 
@@ -147,7 +163,7 @@ def inspect(feed: Feed, documents: DataFrame) -> DataFrame:
 def unseen_events(warehouse: Warehouse, feed: Feed, inspected: DataFrame) -> DataFrame:
     """The events that a load would store: per key not yet held, the first to have arrived."""
     events = feed.events(inspected)
-    return feed.finish(warehouse.unseen(feed.target, events, first_by=feed.arrival_order))
+    return feed.finish(warehouse.unseen(feed.target, events, feed.arrival_order, origin=inspected))
 
 
 def _store_events(
@@ -155,12 +171,12 @@ def _store_events(
 ) -> DataFrame:
     """Append the unseen events and return the outcome of each request."""
     events = unseen_events(warehouse, feed, inspected).withColumn("ingested_at", F.lit(run_time))
-    events = events.select(*feed.target.columns, feed.request().alias("request"))
+    events = events.select(*feed.target.columns, F.col(feed.input_id).alias("input_id"))
     # Fixed before the append, after which they would no longer be unseen.
     events = materialize(events, f"{work}/events")
     outcomes, _ = run_together(
         warehouse.spark,
-        lambda: materialize(_outcomes(feed, inspected, events), f"{work}/outcomes"),
+        lambda: materialize(_outcomes(warehouse, feed, inspected, events), f"{work}/outcomes"),
         lambda: warehouse.append(feed.target, events),
     )
     return outcomes
@@ -188,18 +204,33 @@ def _move_cursors(warehouse: Warehouse, feed: Feed, cursors: DataFrame | None) -
         warehouse.replace(LOAD_CURSORS.of(feed.source), cursors)
 
 
-def _outcomes(feed: Feed, inspected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per request its counts, and an ``error_message`` if a part of it had no good document."""
-    documents = inspected.withColumn("request", feed.request())
-    parts = documents.groupBy(*REQUEST_KEY, *feed.needed_parts).agg(
+def _note_as_loaded(warehouse: Warehouse, feed: Feed, inspected: DataFrame) -> None:
+    notes = inspected.select(F.lit(feed.name), *feed.landed.key).toDF(*LOADED_DOCUMENTS.columns)
+    warehouse.append(LOADED_DOCUMENTS.of(feed.name), notes)
+
+
+def _outcomes(
+    warehouse: Warehouse, feed: Feed, inspected: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Per request its counts and, if it failed, the ``reason`` of its first bad document."""
+    order = [name for name in (*feed.landed.key, "member") if name in inspected.columns]
+    fault = F.struct(*order, "reject_reason", "error_code", "error_detail")
+    requests = inspected.groupBy("listener_id", F.col(feed.input_id).alias("input_id")).agg(
         F.sum(F.array_size("items")).alias("extracted"),
         F.count("reject_reason").alias("rejected_documents"),
-        F.coalesce(F.min("reject_reason"), F.lit("no_history_files")).alias("reason"),
+        F.min(F.when(F.col("reject_reason").isNotNull(), fault)).alias("cause"),
     )
-    requests = parts.groupBy(*REQUEST_KEY).agg(
-        F.sum("extracted").alias("extracted"),
-        F.sum("rejected_documents").alias("rejected_documents"),
-        F.min(F.when(F.col("extracted").isNull(), F.col("reason"))).alias("error_message"),
+    failed, shortfall = F.expr("cause IS NOT NULL OR extracted IS NULL"), "no_history"
+    if feed.completeness:
+        runs = feed.completeness(warehouse, inspected).withColumnRenamed(feed.input_id, "input_id")
+        requests = requests.join(runs.select(*REQUEST_KEY, "complete"), REQUEST_KEY)
+        failed, shortfall = ~F.col("complete"), "incomplete"
+    requests = requests.withColumns(
+        {
+            "reason": F.when(failed, F.coalesce("cause.reject_reason", F.lit(shortfall))),
+            "error_code": F.when(failed, F.col("cause.error_code")),
+            "error_detail": F.when(failed, F.col("cause.error_detail")),
+        }
     )
     inserted = stored.groupBy(*REQUEST_KEY).agg(F.count("*").alias("inserted"))
     return requests.join(inserted, REQUEST_KEY, "left").fillna(0, ["extracted", "inserted"])
@@ -208,7 +239,7 @@ def _outcomes(feed: Feed, inspected: DataFrame, stored: DataFrame) -> DataFrame:
 def _totals(outcomes: DataFrame) -> LoadReport:
     totals = outcomes.agg(
         F.count("*"),
-        F.count("error_message"),
+        F.count("reason"),
         F.zeroifnull(F.sum("rejected_documents")),
         F.zeroifnull(F.sum("extracted")),
         F.zeroifnull(F.sum("inserted")),

@@ -1,10 +1,13 @@
 """Reconciling plays, scrobbles and export records into listens, keeping their provenance."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.execution import run_together
 from listenlake.operators.listens import link_to_listens, stage_events, summarize_listens
-from listenlake.operators.plays import flatten_plays
-from listenlake.storage import layout
+from listenlake.operators.plays import accepted_plays
+from listenlake.storage.increments import Increment
+from listenlake.storage.scratch import workspace
 from listenlake.storage.warehouse import Warehouse
 from listenlake.tables import (
     CANONICAL_LISTENS,
@@ -15,29 +18,45 @@ from listenlake.tables import (
     STAGED_LISTENS,
 )
 
+_SOURCES = (RAW_PLAYS, RAW_SCROBBLES, RAW_EXPORT)
+
 
 def stage_listens(warehouse: Warehouse) -> int:
     """Append the events of all sources that the staging table lacks; returns their number."""
-    sources = [
-        warehouse.read(RAW_PLAYS).where(F.col("track.name").isNotNull()),
-        warehouse.read(RAW_SCROBBLES),
-        warehouse.read(RAW_EXPORT),
-    ]
-    behind = layout.dates_behind(sources, [warehouse.read(STAGED_LISTENS)])
-    raw_plays, scrobbles, export = (layout.on_dates(rows, behind) for rows in sources)
-    events = stage_events(flatten_plays(raw_plays), scrobbles, export)
-    return warehouse.append(STAGED_LISTENS, warehouse.unseen(STAGED_LISTENS, events, dates=behind))
+    increments = [Increment(warehouse, source, STAGED_LISTENS) for source in _SOURCES]
+    if not any(increments):
+        return 0
+    staged = warehouse.append_unseen(STAGED_LISTENS, _events(*(new.read() for new in increments)))
+    run_together(warehouse.spark, *(increment.commit for increment in increments))
+    return staged
 
 
 def build_canonical_listens(warehouse: Warehouse) -> None:
     """Write the table of real listens and the link from every source event to its listen.
 
-    Both are replaced rather than extended, because a late event can move or merge listens.
+    Both are replaced rather than extended, because a late event can move or merge listens. If no
+    source has grown, nothing is written.
     """
-    events = stage_events(
-        flatten_plays(warehouse.read(RAW_PLAYS)),
-        warehouse.read(RAW_SCROBBLES),
-        warehouse.read(RAW_EXPORT),
-    )
-    warehouse.replace(LISTEN_LINKS, link_to_listens(events))
+    increments = [Increment(warehouse, source, CANONICAL_LISTENS) for source in _SOURCES]
+    if not any(increments):
+        return
+    with workspace(warehouse.spark) as work:
+        events = _events(*map(warehouse.read, _SOURCES))
+        warehouse.replace(LISTEN_LINKS, link_to_listens(events, f"{work}/events"))
     warehouse.replace(CANONICAL_LISTENS, summarize_listens(warehouse.read(LISTEN_LINKS)))
+    run_together(warehouse.spark, *(increment.commit for increment in increments))
+
+
+def listen_changes(earlier_links: DataFrame, links: DataFrame) -> DataFrame:
+    """Per listen: its ``new_events``, and of how many ``earlier_listens`` it holds the events."""
+    event = list(LISTEN_LINKS.key)
+    earlier = earlier_links.select(*event, F.col("listened_at").alias("earlier_start"))
+    compared = links.join(earlier, event, "left").groupBy(*CANONICAL_LISTENS.key)
+    return compared.agg(
+        F.count_if(F.col("earlier_start").isNull()).alias("new_events"),
+        F.count_distinct("earlier_start").alias("earlier_listens"),
+    )
+
+
+def _events(raw_plays: DataFrame, scrobbles: DataFrame, export: DataFrame) -> DataFrame:
+    return stage_events(accepted_plays(raw_plays), scrobbles, export)

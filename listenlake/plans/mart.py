@@ -12,6 +12,7 @@ from listenlake.operators.periods import invalid_zones
 from listenlake.operators.plays import flatten_plays, with_reject_reason
 from listenlake.plans.quarantine import require_valid
 from listenlake.storage import layout
+from listenlake.storage.increments import Increment
 from listenlake.storage.warehouse import Warehouse
 from listenlake.tables import INVALID_ZONES, LISTENERS, PLAYS, RAW_PLAYS, REJECTED_PLAYS
 
@@ -36,7 +37,8 @@ def refresh_mart(
 ) -> MartReport:
     """Append the raw plays that the mart lacks, however old, and set aside the unusable ones.
 
-    Only dates on which the raw table has grown are read in full.
+    Only raw files that are new since the last refresh are read, and of the mart only the keys of
+    their dates.
 
     Args:
         run_time: Stamped on the new rows; now by default.
@@ -44,9 +46,11 @@ def refresh_mart(
         strict: Fail before any write if a new play is unusable.
     """
     run_time = run_time or datetime.now(UTC)
-    raw = warehouse.read(RAW_PLAYS)
-    behind = layout.dates_behind([raw], [warehouse.read(PLAYS), warehouse.read(REJECTED_PLAYS)])
-    raw = layout.on_dates(raw, behind)
+    increment = Increment(warehouse, RAW_PLAYS, PLAYS)
+    if not increment:
+        return MartReport(0, 0, report_invalid_zones(warehouse))
+    raw = increment.read()
+    behind = layout.dates_of(raw, RAW_PLAYS.time_column)
     if ingested_before:
         raw = raw.where(F.col("ingested_at") < ingested_before)
 
@@ -64,6 +68,8 @@ def refresh_mart(
             lambda: report_invalid_zones(warehouse),
         )
     )
+    if not ingested_before:
+        increment.commit()
     logger.info("Refreshed the mart: %s", report)
     return report
 

@@ -5,11 +5,13 @@ returns what the job wrote. The folder itself is never changed.
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake import tables
+from listenlake.execution import run_together
 from listenlake.operators.cursors import cursor_advances
 from listenlake.operators.genres import genre_play_counts, tag_sets
 from listenlake.operators.joins import replace_keys
@@ -24,9 +26,9 @@ from listenlake.plans import (
     ingest,
     listens,
     mart,
+    refresh,
     rollups,
 )
-from listenlake.plans.refresh import refresh
 from listenlake.reports import views
 from listenlake.reports.sketches import rolling_uniques
 from listenlake.sources.landing import read_landed
@@ -115,6 +117,22 @@ def audit_export_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_export_imports(Warehouse.on_top_of(spark, data_dir), data_dir)
 
 
+def audit_export_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome that an import would have for each history member of each ZIP archive."""
+    return audit.audit_export_archives(Warehouse.on_top_of(spark, data_dir), data_dir)
+
+
+def log_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all three sources; returns the logged end of each poll, paged fetch and upload."""
+    warehouse = Warehouse.on_top_of(spark, data_dir)
+    loads = (ingest.ingest_plays, ingest.ingest_scrobbles, ingest.import_exports)
+    run_together(spark, *(partial(load, warehouse, data_dir, RUN_TIME) for load in loads))
+    ends = warehouse.read_appended(tables.RUN_EVENTS).where("status != 'running'")
+    return ends.select(
+        "listener_id", "job_name", "input_id", "status", "reason", "error_code", "error_detail"
+    )
+
+
 def flatten_play_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed plays not yet stored, as mart columns or with the reason for quarantining them."""
     warehouse = Warehouse.on_top_of(spark, data_dir)
@@ -173,7 +191,7 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.on_top_of(spark, data_dir)
     # The present instant, unlike a fixed one, cannot be the load time of a stored row.
     run_time = datetime.now(UTC)
-    refresh(warehouse, data_dir, run_time)
+    refresh.refresh(warehouse, data_dir, run_time)
     plays = warehouse.read(tables.PLAYS).withColumn("is_new", F.col("raw_ingested_at") == run_time)
     counts = genre_play_counts(plays, warehouse.read(tables.ARTIST_GENRES), ["is_new"])
     return counts.groupBy("genre").agg(
@@ -182,6 +200,17 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from all sources; returns every listen, with what the load has changed in it."""
+    warehouse = Warehouse.on_top_of(spark, data_dir)
+    listens.build_canonical_listens(warehouse)
+    earlier_links = warehouse.read(tables.LISTEN_LINKS)
+    refresh.refresh_all_sources(warehouse, data_dir, RUN_TIME)
+    changes = listens.listen_changes(earlier_links, warehouse.read(tables.LISTEN_LINKS))
+    key = list(tables.CANONICAL_LISTENS.key)
+    return warehouse.read(tables.CANONICAL_LISTENS).join(changes, key)
+
+
 def analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five SQL views and read the leaderboards through them."""
     views.publish_views(Warehouse.on_top_of(spark, data_dir))
@@ -192,14 +221,14 @@ def listener_dashboards(
     spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Write every listener's dashboard; returns one overview row per listener."""
-    panels = dashboards.write_dashboards(
-        read_plays(spark, data_dir),
-        read_table(spark, data_dir, tables.LISTENERS),
-        read_table(spark, data_dir, tables.ARTIST_GENRES),
-        period,
-        scratch_folder(spark, "dashboards"),
-    )
-    return dashboards.overview(panels)
+    return dashboards.overview(_write_panels(spark, data_dir, None, period))
+
+
+def default_period_dashboards(
+    spark: SparkSession, data_dir: str, zone: str | None = None, period: Period | None = None
+) -> DataFrame:
+    """The figures of every listener's dashboard, by default for all their plays in their zone."""
+    return dashboards.panel_entries(_write_panels(spark, data_dir, zone, period))
 
 
 def staged_listens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,6 +259,18 @@ def approx_rolling_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_uniques(warehouse.read(tables.DAILY_SUMMARIES))
 
 
+def _write_panels(
+    spark: SparkSession, data_dir: str, zone: str | None, period: Period | None
+) -> dict[str, DataFrame]:
+    return dashboards.write_dashboards(
+        read_plays(spark, data_dir),
+        read_table(spark, data_dir, tables.LISTENERS) if zone is None else zone,
+        read_table(spark, data_dir, tables.ARTIST_GENRES),
+        period,
+        scratch_folder(spark, "dashboards"),
+    )
+
+
 def _trial_load(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = Warehouse.on_top_of(spark, data_dir)
     ingest.load_landed(warehouse, data_dir, feed, run_time=RUN_TIME)

@@ -1,10 +1,13 @@
-"""The whole refresh in one call: load plays, extend the mart, tag new artists."""
+"""Whole refreshes in one call: of the plays and their tags, or of the listens of all sources."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from listenlake.execution import run_together
+from listenlake.plans import feeds
 from listenlake.plans.enrich import EnrichmentReport, enrich_artists
-from listenlake.plans.ingest import LoadReport, ingest_plays
+from listenlake.plans.ingest import LoadReport, ingest_plays, load_landed
+from listenlake.plans.listens import build_canonical_listens, stage_listens
 from listenlake.plans.mart import MartReport, refresh_mart
 from listenlake.storage.warehouse import Warehouse
 
@@ -21,10 +24,38 @@ class RefreshReport:
 def refresh(
     warehouse: Warehouse, landing: str, run_time: datetime | None = None, *, strict: bool = False
 ) -> RefreshReport:
-    """Bring a warehouse up to date with a landing folder. A repeat only adds to the run log."""
+    """Bring a warehouse up to date with a landing folder. A repeat changes nothing."""
     run_time = run_time or datetime.now(UTC)
     return RefreshReport(
         ingest_plays(warehouse, landing, run_time=run_time, strict=strict),
         refresh_mart(warehouse, run_time, strict=strict),
         enrich_artists(warehouse, landing, run_time, strict=strict),
     )
+
+
+def refresh_all_sources(
+    warehouse: Warehouse, landing: str, run_time: datetime | None = None
+) -> dict[str, LoadReport]:
+    """Load all that has landed, and bring the mart and the reconciled listens up to date.
+
+    The sources have tables of their own, so they load side by side. Of exports, loose files go
+    before archives. Returns the report of each load; a repeat changes nothing.
+    """
+    run_time = run_time or datetime.now(UTC)
+
+    def load_in_turn(*chosen: feeds.Feed) -> dict[str, LoadReport]:
+        return {feed.name: load_landed(warehouse, landing, feed, run_time) for feed in chosen}
+
+    plays, scrobbles, exports = run_together(
+        warehouse.spark,
+        lambda: load_in_turn(feeds.PLAY_FEED),
+        lambda: load_in_turn(feeds.SCROBBLE_FEED),
+        lambda: load_in_turn(feeds.EXPORT_FILE_FEED, feeds.EXPORT_ARCHIVE_FEED),
+    )
+    run_together(
+        warehouse.spark,
+        lambda: refresh_mart(warehouse, run_time),
+        lambda: stage_listens(warehouse),
+        lambda: build_canonical_listens(warehouse),
+    )
+    return plays | scrobbles | exports

@@ -14,7 +14,7 @@ from listenlake.tables import RUN_EVENTS
 logger = logging.getLogger(__name__)
 
 # What identifies a run within one load: a listener's poll, paged fetch or upload.
-REQUEST_KEY = ["listener_id", "request"]
+REQUEST_KEY = ["listener_id", "input_id"]
 
 
 class RunLog:
@@ -40,13 +40,15 @@ class RunLog:
             raise
 
     def finish(self, outcomes: DataFrame) -> None:
-        """Log each request's ``error_message`` or, without one, ``extracted`` and ``inserted``."""
-        succeeded = F.col("error_message").isNull()
+        """Log each request's ``reason`` with its details or, without one, its counts."""
+        succeeded = F.col("reason").isNull()
+        message = F.concat_ws(": ", "reason", "error_code", "error_detail")
         self._write(
             outcomes,
             status=F.when(succeeded, "succeeded").otherwise("failed"),
             extracted_count=F.when(succeeded, F.col("extracted").try_cast("int")),
             inserted_count=F.when(succeeded, F.col("inserted").try_cast("int")),
+            error_message=F.when(~succeeded, message),
         )
 
     def _record_failure(self, error: Exception) -> None:

@@ -8,7 +8,6 @@ a listener's zone rewrites nothing.
 
 from collections.abc import Collection
 from datetime import date
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -60,19 +59,6 @@ def between_dates(rows: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def dates_behind(sources: list[DataFrame], copies: list[DataFrame]) -> list[Day]:
-    """The UTC dates on which the sources hold more rows than the tables derived from them.
-
-    Where every source row yields exactly one derived row and none is ever removed, these are the
-    only dates that an incremental job has to read.
-    """
-    signed = [rows.select(EVENT_DATE, F.lit(1).alias("sign")) for rows in sources]
-    signed += [rows.select(EVENT_DATE, F.lit(-1).alias("sign")) for rows in copies]
-    entries = reduce(DataFrame.unionByName, signed)
-    balances = entries.groupBy(EVENT_DATE).agg(F.sum("sign").alias("missing"))
-    return collect_dates(balances.where("missing > 0"))
-
-
 def _is_among(column: str, dates: np.ndarray) -> str:
     literals = ", ".join(f"DATE '{day}'" for day in np.unique(dates))
     return f"{column} IN ({literals})" if literals else "false"

@@ -1,5 +1,7 @@
 """Tables that are replaced as a whole, without readers ever seeing a half-written one."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.storage import files
@@ -7,13 +9,17 @@ from listenlake.storage import files
 _PREFIX = "version-"
 
 
+def finished_versions(spark: SparkSession, folder: str) -> Iterator[int]:
+    """The numbers of the finished versions in a folder, newest first."""
+    for number in files.numbered_folders(spark, folder, _PREFIX):
+        if files.is_committed(spark, f"{folder}/{_PREFIX}{number}"):
+            yield number
+
+
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest finished version in a folder, if there is one."""
-    for number in files.numbered_folders(spark, folder, _PREFIX):
-        version = f"{folder}/{_PREFIX}{number}"
-        if files.is_committed(spark, version):
-            return version
-    return None
+    number = next(finished_versions(spark, folder), None)
+    return None if number is None else f"{folder}/{_PREFIX}{number}"
 
 
 def write_version(rows: DataFrame, folder: str) -> None:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.operators.joins import join_dimension
 from listenlake.operators.ranking import first_per_key
 from listenlake.storage import files, layout, snapshots
 from listenlake.storage.scratch import scratch_folder
@@ -16,6 +17,9 @@ from listenlake.tables import RUN_EVENTS, Table
 
 _BASE_NOTE = "base.txt"
 
+# By session and name: the watched folder, and what to call after a write into it.
+_WATCHERS: dict[tuple[SparkSession, str], tuple[str, Callable[[Table], None]]] = {}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table from a warehouse, or from a plain folder of ``<name>.parquet`` tables."""
@@ -52,7 +56,7 @@ class Warehouse:
         self.folder = folder.rstrip("/")
         note = f"{self.folder}/{_BASE_NOTE}"
         self._base = files.read_text(spark, note) if files.exists(spark, note) else None
-        self._watchers: dict[str, Callable[[Table], None]] = {}
+        self._location = files.qualified(spark, self.folder)
 
     @classmethod
     def on_top_of(cls, spark: SparkSession, base: str, folder: str | None = None) -> "Warehouse":
@@ -112,13 +116,15 @@ class Warehouse:
         rows: DataFrame,
         first_by: Sequence[Column | str] = (),
         dates: Collection[layout.Day] | None = None,
+        origin: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows whose key the table lacks, reading only the dates or folders they fall in.
+        """The rows whose key the table lacks, comparing only where they could be stored.
 
         Keys must be unique among ``rows``, unless ``first_by`` says which row of a key wins.
-        A caller that knows the rows' UTC ``dates`` saves a pass over them by saying so.
+        A caller saves a pass over the rows by giving their UTC ``dates``, or an ``origin`` that
+        has all their listeners.
         """
-        stored = self._stored_near(table, rows, dates).select(*table.key)
+        stored = self._stored_near(table, rows, dates, origin).select(*table.key)
         if first_by:
             rows = first_per_key(rows, table.key, first_by)
         return rows.join(stored, list(table.key), "left_anti")
@@ -150,12 +156,16 @@ class Warehouse:
         self._announce(table)
 
     def watch(self, name: str, on_write: Callable[[Table], None]) -> None:
-        """Call a function after each write through this object, replacing one of the same name."""
-        self._watchers[name] = on_write
+        """Call a function after each write of this session into the folder, through any object.
+
+        It replaces the session's watcher of the same name.
+        """
+        _WATCHERS[self.spark, name] = self._location, on_write
 
     def _announce(self, table: Table) -> None:
-        for on_write in self._watchers.values():
-            on_write(table)
+        for (session, _), (location, on_write) in list(_WATCHERS.items()):
+            if session is self.spark and location == self._location:
+                on_write(table)
 
     def _write_path(self, table: Table) -> str:
         if table.has_parts:
@@ -183,24 +193,26 @@ class Warehouse:
         return rows
 
     def _stored_near(
-        self, table: Table, rows: DataFrame, dates: Collection[layout.Day] | None
+        self,
+        table: Table,
+        rows: DataFrame,
+        dates: Collection[layout.Day] | None,
+        origin: DataFrame | None,
     ) -> DataFrame:
         """The part of a table that can hold keys of the rows.
 
         An event's key determines its time, so only the rows' own dates are searched. That is not
-        taken on trust for hashed keys in the base, which other software wrote.
+        taken on trust for hashed keys in the base, which other software wrote; there the rows'
+        listeners are. Other tables are searched whole, as a key may turn up in another folder.
         """
-        timed_key = table.time_column in table.key
-        if not timed_key and not files.exists(self.spark, self.path(table)):
-            return self._read_base(table)
         base, appended = self._read_base(table), self.read_appended(table)
-        if table.time_column:
-            if dates is None:
-                dates = layout.dates_of(rows, table.time_column)
+        timed_key = table.time_column in table.key
+        if table.time_column and (timed_key or files.exists(self.spark, self.path(table))):
+            dates = layout.dates_of(rows, table.time_column) if dates is None else dates
             appended = layout.on_dates(appended, dates)
-            base = layout.on_dates(base, dates) if timed_key else base
-        for name in table.folders:
-            # Folders are dates or reasons, so there are few of them.
-            touched = [value for (value,) in rows.select(name).distinct().collect()]
-            appended = appended.where(F.col(name).isin(touched))
+        if timed_key:
+            base = layout.on_dates(base, dates)
+        elif table.time_column and "listener_id" in table.key:
+            listeners = (rows if origin is None else origin).select("listener_id").distinct()
+            base = join_dimension(base, listeners, "listener_id", "left_semi")
         return base.unionByName(appended)

@@ -218,10 +218,21 @@ RUN_EVENTS = Table(
         "extracted_count": "int",
         "inserted_count": "int",
         "error_message": "string",
+        # The page, batch or upload, and the parts of the message. Null in adopted rows.
+        "input_id": "bigint",
+        "reason": "string",
+        "error_code": "string",
+        "error_detail": "string",
     },
     time_column="logged_at",
     source_column="job_name",
 )
+LOADED_DOCUMENTS = Table(
+    "loaded_documents", {"feed": "string", "document_id": "bigint"}, source_column="feed"
+)
+CONSUMED_FILES = Table(
+    "consumed_files", {"consumer": "string", "path": "string"}, source_column="consumer"
+)
 RESPONSE_ARCHIVE = Table(
     "response_archive",
     {"source": "string", **SCROBBLE_PAGES.fields, "fetch_date": "date"},
@@ -383,6 +394,7 @@ STORED_TABLES = (
     ARTIST_GENRES,
     LOAD_CURSORS,
     RUN_EVENTS,
+    LOADED_DOCUMENTS,
     RESPONSE_ARCHIVE,
     PAGE_RECEIPTS,
     REJECTED_DOCUMENTS,

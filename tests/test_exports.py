@@ -14,9 +14,20 @@ from listenlake import tables
 from listenlake.plans import audit, feeds, ingest, queries
 from listenlake.plans.quarantine import RejectedInputError
 from listenlake.reports.ledger import run_ledger
+from listenlake.sources import exports
+from listenlake.sources.landing import read_export_upload
 from listenlake.sources.queries import read_export_archives
 from listenlake.specification import specification
-from tests.builders import deliver, export_file, export_record, frame, rows, write_tables, zipped
+from tests.builders import (
+    FETCHED,
+    deliver,
+    export_file,
+    export_record,
+    frame,
+    rows,
+    write_tables,
+    zipped,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -46,7 +57,7 @@ def test_both_layouts_give_stable_keys(warehouse, tmp_path):
 
 
 def test_a_folder_is_searched_for_history_files_and_archives(warehouse, tmp_path):
-    folder = tmp_path / "export"
+    folder = tmp_path / "export [2024]"
     (folder / "old").mkdir(parents=True)
     (folder / "old/EndSong_2.json").write_text(json.dumps(history("Both", "Nested")))
     # Being the older file must not put it ahead of one whose path sorts first.
@@ -69,7 +80,7 @@ def test_a_missing_or_empty_export_is_an_error(warehouse, tmp_path):
             ingest.import_export(warehouse, str(path), listener_id=7)
 
 
-def test_uploads_without_anything_usable_fail_and_the_others_load(spark, warehouse):
+def test_uploads_with_a_bad_file_or_no_history_fail_but_good_files_load(spark, warehouse):
     uploads = [
         export_file(1, "a/endsong_0.json", history("Loose"), upload_id=1),
         export_file(2, "a/endsong_1.json", [export_record("2024-01-01 17:00")], upload_id=1),
@@ -80,15 +91,15 @@ def test_uploads_without_anything_usable_fail_and_the_others_load(spark, warehou
     ingest.load(warehouse, feeds.EXPORT_FEED, frame(spark, tables.EXPORT_FILES, uploads))
     ledger = run_ledger(warehouse.read(tables.RUN_EVENTS))
     assert rows(ledger, "status", "inserted_count", "error_message") == [
-        ("failed", None, "no_history_files"),
-        ("failed", None, "no_history_files"),
-        ("failed", None, "unreadable_archive"),
-        ("succeeded", 1, None),
+        ("failed", None, "bad_archive"),
+        ("failed", None, "bad_time: 2024-01-01 17:00"),
+        ("failed", None, "no_history"),
     ]
+    assert rows(warehouse.read(tables.RAW_EXPORT), "track_name") == [("Loose",)]
     assert rows(warehouse.read(tables.REJECTED_DOCUMENTS), "document_id", "reject_reason") == [
         (2, "bad_time"),
-        (4, "unreadable_archive"),
-        (5, "no_history_files"),
+        (4, "bad_archive"),
+        (5, "no_history"),
     ]
 
 
@@ -105,12 +116,66 @@ def test_a_bad_member_does_not_spoil_its_archive(spark, tmp_path):
     found = read_export_archives(spark, landing)
     assert rows(found, "member", "reject_reason", "extracted_count", "skipped_count") == [
         ("endsong_0.json", None, 1, 1),
-        ("endsong_1.json", "not_utf8", None, None),
+        ("endsong_1.json", "bad_encoding", None, None),
         ("endsong_2.json", "not_array", None, None),
         ("endsong_3.json", "unreadable_member", None, None),
     ]
 
 
+def test_a_member_cut_into_runs_is_judged_as_a_whole(spark):
+    names = [f'{number} \\", }}, {{ ]' for number in range(40)]
+    members = {
+        "endsong_0.json": [record | {"nested": [{}, {}]} for record in history(*names)],
+        "endsong_1.json": [*history(*names), export_record("noon")],
+        "endsong_2.json": json.dumps([export_record("noon"), *history(*names)])[:-1] + ",]",
+    }
+    uploads = frame(spark, tables.EXPORT_FILES, [export_file(1, "a.zip", zipped(members))])
+    inspected = exports.inspect_archives(uploads, run_bytes=500).cache()
+    assert inspected.count() > 10
+    assert rows(exports.member_verdicts(inspected), "member", "reject_reason") == [
+        ("endsong_0.json", None),
+        ("endsong_1.json", "bad_time"),
+        ("endsong_2.json", "malformed"),
+    ]
+    records = rows(exports.as_raw_export(inspected), "run", "position", "track_name")
+    assert [name for *_, name in records] == names
+
+
+def test_an_export_beyond_the_size_of_one_variant_is_read_loose_and_zipped(spark, tmp_path):
+    podcasts = [{"episode_name": "x" * 100_000}] * 1400
+    (tmp_path / "endsong_0.json").write_text(json.dumps([*podcasts, *history("Last")]))
+    with zipfile.ZipFile(tmp_path / "all.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.write(tmp_path / "endsong_0.json", "endsong_0.json")
+    inspected = exports.inspect_uploads(read_export_upload(spark, str(tmp_path), 1, FETCHED))
+    verdicts = exports.member_verdicts(inspected)
+    assert rows(verdicts, "extracted_count", "skipped_count") == [(1, 1400)] * 2
+
+
+def test_an_audit_of_archives_counts_each_record_where_it_wins(spark, tmp_path):
+    members = {"endsong_2.json": history("A", "B"), "endsong_10.json": [*history("B", "B"), 3]}
+    uploads = [
+        export_file(1, "a.zip", zipped(members | {"endsong_3.json": "null"})),
+        export_file(2, "b.zip", zipped({"endsong_0.json": history("A")})),
+        export_file(3, "c.zip", zipped({})),
+        export_file(4, "d.zip", None),
+    ]
+    audited = queries.audit_export_archives(spark, write_tables(tmp_path, export_files=uploads * 2))
+    assert rows(audited.drop("listener_id", "upload_id")) == [
+        (1, "endsong_10.json", "loaded", 2, 1, 1),
+        (1, "endsong_2.json", "loaded", 2, 0, 1),
+        (1, "endsong_3.json", "not_array", None, None, None),
+        (2, "endsong_0.json", "loaded", 1, 0, 0),
+        (3, None, "no_history", None, None, None),
+        (4, None, "bad_archive", None, None, None),
+    ]
+
+
+def test_an_audit_of_files_leaves_out_rows_with_an_archive(warehouse, tmp_path):
+    uploads = [export_file(1, "a.json", []), export_file(2, "b.json", []) | {"zip_bytes": b"PK"}]
+    landing = deliver(tmp_path, tables.EXPORT_FILES, uploads)
+    assert rows(audit.audit_export_imports(warehouse, landing), "file_id") == [(1,)]
+
+
 def test_a_strict_audit_fails_before_any_write(warehouse, tmp_path):
     landing = deliver(tmp_path, tables.EXPORT_FILES, [export_file(1, "endsong_0.json", "{}")])
     with pytest.raises(RejectedInputError, match="not_array"):

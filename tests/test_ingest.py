@@ -1,6 +1,8 @@
 """Loading play and scrobble pages: what is stored, logged and set aside, also after failures."""
 
 import json
+import os
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,15 +10,17 @@ import pytest
 
 from listenlake import tables
 from listenlake.execution import run_together
-from listenlake.plans import archive, audit, feeds, ingest
+from listenlake.plans import archive, audit, feeds, ingest, queries
 from listenlake.plans.ingest import LoadReport
 from listenlake.plans.listens import stage_listens
 from listenlake.plans.mart import refresh_mart
 from listenlake.plans.quarantine import RejectedInputError
+from listenlake.plans.refresh import refresh
 from listenlake.reports.ledger import run_ledger
 from listenlake.service import SERVICE_SETTING
 from listenlake.storage.warehouse import Warehouse
 from tests.builders import (
+    artist_info,
     at,
     deliver,
     export_file,
@@ -66,7 +70,7 @@ def runs(warehouse) -> list[tuple]:
 def test_a_load_stores_archives_quarantines_and_logs_and_a_repeat_only_logs(warehouse):
     assert load_plays(warehouse, PLAY_PAGES + PLAY_PAGES) == LoadReport(3, 1, 1, 4, 2)
     assert runs(warehouse) == [
-        ("failed", None, None, "bad_time"),
+        ("failed", None, None, "bad_time: 2024-03-01 00:00"),
         ("succeeded", 2, 1, None),
         ("succeeded", 2, 1, None),
     ]
@@ -182,7 +186,7 @@ def test_a_cursor_waits_for_the_pages_that_later_loads_bring(warehouse):
 
 
 def test_a_fetch_fails_with_any_page_that_was_not_fetched_again_but_keeps_the_others(warehouse):
-    failure = {"error": 8}
+    failure = {"error": 8, "message": "Try again"}
     pages = [
         scrobble_page(1, scrobble_body([scrobble_item(300)], total_pages=2)),
         scrobble_page(2, failure, page=2),
@@ -190,7 +194,8 @@ def test_a_fetch_fails_with_any_page_that_was_not_fetched_again_but_keeps_the_ot
         scrobble_page(4, scrobble_body([scrobble_item(60)]), batch_id=2),
     ]
     assert load_scrobbles(warehouse, pages) == LoadReport(2, 1, 2, 2, 2)
-    assert runs(warehouse) == [("failed", None, None, "api_error"), ("succeeded", 1, 1, None)]
+    message = "api_error: 8: Try again"
+    assert runs(warehouse) == [("failed", None, None, message), ("succeeded", 1, 1, None)]
     assert rows(warehouse.read(tables.LOAD_CURSORS), "played_at") == [(at("1970-01-01 00:01"),)]
 
 
@@ -241,11 +246,13 @@ def test_times_at_the_ends_of_the_calendar_are_loaded_once(warehouse):
     assert refresh_mart(warehouse).inserted == 2
 
 
-def test_a_load_leaves_nothing_in_scratch_space(spark, tmp_path):
+def test_a_refresh_leaves_nothing_in_scratch_space(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", f"{tmp_path}/scratch")
-    load_plays(Warehouse(session, f"{tmp_path}/warehouse"), PLAY_PAGES)
+    lookups = [lookup(1, "ana", artist_info("Ana", "pop"))]
+    landing = write_tables(tmp_path / "in", play_pages=PLAY_PAGES, artist_lookups=lookups)
+    refresh(Warehouse(session, f"{tmp_path}/warehouse"), landing)
     assert not list(Path(f"{tmp_path}/scratch/listenlake").iterdir())
 
 
@@ -260,6 +267,8 @@ def test_fields_named_after_the_service_are_found(spark, tmp_path):
     stage_listens(warehouse)
     assert rows(warehouse.read(tables.RAW_PLAYS), "track.url") == [(links["tunes"],)]
     assert rows(warehouse.read(tables.STAGED_LISTENS), "track_id") == [("t1",), ("t2",)]
+    without_setting = Warehouse(spark, str(tmp_path))
+    assert load_exports(without_setting, [export_file(2, "any.json", [record])]).inserted == 0
 
 
 def test_invalid_documents_of_every_kind_are_listed_once(spark, tmp_path):
@@ -283,3 +292,81 @@ def test_invalid_documents_of_every_kind_are_listed_once(spark, tmp_path):
         (7, "export_files", "", "malformed"),
         (9, "artist_lookups", "", "api_error"),
     ]
+
+
+def test_only_exactly_one_json_value_is_a_document_in_any_session(spark, tmp_path):
+    # All but the first, which only repeats a key, are broken on purpose.
+    endings = ["", "}]<html>", ',"x":1', "}]}", "}]", ',["x"]]', "]", " []"]
+    objects = list(enumerate('{"a": 1, "a": 2}' + ending for ending in endings))
+    arrays = enumerate('[{"a": 1, "a": 2}]' + ending for ending in endings)
+    landing = write_tables(
+        tmp_path,
+        play_pages=[play_page(*numbered) for numbered in objects],
+        scrobble_pages=[scrobble_page(*numbered) for numbered in objects],
+        export_files=[export_file(number, "any.json", body) for number, body in arrays],
+        artist_lookups=[lookup(number, "ana", body) for number, body in objects],
+    )
+    invalid = audit.invalid_documents(spark.newSession(), landing)
+    expected = [(number, "malformed") for number in range(1, len(endings))]
+    assert rows(invalid, "document_id", "reject_reason") == sorted(expected * 4)
+
+
+def test_a_second_pass_over_a_landing_folder_parses_only_new_documents(warehouse, tmp_path):
+    parsed = []
+
+    def inspect(pages):
+        parsed.append(rows(pages, "page_id"))
+        return feeds.PLAY_FEED.inspect(pages)
+
+    feed = replace(feeds.PLAY_FEED, inspect=inspect)
+    for pages in (PLAY_PAGES[1:], [], PLAY_PAGES):
+        ingest.load_landed(warehouse, deliver(tmp_path, tables.PLAY_PAGES, pages), feed)
+    assert parsed == [[(1,), (3,)], [(2,)]]
+
+
+def test_empty_and_touched_files_are_archived_once(warehouse, tmp_path):
+    inbox = tmp_path / "in [1]/play_pages/listener_id=7"
+    inbox.mkdir(parents=True)
+    (inbox / "no bytes.json").touch()
+    (inbox / "page.json").write_text("{}")
+    assert archive.archive_responses(warehouse, f"{tmp_path}/in [1]") == 2
+    os.utime(inbox / "page.json", (1_000_000_000, 1_000_000_000))
+    assert archive.archive_responses(warehouse, f"{tmp_path}/in [1]") == 0
+    stored = warehouse.read(tables.RESPONSE_ARCHIVE)
+    assert rows(stored, "listener_id", "body") == [(7, ""), (7, "{}")]
+
+
+def test_the_log_tells_why_each_run_failed(spark, tmp_path):
+    good, late = export_record("2024-01-01T00:00:00Z"), {"error": 29}
+    # These documents are broken on purpose.
+    data_dir = write_tables(
+        tmp_path,
+        play_pages=[
+            play_page(1, {"error": {"status": 429, "message": "Slow down"}}),
+            play_page(2, {"error": "plain"}),
+            play_page(3, [{"played_at": 17}, {"played_at": "x"}]),
+            play_page(4, [{"played_at": True}]),
+        ],
+        scrobble_pages=[
+            scrobble_page(1, scrobble_body([scrobble_item(60)], total_pages=5), batch_id=5),
+            scrobble_page(2, late, batch_id=6),
+            scrobble_page(3, scrobble_body([scrobble_item(1), scrobble_item("x")]), batch_id=7),
+            scrobble_page(4, late, batch_id=7),
+        ],
+        export_files=[
+            export_file(1, "a.json", [good, export_record("", endTime="noon")], upload_id=8),
+            export_file(2, "b.json", [good], upload_id=9),
+        ],
+    )
+    logged = queries.log_load_runs(spark, data_dir).drop("listener_id", "job_name")
+    assert rows(logged) == [
+        (1, "failed", "api_error", "429", "Slow down"),
+        (2, "failed", "api_error", None, None),
+        (3, "failed", "bad_time", None, "17"),
+        (4, "failed", "bad_time", None, None),
+        (5, "failed", "incomplete", None, None),
+        (6, "failed", "api_error", "29", "Unknown error"),
+        (7, "failed", "bad_time", None, "x"),
+        (8, "failed", "bad_time", None, "noon"),
+        (9, "succeeded", None, None, None),
+    ]
