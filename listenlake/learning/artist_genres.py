@@ -1,5 +1,7 @@
 """Proposing a genre for untagged artists from what else their listeners play."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,8 @@ from listenlake.operators.plays import artist_play_counts
 from listenlake.operators.ranking import top_k
 from listenlake.storage.scratch import materialize
 
-# A genre is part of a listener's taste from this share of the evidence on. So the broader an
-# account's listening is, the fewer genres it vouches for.
-MIN_TASTE_SHARE = 0.1
+# Votes are counted down to these fractions of a listener's main genre, until the winner is sure.
+_COUNTING_DEPTHS = (1 / 8, 1 / 256, 0.0)
 
 
 def is_held_out() -> Column:
@@ -40,12 +41,7 @@ def predict_artist_genres(plays: DataFrame, artist_genres: DataFrame, folder: st
     open_artists = artists.where("tagged IS NULL OR held_out").select("artist_id", "held_out")
 
     listens = join_dimension(heard, open_artists, "artist_id", "left_semi")
-    votes = (
-        join_dimension(listens, _tastes(heard, training, training_tags), "listener_id")
-        .groupBy("artist_id", "genre")
-        .agg(F.sum(F.col("share") * F.log1p("play_count")).cast("float").alias("votes"))
-    )
-    chosen = top_k(votes, [F.desc("votes"), "genre"], 1, ["artist_id"])
+    chosen = winning_genres(listens, materialize(_tastes(heard, training, training_tags)))
     commonest = training_tags.groupBy("genre").count().orderBy(F.desc("count"), "genre").first()
     genre = F.coalesce("genre", F.lit(commonest.genre if commonest else None)).alias("genre")
     proposals = materialize(
@@ -63,8 +59,40 @@ def predict_artist_genres(plays: DataFrame, artist_genres: DataFrame, folder: st
     return report(proposals, folder, held_out_artists=tested, held_out_accuracy=accuracy)
 
 
+def winning_genres(listens: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Per ``artist_id``, the ``genre`` with the most votes from all of its listeners' tastes.
+
+    A very broad account would pair each of its artists with each of its genres. So minor genres
+    are counted only for artists whose leader they could still overtake.
+    """
+    peaks = tastes.groupBy("listener_id").agg(F.max("share").alias("peak"))
+    tastes = join_dimension(tastes, peaks, "listener_id")
+    voters = join_dimension(listens, peaks, "listener_id").withColumn("say", F.log1p("play_count"))
+    decided = []
+    for depth in _COUNTING_DEPTHS:
+        counted = tastes.where(F.col("share") >= depth * F.col("peak")).drop("peak")
+        votes = (
+            join_dimension(voters, counted, "listener_id")
+            .groupBy("artist_id", "genre")
+            .agg(F.expr("float(sum(share * say)) AS votes"))
+        )
+        leaders = (
+            top_k(votes, [F.desc("votes"), "genre"], 2, ["artist_id"])
+            .groupBy("artist_id")
+            .agg(
+                F.min_by("genre", "position").alias("genre"),
+                F.expr("sum(if(position = 1, votes, -votes)) AS margin"),
+            )
+        )
+        uncounted = voters.groupBy("artist_id").agg(F.expr(f"sum(peak * say) * {depth}D AS slack"))
+        sure = leaders.join(uncounted, "artist_id").where("margin >= slack")
+        decided.append(materialize(sure.select("artist_id", "genre")))
+        voters = join_dimension(voters, decided[-1], "artist_id", "left_anti")
+    return reduce(DataFrame.union, decided)
+
+
 def _tastes(heard: DataFrame, training: DataFrame, training_tags: DataFrame) -> DataFrame:
-    """Each listener's main genres with their ``share``. Artists that everyone plays say little."""
+    """Each listener's genres with their ``share``. Artists that everyone plays say little."""
     evidence = join_dimension(heard, training, "artist_id").withColumn(
         "weight", F.log1p("play_count") / F.sqrt("audience")
     )
@@ -74,8 +102,5 @@ def _tastes(heard: DataFrame, training: DataFrame, training_tags: DataFrame) ->
         .groupBy("listener_id", "genre")
         .agg(F.sum("weight").alias("weight"))
     )
-    return (
-        join_dimension(per_genre, totals, "listener_id")
-        .selectExpr("listener_id", "genre", "weight / total AS share")
-        .where(F.col("share") >= MIN_TASTE_SHARE)
-    )
+    shares = join_dimension(per_genre, totals, "listener_id")
+    return shares.selectExpr("listener_id", "genre", "weight / total AS share")

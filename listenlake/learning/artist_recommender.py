@@ -1,12 +1,13 @@
 """Artist recommendations learned from everyone's play counts."""
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.execution import run_together
-from listenlake.learning.factors import dot, factorize
+from listenlake.learning.factors import BLOCKS, dot, factorize
 from listenlake.learning.outcome import Outcome, report
 from listenlake.operators.joins import join_dimension
 from listenlake.operators.plays import artist_play_counts
@@ -14,21 +15,21 @@ from listenlake.operators.ranking import top_k, with_rank
 from listenlake.operators.shelves import unheard_from_shelves
 from listenlake.storage.scratch import materialize
 
-# Non-negative factors can be read as tastes, which is what makes them usable as shelves.
+# Non-negative factors can be read as tastes.
 MODEL_SETTINGS = {"rank": 12, "maxIter": 8, "regParam": 0.1, "alpha": 2.0, "nonnegative": True}
 
-_TASTES_PER_LISTENER = 3
-_CANDIDATES_PER_PLACE = 2
+_DEEPENING = 6
 _PAIR = ["listener_id", "artist_id"]
 
 
-def recommend_artists(plays: DataFrame, cut: datetime, folder: str, k: int = 10) -> Outcome:
+def recommend_artists(
+    plays: DataFrame, cut: datetime, folder: str, k: int = 10, blocks: int = BLOCKS
+) -> Outcome:
     """Learn from plays before ``cut`` and write ``k`` unheard artists for each listener.
 
-    Scoring every artist for every listener would be quadratic. The model instead scores the
-    leading unheard artists of the listener's strongest tastes, and the most popular unheard ones.
-    The latter are also the baseline: the metrics count, for both, the recommended artists that
-    were really played from ``cut`` on.
+    They are exactly those that the model scores highest. The most popular unheard artists are the
+    baseline: the metrics count, for both, the recommended artists that were really played from
+    ``cut`` on. ``blocks`` is as for ``factorize``. The factors are written to the folder too.
     """
     spark = plays.sparkSession
     heard = materialize(artist_play_counts(plays.where(F.col("played_at") < cut), ["listener_id"]))
@@ -39,16 +40,10 @@ def recommend_artists(plays: DataFrame, cut: datetime, folder: str, k: int = 10)
     )
     (tastes, appeals), popular = run_together(
         spark,
-        lambda: _learn(heard, listeners, artists),
+        lambda: _learn(heard, listeners, artists, blocks, folder),
         lambda: materialize(_most_popular_unheard(heard, listeners, artists, k)),
     )
-    candidates = _taste_candidates(heard, tastes, appeals, k).union(popular).distinct()
-    scored = join_dimension(candidates, appeals, "artist_id").join(tastes, "listener_id")
-    scored = scored.select(*_PAIR, dot("taste", "appeal").alias("score"))
-    recommended = materialize(
-        top_k(scored, [F.desc("score"), "artist_id"], k, ["listener_id"]),
-        f"{folder}/recommendations",
-    )
+    recommended = materialize(best_unheard(heard, tastes, appeals, k), f"{folder}/recommendations")
 
     later = artist_play_counts(plays.where(F.col("played_at") >= cut), ["listener_id"])
     offers = recommended.unionByName(popular, allowMissingColumns=True)
@@ -60,19 +55,47 @@ def recommend_artists(plays: DataFrame, cut: datetime, folder: str, k: int = 10)
     return report(recommended, folder, hits=hits, popularity_hits=baseline_hits)
 
 
+def best_unheard(heard: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int) -> DataFrame:
+    """Each listener's ``k`` unheard artists of the highest ``score``, without scoring all pairs.
+
+    A score is at most the product of the two vectors' lengths, and only popular artists have long
+    ones. So artists are scored from the longest down, and a listener is done once the length
+    reached cannot beat their ``k``-th score.
+    """
+    chart = F.lit("all").alias("chart")
+    measured = appeals.select("*", chart, F.sqrt(dot("appeal", "appeal")).alias("length"))
+    shelf = materialize(with_rank(measured, [F.desc("length"), "artist_id"]))
+    waiting = tastes.select("*", chart, F.sqrt(dot("taste", "taste")).alias("reach"))
+    depth, catalogue, finished = k, shelf.count(), []
+    while not finished or not waiting.isEmpty():
+        depth = min(depth * _DEEPENING, max(catalogue, k))
+        offered = unheard_from_shelves(waiting, shelf, heard, "chart", "artist_id", depth)
+        scored = offered.select(*_PAIR, dot("taste", "appeal").alias("score"))
+        best = materialize(top_k(scored, [F.desc("score"), "artist_id"], k, ["listener_id"]))
+
+        (beyond,) = shelf.where(F.col("rank") > depth).agg(F.max("length")).first()
+        weakest = best.where(F.col("position") == k).select("listener_id", "score")
+        may_gain = F.col("reach") * F.lit(beyond).cast("double") > F.col("score")
+        waiting = materialize(waiting.join(weakest, "listener_id").where(may_gain).drop("score"))
+        finished.append(best.join(waiting, "listener_id", "left_anti"))
+    return reduce(DataFrame.union, finished)
+
+
 def _learn(
-    heard: DataFrame, listeners: DataFrame, artists: DataFrame
+    heard: DataFrame, listeners: DataFrame, artists: DataFrame, blocks: int, folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """Each listener's ``taste`` and each artist's ``appeal``, one number per latent taste."""
     rows = listeners.select("listener_id", F.col("rank").cast("int").alias("row"))
     columns = artists.select("artist_id", F.col("rank").cast("int").alias("column"))
     cells = join_dimension(join_dimension(heard, rows, "listener_id"), columns, "artist_id")
     cells = materialize(cells.select("row", "column", F.log1p("play_count").alias("strength")))
-    row_factors, column_factors = factorize(cells, **MODEL_SETTINGS)
+    row_factors, column_factors = factorize(cells, blocks, **MODEL_SETTINGS)
+    tastes = rows.join(row_factors.toDF("row", "taste"), "row").drop("row")
+    appeals = columns.join(column_factors.toDF("column", "appeal"), "column").drop("column")
     return run_together(
         heard.sparkSession,
-        lambda: materialize(rows.join(row_factors.toDF("row", "taste"), "row")),
-        lambda: materialize(columns.join(column_factors.toDF("column", "appeal"), "column")),
+        lambda: materialize(tastes, f"{folder}/tastes"),
+        lambda: materialize(appeals, f"{folder}/appeals"),
     )
 
 
@@ -89,19 +112,3 @@ def _most_popular_unheard(
         k,
     )
     return top_k(offered, ["rank"], k, ["listener_id"]).select(*_PAIR)
-
-
-def _taste_candidates(heard: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int) -> DataFrame:
-    homes = appeals.select("artist_id", F.inline(_strongest("appeal", 1)))
-    shelves = with_rank(homes, [F.desc("strength"), "artist_id"], ["factor"]).drop("strength")
-    visits = tastes.select("listener_id", F.inline(_strongest("taste", _TASTES_PER_LISTENER)))
-    wanted = k * _CANDIDATES_PER_PLACE
-    offered = unheard_from_shelves(visits, shelves, heard, "factor", "artist_id", wanted)
-    return offered.select(*_PAIR)
-
-
-def _strongest(factors: str, count: int) -> Column:
-    numbered = F.transform(
-        factors, lambda value, index: F.struct(value.alias("strength"), index.alias("factor"))
-    )
-    return F.slice(F.sort_array(numbered, asc=False), 1, count)

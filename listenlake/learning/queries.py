@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.learning import artist_genres, artist_recommender, skips, tastes, track_vectors
+from listenlake.learning.factors import BLOCKS
 from listenlake.operators.plays import read_plays
 from listenlake.storage.scratch import materialize, scratch_folder
 from listenlake.storage.warehouse import read_table
@@ -23,19 +24,20 @@ def learned_artist_recommendations(
     data_dir: str,
     cut: datetime = RECOMMENDATION_CUT,
     output: str | None = None,
+    blocks: int = BLOCKS,
 ) -> DataFrame:
     """Ten unheard artists per listener, scored by tastes learned from play counts."""
     plays = read_plays(spark, data_dir)
     output = output or scratch_folder(spark, "artist-recommendations")
-    return artist_recommender.recommend_artists(plays, cut, output).predictions
+    return artist_recommender.recommend_artists(plays, cut, output, blocks=blocks).predictions
 
 
 def learned_similar_tracks(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, blocks: int = BLOCKS
 ) -> DataFrame:
     """Each track's ten nearest tracks, by vectors learned from the order of plays in sessions."""
     output = output or scratch_folder(spark, "similar-tracks")
-    vectors = track_vectors.learn_track_vectors(read_plays(spark, data_dir))
+    vectors = track_vectors.learn_track_vectors(read_plays(spark, data_dir), blocks)
     return track_vectors.similar_tracks(materialize(vectors, f"{output}/track_vectors"))
 
 

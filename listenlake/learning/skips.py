@@ -10,27 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.learning.outcome import Outcome, report
+from listenlake.learning.vectors import sparse_vector
 from listenlake.reports.listening_time import is_skip, is_timed
 from listenlake.storage.scratch import materialize
 
 # What a record says about how a listen began. How it ended would give the answer away.
 CONTEXT_FIELDS = ("platform", "shuffle", "offline", "reason_start")
-FEATURES = [*CONTEXT_FIELDS, "setting", "listener", "artist_name", "track"]
 
-# Features are hashed, which bounds the model however many listeners and tracks there are.
-MAX_FEATURE_BITS = 18
+# Contexts have few values and decide much, so they are hashed apart from the many identities.
+CONTEXT_FEATURES = [*CONTEXT_FIELDS, "setting"]
+IDENTITY_FEATURES = ["listener", "artist_name", "track"]
+
 # The L2 penalty in absolute terms: rare listeners and tracks stay near the average.
 PRIOR_STRENGTH = 8.0
 
 
-def predict_skips(export: DataFrame, cut: datetime, folder: str) -> Outcome:
+def predict_skips(
+    export: DataFrame,
+    cut: datetime,
+    folder: str,
+    context_slots: int = 2**14,
+    identity_slots: int = 2**17,
+) -> Outcome:
     """Learn from timed records before ``cut`` and write a ``skip_probability`` for later ones.
 
+    Features are hashed into the given numbers of slots, which are the size of the model. Raise
+    ``identity_slots`` towards the number of listeners, artists and tracks that matter.
     The metric is the area under the ROC curve, null unless both outcomes occur after the cut.
     """
-    examples = _examples(export)
+    examples = _with_features(_examples(export), context_slots, identity_slots)
     training = examples.where(F.col("ended_at") < cut)
-    scored = _score(training, examples.where(F.col("ended_at") >= cut), f"{folder}/model")
+    later = examples.where(F.col("ended_at") >= cut)
+    scored = _score(training, later, f"{folder}/model")
     predictions = materialize(
         scored.select("listener_id", "event_key", "skipped", "skip_probability"),
         f"{folder}/predictions",
@@ -54,18 +65,29 @@ def _examples(export: DataFrame) -> DataFrame:
     )
 
 
+def _with_features(examples: DataFrame, context_slots: int, identity_slots: int) -> DataFrame:
+    """Both hashed vectors end to end. A VectorAssembler would list every slot in the schema."""
+    contexts = FeatureHasher(inputCols=CONTEXT_FEATURES, outputCol="how", numFeatures=context_slots)
+    names = FeatureHasher(inputCols=IDENTITY_FEATURES, outputCol="who", numFeatures=identity_slots)
+    how, who = F.unwrap_udt("how"), F.unwrap_udt("who")
+    features = sparse_vector(
+        context_slots + identity_slots,
+        F.concat(how["indices"], F.transform(who["indices"], lambda slot: slot + context_slots)),
+        F.concat(how["values"], who["values"]),
+    )
+    return names.transform(contexts.transform(examples)).withColumn("features", features)
+
+
 def _score(training: DataFrame, later: DataFrame, model_path: str) -> DataFrame:
     count, skips = _outcome_counts(training)
     if skips in (0, count):
         return later.withColumn("skip_probability", F.lit(skips / count if count else 0.5))
-    width = 2 ** min(count.bit_length() + 1, MAX_FEATURE_BITS)
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=width)
     learner = LogisticRegression(
         regParam=PRIOR_STRENGTH / count, standardization=False, maxIter=40, tol=1e-4
     )
-    learner.fit(hasher.transform(training)).save(model_path)
+    learner.fit(training).save(model_path)
     # The saved model has shed its training summary, which cannot always be sent to tasks.
-    scored = LogisticRegressionModel.load(model_path).transform(hasher.transform(later))
+    scored = LogisticRegressionModel.load(model_path).transform(later)
     return scored.withColumn("skip_probability", vector_to_array("probability")[1])
 
 

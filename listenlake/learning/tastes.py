@@ -3,21 +3,17 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listenlake.execution import run_together
+from listenlake.learning.vectors import sparse_vector
 from listenlake.operators.genres import genre_play_counts, with_genres
 from listenlake.operators.joins import join_dimension
 from listenlake.operators.neighbours import nearest_vectors
-from listenlake.operators.ranking import top_k, with_rank
+from listenlake.operators.ranking import with_rank
 from listenlake.storage.scratch import materialize
 
-# Only this many of the commonest genres are gathered into vectors, which bounds a vector however
-# much an account plays. Rarer genres stay in rows and count in every figure that is returned.
-VECTOR_GENRES = 2**16
 RESTARTS = 3
 
 
@@ -33,23 +29,10 @@ def genre_profiles(plays: DataFrame, artist_genres: DataFrame) -> DataFrame:
     )
 
 
-def similar_listeners(
-    plays: DataFrame, artist_genres: DataFrame, k: int = 5, vector_genres: int = VECTOR_GENRES
-) -> DataFrame:
+def similar_listeners(plays: DataFrame, artist_genres: DataFrame, k: int = 5) -> DataFrame:
     """For each listener, ``k`` others with a similar profile, and the true cosine of the two."""
-    pair = ["listener_id", "neighbour_id"]
-    profiles = materialize(genre_profiles(plays, artist_genres))
-    vectors = _vectors(profiles, vector_genres).toDF("id", "features", "weights")
-    found = materialize(nearest_vectors(vectors, k).drop("position").toDF(*pair, "part"))
-
-    rare = profiles.where(F.col("rank") > vector_genres).select("listener_id", "genre", "weight")
-    rare_parts = (
-        join_dimension(rare, found.select(*pair), "listener_id")
-        .join(rare.toDF("neighbour_id", "genre", "other_weight"), ["neighbour_id", "genre"])
-        .selectExpr(*pair, "weight * other_weight AS part")
-    )
-    cosines = found.union(rare_parts).groupBy(*pair).agg(F.sum("part").alias("similarity"))
-    return top_k(cosines, [F.desc("similarity"), "neighbour_id"], k, ["listener_id"])
+    vectors = _vectors(genre_profiles(plays, artist_genres)).toDF("id", "features", "weights")
+    return nearest_vectors(vectors, k).toDF("listener_id", "position", "neighbour_id", "similarity")
 
 
 def taste_clusters(
@@ -87,10 +70,10 @@ def taste_clusters(
     )
 
 
-def _vectors(profiles: DataFrame, width: int) -> DataFrame:
-    """Each listener's ``dimensions``, below ``width`` and ascending, with their ``weights``."""
+def _vectors(profiles: DataFrame) -> DataFrame:
+    """Each listener's genres as ascending ``dimensions``, with their ``weights``."""
     entry = F.struct((F.col("rank") - 1).cast("int").alias("dimension"), "weight")
-    entries = F.sort_array(F.collect_list(F.when(F.col("rank") <= width, entry)))
+    entries = F.sort_array(F.collect_list(entry))
     return profiles.groupBy("listener_id").agg(
         entries["dimension"].alias("dimensions"), entries["weight"].alias("weights")
     )
@@ -101,9 +84,8 @@ def _learn_groups(profiles: DataFrame, groups: int) -> DataFrame:
     (genre_count,) = profiles.agg(F.max("rank")).first()
     if not genre_count:
         return profiles.select("listener_id", F.lit(0).alias("cluster_id"))
-    width = min(genre_count, VECTOR_GENRES)
-    features = _sparse_vector(width, F.col("dimensions"), F.col("weights")).alias("features")
-    points = materialize(_vectors(profiles, width).select("listener_id", features))
+    features = sparse_vector(genre_count, F.col("dimensions"), F.col("weights")).alias("features")
+    points = materialize(_vectors(profiles).select("listener_id", features))
     runs = (
         KMeans(k=groups, seed=seed, maxIter=100, predictionCol="cluster_id")
         for seed in range(RESTARTS)
@@ -113,18 +95,6 @@ def _learn_groups(profiles: DataFrame, groups: int) -> DataFrame:
     return best.transform(points).select("listener_id", "cluster_id")
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector, built from its JSON form so that no row passes through Python."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
-    )
-    holder = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), holder)["vector"]
-
-
 def _tagged_plays(plays: DataFrame, artist_genres: DataFrame) -> DataFrame:
     tagged = with_genres(plays, artist_genres).where(F.col("genres").isNotNull())
     return tagged.groupBy("listener_id").agg(F.count("*").alias("tagged_plays"))

@@ -1,11 +1,9 @@
 """Components and shortest paths on edge tables with the columns ``src`` and ``dst``.
 
-Node ids are text. Each iteration is written to scratch space, so lineage stays short and a lost
-executor costs one step.
+Node ids are text, or for components also numbers. Each iteration is written to scratch space, so
+lineage stays short and a lost executor costs one step.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -131,19 +129,30 @@ def _unsettled_components(arcs: DataFrame, known: DataFrame) -> DataFrame:
 @task_code
 def _search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search outward from the labelled nodes along the arcs of one partition."""
-    successors, starts = defaultdict(list), set()
-    for batch in batches:
-        for arc in batch.to_pylist():
-            successors[arc["src"]].append(arc["dst"])
-            if arc["distance"] is not None:
-                starts.add((arc["distance"], arc["label"], arc["src"]))
-
-    queue, best = sorted(starts), {}
-    while queue:
-        distance, label, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = {"node": node, "distance": distance, "label": label}
-            for successor in successors[node]:
-                heapq.heappush(queue, (distance + 1, label, successor))
-    schema = pa.schema({"node": pa.string(), "distance": pa.int32(), "label": pa.string()})
-    yield pa.RecordBatch.from_pylist(list(best.values()), schema)
+    held = list(batches)
+    if not held:
+        return
+    arcs = pa.Table.from_batches(held).sort_by("src")
+    nodes = pa.chunked_array(arcs["src"].chunks + arcs["dst"].chunks).unique().sort()
+    src, dst = (pc.index_in(arcs[end], nodes).to_numpy() for end in ("src", "dst"))
+    successors = pa.LargeListArray.from_arrays(np.searchsorted(src, np.arange(len(nodes) + 1)), dst)
+
+    # A cost is the distance followed by the label's rank, so one comparison decides both.
+    starts = arcs.filter(arcs["distance"].is_valid())
+    labels, unreached = starts["label"].unique().sort(), np.iinfo(np.int64).max
+    costs = np.full(len(nodes), unreached)
+    distances = starts["distance"].to_numpy().astype(np.int64)
+    ranks = pc.index_in(starts["label"], labels).to_numpy()
+    costs[pc.index_in(starts["src"], nodes).to_numpy()] = distances << 32 | ranks
+    frontier = np.flatnonzero(costs < unreached)
+    while len(frontier):
+        leaving = successors.take(frontier)
+        targets = leaving.flatten().to_numpy()
+        offers = np.repeat(costs[frontier] + 2**32, leaving.value_lengths())
+        frontier = np.unique(targets[offers < costs[targets]])
+        np.minimum.at(costs, targets, offers)
+
+    reached = np.flatnonzero(costs < unreached)
+    distances, ranks = np.divmod(costs[reached], 2**32)
+    columns = [nodes.take(reached), distances.astype(np.int32), labels.take(ranks)]
+    yield pa.record_batch(columns, ["node", "distance", "label"])

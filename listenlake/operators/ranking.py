@@ -43,18 +43,24 @@ def top_k(
 
 
 def with_rank(
-    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    folder: str | None = None,
 ) -> DataFrame:
     """Number all rows of each ``by`` group from 1 in ``rank``, however large the group.
 
     Rows are cut into sorted ranges and numbered within each; a range then starts after the sizes
-    of those before it. The ranges come from a sample, so they are written once and read twice.
+    of those before it. The ranges come from a sample, so they are written once, to ``folder`` or
+    to scratch space, and read twice.
     """
     keys = [*by, "_range"]
     ranges = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_serial", F.monotonically_increasing_id()),
+        folder,
     )
     sizes = ranges.groupBy(*keys).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last"))
     last_rank = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range"))

@@ -7,15 +7,20 @@ Joining items on a shared element would pair everything that has a popular one.
 * A small set is filed under each of its large-enough subsets. Among sets of one size that contain
   a subset, again only the smallest ids can win, so every lookup returns a handful of rows.
 * The few sets too large for that are matched by prefix filtering: two sets that overlap enough
-  share one of their rarest elements.
+  share several of their rarest elements, and are joined on those together.
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
+from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.execution import task_code
 from listenlake.operators.joins import join_dimension
 from listenlake.operators.ranking import top_k
 from listenlake.storage.scratch import materialize
@@ -23,6 +28,9 @@ from listenlake.storage.scratch import materialize
 # The largest set whose subsets are listed; it has at most 1,023 of them.
 MAX_LISTED_SIZE = 10
 
+# Signatures take as many elements as keeps their number, per set and partner size, below this.
+_SIGNATURES_PER_SIZE = 256
+
 
 def nearest_sets(items: DataFrame, k: int, threshold: Fraction) -> DataFrame:
     """For ``id`` and ``elements``, a sorted set, the ``k`` most similar others from ``threshold``.
@@ -92,36 +100,62 @@ def _listed_overlaps(sets: DataFrame, kept: int, threshold: Fraction) -> DataFra
     )
 
 
+def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of ``set_id`` and ``other_id`` that may reach the threshold, one of them large.
+
+    If two sets need ``n`` common elements, the ``q`` rarest of those lie before the last
+    ``n - q`` elements of either. Each choice of ``q`` elements from that prefix is a signature.
+    """
+    members = sets.select("set_id", "size", F.explode("elements").alias("element"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
+    ordered = (
+        join_dimension(members, members.groupBy("element").count(), "element")
+        .groupBy("set_id", "size")
+        .agg(rarest_first.alias("ordered"))
+    )
+    sizes = sets.select("size").distinct()
+    smaller = F.sequence(_at_least(F.col("size"), threshold).cast("int"), "size")
+    size_pairs = (
+        sizes.where(F.col("size") > MAX_LISTED_SIZE)
+        .select(F.explode(smaller).alias("smaller"), F.col("size").alias("larger"))
+        .join(sizes.toDF("smaller"), "smaller")
+    )
+    choices = size_pairs.mapInArrow(
+        partial(_signature_places, threshold=threshold),
+        "size int, other_size int, places array<int>",
+    )
+    signed = join_dimension(ordered, materialize(choices), "size").selectExpr(
+        "set_id", "size", "other_size", "xxhash64(transform(places, at -> ordered[at])) signature"
+    )
+    others = signed.toDF("other_id", "other_size", "size", "signature").hint("merge")
+    matched = join_dimension(signed, others, ["size", "other_size", "signature"])
+    return matched.select("set_id", "other_id").distinct()
+
+
+@task_code
+def _signature_places(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """For each pair of sizes, in both directions, the positions that make up the signatures."""
+    layout = {"size": pa.int32(), "other_size": pa.int32(), "places": pa.list_(pa.int32())}
+    for smaller, larger in (row.values() for batch in batches for row in batch.to_pylist()):
+        needed, length = math.ceil(threshold * (smaller + larger) / (1 + threshold)), 1
+        spare = larger - needed
+        while length < needed and math.comb(spare + length + 1, spare) <= _SIGNATURES_PER_SIZE:
+            length += 1
+        for size, other_size in {(smaller, larger), (larger, smaller)}:
+            places = list(combinations(range(size - needed + length), length))
+            columns = [[size] * len(places), [other_size] * len(places), places]
+            yield pa.record_batch(columns, pa.schema(layout))
+
+
 def _large_overlaps(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Exact overlaps, in both directions, of the pairs in which a set is too large to list."""
     smallest_partner = math.ceil((MAX_LISTED_SIZE + 1) * threshold)
     eligible = sets.where(F.col("size") >= smallest_partner).withColumn(
         "set_id", F.array_min("leaders")
     )
-    members = eligible.select("set_id", "size", F.explode("elements").alias("element"))
-    frequencies = members.groupBy("element").count()
-    prefix_length = F.col("size") - _at_least(F.col("size"), threshold) + 1
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
-    prefixes = (
-        join_dimension(members, frequencies, "element")
-        .groupBy("set_id", "size")
-        .agg(F.slice(rarest_first, 1, prefix_length.cast("int")).alias("prefix"))
-        .select("set_id", "size", F.posexplode("prefix").alias("skipped", "element"))
-    )
-
-    size, other_size = F.col("size"), F.col("other_size")
-    possible = F.least(size - F.col("skipped"), other_size - F.col("other_skipped"))
-    others = prefixes.toDF("other_id", "other_size", "other_skipped", "element")
-    directions = F.array(
-        F.struct("set_id", "other_id"),
-        F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id")),
-    )
-    pairs = (
-        join_dimension(others, prefixes.where(size > MAX_LISTED_SIZE), "element")
-        .where(possible >= _at_least(size + other_size - possible, threshold))
-        .select(F.inline(directions))
-        .distinct()
-    )
+    pairs = candidate_pairs(eligible, threshold)
     partners = eligible.selectExpr(
         "set_id AS other_id", "elements AS other_elements", "size AS other_size", "leaders"
     )

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.functions.sets import set_digest
 from listenlake.functions.text import distinct_values
 from listenlake.functions.times import elapsed
 from listenlake.operators.joins import join_dimension
@@ -82,6 +83,8 @@ def co_listened_artists(
 
     A fan has the artist on at least ``fan_percent`` of their plays. That is also what bounds the
     work: however much a listener plays, only about ``100 / fan_percent`` line-ups can qualify.
+    Artists with the very same fans, like those of one long credit list, are paired as one circle.
+    Only its smallest ids can be listed, since the others lose every tie.
     """
     totals = plays.groupBy("listener_id").agg(F.count("*").alias("all_plays"))
     fans = materialize(
@@ -89,25 +92,25 @@ def co_listened_artists(
         .where(F.col("play_count") * 100 >= F.col("all_plays") * fan_percent)
         .select("listener_id", "artist_id")
     )
-    following = (
+    artists = materialize(
         fans.groupBy("artist_id")
-        .agg(F.count("*").alias("fans"))
+        .agg(F.count("*").alias("fans"), set_digest("listener_id").alias("circle"))
         .where(F.col("fans") >= min_shared_fans)
     )
-    liked = (
-        join_dimension(fans, following, "artist_id")
-        .groupBy("listener_id")
-        .agg(F.collect_list(F.struct("artist_id", "fans")).alias("liked"))
-    )
+    # One more than k is kept, because an artist finds itself.
+    leaders = top_k(artists, ["artist_id"], k + 1, ["circle"])
+    liked = join_dimension(fans, leaders.where("position = 1"), "artist_id")
+    liked = liked.select("listener_id", "circle")
     shared = (
-        liked.select("liked", F.inline("liked"))
-        .select("artist_id", "fans", F.inline("liked").alias("other_artist_id", "other_fans"))
-        .where("artist_id != other_artist_id")
-        .groupBy("artist_id", "other_artist_id")
-        .agg(
-            F.count("*").alias("shared_fans"),
-            (F.count("*") / F.sqrt(F.max("fans") * F.max("other_fans"))).alias("affinity"),
-        )
+        join_dimension(liked, liked.toDF("listener_id", "other_circle"), "listener_id")
+        .groupBy("circle", "other_circle")
+        .agg(F.count("*").alias("shared_fans"))
         .where(F.col("shared_fans") >= min_shared_fans)
     )
-    return top_k(shared, [F.desc("shared_fans"), "other_artist_id"], k, ["artist_id"])
+    others = leaders.selectExpr("circle other_circle", "artist_id other_artist_id", "fans others")
+    order = [F.desc("shared_fans"), "other_artist_id"]
+    lists = top_k(join_dimension(shared, others, "other_circle"), order, k + 1, ["circle"])
+    pairs = join_dimension(artists, lists, "circle").selectExpr(
+        "artist_id", "other_artist_id", "shared_fans", "shared_fans / sqrt(fans * others) affinity"
+    )
+    return top_k(pairs.where("artist_id != other_artist_id"), order, k, ["artist_id"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.functions.sets import set_digest
 from listenlake.functions.text import distinct_values
 from listenlake.operators import graph
 from listenlake.operators.genres import tag_sets
@@ -93,9 +94,13 @@ def _collaborator_counts(members: DataFrame) -> DataFrame:
 
     An artist's largest line-up counts by its size alone, so a credit list of thousands is not
     expanded into its pairs. Only the smaller line-ups are searched for partners beyond those.
+    Artists with the very same line-ups have the same count, so one of them stands for all.
     """
+    careers = members.groupBy("artist_id").agg(set_digest("lineup_id").alias("career"))
+    deputies = materialize(careers.groupBy("career").agg(F.min("artist_id").alias("artist_id")))
+    counted = join_dimension(members, deputies, "artist_id", "left_semi")
     largest = last_per_key(
-        members.selectExpr("artist_id", "lineup_id AS largest_id", "size AS largest_size"),
+        counted.selectExpr("artist_id", "lineup_id AS largest_id", "size AS largest_size"),
         ["artist_id"],
         ["largest_size", "largest_id"],
     )
@@ -108,4 +113,6 @@ def _collaborator_counts(members: DataFrame) -> DataFrame:
         .agg(F.count_distinct("partner").alias("further"))
     )
     collaborators = F.col("largest_size") - 1 + F.zeroifnull("further")
-    return largest.join(further, "artist_id", "left").withColumn("collaborators", collaborators)
+    counts = deputies.join(largest, "artist_id").join(further, "artist_id", "left")
+    counts = counts.select("career", collaborators.alias("collaborators"))
+    return join_dimension(careers, counts, "career")

@@ -6,12 +6,14 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from listenlake import tables
 from listenlake.learning import artist_genres, artist_recommender, queries, skips, tastes
 from listenlake.operators.plays import read_plays
 from listenlake.specification import specification
+from listenlake.storage.scratch import materialize
 from listenlake.storage.warehouse import read_table
 from tests.builders import at, frame, raw_play, rows, write_tables
 from tests.comparison import run_sql
@@ -62,6 +64,12 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, large_sample_dir
     assert json.loads((tmp_path / "metrics.json").read_text()) == outcome.metrics
     assert hits > popularity_hits
 
+    appeals = pd.read_parquet(tmp_path / "appeals")
+    factors = np.stack(appeals.appeal).astype(float)
+    for listener_id, taste in pd.read_parquet(tmp_path / "tastes").itertuples(index=False):
+        scores = (factors @ taste)[~appeals.artist_id.isin(known[listener_id])]
+        assert np.allclose(recommended.get_group(listener_id).score, np.sort(scores)[:-11:-1])
+
 
 def test_a_small_catalogue_is_recommended_whole_and_without_later_artists(spark, tmp_path):
     plays = [
@@ -82,8 +90,9 @@ def test_tracks_of_the_same_sessions_become_neighbours(spark, tmp_path):
             plays.append(raw_play(when, f"{playlist}{number}"))
     plays += [raw_play("2020-01-01", "never beside another"), raw_play("2020-01-01 00:01", None)]
     found = rows(queries.learned_similar_tracks(spark, write_tables(tmp_path, raw_plays=plays)))
-    assert len(found) == 4 * 15 * 10
-    assert all(track != other and track[0] == other[0] for track, _, other, _ in found)
+    assert len(found) == (4 * 15 + 1) * 10
+    pairs = [(track, other) for track, _, other, _ in found if "never" not in track + other]
+    assert all(track != other and track[0] == other[0] for track, other in pairs)
 
 
 @pytest.mark.parametrize("folder", ["large_sample_dir", "messy_dir"])
@@ -100,13 +109,30 @@ def test_similar_listeners_have_true_and_nearly_best_cosines(spark, request, fol
     assert found.similarity.sum() >= 0.95 * np.sort(cosines)[:, -5:].sum()
 
 
-def test_genres_left_out_of_the_vectors_still_count_in_the_cosine(spark, messy_dir):
-    profiles = unit_profiles(messy_dir)
-    tags = read_table(spark, messy_dir, tables.ARTIST_GENRES)
-    found = rows(tastes.similar_listeners(read_plays(spark, messy_dir), tags, vector_genres=3))
-    assert len(found) == 5 * len(profiles)
-    for listener_id, _, neighbour_id, similarity in found:
-        assert similarity == pytest.approx(profiles.loc[listener_id] @ profiles.loc[neighbour_id])
+def test_similar_listeners_stay_nearly_best_among_many_unlike_ones(spark, large_sample_dir):
+    tags = pd.read_parquet(f"{large_sample_dir}/artist_genres.parquet")
+    has_tag = pd.crosstab(tags.artist_id, tags.genre)
+    chosen = np.random.default_rng(0).integers(len(has_tag), size=(40_000, 6))
+    made_up = pa.table({"id": np.arange(chosen.size) // 6, "artist": has_tag.index[chosen.ravel()]})
+    plays = spark.createDataFrame(made_up).selectExpr("id listener_id", "array(artist) artist_ids")
+    stored_tags = read_table(spark, large_sample_dir, tables.ARTIST_GENRES)
+    found = tastes.similar_listeners(materialize(plays), stored_tags).where("listener_id < 400")
+
+    profiles = sum(has_tag.to_numpy(np.float32)[artists] for artists in chosen.T)
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    best = np.sort(profiles[:400] @ profiles.T)[:, -6:-1]
+    assert found.toPandas().similarity.sum() >= 0.97 * best.sum()
+
+
+def test_minor_genres_decide_where_they_add_up(spark):
+    shares = [(listener, f"own {listener}", 1.0) for listener in range(30)]
+    shares += [(listener, "common", 0.05) for listener in range(30)]
+    heard = [(listener, "popular", 1) for listener in range(30)] + [(0, "rare", 1)]
+    found = artist_genres.winning_genres(
+        spark.createDataFrame(heard, ["listener_id", "artist_id", "play_count"]),
+        spark.createDataFrame(shares, ["listener_id", "genre", "share"]),
+    )
+    assert rows(found) == [("popular", "common"), ("rare", "own 0")]
 
 
 @pytest.mark.parametrize("folder", ["large_sample_dir", "messy_dir"])

@@ -15,7 +15,7 @@ from listenlake.operators.neighbours import nearest_vectors
 from listenlake.operators.page_rank import page_rank
 from listenlake.operators.plays import lead, read_plays
 from listenlake.operators.ranking import with_rank
-from listenlake.operators.set_similarity import nearest_sets
+from listenlake.operators.set_similarity import candidate_pairs, nearest_sets
 from listenlake.operators.shelves import unheard_from_shelves
 from listenlake.recommend import queries
 from tests.builders import at, raw_play, rows, write_tables
@@ -73,13 +73,28 @@ def test_labels_settle_when_a_component_is_split_over_partitions(spark, configur
 
 def test_collaborators_on_a_very_long_credit_list(spark, tmp_path):
     crowd = shuffled_names(20_000)
-    lineups = [crowd, ["n1", "n2"], ["n1", "n3", "guest"], ["guest", "n1"], ["alone"]]
+    lineups = [crowd, crowd[1:], ["n1", "n2"], ["n1", "n3", "guest"], ["guest", "n1"], ["alone"]]
     plays = [raw_play(f"2024-01-0{day}", artists=lineup) for day, lineup in enumerate(lineups, 1)]
     found = queries.collaboration_groups(spark, write_tables(tmp_path, raw_plays=plays))
     expected = dict.fromkeys(crowd, 19_999) | {"n1": 20_000, "n3": 20_000, "guest": 2, "alone": 0}
     assert dict(rows(found, "artist_id", "collaborators")) == expected
 
 
+def test_fans_of_a_very_long_credit_list_do_not_pair_it(spark, tmp_path):
+    crowd = sorted(shuffled_names(20_000))
+    plays = [raw_play("2024-01-01", artists=crowd, listener_id=fan) for fan in (1, 2)]
+    found = queries.co_listened_artists(spark, write_tables(tmp_path, raw_plays=plays))
+    expected = [(one, other) for one in crowd for other in [x for x in crowd[:11] if x != one][:10]]
+    assert rows(found, "artist_id", "other_artist_id") == expected
+
+
+def test_large_sets_of_common_elements_yield_few_candidates(spark):
+    generator = random.Random(0)
+    made_up = [(number, sorted(generator.sample(range(60), 12)), 12) for number in range(1000)]
+    sets = spark.createDataFrame(made_up, "set_id int, elements array<int>, size int")
+    assert candidate_pairs(sets, Fraction(1, 2)).count() < 0.01 * 1000**2
+
+
 def test_unheard_items_are_found_deep_down_a_shelf(spark):
     shelf = spark.range(1, 5001).selectExpr("'only' AS shelf", "id AS item", "id AS rank")
     visits = spark.createDataFrame([(1, "only"), (2, "only")], ["listener_id", "shelf"])
@@ -173,6 +188,8 @@ def test_nearest_vectors_come_close_to_the_truly_nearest(spark):
     assert found.groupby("id").neighbour.nunique().tolist() == [5] * 1800
     assert np.allclose(found.similarity, cosines[found.id, found.neighbour], atol=1e-8)
     assert found.similarity.sum() >= 0.98 * np.sort(cosines)[:, -5:].sum()
+    fifth_best = np.sort(cosines)[:, -5]
+    assert np.mean(found.similarity >= fifth_best[found.id] - 1e-8) >= 0.95
 
 
 @pytest.mark.parametrize("count", [1, 3])
