@@ -15,15 +15,17 @@ from listenlake.operators.periods import Period
 from listenlake.operators.plays import current_plays
 from listenlake.plans import archive, audit, enrich, feeds, ingest, listens, mart, rollups
 from listenlake.plans.dashboards import write_dashboards
-from listenlake.plans.refresh import refresh
+from listenlake.plans.refresh import refresh, refresh_all_sources
 from listenlake.plans.settings import set_timezones
+from listenlake.recommend.pages import publish_pages
 from listenlake.reports.views import publish_views
 from listenlake.session import build_session
 from listenlake.sources.landing import stream_landed
-from listenlake.storage.warehouse import Warehouse
+from listenlake.storage.warehouse import Warehouse, read_table
 from listenlake.streaming import live
 from listenlake.streaming.artist_tags import follow_artist_tags
 from listenlake.streaming.ingest import follow_landing
+from listenlake.streaming.listener_genres import follow_listener_genres
 
 FEEDS = {"plays": feeds.PLAY_FEED, "scrobbles": feeds.SCROBBLE_FEED, "exports": feeds.EXPORT_FEED}
 
@@ -39,11 +41,18 @@ def follow(warehouse: Warehouse, landing: str, feed: feeds.Feed, every: str | No
 
 
 def follow_tags(warehouse: Warehouse, landing: str, every: str | None = None) -> None:
-    """Bring the live tag cache up to date with new lookups, once or at an interval."""
+    """Bring the tag table up to date with new lookups, once or at an interval."""
     lookups = stream_landed(warehouse.spark, landing, tables.ARTIST_LOOKUPS)
     follow_artist_tags(lookups, warehouse.folder, every).awaitTermination()
 
 
+def follow_genres(warehouse: Warehouse, landing: str, every: str | None = None) -> None:
+    """Like follow-tags, but also keep each listener's genre counts right as plays are loaded."""
+    lookups = stream_landed(warehouse.spark, landing, tables.ARTIST_LOOKUPS)
+    plays = warehouse.read_stream(tables.RAW_PLAYS)
+    follow_listener_genres(plays, lookups, warehouse.folder, every).awaitTermination()
+
+
 def maintain(warehouse: Warehouse, live_table: str, every: str | None = None) -> None:
     """Bring a live table up to date with what was loaded, once or at an interval."""
     live.follow_warehouse(warehouse, live_table, every).awaitTermination()
@@ -55,10 +64,17 @@ def set_timezone(warehouse: Warehouse, listener_id: int, zone: str) -> None:
     set_timezones(warehouse, warehouse.spark.createDataFrame([(listener_id, zone)], schema))
 
 
-def dashboards(warehouse: Warehouse, period: Period, output: str) -> None:
-    """Write every listener's dashboard panels for a period into a new folder."""
-    listeners, tags = warehouse.read(tables.LISTENERS), warehouse.read(tables.ARTIST_GENRES)
-    write_dashboards(current_plays(warehouse), listeners, tags, period, output)
+def dashboards(
+    warehouse: Warehouse, output: str, period: Period | None = None, zone: str | None = None
+) -> None:
+    """Write every listener's dashboard panels; by default of all their plays, in their zone."""
+    zones, tags = zone or warehouse.read(tables.LISTENERS), warehouse.read(tables.ARTIST_GENRES)
+    write_dashboards(current_plays(warehouse), zones, tags, period, output)
+
+
+def recommend(warehouse: Warehouse, pages: str) -> None:
+    """Publish every listener's page of recommendations, in place of the previous pages."""
+    publish_pages(warehouse.spark, warehouse.folder, pages)
 
 
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
@@ -81,13 +97,23 @@ def query(
     genre: str | None = None,
     cut: datetime | None = None,
     output: str | None = None,
+    blocks: int | None = None,
 ) -> DataFrame:
-    """Run a ready-made query on a warehouse or on a plain folder of tables."""
+    """Run a ready-made query on a warehouse or on a plain folder of tables.
+
+    Without a period it covers all plays, and without a zone it uses each listener's own.
+    """
     function = ready_made_queries()[name]
-    options = dict(zone=zone, period=period, artist=artist, genre=genre, cut=cut, output=output)
+    options = dict(zone=zone, period=period, artist=artist, genre=genre)
+    options |= dict(cut=cut, output=output, blocks=blocks)
     choices = {key: value for key, value in options.items() if value is not None}
-    if unknown := choices.keys() - inspect.signature(function).parameters.keys():
+    accepted = inspect.signature(function).parameters.keys()
+    if unknown := choices.keys() - accepted:
         raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    if "period" in accepted:
+        choices["period"] = period
+    if "zone" in accepted and zone is None:
+        choices["zone"] = read_table(warehouse.spark, warehouse.folder, tables.LISTENERS)
     return function(warehouse.spark, warehouse.folder, **choices)
 
 
@@ -100,21 +126,25 @@ COMMANDS = {
     "import-export": ingest.import_export,
     "follow": follow,
     "follow-tags": follow_tags,
+    "follow-genres": follow_genres,
     "maintain": maintain,
     "archive": archive.archive_responses,
     "replay": ingest.replay_archive,
     "audit-plays": audit.audit_play_loads,
     "audit-exports": audit.audit_export_imports,
+    "audit-archives": audit.audit_export_archives,
     "transform": mart.refresh_mart,
     "enrich": enrich.enrich_artists,
     "refresh-tags": enrich.refresh_artist_genres,
     "refresh": refresh,
+    "refresh-all": refresh_all_sources,
     "stage": listens.stage_listens,
     "reconcile": listens.build_canonical_listens,
     "ledger": rollups.write_run_ledger,
     "summarize": rollups.update_daily_summaries,
     "set-timezone": set_timezone,
     "dashboards": dashboards,
+    "recommend": recommend,
     "sql": sql,
     "query": query,
 }
@@ -147,6 +177,7 @@ ARGUMENTS = {
     "base": {"help": "a folder of <table>.parquet tables"},
     "path": {"help": "a JSON file, a ZIP archive, or a folder of either"},
     "output": {"help": "a new folder to write to"},
+    "pages": {"help": "the folder that holds the published pages"},
     "feed": {"type": feed_name, "help": ", ".join(FEEDS)},
     "live_table": {"choices": live.LIVE_JOBS},
     "archived_in": {"help": "the warehouse whose archive is read; it may be the same one"},
@@ -159,6 +190,7 @@ ARGUMENTS = {
     "artist": {"help": "an artist's exact name"},
     "genre": {"help": "an exact tag"},
     "cut": {"type": instant, "help": "a model learns before this time and is tested after it"},
+    "blocks": {"type": int, "help": "the tasks of a factor model: one per ten million cells"},
     "run_time": {"type": instant, "help": "the time stamped on what is written; now by default"},
     "ingested_before": {"type": instant, "help": "leave rows stored from this time on for later"},
     "strict": {"action": "store_true", "help": "fail before any write if some input is invalid"},

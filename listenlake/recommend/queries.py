@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.operators.plays import read_plays
-from listenlake.recommend import history, network, tags
+from listenlake.recommend import history, network, pages, tags
+from listenlake.storage.scratch import scratch_folder
 from listenlake.storage.warehouse import read_table
 from listenlake.tables import ARTIST_GENRES
 
@@ -40,6 +41,13 @@ def recommend_albums_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.recommend_albums_by_tags(read_plays(spark, data_dir), artist_genres)
 
 
+def recommendation_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every listener's four shelves of recommendations, with names and explanations."""
+    return pages.publish_pages(spark, data_dir, output or scratch_folder(spark, "pages"))
+
+
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist with the circle that collaborations connect it to."""
     return network.collaboration_groups(read_plays(spark, data_dir))

@@ -1,9 +1,12 @@
 """A cache of artists' tags, fed by lookups as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.execution import run_together
+from listenlake.plans.enrich import store_tags
 from listenlake.plans.quarantine import quarantine
 from listenlake.sources.lookups import deciding_lookups, inspect_lookups
 from listenlake.storage.scratch import cached
@@ -26,23 +29,28 @@ ARTIST_TAGS = Table(
 
 
 def follow_artist_tags(lookups: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``ARTIST_TAGS`` current, and quarantine failed lookups in the same folder.
+    """Keep ``ARTIST_TAGS`` and the tag table of the warehouse in ``folder`` current."""
+    warehouse = Warehouse(lookups.sparkSession, folder)
+    cache = ResultTable(warehouse.spark, folder, ARTIST_TAGS)
+    update = partial(apply_lookups, warehouse, cache)
+    return runner.start(lookups, update, f"{folder}/checkpoints/{ARTIST_TAGS.name}", every)
+
+
+def apply_lookups(
+    warehouse: Warehouse, cache: ResultTable, lookups: DataFrame, batch_id: int
+) -> None:
+    """Store the tags that one batch of lookups decides, and quarantine its failures.
 
     The cached answer competes with the new ones by a fixed precedence, so the order of arrival
     does not matter.
     """
-    spark = lookups.sparkSession
-    cache = ResultTable(spark, folder, ARTIST_TAGS)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(inspect_lookups(batch)) as inspected:
-            asked = inspected.select("artist_id").distinct()
-            known = cache.read(before_batch=batch_id, among=asked)
-            answers = deciding_lookups(inspected.select(*known.columns).union(known))
+    with cached(inspect_lookups(lookups)) as inspected:
+        answered = inspected.where("genres IS NOT NULL").select("artist_id").distinct()
+        known = cache.read(before_batch=batch_id, among=answered)
+        with cached(deciding_lookups(inspected.select(*known.columns).union(known))) as answers:
             run_together(
-                spark,
+                warehouse.spark,
                 lambda: cache.upsert(batch_id, answers),
-                lambda: quarantine(Warehouse(spark, folder), inspected, ARTIST_LOOKUPS),
+                lambda: store_tags(warehouse, answers),
+                lambda: quarantine(warehouse, inspected, ARTIST_LOOKUPS),
             )
-
-    return runner.start(lookups, update, f"{folder}/checkpoints/{ARTIST_TAGS.name}", every)

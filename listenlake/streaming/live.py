@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listenlake.storage import files, snapshots
 from listenlake.storage.warehouse import Warehouse
 from listenlake.streaming import activity, artist_tags, links, open_runs, sessions
+from listenlake.streaming.listener_genres import LISTENER_GENRES
 from listenlake.streaming.results import ResultTable
-from listenlake.tables import ARTIST_GENRES, LISTENERS, RAW_PLAYS, RAW_SCROBBLES, RUN_EVENTS
+from listenlake.tables import ARTIST_GENRES, LISTENERS, RAW_PLAYS, RAW_SCROBBLES, RUN_EVENTS, Table
 
 # Each live table's job, and the warehouse tables that it takes.
 LIVE_JOBS = {
@@ -19,27 +21,41 @@ LIVE_JOBS = {
 
 
 def follow_warehouse(warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
-    """Keep one live table current. Zones and tags are taken as they are when the stream starts."""
+    """Keep one live table current.
+
+    Zones and tags are taken as they are when the stream starts. A table that depends on them is
+    kept per version of them, so the first start after a change counts all earlier plays anew.
+    """
     job, needed = LIVE_JOBS[name]
     inputs = (
         warehouse.read(table) if table.versioned else warehouse.read_stream(table)
         for table in needed
     )
-    return job(*inputs, warehouse.folder, every)
+    return job(*inputs, _folders(warehouse, needed)[0], every)
 
 
 def live_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The current rows of every table that a stream keeps in the warehouse's folder, by name."""
-    updated = (
-        activity.DAILY_ACTIVITY,
-        activity.GENRE_COUNTS,
-        sessions.SCROBBLE_SESSIONS,
-        artist_tags.ARTIST_TAGS,
-    )
+    spark = warehouse.spark
     found = {
-        table.name: ResultTable(warehouse.spark, warehouse.folder, table).read()
-        for table in updated
+        table.name: ResultTable(spark, warehouse.folder, table).read()
+        for table in (artist_tags.ARTIST_TAGS, LISTENER_GENRES)
     }
+    for table in (activity.DAILY_ACTIVITY, activity.GENRE_COUNTS, sessions.SCROBBLE_SESSIONS):
+        folders = _folders(warehouse, LIVE_JOBS[table.name][1])
+        written = (folder for folder in folders if files.exists(spark, f"{folder}/{table.name}"))
+        found[table.name] = ResultTable(spark, next(written, warehouse.folder), table).read()
     for table in (links.SCROBBLE_LINKS, open_runs.OPEN_RUNS):
         found[table.name] = warehouse.read(table).select(*table.columns)
     return found
+
+
+def _folders(warehouse: Warehouse, needed: list[Table]) -> list[str]:
+    """Where a job keeps its results for each version of its zones or tags, newest first."""
+    versions = [
+        f"{warehouse.folder}/live/{table.name}-{number}"
+        for table in needed
+        if table.versioned
+        for number in snapshots.finished_versions(warehouse.spark, warehouse.path(table))
+    ]
+    return [*versions, warehouse.folder]

@@ -25,6 +25,7 @@ OPEN_RUNS = Table(
     key=tuple(RUN_KEY),
     versioned=True,
 )
+FINISHED_RUNS = Table("finished_runs", {name: OPEN_RUNS.fields[name] for name in RUN_KEY})
 # One row: the newest time in the log so far, which serves as the clock.
 LOG_CLOCK = Table("run_log_clock", {"logged_at": "timestamp"}, versioned=True)
 
@@ -37,26 +38,30 @@ def follow_open_runs(
 ) -> StreamingQuery:
     """Keep ``OPEN_RUNS`` current; a run is ``overdue`` once the log has moved on by ``patience``.
 
-    Stream state remembers a few values per run, because a finish may arrive before its start.
+    A finish may arrive before its start, so finished runs are remembered: in a table of their
+    keys, since stream state would grow without end.
     """
     output = Warehouse(run_events.sparkSession, folder)
     status = F.col("status")
-    runs = run_events.groupBy(*RUN_KEY).agg(
-        F.min(F.when(status == "running", F.col("logged_at"))).alias("started_at"),
-        F.bool_or(status.isin(*FINISHED)).alias("finished"),
-        F.max("logged_at").alias("logged_at"),
-    )
 
-    def update(changed: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.groupBy(*RUN_KEY).agg(
+            F.min(F.when(status == "running", F.col("logged_at"))).alias("started_at"),
+            F.bool_or(status.isin(*FINISHED)).alias("finished"),
+            F.max("logged_at").alias("logged_at"),
+        )
         with cached(changed):
+            output.append(FINISHED_RUNS, changed.where("finished"))
             times = output.read(LOG_CLOCK).union(changed.select("logged_at"))
             output.replace(LOG_CLOCK, times.agg(F.max("logged_at").alias("logged_at")))
             (now,) = output.read(LOG_CLOCK).select(F.unix_micros("logged_at")).first()
 
             untouched = output.read(OPEN_RUNS).drop("overdue").join(changed, RUN_KEY, "left_anti")
-            opened = changed.where("started_at IS NOT NULL AND NOT finished")
+            started = changed.where("started_at IS NOT NULL AND NOT finished")
+            closed_before = output.read(FINISHED_RUNS).join(started, RUN_KEY, "left_semi")
+            opened = started.join(closed_before, RUN_KEY, "left_anti")
             overdue = F.lit(now) - F.unix_micros("started_at") > micros(patience)
             still_open = untouched.union(opened.select(*untouched.columns))
             output.replace(OPEN_RUNS, still_open.withColumn("overdue", overdue))
 
-    return runner.start(runs, update, f"{folder}/checkpoints/{OPEN_RUNS.name}", every)
+    return runner.start(run_events, update, f"{folder}/checkpoints/{OPEN_RUNS.name}", every)

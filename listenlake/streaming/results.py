@@ -1,6 +1,6 @@
 """A keyed Parquet table that a stream updates batch by batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import join_dimension
@@ -25,16 +25,22 @@ class ResultTable:
         self._table = table
         self._compact_every = compact_every
 
-    def read(self, before_batch: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before_batch: int | None = None,
+        among: DataFrame | None = None,
+        where: Column | str = "true",
+    ) -> DataFrame:
         """The current rows, or those that a batch found when it began.
 
         ``among`` holds distinct values of some key columns, and narrows the read to those.
+        ``where`` reaches the scan, so once true of a key it must hold for all its later rows.
         """
         schema = f"{self._table.schema}, _batch bigint, _removed boolean"
         parts = self._parts(before_batch)
         if not parts:
             return empty_table(self._spark, self._table.schema)
-        rows = self._spark.read.schema(schema).parquet(*parts)
+        rows = self._spark.read.schema(schema).parquet(*parts).where(where)
         if among is not None:
             rows = join_dimension(rows, among, among.columns, "left_semi")
         latest = last_per_key(rows, self._table.key, ["_batch", ~F.col("_removed")])
@@ -48,6 +54,8 @@ class ResultTable:
         files.table_writer(rows).mode("append").parquet(self._path(_CHANGES, batch_id))
         if (batch_id + 1) % self._compact_every == 0:
             whole = self._stamped(self.read(), batch_id, removed=False)
+            if time := self._table.time_column:
+                whole = whole.repartitionByRange(time).sortWithinPartitions(time)
             files.table_writer(whole).mode("append").parquet(self._path(_FULL, batch_id))
 
     def _stamped(self, rows: DataFrame, batch_id: int, removed: bool) -> DataFrame:

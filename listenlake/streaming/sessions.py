@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from listenlake.functions.times import micros
 from listenlake.operators.timeline import chain_spans, time_slot
 from listenlake.reports.trends import SESSION_GAP
 from listenlake.storage.scratch import cached
@@ -19,6 +20,7 @@ SCROBBLE_SESSIONS = Table(
     "scrobble_sessions",
     {"listener_id": "bigint", _FIRST: "timestamp", _LAST: "timestamp", "scrobble_count": "bigint"},
     key=("listener_id", _FIRST),
+    time_column=_FIRST,
 )
 
 
@@ -28,7 +30,8 @@ def follow_scrobble_sessions(
     """Keep ``SCROBBLE_SESSIONS`` current, merging sessions when a backfill closes their gap.
 
     No session is ever final, so the table itself is the state. A batch is reduced to short spans
-    and chained with its listeners' sessions; only the sessions that it changes are written.
+    and chained with its listeners' sessions of the same stretch of time, which Parquet statistics
+    find. Only the sessions that it changes are written.
     """
     result = ResultTable(scrobbles.sparkSession, folder, SCROBBLE_SESSIONS)
 
@@ -38,7 +41,11 @@ def follow_scrobble_sessions(
             F.max("scrobbled_at").alias(_LAST),
             F.count("*").alias("scrobble_count"),
         )
-        known = result.read(before_batch=batch_id, among=batch.select("listener_id").distinct())
+        instant = F.unix_micros("scrobbled_at")
+        reach = batch.agg(F.min(instant) - micros(gap), F.max(instant) + micros(gap)).first()
+        earliest, latest = (F.timestamp_micros(F.lit(edge).cast("long")) for edge in reach)
+        is_near = (F.col(_LAST) >= earliest) & (F.col(_FIRST) <= latest)
+        known = result.read(batch_id, among=batch.select("listener_id").distinct(), where=is_near)
         spans = arrived.select(*known.columns, F.lit(True).alias("is_new")).union(
             known.withColumn("is_new", F.lit(False))
         )

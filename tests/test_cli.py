@@ -29,6 +29,8 @@ def test_from_landed_files_to_reports(spark, tmp_path, capsys):
     period = ["--zone", "UTC", "--period", "2025-06-01..2025-06-01"]
     main(["query", warehouse, "top_genres", *period, "--save", saved])
     assert rows(spark.read.parquet(saved)) == [(1, "pop", 1)]
+    main(["query", warehouse, "period_daily"])
+    assert "2025-06-02" in capsys.readouterr().out
 
 
 def test_live_tables_follow_a_warehouse_rebuilt_from_an_archive(spark, tmp_path):

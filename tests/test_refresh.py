@@ -8,19 +8,23 @@ import pytest
 from listenlake import tables
 from listenlake.operators.periods import Period
 from listenlake.operators.plays import current_plays
-from listenlake.plans import dashboards, enrich, listens, mart, rollups
+from listenlake.plans import dashboards, enrich, listens, mart, queries, rollups
 from listenlake.plans.enrich import EnrichmentReport
 from listenlake.plans.mart import MartReport
 from listenlake.plans.quarantine import RejectedInputError
 from listenlake.plans.refresh import refresh
 from listenlake.plans.settings import set_timezones
+from listenlake.recommend.pages import publish_pages
 from listenlake.reports.views import publish_views
+from listenlake.storage.increments import Increment
 from listenlake.storage.warehouse import Warehouse
 from tests.builders import (
     artist_info,
     at,
     credits,
     deliver,
+    export_file,
+    export_record,
     frame,
     lookup,
     play_item,
@@ -28,7 +32,11 @@ from tests.builders import (
     raw_play,
     raw_scrobble,
     rows,
+    scrobble_body,
+    scrobble_item,
+    scrobble_page,
     write_tables,
+    zipped,
 )
 
 FIRST_RUN, SECOND_RUN = at("2024-05-01"), at("2024-05-02")
@@ -63,6 +71,7 @@ def test_the_mart_gains_only_missing_plays(start_with):
     )
     assert mart.refresh_mart(warehouse, FIRST_RUN) == MartReport(1, 1, 2)
     add_plays(warehouse, raw_play("2020-01-01"), raw_play("2024-02-01 10:00"))
+    assert Increment(warehouse, tables.RAW_PLAYS, tables.PLAYS).read().count() == 2
     assert mart.refresh_mart(warehouse, SECOND_RUN, strict=True) == MartReport(2, 0, 2)
     assert mart.refresh_mart(warehouse) == MartReport(0, 0, 2)
 
@@ -117,7 +126,7 @@ def test_answers_are_cached_with_their_tags_even_across_a_stop(start_with, base,
     assert rows(warehouse.read(tables.REJECTED_DOCUMENTS), "document_id") == [(5,)]
 
 
-def test_views_follow_a_refresh_and_a_second_one_changes_only_the_log(spark, start_with, base):
+def test_views_follow_a_refresh_and_a_second_one_changes_nothing(spark, start_with, base):
     items = [
         play_item("2024-01-02T00:00:00Z", artists=credits("ana", "bo")),
         play_item("2024-01-03T00:00:00Z", popularity=70_000),
@@ -127,17 +136,18 @@ def test_views_follow_a_refresh_and_a_second_one_changes_only_the_log(spark, sta
         play_pages=[play_page(1, items), play_page(2, "<html>")],
         artist_lookups=[lookup(1, "ana", artist_info("Ana", "pop")), lookup(2, "bo", None)],
     )
-    publish_views(warehouse)
+    publish_views(Warehouse(spark, f"file://{warehouse.folder}/"))
     assert spark.table("analytics_top_genres").isEmpty()
     refresh(warehouse, base)
     assert rows(spark.table("analytics_top_genres")) == [("pop", 2)]
+    artists = spark.table("analytics_top_artists")
+    assert rows(artists, "artist_name", "play_count") == [("Ana", 2), ("Bo", 1)]
     assert rows(warehouse.read(tables.REJECTED_PLAYS), "reject_reason") == [("bad_value",)]
 
     folder = Path(warehouse.folder)
     before = set(folder.rglob("*.parquet"))
     refresh(warehouse, base)
-    added = set(folder.rglob("*.parquet")) - before
-    assert {path.relative_to(folder).parts[0] for path in added} == {"run_events"}
+    assert set(folder.rglob("*.parquet")) == before
 
 
 def test_a_new_zone_applies_at_once_and_a_wrong_one_is_refused(spark, start_with):
@@ -214,3 +224,77 @@ def test_a_refresh_works_before_any_lookup_has_landed(warehouse, tmp_path):
     pages = [play_page(1, [play_item("2024-01-01T00:00:00Z")])]
     report = refresh(warehouse, deliver(tmp_path / "landing", tables.PLAY_PAGES, pages))
     assert (report.mart.inserted, report.enrichment.artists) == (1, 0)
+
+
+def test_a_refresh_of_all_sources_joins_listens_that_a_late_event_connects(spark, tmp_path):
+    records = [export_record("1970-01-01T05:00:00Z")]
+    items = [play_item("1970-01-01T00:02:30Z"), play_item("1970-01-02T00:00:00Z", popularity="x")]
+    data_dir = write_tables(
+        tmp_path,
+        raw_plays=[raw_play(f"1970-01-01 {time}") for time in ("00:00", "00:02", "09:00")],
+        play_pages=[play_page(1, items)],
+        scrobble_pages=[scrobble_page(1, scrobble_body(scrobble_item(60)))],
+        export_files=[
+            export_file(1, "a.json", records),
+            export_file(2, "a.zip", zipped({"endsong_0.json": records})),
+        ],
+    )
+    found = queries.refresh_all_sources(spark, data_dir)
+    assert [row[3:] for row in rows(found)] == [
+        (at("1970-01-01"), 3, 1, 0, "t1", None, 2, 2),
+        (at("1970-01-01 05:00"), 0, 0, 1, None, 1000, 1, 0),
+        (at("1970-01-01 09:00"), 1, 0, 0, "t1", None, 0, 1),
+    ]
+
+
+def test_without_a_period_a_dashboard_shows_the_whole_history(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_plays=[
+            raw_play("2001-01-01 20:00"),
+            raw_play("2030-05-05 20:00", "t2"),
+            raw_play("2010-01-01", artists=(), listener_id=2),
+            raw_play("2010-01-01", listener_id=3),
+        ],
+        listeners=[listener(1, "Asia/Tokyo"), listener(2, "UTC"), listener(3, "UTC+7")],
+        artist_genres=[{"artist_id": "ana", "genre": "pop"}],
+    )
+    found = rows(queries.default_period_dashboards(spark, data_dir))
+    assert {row[:3] for row in found} == {
+        (1, date(2001, 1, 2), date(2030, 5, 6)),
+        (2, date(2010, 1, 1), date(2010, 1, 1)),
+    }
+    assert [row[3:] for row in found if row[0] == 1] == [
+        ("artist", 1, "Ana", 2),
+        ("day", 1, "2001-01-02", 1),
+        ("day", 2, "2030-05-06", 1),
+        ("genre", 1, "pop", 2),
+        ("hour", 1, "05", 2),
+        ("summary", 1, "total_plays", 2),
+        ("summary", 2, "unique_tracks", 2),
+        ("summary", 3, "unique_artists", 1),
+        ("track", 1, "Dawn", 2),
+    ]
+    assert [row[-1] for row in found if row[0] == 2 and row[3] == "summary"] == [0, 0, 0]
+
+
+def test_a_page_names_and_explains_the_items_of_every_shelf(spark, tmp_path):
+    def by_another(day: int, artist: str, album_name: str | None) -> dict:
+        album = {"id": "a1", "name": album_name}
+        return raw_play(f"2024-02-0{day}", "t3", [artist], listener_id=2, album=album)
+
+    plays = [raw_play(f"2024-01-0{day}") for day in (1, 2, 3)] + [raw_play("2024-03-03", "t2", ())]
+    plays += [by_another(1, "ana", "Old"), by_another(2, "bo", "New"), by_another(3, "bo", None)]
+    tags = [{"artist_id": artist, "genre": "pop"} for artist in ("ana", "bo", "cy")]
+    cached = [{"artist_id": artist, "artist_name": "Cached"} for artist in ("bo", "cy")]
+    data_dir = write_tables(tmp_path, raw_plays=plays, artist_genres=tags, artists=cached)
+    page = rows(publish_pages(spark, data_dir, f"{tmp_path}/pages").where("listener_id = 1"))
+    assert [row[1:-1] for row in page] == [
+        ("listen_again", "artist", 1, "ana", "Ana", "60"),
+        ("listen_again", "track", 1, "t1", "Dawn", "60"),
+        ("recommend_albums_by_tags", "album", 1, "a1", "New", "pop"),
+        ("recommend_artists_by_tags", "artist", 1, "bo", "Bo", "Ana"),
+        ("recommend_artists_by_tags", "artist", 2, "cy", "Cached", "Ana"),
+        ("unheard_albums", "album", 1, "a1", "New", "Ana"),
+    ]
+    assert all(reason in explanation for *_, reason, explanation in page)

@@ -11,8 +11,9 @@ from listenlake import tables
 from listenlake.plans import feeds
 from listenlake.sources.landing import stream_landed
 from listenlake.storage.warehouse import Warehouse
-from listenlake.streaming import activity, artist_tags, links, open_runs, runner, sessions
+from listenlake.streaming import activity, artist_tags, links, live, open_runs, runner, sessions
 from listenlake.streaming.ingest import follow_landing
+from listenlake.streaming.listener_genres import LISTENER_GENRES, follow_listener_genres
 from listenlake.streaming.results import ResultTable
 from listenlake.tables import Table
 from tests.builders import (
@@ -134,6 +135,31 @@ def test_the_deciding_lookup_wins_whenever_it_arrives(spark, arriving, output, c
     cache = ResultTable(spark, output, artist_tags.ARTIST_TAGS).read()
     assert rows(cache, "artist_id", "lookup_id", "genres") == [("ana", 5, ["new"]), ("bo", 2, [])]
     assert rows(Warehouse(spark, output).read(tables.REJECTED_DOCUMENTS), "document_id") == [(9,)]
+    assert rows(Warehouse(spark, output).read(tables.ARTIST_GENRES)) == [("ana", "new")]
+
+
+def test_late_and_cleared_tags_correct_earlier_plays(spark, arriving, output, crash_after_batch):
+    plays = arriving(tables.RAW_PLAYS, raw_play("2024-01-01", artists=("ana", "bo")))
+    lookups = arriving(tables.ARTIST_LOOKUPS, lookup(1, "bo", artist_info("Bo", "pop", "old")))
+    crash_after_batch(follow_listener_genres, plays, lookups, output)
+    arriving(tables.RAW_PLAYS, raw_play("2023-01-01", listener_id=2))
+    later = lookup(2, "bo", {"error": 6}), lookup(3, "ana", artist_info("Ana", "pop"))
+    arriving(tables.ARTIST_LOOKUPS, *later)
+    follow_listener_genres(plays, lookups, output).awaitTermination()
+    assert rows(ResultTable(spark, output, LISTENER_GENRES).read()) == [
+        (1, "pop", 1, at("2024-01-01")),
+        (2, "pop", 1, at("2023-01-01")),
+    ]
+
+
+def test_a_live_table_counts_plays_from_before_their_tags(spark, warehouse):
+    warehouse.append(tables.RAW_PLAYS, frame(spark, tables.RAW_PLAYS, [raw_play("2024-01-01")]))
+    live.follow_warehouse(warehouse, "genre_counts").awaitTermination()
+    tags = frame(spark, tables.ARTIST_GENRES, [{"artist_id": "ana", "genre": "pop"}])
+    warehouse.replace(tables.ARTIST_GENRES, tags)
+    live.follow_warehouse(warehouse, "genre_counts").awaitTermination()
+    counts = live.live_tables(warehouse)["genre_counts"]
+    assert rows(counts, "genre", "play_count") == [("pop", 1)] * 7
 
 
 def test_runs_close_in_any_order_and_become_overdue(spark, arriving, output, crash_after_batch):
