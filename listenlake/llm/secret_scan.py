@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.functions.binding import let
 from listenlake.llm.documents import whole_text
-from listenlake.llm.expressions import find_all, let, running
+from listenlake.llm.expressions import find_all, running
 from listenlake.llm.randomness import examine, rejection_cutoffs
 
 
