@@ -48,7 +48,7 @@ def tag_coverage(plays: DataFrame, artists: DataFrame, artist_genres: DataFrame)
         .agg(play_count())
         .withColumn("artist_id", F.explode_outer(distinct_values("artist_ids")))
     )
-    heard = join_dimension(credits, has_tags, "artist_id", "left")
+    heard = materialize(join_dimension(credits, has_tags, "artist_id", "left"))
     tagged = F.col("tagged")
 
     artist_states = (

@@ -3,7 +3,7 @@
 import pytest
 
 from listenlake.plans.queries import approx_rolling_uniques
-from listenlake.reports import queries
+from listenlake.reports import queries, sketches
 from listenlake.specification import specification
 from tests.builders import rows
 from tests.comparison import run_sql
@@ -84,3 +84,15 @@ def test_heavy_tracks(spark, data_dir):
         assert month_plays == total
         assert count >= 0.003 * total
         assert abs(estimate - count) <= 0.001 * total
+
+
+def test_heavy_tracks_stand_out_when_the_counters_overflow(spark):
+    # One track has 1% of the plays, one 0.5%, one 0.2%, and all others a single play.
+    plays = spark.range(30 * sketches.TRACK_COUNTERS).selectExpr(
+        "timestamp_seconds(id % 1000) AS played_at",
+        """CASE WHEN id % 100 = 0 THEN 'hit' WHEN id % 200 = 1 THEN 'liked'
+                WHEN id % 500 = 2 THEN 'minor' ELSE string(id) END AS track_id""",
+    )
+    found = rows(sketches.approx_heavy_tracks(plays), "track_id", "play_estimate", "month_plays")
+    shares = {track: estimate / total for track, estimate, total in found}
+    assert shares == pytest.approx({"hit": 0.01, "liked": 0.005}, abs=0.001)

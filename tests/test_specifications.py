@@ -40,3 +40,10 @@ def test_result_equals_the_specification(results, folders, name, folder):
 def test_empty_tables_give_an_empty_result(results, name, folder):
     always_one_row = name in ("date_bounds", "period_summary")
     assert results[name, folder].result().num_rows == int(always_one_row)
+
+
+@pytest.mark.parametrize("folder", ["messy"])
+@pytest.mark.parametrize("name", ["recommendation_pages"])
+def test_pages_hold_the_rows_of_their_shelves(results, folders, name, folder):
+    found = results[name, folder].result().drop_columns("explanation")
+    assert_matches_sql(found, folders[folder], specification("recommendation_reasons"))
