@@ -34,6 +34,7 @@ SYMBOLS = 255
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _COUNTING_BYTES = 2**21
+_HELD_NGRAMS = 2**21
 
 
 class NgramModel(NamedTuple):
@@ -75,11 +76,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 5, leave_one_out: bool = False
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for language in batch["language"].unique():
-                texts = batch["text"].filter(pc.equal(batch["language"], language))
-                for grams, counts in _count(texts, order):
-                    yield pa.repeat(language, len(grams)), grams, counts
+        return _count(batches, order)
 
     texts = docs.select(language_key(), whole_text())
     partial = map_batches(texts, count_ngrams, "language long, gram long, count long")
@@ -119,19 +116,33 @@ def of_length(rows: DataFrame, length: int) -> DataFrame:
     return rows.where(F.col("gram").between(256**length, 2 * 256**length - 1))
 
 
-def _count(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct n-grams and their counts, merged over slices as far as memory allows."""
-    held = tallies = np.empty(0, np.int64)
-    for rows in slices(texts, _COUNTING_BYTES):
-        grams = np.sort(ngrams(texts[rows], order).values)
-        runs = run_bounds(grams)
-        held, tallies = np.append(held, grams[runs[:-1]]), np.append(tallies, np.diff(runs))
-        merged = np.argsort(held, kind="stable")
-        runs = run_bounds(held[merged])
-        held, tallies = held[merged[runs[:-1]]], np.add.reduceat(tallies[merged], runs[:-1])
-        if len(held) > _COUNTING_BYTES or rows.stop == len(texts):
-            yield held, tallies
-            held = tallies = np.empty(0, np.int64)
+def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:
+    """Each language's distinct n-grams and their counts, merged as far as memory allows."""
+    tallies: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def hand_over() -> Iterator[Columns]:
+        while tallies:
+            language, (grams, counts) = tallies.popitem()
+            yield np.full(len(grams), language), grams, counts
+
+    for batch in batches:
+        for language in batch["language"].unique().to_pylist():
+            texts = batch["text"].filter(pc.equal(batch["language"], language))
+            for rows in slices(texts, _COUNTING_BYTES):
+                held = tallies.get(language, np.empty((2, 0), np.int64))
+                tallies[language] = _add(*held, ngrams(texts[rows], order).values)
+        if sum(len(grams) for grams, _ in tallies.values()) > _HELD_NGRAMS:
+            yield from hand_over()
+    yield from hand_over()
+
+
+def _add(grams: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    more = np.sort(more)
+    runs = run_bounds(more)
+    grams, counts = np.append(grams, more[runs[:-1]]), np.append(counts, np.diff(runs))
+    merged = np.argsort(grams, kind="stable")
+    firsts = run_bounds(grams[merged])[:-1]
+    return grams[merged[firsts]], np.add.reduceat(counts[merged], firsts)
 
 
 def _ending(length: int) -> Column:
