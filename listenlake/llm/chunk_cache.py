@@ -6,7 +6,7 @@ alone and their ids joined. Most chunks are common words.
 """
 
 from collections.abc import Callable, Mapping
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ class ChunkCache:
         self._token_sizes = np.zeros(max(token_sizes) + 1, np.int64)
         self._token_sizes[list(token_sizes)] = list(token_sizes.values())
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema(dict.fromkeys(["chunk", "ids"], pa.large_binary())).empty_table()
 
     def encode(self, column: pa.Array) -> Ragged:
         """The token ids of each text."""
@@ -66,17 +66,22 @@ class ChunkCache:
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        found = pa.array(list(map(self._known.get, _as_bytes(distinct))), pa.large_binary())
-        if not found.null_count:
-            return found
-        unknown = distinct.filter(found.is_null())
-        encoded = self._encode_chunks(unknown).to_binary()
+        asked_as = pc.index_in(self._known["chunk"], distinct)
+        known = asked_as.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        remembered = self._known["ids"].filter(asked_as.is_valid())
+        encoded = self._encode_chunks(distinct.take(unknown)).to_binary()
+        self._remember(distinct.take(unknown), encoded)
+        places = np.argsort(np.concatenate([known, unknown]))
+        return pa.concat_arrays([*remembered.chunks, encoded]).take(places)
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
         if len(self._known) > self._capacity:
             # Common words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        short = pc.less_equal(pc.binary_length(unknown), self._LONGEST_REMEMBERED)
-        self._known.update(zip(_as_bytes(unknown.filter(short)), _as_bytes(encoded.filter(short))))
-        return pc.replace_with_mask(found, found.is_null(), encoded)
+            self._known = self._known.slice(0, self._capacity // 2)
+        is_short = pc.less_equal(pc.binary_length(chunks), self._LONGEST_REMEMBERED)
+        if fresh := pa.table({"chunk": chunks, "ids": ids}).filter(is_short):
+            self._known = pa.concat_tables([self._known, fresh])
 
     def _encode_chunks(self, column: pa.Array) -> Ragged:
         """Encode many chunks as one text where that is safe, and part the ids by their bytes."""
@@ -84,10 +89,6 @@ class ChunkCache:
         begins_text = ~safe_cuts(chunks.values)[chunks.bounds]
         begins_text[:: self._CHUNKS_PER_TEXT] = True
         texts = Ragged(chunks.values, chunks.bounds[begins_text]).to_binary()
-        encoded = self._encode_texts([text.decode() for text in _as_bytes(texts)])
+        encoded = self._encode_texts(texts.cast(pa.large_string()).to_pylist())
         ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
         return Ragged(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), chunks.bounds))
-
-
-def _as_bytes(column: pa.Array) -> list[bytes]:
-    return column.to_numpy(zero_copy_only=False).tolist()

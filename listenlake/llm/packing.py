@@ -14,6 +14,7 @@ sequence of a pool can fall short; it is padded to the longest tier.
 
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ from listenlake.storage.scratch import materialize
 
 TIERS = (256, 512, 1024, 2048)
 
+_WINDOWS_PER_BATCH = 128
 _SEQUENCES = """
     context_size int,
     pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>,
@@ -56,7 +58,8 @@ def pack_sequences(
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for doc_ids, ids in token_pools(batches, shared.get(), end_id, pool_tokens):
-            yield _sequence_columns(list(plan_windows(ids.lengths.tolist(), tiers)), doc_ids, ids)
+            for windows in batched(plan_windows(ids.lengths.tolist(), tiers), _WINDOWS_PER_BATCH):
+                yield _sequence_columns(windows, doc_ids, ids)
 
     packed = map_batches(docs.select("doc_id", whole_text()), pack_pools, _SEQUENCES)
     return materialize(packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*"))
@@ -144,7 +147,7 @@ class _WaitingPieces:
 
 
 def _sequence_columns(
-    windows: list[tuple[int, list[Piece]]], doc_ids: pa.Array, ids: Ragged
+    windows: Sequence[tuple[int, list[Piece]]], doc_ids: pa.Array, ids: Ragged
 ) -> Columns:
     pieces = [piece for _, held in windows for piece in held]
     lengths, documents, starts = np.array(pieces).T

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from listenlake.llm.arrays import bounds_of, run_bounds
 
+BATCH_BYTES = 2**23
 SLICE_BYTES = 2**19
 SLICE_ROWS = 2**12
 
@@ -39,6 +40,7 @@ def text_function(
 
     ``compute`` gets slices of the arguments, texts first, and returns one column for each field.
     """
+    _bound_batches(SparkSession.active())
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -58,6 +60,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Like ``mapInArrow``, but ``compute`` yields plain columns in the order of the schema."""
+    _bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -93,6 +96,13 @@ def groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordB
         yield pa.concat_batches([rows for _, rows in parts])
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches, unless the user chose a size. Both sides buffer several."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -85,8 +85,16 @@ def token_pools(
             parts.append(Ragged(closed, bounds_of(ids.lengths + 1)))
             held += len(closed)
             if held >= pool_tokens:
-                pool = pa.array(doc_ids, pa.int64()), Ragged.concatenate(parts)
-                doc_ids, parts, held = [], [], 0
-                yield pool
+                yield _drain(doc_ids, parts)
+                held = 0
     if parts:
-        yield pa.array(doc_ids, pa.int64()), Ragged.concatenate(parts)
+        yield _drain(doc_ids, parts)
+
+
+def _drain(doc_ids: list[int | None], parts: list[Ragged]) -> tuple[pa.Array, Ragged]:
+    """Empty the lists into one pool, and hand the scratch memory of encoding back."""
+    pa.default_memory_pool().release_unused()
+    pool = pa.array(doc_ids, pa.int64()), Ragged.concatenate(parts)
+    doc_ids.clear()
+    parts.clear()
+    return pool

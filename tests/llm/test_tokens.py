@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from listenlake.llm import packing, queries, token_files
+from listenlake.llm.chunk_cache import ChunkCache
 from listenlake.llm.tokens import TextEncoder, vocabulary_file
 from tests.builders import rows
 from tests.llm.corpus import corpus, document, prose
@@ -114,3 +115,13 @@ def test_the_ranks_of_a_step_get_equal_tokens_and_similar_work(spark):
         work[row.context_size, row.step][row.rank] += row.attention_cost
     assert set(tokens.values()) == {4096} and len(work) == 32
     assert all(max(step.values()) < 1.001 * min(step.values()) for step in work.values())
+
+
+def test_a_cache_that_overflows_gives_the_same_ids():
+    def bytewise(texts: list[str]) -> list[list[int]]:
+        return [list(text.encode()) for text in texts]
+
+    cache = ChunkCache(bytewise, dict.fromkeys(range(256), 1), capacity=30)
+    for seed in range(20):
+        texts = [prose(seed % 7, 25), "", "x" * 100]
+        assert [ids.tolist() for ids in cache.encode(pa.array(texts))] == bytewise(texts)
