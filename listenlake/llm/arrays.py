@@ -54,7 +54,8 @@ class Ragged:
     @classmethod
     def from_binary(cls, column: pa.Array, dtype: DTypeLike = np.uint8) -> "Ragged":
         """A view of a text or binary column. Nulls are empty rows."""
-        column = column.cast(pa.large_binary()).fill_null(b"")
+        if column.null_count or column.type != pa.large_binary():
+            column = column.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = column.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)

@@ -1,4 +1,4 @@
-"""Byte-level BPE as column functions: a transducer encodes, a UTF-8 state machine decodes.
+"""Byte-level BPE of documents: a transducer encodes, and a UTF-8 state machine decodes.
 
 Ids are binary values of little-endian unsigned 32-bit integers. Both directions work on the
 partitions as they are, without a shuffle, and only the vocabulary is broadcast.
@@ -10,8 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from listenlake.llm.arrays import Ragged
 from listenlake.llm.chunk_cache import ENCODING_BYTES, TOKEN_ID, ChunkCache
@@ -33,32 +32,39 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
     return ranks
 
 
-def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens`` and ``ids``. An empty or null text has no ids."""
-    encoded = docs.select("doc_id", encode(docs.sparkSession, whole_text(), ranks).alias("ids"))
-    count = (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long")
-    return encoded.select("doc_id", count.alias("n_tokens"), "ids")
+def encode_documents(
+    docs: DataFrame, ranks: Mapping[bytes, int], with_decoded: bool = False
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens`` and ``ids``. An empty or null text has no ids.
 
-
-def encode(spark: SparkSession, text: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The ids of a text. Each match of the split pattern is encoded alone; no token is special."""
-    shared = PerWorker(spark, text_encoder, ranks)
+    Each match of the split pattern is encoded alone, and no token is special. ``with_decoded``
+    adds the ``text`` that the ids decode to, without a second worker and a second transfer.
+    """
+    encoder = PerWorker(docs.sparkSession, text_encoder, ranks)
+    vocabulary = PerWorker(docs.sparkSession, TokenBytes, ranks) if with_decoded else None
 
     def encode_texts(texts: pa.Array) -> Columns:
-        return [shared.get().encode(texts).to_binary()]
+        ids = encoder.get().encode(texts)
+        decoded = [_decode(vocabulary.get(), ids)] if vocabulary else []
+        return ids.lengths, ids.to_binary(), *decoded
+
+    schema = "n_tokens long, ids binary" + (", text string" if with_decoded else "")
+    encoded = text_function(encode_texts, schema, ENCODING_BYTES)(whole_text())
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
-    return text_function(encode_texts, "ids binary", ENCODING_BYTES)(text)["ids"]
 
+def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Per row: ``doc_id`` and the ``text`` of its ``ids``, which is empty for null.
 
-def decode(spark: SparkSession, ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The text of some ids, empty for null. Unknown ids and broken characters give U+FFFD."""
-    shared = PerWorker(spark, TokenBytes, ranks)
+    Unknown ids and broken characters give U+FFFD.
+    """
+    vocabulary = PerWorker(encoded.sparkSession, TokenBytes, ranks)
 
     def decode_ids(column: pa.Array) -> Columns:
-        decoder, streams = StreamDecoder(shared.get()), Ragged.from_binary(column, TOKEN_ID)
-        return [[decoder.feed(stream) + decoder.finish() for stream in streams]]
+        return [_decode(vocabulary.get(), Ragged.from_binary(column, TOKEN_ID))]
 
-    return text_function(decode_ids, "text string")(ids)["text"]
+    text = text_function(decode_ids, "text string")("ids")["text"]
+    return encoded.select("doc_id", text.alias("text"))
 
 
 def text_encoder(ranks: Mapping[bytes, int]) -> ChunkCache:
@@ -69,4 +75,10 @@ def text_encoder(ranks: Mapping[bytes, int]) -> ChunkCache:
         marked = (PIECE_END.join([*map(str.encode, split(text)), b""]) for text in texts)
         return list(map(transducer.encode, marked))
 
-    return ChunkCache(encode_texts, {rank: len(token) for token, rank in ranks.items()})
+    sizes = {rank: len(token) for token, rank in ranks.items()}
+    return ChunkCache(encode_texts, sizes, capacity=1_000_000)
+
+
+def _decode(vocabulary: TokenBytes, streams: Ragged) -> list[bytes]:
+    decoder = StreamDecoder(vocabulary)
+    return [decoder.feed(stream) + decoder.finish() for stream in streams]

@@ -59,11 +59,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document with byte-level BPE, and decode its ids again."""
     ranks = byte_bpe.read_ranks(vocabulary_file(RANKS))
-    return byte_bpe.encode_documents(read_table(spark, folder), ranks).select(
+    return byte_bpe.encode_documents(read_table(spark, folder), ranks, with_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

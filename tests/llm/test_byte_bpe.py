@@ -70,3 +70,11 @@ def test_the_query_makes_an_exact_round_trip(spark, mixed_dir, mixed_records, ra
         digests = sha256(ids.tobytes()).hexdigest(), sha256(text.encode()).hexdigest()
         expected[record["doc_id"], len(ids), *digests] += 1
     assert Counter(rows(queries.bpe_round_trip(spark, mixed_dir))) == expected
+
+
+def test_stored_ids_are_decoded_on_their_own(spark, ranks):
+    whole = library(ranks).encode_ordinary("é 😀")
+    streams = [np.array(ids, "<u4").tobytes() for ids in (whole, whole[:-1], [99_999])] + [None]
+    encoded = spark.createDataFrame(enumerate(streams), "doc_id long, ids binary")
+    found = [text for _, text in rows(byte_bpe.decode_documents(encoded, ranks))]
+    assert found == ["é 😀", "é \ufffd", "\ufffd", ""]
