@@ -20,13 +20,17 @@ class Increment:
         self._warehouse, self._table = warehouse, table
         self._notes = CONSUMED_FILES.of(f"{table.name}-to-{target.name}")
         consumed = {path for (path,) in warehouse.read(self._notes).select("path").collect()}
-        self._paths = sorted(set(warehouse.read(table).inputFiles()) - consumed)
+        whole = warehouse.read(table)
+        self._paths = sorted(set(whole.inputFiles()) - consumed)
+        self._all_new = None if consumed else whole
 
     def __bool__(self) -> bool:
         return bool(self._paths)
 
     def read(self) -> DataFrame:
         """The rows of the new files, with their date and month."""
+        if self._all_new is not None:
+            return self._all_new
         spark, table = self._warehouse.spark, self._table
         rows = empty_table(spark, table.schema)
         if self._paths:
