@@ -55,10 +55,10 @@ class SortedHashArrays(NamedTuple):
 def score_perplexity(
     docs: DataFrame, model: NgramModel, broadcast_ngrams: int = BROADCAST_NGRAMS
 ) -> DataFrame:
-    """All columns but ``text``, and the ``perplexity`` per byte under the model of ``lang``.
+    """All columns but ``text``, with the text's ``log_prob`` and its ``perplexity`` per byte.
 
-    The end of a text is predicted too, so an empty one has a perplexity. A language that the
-    model lacks gives 255. ``broadcast_ngrams`` has no bearing on the result.
+    The model of the row's ``lang`` applies; without one, the perplexity is 255. The end of a text
+    is predicted too, so an empty one has a score. ``broadcast_ngrams`` has no bearing on it.
     """
     shared = PerWorker(docs.sparkSession, SortedHashArrays, *_commonest(model, broadcast_ngrams))
     order = model.order
@@ -67,7 +67,7 @@ def score_perplexity(
         return _score(shared.get(), ngrams(texts, order), languages)
 
     score = text_function(score_texts, _PARTIAL_SCORE, _SCORING_BYTES)
-    others = F.struct("*").dropFields("text", "perplexity").alias("document")
+    others = F.struct("*").dropFields("text", "log_prob", "perplexity").alias("document")
     scored = materialize(
         docs.select(others, language_key(), score(whole_text(), language_key()).alias("score"))
         .select("document", "language", "score.*")
@@ -82,7 +82,7 @@ def score_perplexity(
             .join(rest.agg(F.sum("log_prob").alias("rest")), "row", "left")
             .withColumn("log_prob", F.col("log_prob") + F.zeroifnull("rest"))
         )
-    return scored.selectExpr("document.*", "exp(-log_prob / n_grams) AS perplexity")
+    return scored.selectExpr("document.*", "log_prob", "exp(-log_prob / n_grams) AS perplexity")
 
 
 def _hash(languages: np.ndarray, grams: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Quality rules: plain counts of a text's words, and perplexity bands for each language.
 
 Noise is far less predictable than the usual text of its language, and boilerplate far more, so a
-document must lie between a lower and an upper bound. The bounds are Tukey's fences on the
-logarithm of the perplexity. Unlike fixed percentiles, they reject nothing of a clean corpus.
+document must lie between a lower and an upper bound. Perplexity is taken per word, because
+padding words with predictable signs lowers it per byte, and is stated by its binary logarithm.
+The bounds are Tukey's fences, which unlike fixed percentiles reject nothing of a clean corpus.
 """
 
 import numpy as np
@@ -32,7 +33,7 @@ def judge_quality(
     max_repeat_percent: int = 50,
     fence: float = 3.0,
 ) -> DataFrame:
-    """Per row: ``doc_id``, five counts, ``base_failed``, ``kept`` and the perplexity with its band.
+    """Per row: ``doc_id``, five counts, ``base_failed``, ``kept``, ``bits_per_word`` and bounds.
 
     Words are parted by ASCII white space. The counts are ``n_words``; ``word_chars``, their code
     points; ``n_symbols``; ``n_dup_lines``, lines with a word that equal an earlier line; and
@@ -50,7 +51,8 @@ def judge_quality(
     scored = score_perplexity(counted, model or fit_ngram_model(docs, leave_one_out=True))
     n_words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
-    measured = scored.select(language_key(), "doc_id", "counts.*", "perplexity").withColumn(
+    bits = F.expr("-log_prob / ln(2) / greatest(counts.n_words, 1) AS bits_per_word")
+    measured = scored.select(language_key(), "doc_id", "counts.*", bits).withColumn(
         "base_failed", (n_words < min_words) | is_repetitive
     )
     shortness = F.sqrt(F.greatest(F.try_divide("usual_words", n_words), F.lit(1)))
@@ -61,14 +63,14 @@ def judge_quality(
     return banded.selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         "base_failed",
-        "NOT base_failed AND perplexity BETWEEN lower_bound AND upper_bound AS kept",
-        *("perplexity", "lower_bound", "upper_bound"),
+        "NOT base_failed AND bits_per_word BETWEEN lower_bound AND upper_bound AS kept",
+        *("bits_per_word", "lower_bound", "upper_bound"),
     )
 
 
 def _quartiles(measured: DataFrame) -> DataFrame:
     """Percentiles of rounded logarithms, whose few distinct values bound the aggregate's state."""
-    entropy, size = F.round(F.log("perplexity"), 3), F.round(F.log1p("n_words"), 2)
+    entropy, size = F.round(F.log("bits_per_word"), 3), F.round(F.log1p("n_words"), 2)
     eligible = measured.where("NOT base_failed").groupBy("language")
     return eligible.agg(
         F.percentile(entropy, 0.25).alias("low"),

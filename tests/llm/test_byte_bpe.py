@@ -36,7 +36,7 @@ def test_any_text_gets_the_ids_of_the_library(name):
     encoder, expected = byte_bpe.text_encoder(ranks), library(ranks).encode_ordinary
     runs = st.builds(str.__mul__, st.text("-=.a0", max_size=2), st.integers(0, 99))
 
-    @settings(deadline=None, max_examples=200)
+    @settings(deadline=None, max_examples=200, derandomize=True)
     @given(st.lists(AWKWARD | runs | st.text() | st.text("etaoins"), min_size=1, max_size=6))
     def check(texts):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [*map(expected, texts)]

@@ -115,9 +115,9 @@ def test_leaving_one_out_equals_counting_again_without_it(spark, tmp_path):
 
 def test_counts_are_exact_and_bands_reject_only_outliers(spark, sample_dir, tmp_path):
     rng = random.Random(0)
-    # Deliberately corrupted: random letters, and counting that is far too easy to predict.
+    # Deliberately corrupted: random letters, and a list of nothing but the commonest words.
     noise = " ".join("".join(rng.choices(string.ascii_letters, k=7)) for _ in range(300))
-    monotony = " ".join(f"{'a' * 60}{number}" for number in range(300))
+    monotony = " ".join(rng.choices("the of and to a in is that for it as was".split(), k=200))
     lines = "a b\n\n \n\na b\na b \na b\n \n#<|>"
     records = sample_documents(sample_dir) + odd_documents()
     records += [document(8000 + i, text, "en") for i, text in enumerate([noise, monotony, lines])]
@@ -128,8 +128,8 @@ def test_counts_are_exact_and_bands_reject_only_outliers(spark, sample_dir, tmp_
     assert all(row.kept is False for row in result if row.base_failed)
 
     by_id = {row.doc_id: row for row in result}
-    assert by_id[8000].perplexity > by_id[8000].upper_bound and not by_id[8000].kept
-    assert by_id[8001].perplexity < by_id[8001].lower_bound and not by_id[8001].kept
+    assert by_id[8000].bits_per_word > by_id[8000].upper_bound and not by_id[8000].kept
+    assert by_id[8001].bits_per_word < by_id[8001].lower_bound and not by_id[8001].kept
     good = [by_id[r["doc_id"]] for r in sample_documents(sample_dir, "labels") if r["quality"]]
     verdicts = [row.kept for row in good if not row.base_failed]
     assert sum(verdicts) >= 0.98 * len(verdicts)

@@ -31,7 +31,7 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(name):
     definition = Path(vocabulary_file(name)).read_text(encoding="utf-8")
     encoder, library = TextEncoder(definition), Tokenizer.from_str(definition)
 
-    @settings(deadline=None, max_examples=200)
+    @settings(deadline=None, max_examples=200, derandomize=True)
     @given(st.lists(AWKWARD | st.text(), min_size=1, max_size=6))
     def check(texts):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
