@@ -28,6 +28,7 @@ ARRIVAL_ORDER = ("uploaded_at", "loose_path", "file_id", "member", "entry", "run
 # Of several faults in a member, the first of these is reported.
 _FAULTS = "unreadable_member bad_encoding malformed not_array bad_time bad_ms_played".split()
 
+_IS_LOOSE = "body IS NOT NULL OR zip_bytes IS NULL"
 _UPLOAD = ["file_id", "listener_id", "upload_id", "uploaded_at", "file_path"]
 
 
@@ -38,7 +39,7 @@ def is_archive(path: Column) -> Column:
 
 def loose_files(uploads: DataFrame) -> DataFrame:
     """The ``export_files`` rows that are files of their own."""
-    return uploads.where("body IS NOT NULL OR zip_bytes IS NULL")
+    return uploads.where(_IS_LOOSE)
 
 
 def archives(uploads: DataFrame) -> DataFrame:
@@ -72,8 +73,10 @@ def inspect_archives(uploads: DataFrame, run_bytes: int = RUN_BYTES) -> DataFram
 
 
 def inspect_uploads(uploads: DataFrame) -> DataFrame:
-    """Check loose files and archive members together."""
-    return inspect_files(uploads).unionByName(inspect_archives(uploads))
+    """Check loose files and archive members together. Other binary files are ignored."""
+    others = uploads.where(~F.expr(_IS_LOOSE) & ~is_archive(F.col("file_path"))).select(*_UPLOAD)
+    checked = inspect_files(uploads).unionByName(inspect_archives(uploads))
+    return checked.unionByName(others, allowMissingColumns=True)
 
 
 def member_verdicts(inspected: DataFrame) -> DataFrame:

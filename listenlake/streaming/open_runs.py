@@ -56,12 +56,15 @@ def follow_open_runs(
             output.replace(LOG_CLOCK, times.agg(F.max("logged_at").alias("logged_at")))
             (now,) = output.read(LOG_CLOCK).select(F.unix_micros("logged_at")).first()
 
-            untouched = output.read(OPEN_RUNS).drop("overdue").join(changed, RUN_KEY, "left_anti")
-            started = changed.where("started_at IS NOT NULL AND NOT finished")
-            closed_before = output.read(FINISHED_RUNS).join(started, RUN_KEY, "left_semi")
-            opened = started.join(closed_before, RUN_KEY, "left_anti")
+            started = (
+                output.read(OPEN_RUNS)
+                .unionByName(changed.where("started_at IS NOT NULL"), allowMissingColumns=True)
+                .groupBy(*RUN_KEY)
+                .agg(F.min("started_at").alias("started_at"))
+            )
+            closed = output.read(FINISHED_RUNS).join(started, RUN_KEY, "left_semi")
+            still_open = started.join(closed, RUN_KEY, "left_anti")
             overdue = F.lit(now) - F.unix_micros("started_at") > micros(patience)
-            still_open = untouched.union(opened.select(*untouched.columns))
             output.replace(OPEN_RUNS, still_open.withColumn("overdue", overdue))
 
     return runner.start(run_events, update, f"{folder}/checkpoints/{OPEN_RUNS.name}", every)

@@ -356,6 +356,7 @@ def test_the_log_tells_why_each_run_failed(spark, tmp_path):
         export_files=[
             export_file(1, "a.json", [good, export_record("", endTime="noon")], upload_id=8),
             export_file(2, "b.json", [good], upload_id=9),
+            export_file(3, "c/cover.png", b"", upload_id=10),
         ],
     )
     logged = queries.log_load_runs(spark, data_dir).drop("listener_id", "job_name")
@@ -369,4 +370,5 @@ def test_the_log_tells_why_each_run_failed(spark, tmp_path):
         (7, "failed", "bad_time", None, "x"),
         (8, "failed", "bad_time", None, "noon"),
         (9, "succeeded", None, None, None),
+        (10, "failed", "no_history", None, None),
     ]

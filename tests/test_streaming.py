@@ -177,7 +177,7 @@ def test_runs_close_in_any_order_and_become_overdue(spark, arriving, output, cra
     first = log((1, "failed", "10:00"), (2, "running", "09:00"), (3, "running", "09:30"))
     crash_after_batch(open_runs.follow_open_runs, first, output)
     assert still_open() == [(2, False), (3, False)]
-    later = log((1, "running", "09:59"), (3, "succeeded", "09:31"), (4, "paused", "10:01"))
+    later = log((1, "running", "09:59"), (3, "succeeded", "09:31"), (2, "paused", "10:01"))
     open_runs.follow_open_runs(later, output).awaitTermination()
     assert still_open() == [(2, True)]
 
