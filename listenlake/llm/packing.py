@@ -8,18 +8,19 @@
 4. *Balance.* The sequences of a tier are ordered by attention cost and cut into step groups, so
    the ranks that train one step together get equally many tokens and nearly equal work.
 
-Tasks pack bounded pools of their own documents, so no text or token is shuffled. Only the last
-sequence of a pool can fall short; it is padded to the longest tier.
+Tasks pack bounded pools of their own documents, so no text is shuffled, and of the sequences only
+the few that fill no step within their pool. Only the last sequence of a pool can fall short; it
+is padded to the longest tier.
 """
 
 from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.llm.arrays import Ragged, bounds_of
@@ -33,7 +34,7 @@ TIERS = (256, 512, 1024, 2048)
 
 _WINDOWS_PER_BATCH = 128
 _SEQUENCES = """
-    context_size int,
+    context_size int, attention_cost long, place long, peers long,
     pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>,
     ids binary
 """
@@ -51,6 +52,9 @@ def pack_sequences(
     ``ids`` is binary, with little-endian unsigned 32-bit integers and no padding. Each document
     closes with ``end_id``, which is all that an empty one has, and each id lies in exactly one
     piece. Sequence ids are unique but not consecutive. The result is stored, so they are stable.
+
+    ``attention_cost`` is the sum of the squared piece lengths, since attention stays within a
+    piece. By it, a sequence has its ``place`` from 0 among so many ``peers`` of its pool and tier.
     """
     if not tiers or min(tiers) < 1:
         raise ValueError("Tiers must be positive context sizes")
@@ -58,8 +62,10 @@ def pack_sequences(
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for doc_ids, ids in token_pools(batches, shared.get(), end_id, pool_tokens):
-            for windows in batched(plan_windows(ids.lengths.tolist(), tiers), _WINDOWS_PER_BATCH):
-                yield _sequence_columns(windows, doc_ids, ids)
+            lined_up = _line_up(plan_windows(ids.lengths.tolist(), tiers))
+            for rows in batched(lined_up, _WINDOWS_PER_BATCH):
+                *figures, windows = zip(*rows, strict=True)
+                yield *figures, *_content_columns(windows, doc_ids, ids)
 
     packed = map_batches(docs.select("doc_id", whole_text()), pack_pools, _SEQUENCES)
     return materialize(packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*"))
@@ -68,34 +74,38 @@ def pack_sequences(
 def balance_steps(
     sequences: DataFrame, ranks: int = 8, tokens_per_rank: int = 4 * max(TIERS)
 ) -> DataFrame:
-    """Per ``sequence_id``: ``context_size``, ``attention_cost``, ``step`` and ``rank``.
+    """The sequences with their ``step_id``, the least ``sequence_id`` of the step, and ``rank``.
 
-    Steps count from 0 within each context size, and only the last of each can be incomplete.
-    The cost is the sum of the squared piece lengths, since attention stays within a piece.
+    Steps are formed within pools, and what those leave over is regrouped across them. So only one
+    step of each context size can be incomplete.
     """
-    cost = F.expr("aggregate(pieces, 0L, (total, piece) -> total + piece.length * piece.length)")
-    costs = sequences.select("sequence_id", "context_size", cost.alias("attention_cost"))
-    lined_up = with_offsets(
-        costs, ["attention_cost", "sequence_id"], {"place": F.lit(1)}, by=["context_size"]
-    )
     per_step = ranks * F.greatest(F.floor(tokens_per_rank / F.col("context_size")), F.lit(1))
-    # Dealing back and forth evens out the rise in cost within a step.
-    turn = F.col("place") % per_step % (2 * ranks)
-    return lined_up.select(
-        *costs.columns,
-        F.floor(F.col("place") / per_step).alias("step"),
-        F.least(turn, 2 * ranks - 1 - turn).cast("int").alias("rank"),
-    )
+    within_step = F.col("place") % per_step
+    fills_a_step = F.col("place") - within_step + per_step <= F.col("peers")
+    local = sequences.where(fills_a_step).withColumn("step_id", F.col("sequence_id") - within_step)
+
+    left_over = sequences.where(~fills_a_step).drop("place")
+    order, tier = ["attention_cost", "sequence_id"], ["context_size"]
+    lined_up = with_offsets(left_over.select(*tier, *order), order, {"place": F.lit(1)}, by=tier)
+    step = Window.partitionBy(*tier, F.col("place") - within_step)
+    steps = lined_up.withColumn("step_id", F.min("sequence_id").over(step))
+    regrouped = left_over.join(steps.select("sequence_id", "place", "step_id"), "sequence_id")
+
+    # Dealing back and forth evens out the change in cost within a step.
+    turn = within_step % (2 * ranks)
+    rank = F.least(turn, 2 * ranks - 1 - turn).cast("int")
+    return local.unionByName(regrouped).withColumn("rank", rank).drop("place", "peers")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with its fields, its ``sequence_id`` and its own part of the ``ids``."""
+    """One row per piece, with its fields, its sequence's columns and its own part of ``ids``."""
 
     def with_ids(piece):
         first_byte, size = (piece[name] * TOKEN_ID.itemsize for name in ("offset", "length"))
         return piece.withField("ids", F.substring("ids", first_byte + 1, size))
 
-    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    shared = sequences.drop("pieces", "ids").columns
+    return sequences.select(*shared, F.inline(F.transform("pieces", with_ids)))
 
 
 class Piece(NamedTuple):
@@ -146,12 +156,19 @@ class _WaitingPieces:
         return Piece(gap, document, start)
 
 
-def _sequence_columns(
-    windows: Sequence[tuple[int, list[Piece]]], doc_ids: pa.Array, ids: Ragged
-) -> Columns:
-    pieces = [piece for _, held in windows for piece in held]
+def _line_up(windows: Iterator[tuple[int, list[Piece]]]) -> Iterator[tuple]:
+    """Each window's size, cost, place, number of peers and pieces: by tier, the dearest first."""
+    costed = [(size, sum(piece.length**2 for piece in held), held) for size, held in windows]
+    for _, tier in groupby(sorted(costed, reverse=True), key=lambda window: window[0]):
+        peers = list(tier)
+        for place, (size, cost, held) in enumerate(peers):
+            yield size, cost, place, len(peers), held
+
+
+def _content_columns(windows: Sequence[list[Piece]], doc_ids: pa.Array, ids: Ragged) -> Columns:
+    pieces = [piece for held in windows for piece in held]
     lengths, documents, starts = np.array(pieces).T
-    piece_bounds = bounds_of([len(held) for _, held in windows])
+    piece_bounds = bounds_of([len(held) for held in windows])
     id_bounds = bounds_of(lengths)
     offsets = id_bounds[:-1] - np.repeat(id_bounds[piece_bounds[:-1]], np.diff(piece_bounds))
     described = pa.StructArray.from_arrays(
@@ -160,7 +177,6 @@ def _sequence_columns(
     )
     packed = np.concatenate([ids[document][at : at + size] for size, document, at in pieces])
     return (
-        [size for size, _ in windows],
         pa.LargeListArray.from_arrays(piece_bounds, described),
         Ragged(packed, id_bounds[piece_bounds]).to_binary(),
     )

@@ -41,10 +41,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def describe_packing(docs: DataFrame) -> DataFrame:
     """Per piece: its place in its document and sequence, its training step, and its ids."""
     sequences = packing.pack_sequences(docs, vocabulary_file(TOKENIZER), end_id=1)
-    pieces = packing.pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.join(packing.balance_steps(sequences), "sequence_id").select(
+    pieces = packing.pieces_of(packing.balance_steps(sequences))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
-        *("context_size", "step", "rank", "ids"),
+        *("context_size", "step_id", "rank", "ids"),
     )
 
 

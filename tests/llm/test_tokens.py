@@ -104,15 +104,18 @@ def test_gaps_take_whole_shorter_documents_before_any_is_cut():
 
 
 def test_the_ranks_of_a_step_get_equal_tokens_and_similar_work(spark):
+    # Pools of 44 and of 20 sequences, each of which leaves some over.
     sequences = spark.range(384).selectExpr(
         "id AS sequence_id",
-        "if(id % 3 = 0, 2048, 1024) AS context_size",
-        "array(struct(id + 1 AS length), struct(context_size - id - 1 AS length)) AS pieces",
+        "if(id < 128, 2048, 1024) AS context_size",
+        "1000000 - 900 * id AS attention_cost",
+        "if(id % 64 < 44, id % 64, id % 64 - 44) AS place",
+        "if(id % 64 < 44, 44, 20) AS peers",
     )
     tokens, work = Counter(), defaultdict(Counter)
     for row in packing.balance_steps(sequences, ranks=4, tokens_per_rank=4096).collect():
-        tokens[row.context_size, row.step, row.rank] += row.context_size
-        work[row.context_size, row.step][row.rank] += row.attention_cost
+        tokens[row.step_id, row.rank] += row.context_size
+        work[row.context_size, row.step_id][row.rank] += row.attention_cost
     assert set(tokens.values()) == {4096} and len(work) == 32
     assert all(max(step.values()) < 1.001 * min(step.values()) for step in work.values())
 
