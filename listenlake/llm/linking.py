@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm.arrays import Ragged
+from listenlake.llm.bloom import BloomFilter
 from listenlake.llm.hyperminhash import BUCKETS, REGISTER, may_reach
 from listenlake.llm.tasks import Columns, groups, map_batches
 from listenlake.operators.graph import connected_components
@@ -58,7 +59,9 @@ def confirmed_components(
     split = hubs.where("blocks > 1")
     if split.isEmpty():
         return components
-    hopeful = _with_possible_partner(join_dimension(members, split, "hub"), sets, threshold)
+    members = materialize(join_dimension(members, split, "hub"))
+    sets = BloomFilter.of_keys(members, "node").possible(sets, "node")
+    hopeful = _with_possible_partner(members, sets, threshold)
     labelled = hopeful.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
