@@ -63,6 +63,8 @@ class ChunkCache:
         cuts = np.flatnonzero(is_cut)
         chunks = Ragged(texts.values, cuts).to_binary().dictionary_encode()
         ids = Ragged.from_binary(self._look_up(chunks.dictionary).take(chunks.indices), TOKEN_ID)
+        # Arrow would otherwise keep the scratch memory of every size that it has ever needed.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 """Running batch functions over texts in Spark tasks, with bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby, pairwise
@@ -125,5 +126,7 @@ class PerWorker:
         """The object of this worker."""
         state = self._shared.value
         if "built" not in state:
+            # What an earlier job built may be cyclic, and would otherwise stay beside this.
+            gc.collect()
             state["built"] = self._build(*state["arguments"])
         return state["built"]

@@ -92,8 +92,7 @@ def token_pools(
 
 
 def _drain(doc_ids: list[int | None], parts: list[Ragged]) -> tuple[pa.Array, Ragged]:
-    """Empty the lists into one pool, and hand the scratch memory of encoding back."""
-    pa.default_memory_pool().release_unused()
+    """Empty the lists into one pool, so that its ids are not held twice."""
     pool = pa.array(doc_ids, pa.int64()), Ragged.concatenate(parts)
     doc_ids.clear()
     parts.clear()

@@ -45,6 +45,7 @@ class MergeTransducer:
         self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._max_states = max_states
         self._states: dict[tuple[bytes, bool], _State] = {}
+        self._outputs: dict[tuple[int, ...], tuple[int, ...]] = {}
         self._merged: dict[bytes, tuple[int, ...]] = {}
 
     @property
@@ -71,11 +72,12 @@ class MergeTransducer:
         alive = [start for start in range(len(seen)) if seen[start:] in self._prefixes]
         agreed = commonprefix([self._merge(seen[:start]) for start in alive]) if alive[0] else ()
         pending = seen[sum(map(self._lengths.get, agreed)) :]
-        return self._state(pending, state.is_whole and not agreed), agreed
+        target = self._state(pending, state.is_whole and not agreed)
+        return target, self._outputs.setdefault(agreed, agreed)
 
     def _state(self, pending: bytes, is_whole: bool) -> _State:
         if len(self._states) >= self._max_states:
-            for table in (*self._states.values(), self._states, self._merged):
+            for table in (*self._states.values(), self._states, self._outputs, self._merged):
                 table.clear()
         if (pending, is_whole) not in self._states:
             self._states[pending, is_whole] = _State(self, pending, is_whole)
