@@ -134,8 +134,9 @@ def _archive_parts(uploads: DataFrame, run_bytes: int) -> DataFrame:
         archives(uploads).select(*_UPLOAD, "zip_bytes"), HISTORY_PREFIXES, HISTORY_SUFFIX, run_bytes
     )
     text = F.col("content").cast("string")
-    # One archive can hold years of history, so its members are parsed by many tasks.
-    return members.hint("rebalance").select(
+    # One archive can hold years of history, so its members are parsed by many tasks. The runs of
+    # one member stay together, which spares its verdict a second shuffle.
+    return members.repartition("file_id", "entry").select(
         *_UPLOAD,
         F.lit(None).cast("string").alias("loose_path"),
         "member",
