@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.llm.arrays import Ragged, bounds_of
@@ -100,7 +100,7 @@ def balance_steps(
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece, with its fields, its sequence's columns and its own part of ``ids``."""
 
-    def with_ids(piece):
+    def with_ids(piece: Column) -> Column:
         first_byte, size = (piece[name] * TOKEN_ID.itemsize for name in ("offset", "length"))
         return piece.withField("ids", F.substring("ids", first_byte + 1, size))
 
