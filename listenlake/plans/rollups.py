@@ -7,6 +7,7 @@ from listenlake.operators.plays import flatten_plays
 from listenlake.reports.ledger import run_ledger
 from listenlake.reports.sketches import daily_summaries
 from listenlake.storage import layout
+from listenlake.storage.increments import Increment
 from listenlake.storage.warehouse import Warehouse
 from listenlake.tables import DAILY_SUMMARIES, RAW_PLAYS, RUN_EVENTS, RUN_LEDGER
 
@@ -17,13 +18,18 @@ def write_run_ledger(warehouse: Warehouse) -> None:
 
 
 def update_daily_summaries(warehouse: Warehouse) -> int:
-    """Summarise again the days that have gained plays; returns the number of those days."""
-    raw = warehouse.read(RAW_PLAYS).where(F.col("track.name").isNotNull())
-    summaries = warehouse.read(DAILY_SUMMARIES)
-    counts = raw.groupBy(layout.EVENT_DATE).count()
-    summarised = summaries.select("played_date", "play_count").toDF(*counts.columns)
-    days = layout.collect_dates(counts.join(summarised, counts.columns, "left_anti"))
+    """Summarise again the days that have gained plays; returns the number of those days.
+
+    The raw files that are new since the last update name those days, and no other day is read.
+    """
+    increment = Increment(warehouse, RAW_PLAYS, DAILY_SUMMARIES)
+    if not increment:
+        return 0
+    named = F.col("track.name").isNotNull()
+    days = layout.dates_of(increment.read().where(named), RAW_PLAYS.time_column)
     if days:
-        fresh = daily_summaries(flatten_plays(layout.on_dates(raw, days)))
+        raw = layout.on_dates(warehouse.read(RAW_PLAYS).where(named), days)
+        fresh, summaries = daily_summaries(flatten_plays(raw)), warehouse.read(DAILY_SUMMARIES)
         warehouse.replace(DAILY_SUMMARIES, replace_keys(summaries, fresh, DAILY_SUMMARIES.key))
+    increment.commit()
     return len(days)
