@@ -36,20 +36,27 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column] = add)
     return let(let(numbers, cut), join)
 
 
-def find_all(text: Column, pattern: str, group: int = 0) -> Column:
+def find_all(text: Column, pattern: str, group: int = 0, whole: bool = False) -> Column:
     """The leftmost non-overlapping matches, as the ``start``, ``end`` and ``value`` of a group.
 
-    The group must close the match. Positions count code points from 0, and ends are exclusive.
+    The group must close the match. With ``whole``, ``start`` is that of the match instead.
+    Positions count code points from 0, and ends are exclusive.
     """
 
     def located(values: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, matches, lambda gap, hit: F.length(gap) + F.length(hit)))
-        return F.when(F.size(values) > 0, F.zip_with(values, ends, _span)).otherwise(F.array())
+        hits = F.zip_with(values, matches if whole else values, _hit)
+        return F.when(F.size(values) > 0, F.zip_with(hits, ends, _span)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), located)
 
 
-def _span(value: Column, end: Column) -> Column:
-    return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+def _hit(value: Column, spanned: Column) -> Column:
+    return F.struct(value.alias("value"), F.length(spanned).alias("length"))
+
+
+def _span(hit: Column, end: Column) -> Column:
+    start = end - hit["length"]
+    return F.struct(start.alias("start"), end.alias("end"), hit["value"].alias("value"))

@@ -49,10 +49,11 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
     Positions count code points from 0, and ends are exclusive. The list is ordered by start and
     then as ``KINDS`` is, and is empty for a null text. Spans of different kinds may overlap, but
-    no ``random`` one lies inside a known one.
+    no ``random`` one lies inside a known one. A span is a whole match, so that of an assignment
+    begins with the name.
     """
     cutoffs = calibrate(docs, false_discovery_rate)
-    secrets = let(whole_text(), lambda text: _secrets(text, cutoffs))
+    secrets = let(whole_text(), lambda text: _secrets(text, cutoffs, with_names=True))
     return docs.select("doc_id", secrets.alias("secrets"))
 
 
@@ -61,13 +62,13 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with the marker in ``text`` for each secret or run of overlapping ones.
 
-    A text without secrets, a null one too, stays exactly as it is.
+    An assignment keeps its name. A text without secrets, a null one too, stays exactly as it is.
     """
     cutoffs = calibrate(docs, false_discovery_rate)
 
     def redacted(text: Column) -> Column:
         return let(
-            _secrets(text, cutoffs),
+            _secrets(text, cutoffs, with_names=False),
             lambda spans: F.when(F.size(spans) > 0, _replace_spans(text, spans, marker)),
         )
 
@@ -85,7 +86,7 @@ def calibrate(docs: DataFrame, false_discovery_rate: float) -> dict[str, float]:
     return rejection_cutoffs(tested.distinct().select("result.*"), false_discovery_rate)
 
 
-def _secrets(text: Column, cutoffs: Mapping[str, float]) -> Column:
+def _secrets(text: Column, cutoffs: Mapping[str, float], with_names: bool) -> Column:
     by_stratum = F.create_map(*map(F.lit, chain(*cutoffs.items()))).cast("map<string, double>")
 
     def is_cleared(result: Column) -> Column:
@@ -93,7 +94,7 @@ def _secrets(text: Column, cutoffs: Mapping[str, float]) -> Column:
         return F.coalesce(result["p_value"] <= cutoff, F.lit(False))
 
     def known(shape: Shape) -> Column:
-        matches = find_all(text, shape.pattern, shape.group)
+        matches = find_all(text, shape.pattern, shape.group, whole=with_names)
         return F.filter(matches, lambda match: F.length(match["value"]) >= shape.min_length)
 
     candidates = find_all(text, _CANDIDATE)
