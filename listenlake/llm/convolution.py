@@ -5,6 +5,7 @@ collision thus changes a quarter of it, and an unseen inflection keeps half. Fil
 widths slide over the embeddings, each keeps its maximum, and a linear layer gives the logit.
 """
 
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,11 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 DIMENSIONS = 8
 STEM_BYTES = 4
+BATCH_SIZE = 32
+ROWS = 2**20
 
 _SLOTS = 4
-_SLOT_ROWS = 2**18
+_SLOT_ROWS = ROWS // _SLOTS
 _MARGIN = max(WIDTHS) - 1
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -44,6 +47,14 @@ def embedding_rows(texts: pa.Array) -> Ragged:
     return Ragged(hashes & (_SLOT_ROWS - 1) | slots, words.bounds)
 
 
+def distinct_rows(texts: Ragged) -> Ragged:
+    """The embedding rows that each text uses, each once."""
+    pairs = np.sort(texts.owners[:, None] * ROWS + texts.values, axis=None)
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) * ROWS)
+    return Ragged((pairs & (ROWS - 1)).astype(np.int32), bounds)
+
+
 class Network(NamedTuple):
     """The weights. ``filters`` is indexed by position, embedding dimension and filter."""
 
@@ -74,16 +85,28 @@ class Network(NamedTuple):
         return self.filters.reshape(windows.shape[1], -1).T @ windows.T
 
 
-def train(texts: Ragged, labels: np.ndarray, steps: int = 300, batch_size: int = 32) -> Network:
-    """Fit all weights to the log-loss: embeddings by sparse gradient descent, the rest by Adam."""
-    random = np.random.default_rng(0)
-    network = _initial_network(texts, labels, random)
-    optimisers = [_Adam(weights) for weights in network[1:]]
+class Learner:
+    """A network in training, with the state of its optimisers."""
+
+    def __init__(self, blame: np.ndarray | float = 0.0):
+        self.network = initial_network(blame)
+        self.optimisers = [_Adam(weights) for weights in self.network[1:]]
+
+
+def train(texts: Ragged, labels: np.ndarray, steps: int, learner: Learner | None = None) -> Network:
+    """Fit all weights to the log-loss: embeddings by sparse gradient descent, the rest by Adam.
+
+    Each step takes up to ``BATCH_SIZE`` texts, and none comes again before all have had a turn.
+    A ``learner`` carries the training on from earlier texts.
+    """
+    learner, random = learner or Learner(), np.random.default_rng(0)
+    network = learner.network
+    turns = chain.from_iterable(map(random.permutation, repeat(len(texts))))
     for _ in range(steps if len(texts) else 0):
-        batch = random.integers(len(texts), size=batch_size)
+        batch = np.fromiter(turns, np.intp, min(BATCH_SIZE, len(texts)))
         rows, row_gradients, dense = gradients(network, texts.take(batch), labels[batch])
         np.subtract.at(network.embeddings, rows, 0.02 * row_gradients[:, None, :])
-        for optimiser, gradient in zip(optimisers, dense, strict=True):
+        for optimiser, gradient in zip(learner.optimisers, dense, strict=True):
             optimiser.step(gradient)
     return network
 
@@ -109,16 +132,15 @@ def gradients(
     return texts.values[word_at[places[is_word]]], by_vector[is_word], dense
 
 
-def _initial_network(texts: Ragged, labels: np.ndarray, random: np.random.Generator) -> Network:
-    """Random filters that start out looking for words which explain the positive labels.
+def initial_network(blame: np.ndarray | float) -> Network:
+    """Random filters that start out looking for the rows that take the ``blame`` for labels.
 
     Only the word under a maximum gets a gradient. From random embeddings, the few telling words
     of a long text would hardly ever be reached.
     """
-    embeddings = np.zeros((_SLOTS * _SLOT_ROWS, DIMENSIONS), np.float32)
-    embeddings[:, 0] = np.concatenate(
-        [_blame(texts.owners, rows % _SLOT_ROWS, labels) for rows in texts.values.T]
-    )
+    random = np.random.default_rng(0)
+    embeddings = np.zeros((ROWS, DIMENSIONS), np.float32)
+    embeddings[:, 0] = blame
     count = _TAPS.shape[-1]
     filters = random.normal(0, 0.1, (max(WIDTHS), DIMENSIONS, count)) * _TAPS
     filters[0, 0] += 1
@@ -127,22 +149,6 @@ def _initial_network(texts: Ragged, labels: np.ndarray, random: np.random.Genera
     return Network(embeddings, *dense)
 
 
-def _blame(owners: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each row's chance of making a text positive alone: a noisy-or model, fitted by EM."""
-    pairs = np.sort(owners * _SLOT_ROWS + rows)
-    owners, rows = np.divmod(pairs[run_bounds(pairs)[:-1]], _SLOT_ROWS)
-    is_positive = labels[owners] == 1
-    suspects, suspect = np.unique(rows[is_positive], return_inverse=True)
-    # One imagined clean text with every word keeps rare words from taking the blame.
-    holders, owners = np.bincount(rows)[suspects] + 1, owners[is_positive]
-    chances = np.full(len(suspects), 0.01)
-    for _ in range(20):
-        unexplained = np.bincount(owners, np.log1p(-chances[suspect]))
-        shares = chances[suspect] / (1e-6 - np.expm1(unexplained))[owners]
-        chances = np.bincount(suspect, shares) / holders
-    return np.bincount(suspects, chances, _SLOT_ROWS)
-
-
 class _Adam:
     """Adam with the usual decay rates; it changes one array in place."""
 

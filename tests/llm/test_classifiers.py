@@ -74,6 +74,22 @@ def test_odd_rows_and_odd_labels_get_scores(spark, tmp_path):
     assert [doc_id for doc_id, _, flag in found if flag] == [*range(0, 200, 4), 500]
 
 
+def test_every_labelled_text_is_learnt_from(spark):
+    # Made-up texts: each of 12,000 invented insults occurs in one toxic text and nowhere else.
+    numbers = spark.range(40_000).selectExpr("id AS doc_id", "int(id % 10 < 3) AS toxic")
+    docs = numbers.selectExpr("doc_id", "'aa' AS lang", "'you are ' || md5(string(doc_id)) AS text")
+    model = fit_toxicity_model(docs, numbers)
+    insults = numbers.where("toxic = 1").selectExpr("md5(string(doc_id)) AS word").toArrow()
+    used = convolution.embedding_rows(insults["word"].combine_chunks()).values
+    assert (model.network.embeddings[used, 0].sum(axis=1) > 0.2).all()
+
+
+def test_without_labels_nothing_is_toxic(spark, tmp_path):
+    docs = corpus(spark, tmp_path, odd_documents())
+    model = fit_toxicity_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert set(rows(score_toxicity(docs, model), "predicted")) == {(0,)}
+
+
 def test_gradients_match_finite_differences():
     texts = convolution.embedding_rows(pa.array([prose(1, 9), "", prose(2, 1), prose(3, 20)]))
     labels, rng = np.array([1, 0, 0, 1]), np.random.default_rng(0)
