@@ -1,7 +1,7 @@
 """Artist recommendations learned from everyone's play counts."""
 
+import math
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from listenlake.execution import run_together
 from listenlake.learning.factors import BLOCKS, dot, factorize
 from listenlake.learning.outcome import Outcome, report
+from listenlake.learning.tiles import best_on_pages
 from listenlake.operators.joins import join_dimension
 from listenlake.operators.plays import artist_play_counts
 from listenlake.operators.ranking import top_k, with_rank
@@ -55,30 +56,44 @@ def recommend_artists(
     return report(recommended, folder, hits=hits, popularity_hits=baseline_hits)
 
 
-def best_unheard(heard: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int) -> DataFrame:
-    """Each listener's ``k`` unheard artists of the highest ``score``, without scoring all pairs.
+def best_unheard(
+    heard: DataFrame, tastes: DataFrame, appeals: DataFrame, k: int, tile_side: int = 2**15
+) -> DataFrame:
+    """Each listener's ``k`` unheard artists of the highest ``score``, without a row for each pair.
+
+    Artists are cut into pages and listeners into groups of about ``tile_side``. A task multiplies
+    one group by one page, and returns only what may enter a listener's list.
 
     A score is at most the product of the two vectors' lengths, and only popular artists have long
-    ones. So artists are scored from the longest down, and a listener is done once the length
-    reached cannot beat their ``k``-th score.
+    ones. So pages run from the longest down, and a listener skips those whose length cannot beat
+    their ``k``-th score so far.
     """
-    chart = F.lit("all").alias("chart")
-    measured = appeals.select("*", chart, F.sqrt(dot("appeal", "appeal")).alias("length"))
-    shelf = materialize(with_rank(measured, [F.desc("length"), "artist_id"]))
-    waiting = tastes.select("*", chart, F.sqrt(dot("taste", "taste")).alias("reach"))
-    depth, catalogue, finished = k, shelf.count(), []
-    while not finished or not waiting.isEmpty():
-        depth = min(depth * _DEEPENING, max(catalogue, k))
-        offered = unheard_from_shelves(waiting, shelf, heard, "chart", "artist_id", depth)
-        scored = offered.select(*_PAIR, dot("taste", "appeal").alias("score"))
+    measured = appeals.withColumn("length", F.sqrt(dot("appeal", "appeal")))
+    ranked = with_rank(measured, [F.desc("length"), "artist_id"])
+    shelf = materialize(ranked.withColumn("page", F.expr(f"int((rank - 1) div {tile_side})")))
+    longest = dict(shelf.groupBy("page").agg(F.max("length")).collect()) or {0: 0.0}
+    known = join_dimension(heard.select(*_PAIR), shelf.select("artist_id", "page"), "artist_id")
+    known = materialize(
+        known.groupBy("listener_id", "page").agg(F.collect_list("artist_id").alias("known"))
+    )
+
+    tastes = tastes.withColumn("reach", F.sqrt(dot("taste", "taste")))
+    waiting, best, pages = tastes.withColumn("floor", F.lit(-math.inf)), None, range(1)
+    while pages:
+        lengths = F.create_map(*(F.lit(part) for page in pages for part in (page, longest[page])))
+        visits = waiting.select("*", F.explode(lengths).alias("page", "length"))
+        visits = visits.where("reach * length > floor")
+        if best is not None and visits.isEmpty():
+            break
+        scored = best_on_pages(visits, known, shelf, k, tile_side)
+        if best is not None:
+            scored = scored.unionByName(best.drop("position"))
         best = materialize(top_k(scored, [F.desc("score"), "artist_id"], k, ["listener_id"]))
 
-        (beyond,) = shelf.where(F.col("rank") > depth).agg(F.max("length")).first()
-        weakest = best.where(F.col("position") == k).select("listener_id", "score")
-        may_gain = F.col("reach") * F.lit(beyond).cast("double") > F.col("score")
-        waiting = materialize(waiting.join(weakest, "listener_id").where(may_gain).drop("score"))
-        finished.append(best.join(waiting, "listener_id", "left_anti"))
-    return reduce(DataFrame.union, finished)
+        floors = best.where(F.col("position") == k).selectExpr("listener_id", "score AS floor")
+        waiting = tastes.join(floors, "listener_id", "left").fillna(-math.inf, ["floor"])
+        pages = range(pages.stop, min(pages.stop * _DEEPENING, len(longest)))
+    return best
 
 
 def _learn(

@@ -17,6 +17,7 @@ from listenlake.storage.scratch import materialize
 from listenlake.storage.warehouse import read_table
 from tests.builders import at, frame, raw_play, rows, write_tables
 from tests.comparison import run_sql
+from tests.metering import shuffle_meter
 
 
 def table(data_dir: str, sql: str) -> pd.DataFrame:
@@ -71,6 +72,41 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, large_sample_dir
         assert np.allclose(recommended.get_group(listener_id).score, np.sort(scores)[:-11:-1])
 
 
+def equally_long_factors(spark, listeners: int, artists: int):
+    """Made-up histories and factors, of which no pair can be ruled out by its lengths."""
+    generator = np.random.default_rng(0)
+    factors = generator.random((listeners + artists, 12), np.float32)
+    factors /= np.linalg.norm(factors, axis=1, keepdims=True)
+    own, theirs = factors[:listeners], factors[listeners:]
+    theirs[1::2] = theirs[::2]
+    ids, names = np.arange(listeners), np.array([f"{number:05}" for number in range(artists)])
+    scores = own.astype(float) @ theirs.astype(float).T
+    favourites = scores.argmax(axis=1)
+    scores[ids, favourites] = -1
+    made_up = (
+        {"listener_id": ids, "artist_id": names[favourites]},
+        {"listener_id": ids, "taste": list(own)},
+        {"artist_id": names, "appeal": list(theirs)},
+    )
+    best = names[np.argsort(-scores, axis=1, kind="stable")[:, :10]]
+    expected = [(listener, at + 1, name) for (listener, at), name in np.ndenumerate(best)]
+    return [materialize(spark.createDataFrame(pa.table(part))) for part in made_up], expected
+
+
+def test_the_best_unheard_artists_are_exact_across_many_tiles(spark):
+    inputs, expected = equally_long_factors(spark, 40, 100)
+    found = artist_recommender.best_unheard(*inputs, 10, tile_side=7)
+    assert rows(found, "listener_id", "position", "artist_id") == expected
+
+
+def test_recommending_shuffles_no_row_per_listener_and_artist(spark):
+    inputs, expected = equally_long_factors(spark, 1000, 1000)
+    with shuffle_meter(spark) as shuffled:
+        found = artist_recommender.best_unheard(*inputs, 10)
+        assert rows(found, "listener_id", "position", "artist_id") == expected
+        assert shuffled() < 3_000_000
+
+
 def test_a_small_catalogue_is_recommended_whole_and_without_later_artists(spark, tmp_path):
     plays = [
         raw_play("2024-01-01", artists="abc", listener_id=2**40),
