@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from listenlake.operators.set_similarity import candidate_pairs, nearest_sets
 from listenlake.operators.shelves import unheard_from_shelves
 from listenlake.recommend import queries
 from tests.builders import at, raw_play, rows, write_tables
+from tests.metering import shuffle_meter
 
 
 @pytest.fixture(autouse=True)
@@ -192,6 +194,19 @@ def test_nearest_vectors_come_close_to_the_truly_nearest(spark):
     assert np.mean(found.similarity >= fifth_best[found.id] - 1e-8) >= 0.95
 
 
+def test_scattered_vectors_find_their_nearest_and_travel_only_a_few_times(spark):
+    matrix = np.random.default_rng(0).normal(size=(12_000, 24))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"id": range(len(matrix)), "weights": list(matrix)}))
+    with shuffle_meter(spark) as shuffled:
+        found = nearest_vectors(vectors.selectExpr("*", "sequence(1L, 24L) AS features"), 10)
+        assert shuffled() < 30 * matrix.nbytes
+    assert found.count() == 10 * len(matrix)
+    checked = found.where("id < 500").toPandas()
+    tenth_best = np.sort(matrix[:500] @ matrix.T)[:, -11]
+    assert np.mean(checked.similarity >= tenth_best[checked.id] - 1e-8) >= 0.97
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_vectors_get_all_the_others(spark, count):
     unrelated = [(number, [number], [1.0]) for number in range(count)]
