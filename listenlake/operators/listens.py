@@ -14,7 +14,6 @@ from listenlake.operators import timeline
 from listenlake.operators.joins import join_dimension
 from listenlake.operators.plays import lead
 from listenlake.service import service_names
-from listenlake.storage.scratch import materialize
 
 CLOCK_TOLERANCE = timedelta(seconds=60)
 
@@ -62,14 +61,13 @@ def link_to_listens(events: DataFrame, folder: str | None = None) -> DataFrame:
     """Give each staged event the key of its listen: the folded names and the listen's start.
 
     A listen is a chain of events of one listener and track, each close to the one before. Chaining
-    reads events twice, so they are first keyed and written, to ``folder`` or to scratch space.
+    writes the keyed events once, to ``folder`` or to scratch space.
     """
     keyed = _with_name_keys(events).drop("track_name", "artist_name", "album_name")
-    keyed = materialize(keyed, folder)
-    chained = timeline.with_sessions(keyed, _SAME_TRACK, "listened_at", CLOCK_TOLERANCE)
-    return chained.withColumn("listened_at", F.col("session_start")).drop(
-        "session_start", "session_number"
+    chained = timeline.with_session_starts(
+        keyed, _SAME_TRACK, "listened_at", CLOCK_TOLERANCE, folder
     )
+    return chained.withColumn("listened_at", F.col("session_start")).drop("session_start")
 
 
 def summarize_listens(links: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reconciling plays, scrobbles and export records into listens, keeping their provenance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.execution import run_together
@@ -47,14 +47,27 @@ def build_canonical_listens(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *(increment.commit for increment in increments))
 
 
-def listen_changes(earlier_links: DataFrame, links: DataFrame) -> DataFrame:
-    """Per listen: its ``new_events``, and of how many ``earlier_listens`` it holds the events."""
-    event = list(LISTEN_LINKS.key)
-    earlier = earlier_links.select(*event, F.col("listened_at").alias("earlier_start"))
-    compared = links.join(earlier, event, "left").groupBy(*CANONICAL_LISTENS.key)
-    return compared.agg(
-        F.count_if(F.col("earlier_start").isNull()).alias("new_events"),
-        F.count_distinct("earlier_start").alias("earlier_listens"),
+def listen_changes(earlier: DataFrame, listens: DataFrame) -> DataFrame:
+    """Each listen with its ``new_events``, and of how many ``earlier_listens`` it holds the events.
+
+    Events are only ever added, so an earlier listen lies whole in the last listen of its track that
+    starts no later. That spares comparing the events themselves.
+    """
+    *track, start = CANONICAL_LISTENS.key
+    figures = [name for name in listens.columns if name not in CANONICAL_LISTENS.key]
+    events = F.expr("play_events + scrobble_events + export_events")
+    before = earlier.select(*track, start, events.alias("earlier_events"))
+    is_current = F.col("earlier_events").isNull()
+    holder = F.max(F.when(is_current, F.col(start))).over(Window.partitionBy(*track).orderBy(start))
+    return (
+        listens.unionByName(before, allowMissingColumns=True)
+        .withColumn(start, holder)
+        .groupBy(*track, start)
+        .agg(
+            *(F.max(name).alias(name) for name in figures),
+            (F.sum(events) - F.zeroifnull(F.sum("earlier_events"))).alias("new_events"),
+            F.count("earlier_events").alias("earlier_listens"),
+        )
     )
 
 

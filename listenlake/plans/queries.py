@@ -204,11 +204,9 @@ def refresh_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from all sources; returns every listen, with what the load has changed in it."""
     warehouse = Warehouse.on_top_of(spark, data_dir)
     listens.build_canonical_listens(warehouse)
-    earlier_links = warehouse.read(tables.LISTEN_LINKS)
+    earlier = warehouse.read(tables.CANONICAL_LISTENS)
     refresh.refresh_all_sources(warehouse, data_dir, RUN_TIME)
-    changes = listens.listen_changes(earlier_links, warehouse.read(tables.LISTEN_LINKS))
-    key = list(tables.CANONICAL_LISTENS.key)
-    return warehouse.read(tables.CANONICAL_LISTENS).join(changes, key)
+    return listens.listen_changes(earlier, warehouse.read(tables.CANONICAL_LISTENS))
 
 
 def analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:

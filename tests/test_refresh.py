@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from listenlake import tables
+from listenlake.operators.listens import link_to_listens
 from listenlake.operators.periods import Period
 from listenlake.operators.plays import current_plays
 from listenlake.plans import dashboards, enrich, listens, mart, queries, rollups
@@ -38,6 +39,7 @@ from tests.builders import (
     write_tables,
     zipped,
 )
+from tests.metering import shuffle_meter
 
 FIRST_RUN, SECOND_RUN = at("2024-05-01"), at("2024-05-02")
 
@@ -247,6 +249,35 @@ def test_a_refresh_of_all_sources_joins_listens_that_a_late_event_connects(spark
     ]
 
 
+def test_listens_are_chained_across_midnights_in_about_one_shuffle(spark):
+    day = 86_400
+    times = {
+        "for days": range(-100, 2 * day + 100, 60),
+        "just joined": [day - 60, day, day + 60, day + 120],
+        "just apart": [day - 31, day + 30],
+    }
+    made_up = [(track, second) for track, seconds in times.items() for second in seconds]
+    scattered = spark.range(20_000).selectExpr("md5(string(id))", "id * 997")
+    events = spark.createDataFrame(made_up, "track_name string, second long").union(scattered)
+    events = events.selectExpr(
+        *("1L AS listener_id", "track_name", "'Ana' AS artist_name"),
+        "timestamp_seconds(second) AS listened_at",
+    )
+    with shuffle_meter(spark) as shuffled:
+        events.repartition("track_name").write.format("noop").mode("overwrite").save()
+        once = shuffled()
+    with shuffle_meter(spark) as shuffled:
+        found = rows(link_to_listens(events).selectExpr("track_key", "unix_seconds(listened_at)"))
+        assert shuffled() < 1.7 * once
+    assert len(found) == len(made_up) + 20_000
+    assert {link for link in found if link[0] in times} == {
+        ("for days", -100),
+        ("just joined", day - 60),
+        ("just apart", day - 31),
+        ("just apart", day + 30),
+    }
+
+
 def test_without_a_period_a_dashboard_shows_the_whole_history(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
